@@ -1,46 +1,34 @@
 """Plain SQL that states what a query returns, for DuckDB over the tables of a dataset folder.
 
-The statement for a query lies in the ``sql`` folder beside its code. It is written for clarity, not for
-scale, and the tests compare the two.
+The statement for a query lies in the ``sql`` folder beside its code, and may read other statements by
+name as if they were views. It is written for clarity, not for scale, and the tests compare the two.
 """
 
 import re
-from collections.abc import Callable
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from functools import cache
+from pathlib import Path
 
-# Steps that several statements share, from ``sources/sql``. Each may use those before it.
-_SHARED_STEPS = (
-    "decoded_calls",
-    "answers",
-    "decoded_pages",
-    "page_records",
-    "judged_records",
-    "feed_records",
-    "run_audit",
-    "published_people",
-)
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states the result of a query. It cannot for estimates, samples and models."""
+    return name in _statements()
 
-def has_definition(query: Callable) -> bool:
-    """Whether SQL can state the result of a query. It cannot for estimates, samples and models."""
-    return _file_of(query).is_file()
 
+def definition(name: str) -> str:
+    """The statement for a query, with the statements that it reads written out."""
+    return written_out(_statements()[name].read_text(encoding="utf-8"))
 
-def definition(query: Callable) -> str:
-    """The whole statement for a query."""
-    return with_shared_steps(_file_of(query).read_text(encoding="utf-8"))
 
+def written_out(statement: str) -> str:
+    """Replace each named statement that is read by a subquery."""
 
-def with_shared_steps(statement: str) -> str:
-    """Put the shared steps that a statement reads in front of it."""
-    for name in reversed(_SHARED_STEPS):
-        if re.search(rf"\b(FROM|JOIN) {name}\b", statement):
-            step = (files("rollbook.sources") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-            statement = f"WITH {name} AS (\n{step})\nSELECT * FROM (\n{statement})\n"
-    return statement
+    def subquery(source: re.Match) -> str:
+        keyword, name = source.groups()
+        return f"{keyword} (\n{definition(name)})" if has_definition(name) else source[0]
 
+    return re.sub(r"\b(FROM|JOIN) (\w+)", subquery, statement)
 
-def _file_of(query: Callable) -> Traversable:
-    package = query.__module__.rpartition(".")[0]
-    return files(package) / "sql" / f"{query.__name__}.sql"
+
+@cache
+def _statements() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.schemas import DATASET, NAME_PAIR, PREDICTED_COLUMNS
-from rollbook.sources.datasets import no_rows, read_table
+from rollbook.sources.datasets import read_table
 from rollbook.sources.replies import CALL_ORDER, ok_calls
 from rollbook.sources.scratch import scratch_path
-from rollbook.sources.tables import MergeTable
+from rollbook.sources.tables import MergeTable, no_rows
 
 
 class PredictionCache:

@@ -1,5 +1,7 @@
 """Looking up names and putting the predictions on records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,18 @@ from rollbook.operators.joins import lookup_join
 from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, PREDICTED_COLUMNS
 from rollbook.sources.datasets import read_table
 from rollbook.sources.journal import Journal
-from rollbook.sources.name_service import RecordedNameService, SavedReplies, request_path
+from rollbook.sources.name_service import LiveNameService, RecordedNameService, SavedReplies, request_path
 from rollbook.sources.pages import page_records
 from rollbook.sources.records import feed_records, flatten_feed, has_both_names, name_pairs
 from rollbook.sources.replies import best_calls, decode_replies, latest_answers, with_predictions
 from rollbook.sources.scratch import scratch_path
+from rollbook.sources.web import Caller
+
+
+def throttled_replies(url: str, key: str | None, caller: Caller, journal: Journal) -> SavedReplies:
+    """Live lookups that stop at a refusal, timeout or error. The next job goes on with the unanswered pairs."""
+    service = LiveNameService(url, key, replace(caller, stop_on_failure=True))
+    return SavedReplies(service, journal, retry_failed=True)
 
 
 def look_up_names(rows: DataFrame, replies: SavedReplies) -> DataFrame:

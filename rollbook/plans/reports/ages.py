@@ -14,16 +14,17 @@ from rollbook.sources.scratch import stage
 OUTLIER_SPREADS = 1.5
 
 
+def age_ranks(people: DataFrame, group: str) -> DataFrame:
+    """The ``age_rank`` of each age in each group, oldest first and unknown ages last, and the ``group_size``."""
+    ages = with_positions(people.groupBy(group, "age").count(), [group], F.desc_nulls_last("age"), F.col("count"))
+    return stage(ages.select(group, "age", F.col("first_position").alias("age_rank"), "group_size"), "ranks")
+
+
 def rank_by_age(people: DataFrame, group: str) -> DataFrame:
-    """Each row's place in its group, oldest first and unknown ages last.
-
-    Equal ages share an ``age_rank``, while ``age_position`` tells them apart by ``row_id``.
-    """
-    oldest_first = F.desc_nulls_last("age")
-    ages = with_positions(people.groupBy(group, "age").count(), [group], oldest_first, F.col("count"))
-    ranks = stage(ages.select(group, "age", F.col("first_position").alias("age_rank"), "group_size"), "ranks")
-    ordered = in_order(people.select("row_id", group, "age"), [group], [oldest_first, "row_id"])
-    ranked = lookup_join(ordered.with_running_totals(age_position=F.lit(1)).rows, ranks, [group, "age"])
+    """Each row's place in its group. Equal ages share an ``age_rank``; ``age_position`` goes by ``row_id`` then."""
+    ordered = in_order(people.select("row_id", group, "age"), [group], [F.desc_nulls_last("age"), "row_id"])
+    numbered = ordered.with_running_totals(age_position=F.lit(1)).rows
+    ranked = lookup_join(numbered, age_ranks(people, group), [group, "age"])
     return ranked.select("row_id", group, "age", "age_rank", "age_position", "group_size")
 
 

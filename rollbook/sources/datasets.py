@@ -3,14 +3,15 @@
 A dataset folder holds ``people``, ``load_runs``, ``api_pages``, ``raw_records`` and ``name_calls``,
 each as ``<name>.parquet``, a file or a folder of files. The last three are logs that are delivered
 at least once: rows with the same id are copies of each other, and rows may be late.
+
+Once the loader has published rows to the folder's stored table, those are read as ``people``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollbook.schemas import DATASET
 from rollbook.sources import files
+from rollbook.sources.tables import Table
 
 _TABLES_WITH_JSON = ("api_pages", "name_calls")
 _SPREAD_ABOVE_BYTES = 2 << 20
@@ -21,12 +22,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, data_dir: str) -> Table:
+    """The table of a dataset folder to which loads are published."""
+    return Table(spark, f"{data_dir}/people")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema.
 
     A lone file may be one row group, which only one task can read. If it holds JSON, its rows are
     spread out so that the decoding uses every core. Tables of many files are not shuffled.
     """
+    if name == "people" and (published := stored_table(spark, data_dir)).has_parts():
+        return published.read_numbered()
     path = table_path(data_dir, name)
     rows = spark.read.schema(DATASET[name]).parquet(path)
     if name in _TABLES_WITH_JSON and files.single_file_size(spark, path) > _SPREAD_ABOVE_BYTES:
@@ -39,9 +47,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     reader = spark.readStream.schema(DATASET[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a lone file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).limit(0)

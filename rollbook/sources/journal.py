@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.schemas import DATASET
 from rollbook.sources import files
-from rollbook.sources.datasets import no_rows, read_table, table_path
+from rollbook.sources.datasets import read_table, table_path
+from rollbook.sources.tables import no_rows
 
 
 @dataclass(frozen=True)

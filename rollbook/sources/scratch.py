@@ -23,10 +23,10 @@ def discard_scratch(spark: SparkSession) -> None:
     file_system.delete(own_folder, True)
 
 
-def write_counted(rows: DataFrame, path: str, *folder_columns: str) -> int:
-    """Write rows as Parquet to a new folder, and count them on the way."""
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write rows as Parquet to a new folder, one file per task, and count them on the way."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*folder_columns).parquet(path)
+    rows.observe(written, F.count("*").alias("rows")).write.option("maxRecordsPerFile", 0).parquet(path)
     return written.get["rows"]
 
 

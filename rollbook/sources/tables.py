@@ -6,15 +6,17 @@ from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources import files
 from rollbook.sources.commits import CommitLog
-from rollbook.sources.datasets import no_rows
 from rollbook.sources.scratch import write_counted
 
 MAX_PARTS = 16
 
+_ROW_BITS = 36
+
 
 class Part(NamedTuple):
     """One written folder. The row count is 0 where it is not known."""
@@ -62,6 +64,27 @@ class Table:
         """The current rows. Later changes to the table do not affect the returned DataFrame."""
         return self._rows_of(self.snapshot())
 
+    def has_parts(self) -> bool:
+        """Whether the table exists and has been given rows."""
+        return self._log.version() > 0 and bool(self.snapshot().parts)
+
+    def read_numbered(self) -> DataFrame:
+        """The rows of the last :meth:`replace`, each with a ``row_id`` made of its file and its place in it."""
+        file_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("bigint")
+        row_id = F.shiftleft(file_number, _ROW_BITS) + F.col("_metadata.row_index")
+        return self._rows_of(self._in_one_part()).select(row_id.alias("row_id"), "*")
+
+    def register(self, name: str) -> None:
+        """Point a catalog table, created if absent, at the rows of the last :meth:`replace`."""
+        current = self._in_one_part()
+        path = current.parts[0].path.replace("\\", "\\\\").replace("'", "\\'")
+        columns = current.schema.toDDL()
+        for statement in (
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION '{path}'",
+            f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{path}'",
+        ):
+            self.spark.sql(statement, args={"name": name})
+
     def replace(self, rows: DataFrame, *, skip_empty: bool = False) -> int:
         """Make ``rows`` the whole table and return their number. A failed write changes nothing.
 
@@ -85,6 +108,12 @@ class Table:
             self._commit(self._compacted(current._replace(parts=[*current.parts, part])))
         return part.rows
 
+    def _in_one_part(self) -> Snapshot:
+        current = self.snapshot()
+        if len(current.parts) != 1:
+            raise ValueError(f"the rows of {self.location} were not published in one piece")
+        return current
+
     def _compacted(self, snapshot: Snapshot) -> Snapshot:
         """Rewrite the newest of too many parts as one, sparing those that outweigh all after them."""
         if len(snapshot.parts) <= MAX_PARTS:
@@ -182,6 +211,12 @@ class Delivery:
         return self
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*columns).limit(0)
+
+
 def _read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return no_rows(spark, schema)
