@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 MAX_LATITUDE = 90
 MAX_LONGITUDE = 180
 
-_PLAIN_DECIMAL = r"\A(-?[0-9]++)(?:\.[0-9]++)?\z"
-_FRACTION_ABOVE_ZERO = r"\.0*+[1-9]"
+_PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def whole_degrees(text: Column, limit: int) -> Column:
@@ -15,7 +14,7 @@ def whole_degrees(text: Column, limit: int) -> Column:
 
     It is judged by its digits, since a double would swallow a tiny step over a limit.
     """
-    whole = F.regexp_extract(text, _PLAIN_DECIMAL, 1).try_cast("int")
-    has_fraction = text.rlike(_FRACTION_ABOVE_ZERO)
+    whole = F.substring_index(text, ".", 1).try_cast("int")
+    has_fraction = text.contains(".") & ~F.rtrim(text, F.lit("0")).endswith(".")
     in_range = F.abs(whole.cast("bigint")) + has_fraction.cast("int") <= limit
-    return F.when(in_range, whole - (text.startswith("-") & has_fraction).cast("int"))
+    return F.when(text.rlike(_PLAIN_DECIMAL) & in_range, whole - (text.startswith("-") & has_fraction).cast("int"))

@@ -12,8 +12,3 @@ def read_json(text: Column, path: str, data_type: str) -> Column:
     """
     envelope = F.try_parse_json(F.concat(F.lit('[[{"document":'), text, F.lit("}]]")))
     return F.try_variant_get(envelope, path.replace("$", "$[0][0].document", 1), data_type)
-
-
-def member(value: Column, dotted_path: str, data_type: str = "variant") -> Column:
-    """A member of a variant. As a variant it is null only if the path is missing, not for JSON null."""
-    return F.try_variant_get(value, f"$.{dotted_path}", data_type)

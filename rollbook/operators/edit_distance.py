@@ -49,12 +49,14 @@ def close_pairs(
         _signed(texts, _segments_of_shorter_texts(), few_rows),
     )
     remnants = _after_deletions(texts.where(crowded & (F.length("text") <= _LONG_TEXT + MAX_EDITS)))
-    repeated = texts.where(F.col("copies") > 1).select("text_id", "text_id", F.lit(0))
-    text_pairs = by_segment.union(_verified(remnants, remnants)).union(repeated).distinct()
+    repeated = texts.where(F.col("copies") > 1)
+    with_itself = repeated.select("text_id", "text_id", F.lit(0))
+    text_pairs = by_segment.union(_verified(remnants, remnants)).union(with_itself).distinct()
 
-    tile = F.pmod(F.xxhash64("id"), divide_up(F.col("copies"), rows_per_tile)).alias("tile")
-    members = lookup_join(rows, texts, [*block, "text"], "inner")
-    return _row_pairs(text_pairs, members.groupBy("text_id", tile).agg(F.collect_list("id").alias("ids")))
+    tile = F.pmod(F.xxhash64("id"), divide_up(F.col("copies"), rows_per_tile))
+    copies = lookup_join(rows, repeated, [*block, "text"], "inner")
+    tiles = copies.groupBy("text_id", tile).agg(F.collect_list("id").alias("ids")).select("text_id", "ids")
+    return _row_pairs(text_pairs, tiles)
 
 
 def _segment(length: Column, number: int, shift: int) -> Column:
@@ -107,11 +109,17 @@ def _verified(shorter: DataFrame, longer: DataFrame) -> DataFrame:
 
 
 def _row_pairs(text_pairs: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Expand pairs of texts to pairs of rows, tile by tile, so that a much repeated text spans many tasks."""
-    left = text_pairs.join(tiles.toDF("left_text", "left_tile", "left_ids"), "left_text")
-    both = left.join(tiles.toDF("right_text", "right_tile", "right_ids"), "right_text")
-    spread = both.repartition(tiles.sparkSession.sparkContext.defaultParallelism)
-    pairs = spread.withColumn("one", F.explode("left_ids")).withColumn("other", F.explode("right_ids"))
+    """Expand pairs of texts to pairs of rows, tile by tile, so that a much repeated text spans many tasks.
+
+    A text without tiles has one row, after which it is named.
+    """
+    left = text_pairs.join(tiles.toDF("left_text", "left_ids"), "left_text", "left")
+    both = left.join(tiles.toDF("right_text", "right_ids"), "right_text", "left")
+    pairs = (
+        both.repartition(tiles.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("one", F.explode(F.coalesce("left_ids", F.array("left_text"))))
+        .withColumn("other", F.explode(F.coalesce("right_ids", F.array("right_text"))))
+    )
     once = pairs.where((F.col("edits") > 0) | (F.col("one") < F.col("other")))
     return once.select(
         F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id"), "edits"

@@ -62,7 +62,7 @@ def hourly_health(calls: DataFrame) -> DataFrame:
 
 
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the service changed its mind about a name, to judge how far the cache can be trusted."""
+    """Find where the service changed its mind about a name, to see how far the cache can be trusted."""
     return changed_answers(read_table(spark, data_dir, "name_calls"))
 
 

@@ -6,12 +6,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.json import member
 from rollbook.sources.datasets import read_table
-from rollbook.sources.pages import explode_pages, with_person_fields
+from rollbook.sources.pages import raw_field, variant_records
 from rollbook.sources.records import REQUIRED_PATHS
 
-_MISSING, _NULL, _VALUE = "m", "n", "v"
+_MISSING, _VALUE, _NULL = range(3)
 
 # Spark's names for the types within a variant. All others are numbers.
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
@@ -23,20 +22,16 @@ def count_required_fields(pages: DataFrame) -> DataFrame:
 
     A missing path fails a load, while a null passes.
     """
-    records = with_person_fields(_records(pages))
-    states = F.concat(*map(_field_state, REQUIRED_PATHS)).alias("states")
-    patterns = records.select("page_id", "pos", "run_id", states).distinct().groupBy("run_id", "states").count()
+    states = F.array(*map(_field_state, REQUIRED_PATHS)).alias("states")
+    records = variant_records(pages).select("page_id", "pos", "run_id", states).distinct()
+    patterns = records.groupBy("run_id", "states").count()
 
-    fields = (
-        F.struct(F.lit(path).alias("field_path"), F.substring("states", place, 1).alias("state"))
-        for place, path in enumerate(REQUIRED_PATHS, 1)
-    )
+    fields = F.explode(F.map_from_arrays(F.lit(list(REQUIRED_PATHS)), "states")).alias("field_path", "state")
     counts = (
         F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)).alias(name)
         for name, state in {"missing_count": _MISSING, "null_count": _NULL, "value_count": _VALUE}.items()
     )
-    by_field = patterns.select("run_id", "count", F.inline(F.array(*fields)))
-    return by_field.groupBy("run_id", "field_path").agg(*counts)
+    return patterns.select("run_id", "count", fields).groupBy("run_id", "field_path").agg(*counts)
 
 
 def list_fields(pages: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def list_fields(pages: DataFrame) -> DataFrame:
     Records are first counted by their shape. Only the few distinct shapes are taken apart.
     """
     shape = F.schema_of_variant("record").alias("shape")
-    records = _records(pages).select("page_id", "pos", "run_id", "fetched_at", shape).distinct()
+    records = variant_records(pages).select("page_id", "pos", "run_id", "fetched_at", shape).distinct()
     shapes = records.groupBy("shape", "run_id").agg(
         F.count("*").alias("records"),
         F.min("fetched_at").alias("first_seen"),
@@ -86,14 +81,10 @@ def fields_of_shape(shape: str) -> list[tuple[str, str]]:
     return sorted(found)
 
 
-def _records(pages: DataFrame) -> DataFrame:
-    return explode_pages(pages).where(F.col("pos").isNotNull())
-
-
 def _field_state(path: str) -> Column:
-    raw = member(F.col("record"), path)
-    untyped = F.when(raw.isNull(), _MISSING).when(F.is_variant_null(raw), _NULL).otherwise(_VALUE)
-    return F.when(F.col(path).isNotNull(), _VALUE).otherwise(untyped)
+    raw = raw_field(path)
+    # Both tests are always made, which lets Spark extract the field once for the two.
+    return (raw.isNotNull().cast("int") + F.is_variant_null(raw).cast("int")).cast("byte")
 
 
 def missing_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.schemas import FLAT_COLUMNS
 from rollbook.sources.datasets import read_table
 from rollbook.sources.name_service import request_path
-from rollbook.sources.pages import decode_pages, explode_pages, is_present, page_records, with_person_fields
+from rollbook.sources.pages import decode_pages, page_records, raw_field, variant_records
 from rollbook.sources.records import REQUIRED_PATHS, flat_columns, flatten_feed, name_pairs
 from rollbook.sources.replies import latest_answers, ok_calls, with_predictions
 
@@ -27,9 +27,8 @@ def record_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_fields_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each required field that a page record lacks. Any one of them fails the record's run."""
-    exploded = explode_pages(read_table(spark, data_dir, "api_pages"))
-    records = with_person_fields(exploded.where(F.col("pos").isNotNull()))
-    missing = F.explode(F.array(*(F.when(~is_present(path), path) for path in REQUIRED_PATHS)))
+    records = variant_records(read_table(spark, data_dir, "api_pages"))
+    missing = F.explode(F.array(*(F.when(raw_field(path).isNull(), path) for path in REQUIRED_PATHS)))
     return records.select("run_id", "page_id", "pos", missing.alias("field_path")).dropna().distinct()
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from rollbook.plans.publish.verdicts import FINDINGS, LOADED, ranked_verdict, ve
 from rollbook.plans.reports.standard import deliver_reports, stack_reports
 from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, STORED_COLUMNS, STORED_PERSON
 from rollbook.sources.datasets import read_table, table_path
+from rollbook.sources.journal import Journal
 from rollbook.sources.name_service import PredictionSource, RecordedNameService
 from rollbook.sources.pages import page_entries, page_records
 from rollbook.sources.person_service import PageSource, RecordedPersonService
@@ -33,12 +35,28 @@ class LoadResult:
     published: Row | None
 
 
+def record_run(journal: Journal, run_id: int, requested: int | None) -> DataFrame:
+    """Note in ``load_runs`` that a run with a service key starts now, unless it is there, and give its row."""
+    this_run = F.col("run_id") == run_id
+    if journal.read().where(this_run).isEmpty():
+        now = F.lit(datetime.now(UTC).isoformat()).cast("timestamp_ntz")
+        run = {"run_id": F.lit(run_id), "started_at": now, "requested": F.lit(requested), "key_present": F.lit(True)}
+        journal.save([journal.spark.range(0, 1, numPartitions=1).withColumns(run)])
+    return journal.read().where(this_run)
+
+
 def tally_entries(pages: DataFrame) -> DataFrame:
     """Count the page entries that share a run, a name pair and their findings, and so a verdict."""
     alike = ("run_id", *NAME_PAIR, *FINDINGS)
     return page_entries(pages, *alike).groupBy(*alike).agg(F.count("*").alias("entries"))
 
 
+def names_worth_asking(runs: DataFrame, tally: DataFrame) -> DataFrame:
+    """The name pairs of the runs that have a key and sound pages. No quota is spent on the other runs."""
+    broken = tally.where(~F.col("complete")).select("run_id").distinct()
+    return name_pairs(tally.join(runs.where("key_present").join(broken, "run_id", "left_anti"), "run_id"))
+
+
 def audit_runs(runs: DataFrame, tally: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per run: its ``outcome``, and how many records were fetched, enriched and can be saved.
 
@@ -78,7 +96,7 @@ def load(runs: DataFrame, page_source: PageSource, name_service: PredictionSourc
 
     pages = page_source.pages(runs)
     tally = tally_entries(pages)
-    answers = stage(name_service.answers(name_pairs(tally)), "answers")
+    answers = stage(name_service.answers(names_worth_asking(runs, tally)), "answers")
     audit = stage(audit_runs(runs, tally, answers), "audit")
 
     good_runs = audit.where(F.col("outcome") == SAVED).join(runs, "run_id")
@@ -125,7 +143,7 @@ def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each recorded run whether it may be published, why not, and how far its records got."""
     runs, page_source, name_service = recorded_inputs(spark, data_dir)
     tally = tally_entries(page_source.pages(runs))
-    return audit_runs(runs, tally, name_service.answers(name_pairs(tally)))
+    return audit_runs(runs, tally, name_service.answers(names_worth_asking(runs, tally)))
 
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

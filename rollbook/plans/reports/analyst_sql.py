@@ -7,8 +7,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.datasets import read_table
-from rollbook.sources.scratch import scratch_path
-from rollbook.sources.tables import Delivery
+from rollbook.sources.scratch import stage
 
 _TOKEN = re.compile(
     r"""
@@ -61,11 +60,21 @@ def run_script(table: DataFrame, script: str, view: str = "people") -> Iterator[
         yield spark.sql(statement)
 
 
-def deliver_script(table: DataFrame, script: str, location: str, view: str = "people") -> Delivery:
-    """Publish the result of each statement that has one as ``statement_<number>``, replacing earlier ones."""
+def script_results(table: DataFrame, script: str, view: str = "people") -> dict[str, DataFrame]:
+    """Run a whole script, and give the result of each statement that has one as ``statement_<number>``.
+
+    Each is written out before the next statement runs, since that may change what it reads.
+    """
     results = enumerate(run_script(table, script, view), 1)
-    named = {f"statement_{number}": result for number, result in results if result.columns}
-    return Delivery(table.sparkSession, location).publish(named)
+    return {f"statement_{number}": stage(_storable(result), "result") for number, result in results if result.columns}
+
+
+def _storable(result: DataFrame) -> DataFrame:
+    """SQL allows two columns of one name and Parquet does not, so later ones get their position added."""
+    names = []
+    for place, name in enumerate(result.columns, 1):
+        names.append(f"{name}_{place}" if name.lower() in map(str.lower, names) else name)
+    return result.toDF(*names)
 
 
 def _end_of_comment(script: str, position: int) -> int:
@@ -87,5 +96,4 @@ def _define_strftime(spark: SparkSession) -> None:
 def sql_over_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bundled script on where each nationality lives, and return its last result."""
     people = read_table(spark, data_dir, "people")
-    delivery = deliver_script(people, bundled_script("where_nationalities_live"), scratch_path(spark, "results"))
-    return list(delivery.read().values())[-1]
+    return list(script_results(people, bundled_script("where_nationalities_live")).values())[-1]

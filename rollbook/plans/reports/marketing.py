@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.coordinates import MAX_LATITUDE, MAX_LONGITUDE, whole_degrees
@@ -44,15 +44,17 @@ def upcoming_birthdays(people: DataFrame, start: date, days: int = CAMPAIGN_DAYS
     29 February that birthday is kept on the 28th.
     """
     reachable = people.where(F.col("email").contains("@") & (F.col("birth_date") < date(start.year, 1, 1)))
-    shown = ("email", "row_id", "first_name", "last_name", "country")
-    newest = latest_per_key(reachable.select(*shown, "birth_date"), ["email"], ["row_id"])
-
     age_this_year = start.year - F.year("birth_date")
     already_past = F.add_months("birth_date", age_this_year * 12) < start
-    turning_age = age_this_year + already_past.cast("int")
-    birthday = F.add_months("birth_date", turning_age * 12)
-    listed = newest.select(*shown, birthday.alias("birthday"), turning_age.alias("turning_age"))
-    return listed.where(F.datediff("birthday", F.lit(start)) < days)
+    dated = reachable.withColumn("turning_age", age_this_year + already_past.cast("int")).withColumn(
+        "birthday", F.add_months("birth_date", F.col("turning_age") * 12)
+    )
+    # A row outside the campaign can only displace an older one, so it goes to the shuffle without details.
+    details = F.struct("first_name", "last_name", "country", "birthday", "turning_age")
+    in_campaign = F.datediff("birthday", F.lit(start)) < days
+    candidates = dated.select("email", "row_id", F.when(in_campaign, details).alias("details"))
+    newest = latest_per_key(candidates, ["email"], ["row_id"])
+    return newest.where(F.col("details").isNotNull()).select("email", "row_id", "details.*")
 
 
 def export_by_country(rows: DataFrame, name: str, location: str) -> Delivery:
@@ -75,10 +77,18 @@ def size_segments(people: DataFrame) -> DataFrame:
         F.nullif("email", F.lit("")).alias("email"),
     )
     dimensions = ("country", "gender", "age_decade")
-    sizes = segmented.cube(*dimensions).agg(
+    holders = segmented.groupBy(*dimensions, "email").count()
+
+    # A cube copies every row eight times. An email that lies in one segment only, as nearly all do, can
+    # be added up like any count, so just the others have to go through it by name.
+    placed = holders.withColumn("alone", F.count("*").over(Window.partitionBy("email")) == 1)
+    reduced = placed.groupBy(*dimensions, F.when(~F.col("alone"), F.col("email")).alias("shared_email")).agg(
+        F.sum("count").alias("rows"), F.count(F.when(F.col("alone"), F.col("email"))).alias("own_emails")
+    )
+    sizes = reduced.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("people_count"),
-        F.count_distinct("email").alias("distinct_emails"),
+        F.sum("rows").alias("people_count"),
+        (F.sum("own_emails") + F.count_distinct("shared_email")).alias("distinct_emails"),
     )
     return sizes.select("rolled_up", *dimensions, "people_count", "distinct_emails")
 

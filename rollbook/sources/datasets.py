@@ -9,7 +9,7 @@ Once the loader has published rows to the folder's stored table, those are read
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.schemas import DATASET
+from rollbook.schemas import DATASET, STORED_PERSON
 from rollbook.sources import files
 from rollbook.sources.tables import Table
 
@@ -23,8 +23,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def stored_table(spark: SparkSession, data_dir: str) -> Table:
-    """The table of a dataset folder to which loads are published."""
-    return Table(spark, f"{data_dir}/people")
+    """The folder's table to which loads are published. It starts from ``people.parquet``, if there is one."""
+    earlier = table_path(data_dir, "people")
+    first_rows = earlier if files.exists(spark, earlier) else None
+    return Table(spark, f"{data_dir}/people").create_if_absent(STORED_PERSON, first_rows)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,7 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A lone file may be one row group, which only one task can read. If it holds JSON, its rows are
     spread out so that the decoding uses every core. Tables of many files are not shuffled.
     """
-    if name == "people" and (published := stored_table(spark, data_dir)).has_parts():
+    published = Table(spark, f"{data_dir}/{name}")
+    if name == "people" and published.exists() and not published.snapshot().is_borrowed:
         return published.read_numbered()
     path = table_path(data_dir, name)
     rows = spark.read.schema(DATASET[name]).parquet(path)

@@ -4,14 +4,10 @@ Pages are decoded where they are read. Copies are dropped afterwards, so that on
 needs are shuffled and never the bodies.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.json import member, read_json
-from rollbook.schemas import PERSON_RECORD
+from rollbook.functions.json import read_json
 from rollbook.sources.records import REQUIRED_PATHS, flat_columns, has_bad_date
 
 # The position given to a row that stands for a page and not for one of its records.
@@ -38,15 +34,14 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     return decoded.select("*", F.posexplode_outer("records").alias("pos", "record")).drop("records")
 
 
-def with_person_fields(records: DataFrame) -> DataFrame:
-    """Add the declared fields of each ``record``. A missing or null path gives null."""
-    typed = records.withColumn("person", F.col("record").try_cast(PERSON_RECORD))
-    return typed.select(*records.columns, "person.*")
+def variant_records(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`explode_pages` that hold a record. Copies stay in."""
+    return explode_pages(pages).where(F.col("pos").isNotNull())
 
 
-def is_present(path: str) -> Column:
-    """Over :func:`with_person_fields`: whether the record has a path, even if it holds JSON null."""
-    return F.col(path).isNotNull() | member(F.col("record"), path).isNotNull()
+def raw_field(path: str) -> Column:
+    """A path of a ``record`` as a variant. That is null only if the path is missing, not for JSON null."""
+    return F.expr(_field_sql(path, "variant"))
 
 
 def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
@@ -56,14 +51,14 @@ def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
     ``run_id``, ``page_fault``, ``complete``, ``bad_date`` and the flat columns.
     """
     exploded = explode_pages(pages).where(F.col("pos").isNotNull() | F.col("page_fault").isNotNull())
-    entries = with_person_fields(exploded).select(
+    entries = exploded.select(
         "page_id",
         F.coalesce("pos", F.lit(WHOLE_PAGE)).alias("pos"),
         "run_id",
         "page_fault",
-        reduce(and_, map(is_present, REQUIRED_PATHS)).alias("complete"),
-        has_bad_date().alias("bad_date"),
-        *flat_columns(),
+        F.expr(" AND ".join(f"{_field_sql(path, 'variant')} IS NOT NULL" for path in REQUIRED_PATHS)).alias("complete"),
+        has_bad_date(_field_sql).alias("bad_date"),
+        *flat_columns(_field_sql),
     )
     return entries.select("page_id", "pos", *columns).distinct()
 
@@ -71,3 +66,7 @@ def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
 def page_records(pages: DataFrame, *columns: str) -> DataFrame:
     """Like :func:`page_entries`, without the rows for unreadable pages."""
     return page_entries(pages, *columns).where(F.col("pos") != WHOLE_PAGE)
+
+
+def _field_sql(path: str, data_type: str | None = None) -> str:
+    return f"try_variant_get(record, '$.{path}', '{data_type or REQUIRED_PATHS[path]}')"

@@ -1,6 +1,6 @@
 """Nested person records, and the 17 flat columns that are kept of them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,49 +9,59 @@ from pyspark.sql.types import StructType
 from rollbook.functions.dates import written_date
 from rollbook.functions.text import is_filled
 from rollbook.operators.keyed import latest_per_key
-from rollbook.schemas import NAME_PAIR, PERSON_RECORD
+from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, PERSON_RECORD
 
 # Ids follow arrival, so they only break ties in time.
 RECORD_ORDER = ("fetched_at", "record_id")
 
-
-def _leaf_paths(struct: StructType) -> Iterator[str]:
+# The flat columns that are copied unchanged, and the paths they come from.
+_COPIED = {
+    "first_name": "name.first",
+    "last_name": "name.last",
+    "title": "name.title",
+    "gender": "gender",
+    "email": "email",
+    "phone": "phone",
+    "cell": "cell",
+    "nationality": "nat",
+    "age": "dob.age",
+    "city": "location.city",
+    "state": "location.state",
+    "country": "location.country",
+    "postcode": "location.postcode",
+    "latitude": "location.coordinates.latitude",
+    "longitude": "location.coordinates.longitude",
+}
+
+# Gives the SQL that reads a path of a record. For a row of nested columns that is the path itself.
+PathReader = Callable[[str], str]
+
+
+def _leaves(struct: StructType) -> Iterator[tuple[str, str]]:
     for field in struct:
         if isinstance(field.dataType, StructType):
-            yield from (f"{field.name}.{path}" for path in _leaf_paths(field.dataType))
+            yield from ((f"{field.name}.{path}", leaf_type) for path, leaf_type in _leaves(field.dataType))
         else:
-            yield field.name
-
-
-REQUIRED_PATHS = tuple(_leaf_paths(PERSON_RECORD))
-
-
-def flat_columns() -> list[Column]:
-    """The flat columns of a row that has the fields of a person record."""
-    return [
-        F.col("name.first").alias("first_name"),
-        F.col("name.last").alias("last_name"),
-        F.col("name.title"),
-        F.col("gender"),
-        F.col("email"),
-        F.col("phone"),
-        F.col("cell"),
-        F.col("nat").alias("nationality"),
-        written_date(F.col("dob.date")).alias("birth_date"),
-        F.col("dob.age"),
-        F.concat_ws(" ", "location.street.number", "location.street.name").alias("address"),
-        F.col("location.city"),
-        F.col("location.state"),
-        F.col("location.country"),
-        F.col("location.postcode"),
-        F.col("location.coordinates.latitude"),
-        F.col("location.coordinates.longitude"),
-    ]
-
-
-def has_bad_date() -> Column:
+            yield field.name, field.dataType.simpleString()
+
+
+# The paths that a record must have, with their types.
+REQUIRED_PATHS = dict(_leaves(PERSON_RECORD))
+
+
+def flat_columns(read: PathReader = str) -> list[Column]:
+    """The flat columns of a person record."""
+    street = (F.expr(read(f"location.street.{part}")) for part in ("number", "name"))
+    columns = {name: F.expr(f"{read(path)} AS {name}") for name, path in _COPIED.items()}
+    columns["address"] = F.concat_ws(" ", *street).alias("address")
+    columns["birth_date"] = written_date(F.expr(read("dob.date"))).alias("birth_date")
+    return [columns[name] for name in FLAT_COLUMNS]
+
+
+def has_bad_date(read: PathReader = str) -> Column:
     """Whether a person record states a date of birth that is no real date."""
-    return F.col("dob.date").isNotNull() & written_date(F.col("dob.date")).isNull()
+    stated = F.expr(read("dob.date"))
+    return stated.isNotNull() & written_date(stated).isNull()
 
 
 def flatten_feed(feed: DataFrame) -> DataFrame:

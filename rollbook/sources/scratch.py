@@ -12,6 +12,11 @@ from rollbook.sources import files
 _OWN_FOLDER = f"rollbook-{uuid4().hex}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``."""
     return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid4().hex}"
@@ -51,7 +56,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()

@@ -5,8 +5,8 @@ WITH parsed AS (
 classified AS (
     SELECT *,
         CASE
-            WHEN status_code = 200 AND list_has_all(json_keys(reply), ['likelyGender', 'score', 'probabilityCalibrated'])
-                THEN 'ok'
+            WHEN status_code = 200
+                AND list_has_all(json_keys(reply), ['likelyGender', 'score', 'probabilityCalibrated']) THEN 'ok'
             WHEN status_code = 200 THEN 'bad_reply'
             WHEN status_code = 429 THEN 'rate_limited'
             WHEN status_code IS NOT NULL THEN 'http_error'

@@ -33,6 +33,11 @@ class Snapshot(NamedTuple):
     parts: Sequence[Part] = ()
     batch_id: int | None = None
 
+    @property
+    def is_borrowed(self) -> bool:
+        """Whether the table still consists of the files from which it was started."""
+        return self.version == 1 and bool(self.parts)
+
 
 class Table:
     """A typed table at a location, with one writer at a time."""
@@ -42,12 +47,16 @@ class Table:
         self.location = location
         self._log = CommitLog(spark, location)
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._log.version() > 0
+
     def create_if_absent(self, schema: StructType | str, first_rows: str | None = None) -> Self:
         """Create the table unless it exists. It starts empty, or from the Parquet at ``first_rows``.
 
         Those files are read where they lie and are never changed.
         """
-        if self._log.version() == 0:
+        if not self.exists():
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             parts = [Part(files.absolute(self.spark, first_rows), 0)] if first_rows else []
             self._commit(Snapshot(0, declared, parts))
@@ -64,20 +73,18 @@ class Table:
         """The current rows. Later changes to the table do not affect the returned DataFrame."""
         return self._rows_of(self.snapshot())
 
-    def has_parts(self) -> bool:
-        """Whether the table exists and has been given rows."""
-        return self._log.version() > 0 and bool(self.snapshot().parts)
-
     def read_numbered(self) -> DataFrame:
         """The rows of the last :meth:`replace`, each with a ``row_id`` made of its file and its place in it."""
+        current = self._in_one_part()
         file_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("bigint")
-        row_id = F.shiftleft(file_number, _ROW_BITS) + F.col("_metadata.row_index")
-        return self._rows_of(self._in_one_part()).select(row_id.alias("row_id"), "*")
+        row_id = F.shiftleft(file_number, _ROW_BITS) + F.col("_metadata.row_index") if current.parts else F.lit(None)
+        return self._rows_of(current).select(row_id.cast("bigint").alias("row_id"), "*")
 
     def register(self, name: str) -> None:
         """Point a catalog table, created if absent, at the rows of the last :meth:`replace`."""
         current = self._in_one_part()
-        path = current.parts[0].path.replace("\\", "\\\\").replace("'", "\\'")
+        part = current.parts[0] if current.parts else self._write(self._rows_of(current), current.schema)
+        path = part.path.replace("\\", "\\\\").replace("'", "\\'")
         columns = current.schema.toDDL()
         for statement in (
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION '{path}'",
@@ -110,7 +117,7 @@ class Table:
 
     def _in_one_part(self) -> Snapshot:
         current = self.snapshot()
-        if len(current.parts) != 1:
+        if len(current.parts) > 1:
             raise ValueError(f"the rows of {self.location} were not published in one piece")
         return current
 

@@ -5,22 +5,34 @@ a watermark. Each takes a micro-batch into a table in a way that a replay of the
 """
 
 from abc import ABC, abstractmethod
-from typing import Self
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.sources.datasets import read_table, stream_table
+
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoint below one location, and goes on from there."""
+    """A job that keeps its tables and its checkpoint below one location, and goes on from there.
+
+    It is built from a session, the location and its ``fixed_tables``, and started on its ``streamed_tables``.
+    """
+
+    streamed_tables: ClassVar[tuple[str, ...]]
+    fixed_tables: ClassVar[tuple[str, ...]] = ()
+
+    # Needed if a batch is used several times, or if the job keeps state: that is committed only when the
+    # batch is read in full, even if the tables have taken it in before.
+    caches_batches: ClassVar[bool] = True
 
     def __init__(self, location: str):
         self.location = location
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, including all that keep state."""
-        return stream
+    @abstractmethod
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The steps that run on the streams themselves, including all that keep state."""
 
     @abstractmethod
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
@@ -30,19 +42,22 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until all that has arrived is taken in."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._handle)
+        handle = self._take_in_cached if self.caches_batches else self.take_in
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(handle)
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return paced.start(checkpointLocation=f"{self.location}/checkpoint")
 
-    def catch_up(self, stream: DataFrame) -> Self:
-        """Take in all that has arrived, and return when that is done."""
-        self.start(stream).awaitTermination()
-        return self
+    @classmethod
+    def follow(cls, spark: SparkSession, data_dir: str, location: str, every: str | None = None) -> Self:
+        """Run the job on the tables of a dataset folder, and return it when it has ended."""
+        job = cls(spark, location, *(read_table(spark, data_dir, name) for name in cls.fixed_tables))
+        streams = (stream_table(spark, data_dir, name) for name in cls.streamed_tables)
+        job.start(*streams, every=every).awaitTermination()
+        return job
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # State is committed only if the batch is read in full, even when the tables have it already.
+    def _take_in_cached(self, batch: DataFrame, batch_id: int) -> None:
         try:
             if batch.persist().count():
                 self.take_in(batch, batch_id)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import lookup_join
 from rollbook.plans.publish.verdicts import LOADED, judge_pages, ranked_verdict, verdict_rank
 from rollbook.schemas import FLAT_PERSON, NAME_PAIR, STORED_PERSON
-from rollbook.sources.datasets import read_table, stream_table
 from rollbook.sources.records import flatten_feed, has_both_names, latest_per_person
 from rollbook.sources.replies import answered_pairs, latest_answers
 from rollbook.sources.scratch import scratch_path, stage
@@ -17,6 +16,10 @@ from rollbook.streaming.jobs import StreamJob, first_deliveries
 class PageLoad(StreamJob):
     """Appends the records of each faultless page, and lists every other page with its gravest fault."""
 
+    streamed_tables = ("api_pages",)
+    fixed_tables = ("name_calls",)
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, location: str, calls: DataFrame):
         super().__init__(location)
         self._answers = stage(latest_answers(calls), "answers")
@@ -24,6 +27,9 @@ class PageLoad(StreamJob):
         self.accepted.create_if_absent(f"page_id bigint, pos int, {STORED_PERSON.toDDL()}")
         self.rejected = Table(spark, f"{location}/rejected").create_if_absent("page_id bigint, reason string")
 
+    def prepare(self, pages: DataFrame) -> DataFrame:
+        return pages
+
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         # The window holds one page, which has been a single row before.
         gravest = F.min(verdict_rank(F.col("verdict"))).over(Window.partitionBy("page_id"))
@@ -48,13 +54,16 @@ class PageLoad(StreamJob):
 class LookupQueue(StreamJob):
     """Queues each name pair of the record feed once, unless the name service has answered it."""
 
+    streamed_tables = ("raw_records",)
+    fixed_tables = ("name_calls",)
+
     def __init__(self, spark: SparkSession, location: str, calls: DataFrame):
         super().__init__(location)
         self._answered = stage(answered_pairs(calls), "answered")
         self._queue = Table(spark, f"{location}/queue").create_if_absent("first_name string, last_name string")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(flatten_feed(stream).where(has_both_names()).select(*NAME_PAIR))
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return first_deliveries(flatten_feed(feed).where(has_both_names()).select(*NAME_PAIR))
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._queue.append(batch.join(self._answered, list(NAME_PAIR), "left_anti"), batch_id)
@@ -66,13 +75,16 @@ class LookupQueue(StreamJob):
 class LatestPeople(StreamJob):
     """Keeps the newest flat record for each email of the record feed."""
 
+    streamed_tables = ("raw_records",)
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(location)
         self._people = MergeTable(spark, f"{location}/people", latest_per_person)
         self._people.create_if_absent(f"record_id bigint, fetched_at timestamp_ntz, {FLAT_PERSON.toDDL()}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return flatten_feed(stream)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return flatten_feed(feed)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._people.merge(batch)
@@ -83,17 +95,14 @@ class LatestPeople(StreamJob):
 
 def stream_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pages as a stream, all or nothing per page, and return the accepted records."""
-    job = PageLoad(spark, scratch_path(spark, "page-load"), read_table(spark, data_dir, "name_calls"))
-    return job.catch_up(stream_table(spark, data_dir, "api_pages")).read()
+    return PageLoad.follow(spark, data_dir, scratch_path(spark, "page-load")).read()
 
 
 def stream_new_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the lookup queue from the stream of records, and return the queue."""
-    job = LookupQueue(spark, scratch_path(spark, "lookup-queue"), read_table(spark, data_dir, "name_calls"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records")).read()
+    return LookupQueue.follow(spark, data_dir, scratch_path(spark, "lookup-queue")).read()
 
 
 def stream_latest_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the stream of records, and return each person's newest."""
-    job = LatestPeople(spark, scratch_path(spark, "latest-people"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records")).read()
+    return LatestPeople.follow(spark, data_dir, scratch_path(spark, "latest-people")).read()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.analyses import accuracy_columns, leading_month, scored_predictions
 from rollbook.schemas import NAME_PAIR
-from rollbook.sources.datasets import read_table, stream_table
 from rollbook.sources.records import flatten_feed
 from rollbook.sources.replies import latest_answers, with_predictions
 from rollbook.sources.scratch import scratch_path, stage
@@ -16,6 +15,9 @@ from rollbook.streaming.jobs import StreamJob, first_deliveries
 class DailyAccuracy(StreamJob):
     """Keeps the accuracy of the gender predictions per day and country."""
 
+    streamed_tables = ("raw_records",)
+    fixed_tables = ("name_calls",)
+
     def __init__(self, spark: SparkSession, location: str, calls: DataFrame):
         super().__init__(location)
         self._answers = stage(latest_answers(calls).select(*NAME_PAIR, "predicted_gender"), "answers")
@@ -24,9 +26,9 @@ class DailyAccuracy(StreamJob):
             "incorrect_predictions bigint, prediction_accuracy_percent double"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")
-        return first_deliveries(flatten_feed(stream).select("record_id", fetch_date, "country", "gender", *NAME_PAIR))
+        return first_deliveries(flatten_feed(feed).select("record_id", fetch_date, "country", "gender", *NAME_PAIR))
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         # Counting first keeps a very common name from crowding one task of the join.
@@ -42,6 +44,8 @@ class DailyAccuracy(StreamJob):
 class BirthMonthLeaders(StreamJob):
     """Keeps each country's most common birth month, and the counts from which a new leader can emerge."""
 
+    streamed_tables = ("raw_records",)
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(location)
         self._counts = MergeTable(spark, f"{location}/counts", _add_up_months)
@@ -49,9 +53,9 @@ class BirthMonthLeaders(StreamJob):
         self._report = Table(spark, f"{location}/report")
         self._report.create_if_absent("country string, birth_month string, num bigint")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame) -> DataFrame:
         month = F.month("birth_date").alias("month")
-        return first_deliveries(flatten_feed(stream).select("record_id", "country", month))
+        return first_deliveries(flatten_feed(feed).select("record_id", "country", month))
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.merge(batch.withColumn("num", F.lit(1)), batch_id)
@@ -73,11 +77,9 @@ def _add_up_months(counts: DataFrame) -> DataFrame:
 
 def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the stream of records, and return the prediction accuracy per day and country."""
-    job = DailyAccuracy(spark, scratch_path(spark, "daily-accuracy"), read_table(spark, data_dir, "name_calls"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records")).read()
+    return DailyAccuracy.follow(spark, data_dir, scratch_path(spark, "daily-accuracy")).read()
 
 
 def stream_birth_month_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the stream of records, and return each country's most common birth month."""
-    job = BirthMonthLeaders(spark, scratch_path(spark, "birth-months"))
-    return job.catch_up(stream_table(spark, data_dir, "raw_records")).read()
+    return BirthMonthLeaders.follow(spark, data_dir, scratch_path(spark, "birth-months")).read()

@@ -9,7 +9,6 @@ from rollbook.functions.dates import period_start
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import in_order
 from rollbook.schemas import NAME_PAIR
-from rollbook.sources.datasets import stream_table
 from rollbook.sources.records import flatten_feed, has_both_names, name_pairs
 from rollbook.sources.replies import TOO_MANY_REQUESTS, ok_calls
 from rollbook.sources.scratch import scratch_path
@@ -22,21 +21,16 @@ EPISODE_GAP_MINUTES = 5
 _MATCH = ("called_at", "call_id", "predicted_gender")
 
 
-def records_and_replies(feed: DataFrame, calls: DataFrame) -> DataFrame:
-    """Records and ok calls as one series of events, each with a name pair and a ``time``."""
-    records = flatten_feed(feed).select(*NAME_PAIR, F.col("fetched_at").alias("time"), "record_id")
-    replies = ok_calls(calls).select(*NAME_PAIR, F.col("called_at").alias("time"), "call_id", "predicted_gender")
-    return records.unionByName(replies, allowMissingColumns=True)
-
-
 class ReplyMatches(StreamJob):
     """Keeps, for each record, the earliest ok call for its name within the deadline, or null.
 
-    It follows :func:`records_and_replies`. A stream-stream join would pair each record of a common name
-    with each of its calls, and could report a miss only by giving up on late rows. Instead, each batch
-    is laid on a timeline with the earlier events around it, and a better match supersedes a worse one.
+    A stream-stream join would pair each record of a common name with each of its calls, and could report
+    a miss only by giving up on late rows. Instead, the records and calls of a batch are laid on one timeline
+    with the earlier ones around them, and a better match supersedes a worse one.
     """
 
+    streamed_tables = ("raw_records", "name_calls")
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(location)
         self._events = Table(spark, f"{location}/events").create_if_absent(
@@ -48,6 +42,11 @@ class ReplyMatches(StreamJob):
             "call_id bigint, called_at timestamp_ntz, predicted_gender string"
         )
 
+    def prepare(self, feed: DataFrame, calls: DataFrame) -> DataFrame:
+        records = flatten_feed(feed).select(*NAME_PAIR, F.col("fetched_at").alias("time"), "record_id")
+        replies = ok_calls(calls).select(*NAME_PAIR, F.col("called_at").alias("time"), "call_id", "predicted_gender")
+        return records.unionByName(replies, allowMissingColumns=True)
+
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._matches.merge(_next_replies(batch.unionByName(self._events_around(batch)).distinct()))
         self._events.append(batch.where(has_both_names()), batch_id)
@@ -66,14 +65,16 @@ class ReplyMatches(StreamJob):
 class ThrottlingEpisodes(StreamJob):
     """Keeps the periods in which refused calls followed each other closely. A late call can unite two."""
 
+    streamed_tables = ("name_calls",)
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(location)
         self._episodes = MergeTable(spark, f"{location}/episodes", _unite_episodes).create_if_absent(
             "first_call_at timestamp_ntz, last_call_at timestamp_ntz, refused_calls bigint"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        refused = stream.where(F.col("status_code") == TOO_MANY_REQUESTS)
+    def prepare(self, calls: DataFrame) -> DataFrame:
+        refused = calls.where(F.col("status_code") == TOO_MANY_REQUESTS)
         return first_deliveries(refused.select("call_id", "called_at"))
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
@@ -118,12 +119,9 @@ def _unite_episodes(pieces: DataFrame) -> DataFrame:
 
 def stream_record_reply_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow records and calls, and return each record with the reply it got within ten minutes, if any."""
-    feed, calls = stream_table(spark, data_dir, "raw_records"), stream_table(spark, data_dir, "name_calls")
-    job = ReplyMatches(spark, scratch_path(spark, "reply-matches"))
-    return job.catch_up(records_and_replies(feed, calls)).read()
+    return ReplyMatches.follow(spark, data_dir, scratch_path(spark, "reply-matches")).read()
 
 
 def stream_rate_limit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the call log, and return the periods in which the name service throttled us."""
-    job = ThrottlingEpisodes(spark, scratch_path(spark, "episodes"))
-    return job.catch_up(stream_table(spark, data_dir, "name_calls")).read()
+    return ThrottlingEpisodes.follow(spark, data_dir, scratch_path(spark, "episodes")).read()
