@@ -11,45 +11,83 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
 from rollbook.schemas import NAME_PAIR
+from rollbook.sources.scratch import stage
 
 _CLUE = ("kind", "clue")
 
+# A clue of kind 0 to 3 is that many last letters of the first name. The kind after those is the whole name.
+_WHOLE_NAME = 4
+_PRIOR_WEIGHTS = [2.0**power for power in range(-2, 7)]
+
 
-@dataclass(frozen=True)
 class FirstNameMeans:
     """Estimates a number from ever more specific clues: nothing, the first name's endings, the whole name.
 
     Each clue's mean is pulled towards the estimate before it, as if that had been seen ``prior_weight``
-    times. An unseen name so falls back on its ending, and an unseen ending on the overall mean.
+    times. An unseen name so falls back on its ending, and an unseen ending on the overall mean. How far a
+    rare name deserves trust depends on what is predicted, so the weight is learned too.
     """
 
-    prior_weight: float
     inputs = ("first_name",)
-    endings = (0, 1, 2, 3)
 
     def fit(self, examples: DataFrame) -> DataFrame:
-        """Learn from ``first_name`` and a numeric ``target``. Each name has one vote on its endings."""
-        names = examples.groupBy("first_name").agg(F.count("*").alias("rows"), F.avg("target").alias("mean"))
-        votes = F.when(F.col("kind") == len(self.endings), F.col("rows")).otherwise(1)
-        by_clue = names.select("*", self._clues()).groupBy(*_CLUE)
-        return by_clue.agg(F.sum(votes).alias("votes"), F.sum(votes * F.col("mean")).alias("total"))
-
-    def predict(self, model: DataFrame, names: DataFrame) -> DataFrame:
-        """Add the ``estimate`` to distinct first names. It is null if the model is empty."""
+        """Learn from the two names and a numeric ``target``.
 
-        def of_kind(kind: int, column: str) -> Column:
-            return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col(column))), F.lit(0))
+        A full name has one vote on its first name, and a first name one vote on its endings, so repeated
+        persons and very common names do not drown the rest.
+        """
+        persons = examples.groupBy(*NAME_PAIR).agg(F.avg("target").alias("target"))
+        moments = (F.count("*").alias("bearers"), F.avg("target").alias("mean"), F.var_pop("target").alias("variance"))
+        names = stage(persons.groupBy("first_name").agg(*moments), "first-names")
 
-        estimate = F.try_divide(of_kind(0, "total"), of_kind(0, "votes"))
-        for kind in range(1, len(self.endings) + 1):
-            pulled = of_kind(kind, "total") + estimate * self.prior_weight
-            estimate = pulled / (of_kind(kind, "votes") + self.prior_weight)
-        evidence = lookup_join(names.select("first_name", self._clues()), model, _CLUE)
-        return evidence.groupBy("first_name").agg(estimate.alias("estimate"))
+        votes = F.when(F.col("kind") == _WHOLE_NAME, F.col("bearers")).otherwise(1)
+        by_clue = _with_clues(names).groupBy(*_CLUE)
+        model = by_clue.agg(F.sum(votes).alias("votes"), F.sum(votes * F.col("mean")).alias("total"))
+        return model.withColumn("prior_weight", F.lit(_best_prior_weight(names, model)))
 
-    def _clues(self) -> Column:
-        endings = (F.right("first_name", F.lit(length)) for length in self.endings)
-        return F.posexplode(F.array(*endings, "first_name")).alias(*_CLUE)
+    def predict(self, model: DataFrame, names: DataFrame) -> DataFrame:
+        """Add the ``estimate`` to distinct first names. It is null if the model is empty."""
+        by_name = lookup_join(_with_clues(names), model, _CLUE).groupBy("first_name")
+        evidence = by_name.agg(F.max("prior_weight").alias("prior_weight"), *_evidence_by_kind())
+        return evidence.select("first_name", _estimate_through(_WHOLE_NAME).alias("estimate"))
+
+
+def _with_clues(names: DataFrame) -> DataFrame:
+    endings = (F.right("first_name", F.lit(length)) for length in range(_WHOLE_NAME))
+    return names.select("*", F.posexplode(F.array(*endings, "first_name")).alias(*_CLUE))
+
+
+def _evidence_by_kind() -> list[Column]:
+    return [
+        F.expr(f"coalesce(max({measure}) FILTER (WHERE kind = {kind}), 0) AS {measure}_{kind}")
+        for kind in range(_WHOLE_NAME + 1)
+        for measure in ("votes", "total")
+    ]
+
+
+def _estimate_through(last_kind: int) -> Column:
+    weight = F.col("prior_weight")
+    estimate = F.try_divide("total_0", "votes_0")
+    for kind in range(1, last_kind + 1):
+        estimate = (F.col(f"total_{kind}") + estimate * weight) / (F.col(f"votes_{kind}") + weight)
+    return estimate
+
+
+def _best_prior_weight(names: DataFrame, model: DataFrame) -> float:
+    """The weight with the least squared error when each person is predicted from all the others."""
+    bearers, mean, weight = F.col("bearers"), F.col("mean"), F.col("prior_weight")
+    others = lookup_join(_with_clues(names), model.where(F.col("kind") < _WHOLE_NAME), _CLUE, "inner").withColumns(
+        {"votes": F.col("votes") - 1, "total": F.col("total") - mean}
+    )
+    evidence = others.groupBy(*names.columns).agg(*_evidence_by_kind())
+    trials = evidence.withColumn("prior_weight", F.explode(F.lit(_PRIOR_WEIGHTS)))
+
+    # Summed over a name's bearers, the error has one part from their spread and one from the pull of the endings.
+    spread = (bearers + weight) ** 2 * F.col("variance")
+    pull = (weight * (mean - _estimate_through(_WHOLE_NAME - 1))) ** 2
+    errors = trials.groupBy(weight).agg(F.sum(bearers * (spread + pull) / (bearers - 1 + weight) ** 2).alias("error"))
+    best = errors.orderBy("error", weight).first()
+    return best.prior_weight if best else 1.0
 
 
 @dataclass(frozen=True)

@@ -74,7 +74,7 @@ class GenderModel(NameModel):
 
     attribute = "gender"
     measure = "accuracy"
-    estimator = FirstNameMeans(prior_weight=1.0)
+    estimator = FirstNameMeans()
 
     def target(self) -> Column:
         gender = lower_case(F.col("gender"))
@@ -110,7 +110,7 @@ class AgeModel(NameModel):
 
     attribute = "age"
     measure = "mean absolute error"
-    estimator = FirstNameMeans(prior_weight=2.0)
+    estimator = FirstNameMeans()
 
     def target(self) -> Column:
         return F.when(F.col("age").between(0, MAX_AGE), F.col("age"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import divide_up
+from rollbook.operators.joins import lookup_join
 from rollbook.sources.journal import Journal
 from rollbook.sources.web import Caller
 
@@ -49,7 +50,7 @@ class RecordedPersonService:
     log: DataFrame
 
     def pages(self, runs: DataFrame) -> DataFrame:
-        return self.log.join(runs, "run_id", "left_semi")
+        return lookup_join(self.log, runs, ["run_id"], "left_semi")
 
     def requests(self, runs: DataFrame) -> DataFrame:
         return self.pages(runs).select("page_id").distinct()
@@ -103,4 +104,4 @@ class SavedPages:
     def pages(self, runs: DataFrame) -> DataFrame:
         """The pages of the runs. Nothing is requested for a run that has no key for the name service."""
         self.fetch(self.service.requests(runs.where("key_present")))
-        return self.journal.read().join(runs, "run_id", "left_semi")
+        return lookup_join(self.journal.read(), runs, ["run_id"], "left_semi")
