@@ -1,106 +1,109 @@
 """Pairs of rows in the same block whose texts are at most two edits apart.
 
-Equal texts are searched once. Two texts are compared only if they share a signature, and texts within
-two edits always do, so no pair is missed. The fuller a block, the more selective its signatures:
-
-* A block of a few rows needs none.
-* Otherwise, of three segments of the shorter text, one survives two edits and lies at one of a few
-  places in the longer (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
-* In a crowded block even a segment is shared by too many. There the signatures are all that remains of
-  a text after up to two deletions, unless the text is so long that its segments tell it apart.
+Cut a text into segments, and two edits leave all but two of them intact. So each choice of two segments
+to leave out gives a signature, and a close text, read at slightly shifted places, has one of them too.
+Only texts that share a signature are compared. With three segments this is Pass-Join (Li, Deng, Wang
+and Feng, VLDB 2011).
+
+More segments mean more signatures, but rarer ones. The search begins with two, which leaves just the
+length. Texts that meet in a crowded signature are not compared there: they go on to a finer cut. No
+pair is missed, and a block with a large share of all rows is never compared in full.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import divide_up
 from rollbook.operators.joins import lookup_join
-from rollbook.sources.scratch import stage
+from rollbook.sources.scratch import stage, stage_counted
 
 MAX_EDITS = 2
-FEW_ROWS = 64
-CROWDED_ROWS = 20_000
+SEGMENT_COUNTS = (2, 3, 5, 9, 17)
+CROWDED_TEXTS = 48
 ROWS_PER_TILE = 256
 
-_SEGMENTS = MAX_EDITS + 1
-_LONG_TEXT = 48
-
 
 def close_pairs(
     rows: DataFrame,
     block: Sequence[str],
-    few_rows: int = FEW_ROWS,
-    crowded_rows: int = CROWDED_ROWS,
+    segment_counts: Sequence[int] = SEGMENT_COUNTS,
+    crowded_texts: int = CROWDED_TEXTS,
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """From rows with a unique ``id`` and a ``text``, each close pair: ``left_id`` < ``right_id``, ``edits``.
 
-    The three sizes affect only the speed.
+    Equal texts are searched once. The last three arguments affect only the speed.
     """
-    blocks = rows.groupBy(*block).agg(F.min("id").alias("block_id"), F.count("*").alias("block_rows"))
     distinct = rows.groupBy(*block, "text").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
-    texts = stage(lookup_join(distinct, blocks.where(F.col("block_rows") > 1), block, "inner"), "texts")
+    texts = stage(distinct, "texts")
+    found = reduce(DataFrame.union, _close_texts(texts.drop("copies"), block, segment_counts, crowded_texts))
 
-    crowded = F.col("block_rows") > crowded_rows
-    by_segment = _verified(
-        _signed(texts.where(~crowded | (F.length("text") > _LONG_TEXT)), _own_segments(), few_rows),
-        _signed(texts, _segments_of_shorter_texts(), few_rows),
-    )
-    remnants = _after_deletions(texts.where(crowded & (F.length("text") <= _LONG_TEXT + MAX_EDITS)))
     repeated = texts.where(F.col("copies") > 1)
-    with_itself = repeated.select("text_id", "text_id", F.lit(0))
-    text_pairs = by_segment.union(_verified(remnants, remnants)).union(with_itself).distinct()
-
+    text_pairs = found.distinct().union(repeated.select("text_id", "text_id", F.lit(0)))
     tile = F.pmod(F.xxhash64("id"), divide_up(F.col("copies"), rows_per_tile))
     copies = lookup_join(rows, repeated, [*block, "text"], "inner")
     tiles = copies.groupBy("text_id", tile).agg(F.collect_list("id").alias("ids")).select("text_id", "ids")
     return _row_pairs(text_pairs, tiles)
 
 
-def _segment(length: Column, number: int, shift: int) -> Column:
-    """What the row's text has where a text of ``length`` has one of its segments, moved by ``shift``."""
-    start, end = (F.floor(length * cut / _SEGMENTS).cast("int") for cut in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.substr("text", start + 1 + shift, end - start))
-
-
-def _own_segments() -> list[Column]:
-    return [_segment(F.length("text"), number, 0) for number in range(_SEGMENTS)]
-
-
-def _segments_of_shorter_texts() -> list[Column]:
-    # Some segment is intact with no more edits on either side of it than there are segments.
+def _close_texts(
+    texts: DataFrame, block: Sequence[str], segment_counts: Sequence[int], crowded_texts: int
+) -> Iterator[DataFrame]:
+    """The close pairs that each cut settles."""
+    bucket = [*block, "signature"]
+    for segments in segment_counts:
+        own = _signed(texts, segments, [(*left_out, 0, 0) for left_out in combinations(range(segments), 2)])
+        sought = _signed(texts, segments, _readings(segments))
+        if segments == segment_counts[-1]:
+            break
+        sizes = own.groupBy(*bucket).count()
+        crowded, any_crowded = stage_counted(sizes.where(F.col("count") > crowded_texts), "crowded-signatures")
+        if not any_crowded:
+            break
+        yield _compared(*(lookup_join(side, crowded, bucket, "left_anti") for side in (own, sought)), bucket)
+        texts = stage(lookup_join(sought, crowded, bucket, "left_semi").drop("signature").distinct(), "texts")
+    yield _compared(own, sought, bucket)
+
+
+def _readings(segments: int) -> list[tuple[int, int, int, int]]:
+    """The ways to find in a text the signature of one that is no longer than it.
+
+    Each names the two segments left out, by how much the other text is shorter, and by how much an edit in
+    the first of the two shifts what lies between them. Two edits in one segment are covered by leaving out
+    its neighbour as well, and then nothing lies between.
+    """
     return [
-        _segment(F.length("text") - shorter_by, number, shift)
+        (first, second, shorter_by, shift)
+        for first, second in combinations(range(segments), 2)
         for shorter_by in range(MAX_EDITS + 1)
-        for number in range(_SEGMENTS)
-        for shift in range(-number, number + 1)
-        if abs(shorter_by - shift) <= MAX_EDITS - number
+        for shift in ([0] if second == first + 1 else range(shorter_by - 1, 2))
     ]
 
 
-def _signed(texts: DataFrame, segments: list[Column], few_rows: int) -> DataFrame:
-    signatures = F.when(F.col("block_rows") <= few_rows, F.array(F.lit(0))).otherwise(F.array(*segments))
-    return texts.select("block_id", F.explode(signatures).alias("signature"), "text_id", "text")
-
+def _signed(texts: DataFrame, segments: int, readings: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+    """One row per text and reading, with its ``signature``."""
+    read = texts.selectExpr("*", f"inline(array({', '.join(map(str, readings))})) AS (one, two, shorter_by, shift)")
+    length = F.length("text") - F.col("shorter_by")
 
-def _after_deletions(texts: DataFrame) -> DataFrame:
-    def without(text: Column, place: str) -> Column:
-        return F.overlay(text, F.lit(""), F.col(place), 1)
+    def cut(number: Column) -> Column:
+        return F.floor(length * number / segments).cast("int")
 
-    # The place after the end deletes nothing. The later place is deleted first.
-    after_end = F.length("text") + 1
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text_id")
-    one = spread.withColumn("later", F.explode(F.sequence(F.lit(1), after_end + 1)))
-    two = one.withColumn("earlier", F.explode(F.sequence(F.lit(1), F.greatest(F.col("later") - 1, F.lit(1)))))
-    remnant = without(without(F.col("text"), "later"), "earlier")
-    return two.select("block_id", F.xxhash64(remnant).alias("signature"), "text_id", "text")
+    one, two = F.col("one"), F.col("two")
+    before = F.left("text", cut(one))
+    between = F.substr("text", cut(one + 1) + 1 + F.col("shift"), cut(two) - cut(one + 1))
+    after = F.right("text", length - cut(two + 1))
+    return read.select(*texts.columns, F.xxhash64(length, one, two, before, between, after).alias("signature"))
 
 
-def _verified(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-    others = longer.withColumnsRenamed({"text_id": "other_id", "text": "other_text"})
-    candidates = shorter.join(others, ["block_id", "signature"]).where(F.col("text_id") != F.col("other_id"))
+def _compared(own: DataFrame, sought: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    others = sought.withColumnsRenamed({"text_id": "other_id", "text": "other_text"})
+    once = (F.col("text_id") < F.col("other_id")) | (F.length("text") < F.length("other_text"))
+    # Spark's size estimate ignores how many signatures a text has, so it must not choose a broadcast here.
+    candidates = own.hint("merge").join(others, list(bucket)).where(once)
     return candidates.select(
         F.least("text_id", "other_id").alias("left_text"),
         F.greatest("text_id", "other_id").alias("right_text"),

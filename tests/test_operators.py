@@ -67,8 +67,8 @@ def test_components_follow_long_chains_and_large_stars(spark, configure, edges_p
     assert sorted(map(sorted, members.values())) == [list(extremes), list(chain), list(star), [5000]]
 
 
-@pytest.mark.parametrize("few_rows, crowded_rows", [(999, 999), (0, 999), (0, 0), (20, 100)])
-def test_every_kind_of_signature_finds_all_close_pairs(spark, few_rows, crowded_rows):
+@pytest.mark.parametrize("segment_counts", [[2], [3], [5], [17], [2, 3, 9]], ids=str)
+def test_every_cut_finds_all_close_pairs(spark, segment_counts):
     random = Random(3)
 
     def misspelt(text):
@@ -87,7 +87,7 @@ def test_every_kind_of_signature_finds_all_close_pairs(spark, few_rows, crowded_
         if (edits := edit_distance(one[2], other[2])) <= 2
     ]
     texts = staged(spark, rows, "id bigint, block string, text string")
-    assert_same_rows(close_pairs(texts, ["block"], few_rows, crowded_rows, rows_per_tile=2), expected)
+    assert_same_rows(close_pairs(texts, ["block"], segment_counts, crowded_texts=3, rows_per_tile=2), expected)
 
 
 @pytest.mark.parametrize("sets_per_tile", [4, 100])
