@@ -20,13 +20,13 @@ from rollbook.session import build_session
 from rollbook.sources import files
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.datasets import read_table, stored_table
+from rollbook.sources.delivery import Delivery
 from rollbook.sources.journal import Journal
 from rollbook.sources.name_service import MissingKeyError, SavedReplies
 from rollbook.sources.person_service import MAX_BATCH_SIZE, LivePersonService, SavedPages
 from rollbook.sources.records import flatten_feed
 from rollbook.sources.replies import latest_answers
 from rollbook.sources.scratch import discard_scratch
-from rollbook.sources.tables import Delivery
 from rollbook.sources.web import Caller, http_get
 from rollbook.streaming.loading import LatestPeople, LookupQueue, PageLoad
 from rollbook.streaming.reports import BirthMonthLeaders, DailyAccuracy

@@ -13,7 +13,7 @@ from rollbook.sources.name_service import LiveNameService, RecordedNameService,
 from rollbook.sources.pages import page_records
 from rollbook.sources.records import feed_records, flatten_feed, has_both_names, name_pairs
 from rollbook.sources.replies import best_calls, decode_replies, latest_answers, with_predictions
-from rollbook.sources.scratch import scratch_path
+from rollbook.sources.scratch import scratch_path, stage
 from rollbook.sources.web import Caller
 
 
@@ -40,23 +40,32 @@ def look_up_names(rows: DataFrame, replies: SavedReplies) -> DataFrame:
     )
 
 
-def find_blockers(pages: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per run, the records without a prediction by reason. Any row blocks the run from being saved."""
-    demand = page_records(pages, "run_id", *NAME_PAIR).groupBy("run_id", *NAME_PAIR).count()
+def find_blockers(records: DataFrame, calls: DataFrame, *batch: str) -> DataFrame:
+    """Per ``batch`` of records, those without a prediction by reason. Any row keeps its batch from being saved."""
+    demand = records.groupBy(*batch, *NAME_PAIR).count()
     reason = F.when(has_both_names(), F.coalesce("outcome", F.lit("no_call"))).otherwise("null_name")
     judged = lookup_join(demand, best_calls(calls, "outcome"), NAME_PAIR).withColumn("reason", reason)
-    by_reason = judged.where(F.col("reason") != "ok").groupBy("run_id", "reason")
+    by_reason = judged.where(F.col("reason") != "ok").groupBy(*batch, "reason")
     return by_reason.agg(
         F.sum("count").alias("blocked_records"), F.count_if(has_both_names()).alias("name_pairs")
     )
 
 
+def _replayed_replies(spark: SparkSession, data_dir: str) -> SavedReplies:
+    service = RecordedNameService(read_table(spark, data_dir, "name_calls"))
+    return SavedReplies(service, Journal(spark, scratch_path(spark, "replies"), "name_calls"))
+
+
 def lookup_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the recorded name service once per distinct name pair of the feed, and keep the replies."""
-    service = RecordedNameService(read_table(spark, data_dir, "name_calls"))
-    journal = Journal(spark, scratch_path(spark, "replies"), "name_calls")
     records = flatten_feed(read_table(spark, data_dir, "raw_records"))
-    return look_up_names(records, SavedReplies(service, journal))
+    return look_up_names(records, _replayed_replies(spark, data_dir))
+
+
+def lookup_page_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the recorded name service once per distinct name pair of the pages, and keep the replies."""
+    records = stage(name_pairs(page_records(read_table(spark, data_dir, "api_pages"), *NAME_PAIR)), "page-names")
+    return look_up_names(records, _replayed_replies(spark, data_dir))
 
 
 def parse_prediction_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +82,11 @@ def enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run how many records lack a prediction, and why."""
-    return find_blockers(read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "name_calls"))
+    records = page_records(read_table(spark, data_dir, "api_pages"), "run_id", *NAME_PAIR)
+    return find_blockers(records, read_table(spark, data_dir, "name_calls"), "run_id")
+
+
+def feed_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many records of the feed lack a prediction, and why."""
+    records = feed_records(read_table(spark, data_dir, "raw_records"), *NAME_PAIR)
+    return find_blockers(records, read_table(spark, data_dir, "name_calls"))

@@ -1,11 +1,6 @@
-WITH pairs AS (
-    SELECT DISTINCT first_name, last_name FROM feed_records WHERE first_name IS NOT NULL AND last_name IS NOT NULL
-)
-SELECT first_name, last_name,
+SELECT DISTINCT first_name, last_name,
     '/gender/' || url_encode(first_name) || '/' || url_encode(last_name) AS request_path,
     coalesce(c.outcome, 'no_call') AS outcome, status_code, body
-FROM pairs
-LEFT JOIN decoded_calls c USING (first_name, last_name)
-QUALIFY row_number() OVER (
-    PARTITION BY first_name, last_name ORDER BY c.outcome = 'ok' DESC, called_at DESC, call_id DESC
-) = 1
+FROM feed_records
+LEFT JOIN best_calls c USING (first_name, last_name)
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL

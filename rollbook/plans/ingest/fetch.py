@@ -25,12 +25,17 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every page from the recorded person service, and describe the saved responses."""
+def raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every page from the recorded person service, and return the responses as they were saved."""
     log = read_table(spark, data_dir, "api_pages")
     journal = Journal(spark, scratch_path(spark, "responses"), "api_pages")
     SavedPages(RecordedPersonService(log), journal).fetch(log.select("page_id").distinct())
-    return describe_pages(journal.read())
+    return journal.read()
+
+
+def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and save every page, and describe what came."""
+    return describe_pages(raw_responses(spark, data_dir))
 
 
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from rollbook.plans.publish.verdicts import FINDINGS, LOADED, ranked_verdict, ve
 from rollbook.plans.reports.standard import deliver_reports, stack_reports
 from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, STORED_COLUMNS, STORED_PERSON
 from rollbook.sources.datasets import read_table, table_path
+from rollbook.sources.delivery import Delivery
 from rollbook.sources.journal import Journal
 from rollbook.sources.name_service import PredictionSource, RecordedNameService
 from rollbook.sources.pages import page_entries, page_records
@@ -18,7 +19,7 @@ from rollbook.sources.person_service import PageSource, RecordedPersonService
 from rollbook.sources.records import name_pairs
 from rollbook.sources.replies import with_predictions
 from rollbook.sources.scratch import scratch_path, stage
-from rollbook.sources.tables import Delivery, Table
+from rollbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -153,6 +154,13 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def published_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the recorded runs, and give the fetched, enriched and saved counts of the one that was published."""
+    result = load(*recorded_inputs(spark, data_dir), _table_starting_from_people(spark, data_dir))
+    run_id = result.published.run_id if result.published else None
+    return result.audit.where(F.col("run_id") == run_id).drop("outcome")
+
+
 def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the recorded runs, and return the five standard reports on the result, stacked."""
     target = _table_starting_from_people(spark, data_dir)

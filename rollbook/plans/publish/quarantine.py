@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rollbook.plans.publish.verdicts import LOADED, judge_pages
 from rollbook.schemas import STORED_COLUMNS
 from rollbook.sources.datasets import read_table
+from rollbook.sources.delivery import Delivery
 from rollbook.sources.replies import latest_answers
 from rollbook.sources.scratch import scratch_path
-from rollbook.sources.tables import Delivery
 
 QUARANTINE = "quarantine"
 

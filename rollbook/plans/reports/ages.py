@@ -58,8 +58,10 @@ def age_outliers(people: DataFrame, group: str) -> DataFrame:
     )
     lower, upper = wide(F.col("q1_age")), wide(F.col("q3_age"))
     reach = (upper - lower) * F.lit(OUTLIER_SPREADS).cast("decimal(3,1)")
-    side = F.when(F.col("age") < lower - reach, "low").when(F.col("age") > upper + reach, "high")
-    sided = known.join(stage(quartiles, "quartiles"), group).withColumn("side", side)
+    # A limit beyond the range of ages becomes null, and then no age lies outside it.
+    limits = {"lowest": F.ceil(lower - reach).try_cast("bigint"), "highest": F.floor(upper + reach).try_cast("bigint")}
+    side = F.when(F.col("age") < F.col("lowest"), "low").when(F.col("age") > F.col("highest"), "high")
+    sided = known.join(stage(quartiles.withColumns(limits), "age-limits"), group).withColumn("side", side)
     return sided.where(F.col("side").isNotNull()).select("row_id", group, "age", "q1_age", "q3_age", "side")
 
 

@@ -11,8 +11,8 @@ from rollbook.functions.numbers import wide
 from rollbook.functions.text import folder_name, lower_case
 from rollbook.operators.keyed import latest_per_key
 from rollbook.sources.datasets import read_table
+from rollbook.sources.delivery import Delivery
 from rollbook.sources.scratch import scratch_path
-from rollbook.sources.tables import Delivery
 
 CAMPAIGN_START = date(2025, 2, 15)
 CAMPAIGN_DAYS = 30

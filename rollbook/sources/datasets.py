@@ -30,23 +30,27 @@ def stored_table(spark: SparkSession, data_dir: str) -> Table:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema.
-
-    A lone file may be one row group, which only one task can read. If it holds JSON, its rows are
-    spread out so that the decoding uses every core. Tables of many files are not shuffled.
-    """
+    """One table, with its declared schema."""
     published = Table(spark, f"{data_dir}/{name}")
     if name == "people" and published.exists() and not published.snapshot().is_borrowed:
         return published.read_numbered()
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(DATASET[name]).parquet(path)
-    if name in _TABLES_WITH_JSON and files.single_file_size(spark, path) > _SPREAD_ABOVE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    return _ready_to_decode(spark.read.schema(DATASET[name]).parquet(table_path(data_dir, name)), data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
     """One table as a stream of its files, about ``batch_bytes`` of them at a time."""
     reader = spark.readStream.schema(DATASET[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a lone file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return _ready_to_decode(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)
+
+
+def _ready_to_decode(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread out JSON that lies in one file of a few large row groups, each of which only one task can read.
+
+    Any table that Spark can split by itself is left alone.
+    """
+    if name not in _TABLES_WITH_JSON:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    groups = files.row_group_sizes(rows.sparkSession, table_path(data_dir, name), cores)
+    return rows.repartition(cores) if len(groups) <= cores // 2 and sum(groups) > _SPREAD_ABOVE_BYTES else rows

@@ -28,24 +28,24 @@ def decode_replies(calls: DataFrame) -> DataFrame:
     A call is ``ok`` with status 200 and a JSON object that has all reply keys, even if they hold null.
     The others are ``bad_reply``, ``rate_limited``, ``http_error``, ``timeout`` or ``request_error``.
     """
-    status, reply = F.col("status_code"), F.col("reply")
     shape = f"struct<{', '.join(f'{key}: variant' for key in REPLY_KEYS)}>"
-    decoded = calls.withColumn("reply", F.when(status == 200, read_json(F.col("body"), "$", shape)))
-
-    ok = F.least(*(reply[key].isNotNull() for key in REPLY_KEYS))
-    outcome = (
-        F.when(ok, "ok")
-        .when(status == 200, "bad_reply")
-        .when(status == TOO_MANY_REQUESTS, "rate_limited")
-        .when(status.isNotNull(), "http_error")
-        .when(F.col("error_kind") == "timeout", "timeout")
-        .otherwise("request_error")
-    )
-    predicted = {
-        column: F.when(ok, reply[key].try_cast(PREDICTION[column].dataType))
+    reply = F.when(F.col("status_code") == 200, read_json(F.col("body"), "$", shape))
+    is_ok = " AND ".join(f"reply.{key} IS NOT NULL" for key in REPLY_KEYS)
+    outcome = f"""
+        CASE
+            WHEN {is_ok} THEN 'ok'
+            WHEN status_code = 200 THEN 'bad_reply'
+            WHEN status_code = {TOO_MANY_REQUESTS} THEN 'rate_limited'
+            WHEN status_code IS NOT NULL THEN 'http_error'
+            WHEN error_kind = 'timeout' THEN 'timeout'
+            ELSE 'request_error'
+        END AS outcome
+    """
+    predicted = (
+        f"if({is_ok}, try_cast(reply.{key} AS {PREDICTION[column].dataType.simpleString()}), NULL) AS {column}"
         for key, column in REPLY_KEYS.items()
-    }
-    return decoded.withColumns({"outcome": outcome, **predicted}).drop("reply")
+    )
+    return calls.withColumn("reply", reply).selectExpr("* EXCEPT (reply)", outcome, *predicted)
 
 
 def ok_calls(calls: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources.datasets import read_table, stream_table
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint below one location, and goes on from there.
@@ -58,10 +60,15 @@ class StreamJob(ABC):
         return job
 
     def _take_in_cached(self, batch: DataFrame, batch_id: int) -> None:
+        settings = batch.sparkSession.conf
+        adaptive = settings.get(_ADAPTIVE)
         try:
             if batch.persist().count():
+                # Spark turns adaptive execution off for a stream with state. The rest is plain batch work.
+                settings.set(_ADAPTIVE, "true")
                 self.take_in(batch, batch_id)
         finally:
+            settings.set(_ADAPTIVE, adaptive)
             batch.unpersist()
 
 

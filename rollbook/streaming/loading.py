@@ -1,9 +1,8 @@
 """Loading pages and records as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import lookup_join
 from rollbook.plans.publish.verdicts import LOADED, judge_pages, ranked_verdict, verdict_rank
 from rollbook.schemas import FLAT_PERSON, NAME_PAIR, STORED_PERSON
 from rollbook.sources.records import flatten_feed, has_both_names, latest_per_person
@@ -31,24 +30,25 @@ class PageLoad(StreamJob):
         return pages
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        # The window holds one page, which has been a single row before.
-        gravest = F.min(verdict_rank(F.col("verdict"))).over(Window.partitionBy("page_id"))
-        entries = lookup_join(judge_pages(batch, self._answers), self._known_pages(batch), ["page_id"], "left_anti")
-        judged = entries.withColumn("reason", ranked_verdict(gravest)).persist()
+        judged = judge_pages(self._new_pages(batch), self._answers).persist()
         try:
-            self.accepted.append(judged.where(F.col("reason") == LOADED))
-            self.rejected.append(judged.where(F.col("reason") != LOADED).select("page_id", "reason").distinct())
+            gravest = ranked_verdict(F.min(verdict_rank(F.col("verdict")))).alias("reason")
+            self.rejected.append(judged.where(F.col("verdict") != LOADED).groupBy("page_id").agg(gravest))
+            self.accepted.append(judged.join(self.rejected.read(), "page_id", "left_anti"))
         finally:
             judged.unpersist()
 
     def read(self) -> DataFrame:
         return self.accepted.read()
 
-    def _known_pages(self, batch: DataFrame) -> DataFrame:
-        """The pages that either table has already. The batch's range of ids lets the scan skip old files."""
+    def _new_pages(self, batch: DataFrame) -> DataFrame:
+        """Drop the pages that either table has already. The batch's range of ids lets the scan skip old files."""
+        if not (self.accepted.snapshot().parts or self.rejected.snapshot().parts):
+            return batch
         lowest, highest = batch.agg(F.min("page_id"), F.max("page_id")).first()
         known = self.accepted.read().select("page_id").union(self.rejected.read().select("page_id"))
-        return known.where(F.col("page_id").between(lowest, highest)).distinct()
+        in_range = known.where(F.col("page_id").between(lowest, highest)).distinct()
+        return batch.join(stage(in_range, "known-pages"), "page_id", "left_anti")
 
 
 class LookupQueue(StreamJob):

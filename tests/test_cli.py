@@ -7,7 +7,8 @@ import pytest
 from rollbook import cli
 from rollbook.sources.database import DatabaseTable, embedded_database
 from rollbook.sources.datasets import read_table
-from rollbook.sources.tables import Delivery, Table
+from rollbook.sources.delivery import Delivery
+from rollbook.sources.tables import Table
 from tests.building import at, call, page, record, reply, run, write_dataset
 from tests.comparing import assert_same_rows, tuples
 from tests.services import KEY, NAME_URL, PERSON_URL, StandIn

@@ -3,15 +3,17 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from math import isfinite
 from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.plans.enrich.quota import approx_lookup_demand
 from rollbook.plans.reports import estimates
-from rollbook.sources.datasets import read_table
-from tests.comparing import assert_same_rows, open_dataset, tuples
+from rollbook.sources.datasets import read_table, table_path
+from tests.comparing import assert_same_rows, tuples
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -19,26 +21,29 @@ def data_dir(request, as_on_a_cluster):
     return request.getfixturevalue(request.param)
 
 
-def exact(data_dir, statement):
-    with open_dataset(data_dir) as connection:
-        return connection.sql(statement).fetchall()
+def rows_by(data_dir, table, key, *columns):
+    """Some columns of a table's rows, read without Spark and grouped by one more."""
+    groups = defaultdict(list)
+    for row in pq.read_table(table_path(data_dir, table), columns=[key, *columns]).to_pylist():
+        groups[row[key]].append(tuple(row[name] for name in columns))
+    return groups
 
 
 def test_distinct_names_are_close(spark, data_dir):
-    counted = exact(data_dir, "SELECT state, (count(*), count(DISTINCT first_name)) FROM people GROUP BY state")
-    estimated = {row.state: row for row in estimates.approx_first_names_by_state(spark, data_dir).collect()}
-    assert len(estimated) == len(counted)
-    for state, (rows, names) in counted:
-        assert estimated[state].people_count == rows
-        assert abs(estimated[state].approx_names - names) <= 0.05 * names
+    residents = rows_by(data_dir, "people", "state", "first_name")
+    rows = tuples(estimates.approx_first_names_by_state(spark, data_dir))
+    assert_same_rows([row[:2] for row in rows], [(state, len(names)) for state, names in residents.items()])
+    for state, _, estimate in rows:
+        true = len(set(residents[state]) - {(None,)})
+        assert abs(estimate - true) <= 0.05 * true
 
 
 def test_percentiles_are_within_a_hundredth_of_their_position(spark, data_dir):
-    statement = """
-        SELECT country, list_sort(list(predicted_gender_score))
-        FROM people WHERE isfinite(predicted_gender_score) GROUP BY country
-    """
-    scores = dict(exact(data_dir, statement))
+    scores = {
+        country: finite
+        for country, rows in rows_by(data_dir, "people", "country", "predicted_gender_score").items()
+        if (finite := sorted(score for (score,) in rows if score is not None and isfinite(score)))
+    }
     rows = tuples(estimates.approx_score_quantiles(spark, data_dir))
     assert Counter(row[:2] for row in rows) == {(key, pct): 1 for key in scores for pct in (5, 25, 50, 75, 95)}
     for country, pct, count, score in rows:
@@ -58,7 +63,8 @@ def assert_frequent_names(rows, counts):
 
 
 def test_frequent_names_are_close(spark, data_dir):
-    counts = Counter(name for (name,) in exact(data_dir, "SELECT first_name FROM people WHERE first_name NOT NULL"))
+    bearers = rows_by(data_dir, "people", "first_name")
+    counts = Counter({name: len(rows) for name, rows in bearers.items() if name is not None})
     assert_frequent_names(tuples(estimates.approx_frequent_names(spark, data_dir)), counts)
 
 
@@ -71,9 +77,10 @@ def test_frequent_names_fill_the_list_when_nearly_all_names_are_unique(spark):
 
 def test_lookup_demand_is_close(spark, data_dir):
     pairs = defaultdict(set)
-    for day, *pair in exact(data_dir, "SELECT fetched_at::DATE, name.first, name.last FROM raw_records"):
-        if None not in pair:
-            pairs[day].add(tuple(pair))
+    for time, records in rows_by(data_dir, "raw_records", "fetched_at", "name").items():
+        for (name,) in records:
+            if name and None not in (pair := (name["first"], name["last"])):
+                pairs[time.date()].add(pair)
     rows = tuples(approx_lookup_demand(spark, data_dir))
     assert sorted(row[0] for row in rows) == sorted(pairs)
     for today, *estimated in rows:
@@ -83,7 +90,7 @@ def test_lookup_demand_is_close(spark, data_dir):
 
 
 def test_samples_are_fair_and_weighted(spark, data_dir):
-    ages = dict(exact(data_dir, "SELECT country, map(list(row_id), list(age)) FROM people GROUP BY country"))
+    ages = {country: dict(rows) for country, rows in rows_by(data_dir, "people", "country", "row_id", "age").items()}
     drawn = defaultdict(list)
     for row in estimates.sample_people_by_country(spark, data_dir).collect():
         drawn[row.country].append(row)

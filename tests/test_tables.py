@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from rollbook.sources import tables
 from rollbook.sources.commits import CommitLog, ConcurrentWriteError
 from rollbook.sources.datasets import read_table, stored_table
+from rollbook.sources.delivery import Delivery
 from rollbook.sources.scratch import discard_scratch, scratch_path, stage
-from rollbook.sources.tables import Delivery, MergeTable, Table
+from rollbook.sources.tables import MergeTable, Table
 from tests.building import write_dataset
 from tests.comparing import assert_same_rows
 
