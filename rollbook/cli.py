@@ -13,11 +13,10 @@ from rollbook.plans.enrich.lookups import look_up_names, throttled_replies
 from rollbook.plans.publish import loader
 from rollbook.plans.publish.export import export_people
 from rollbook.plans.publish.updates import merge_by_email, refresh_predictions
-from rollbook.plans.reports.analyst_sql import script_results
+from rollbook.plans.reports.analyst_sql import run_sql_file
 from rollbook.plans.reports.standard import build_reports, deliver_reports
 from rollbook.queries import all_queries
 from rollbook.session import build_session
-from rollbook.sources import files
 from rollbook.sources.database import DatabaseTable
 from rollbook.sources.datasets import read_table, stored_table
 from rollbook.sources.delivery import Delivery
@@ -104,7 +103,7 @@ def reports(spark: SparkSession, options: Namespace) -> None:
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run the statements of a SQL file against the stored table."""
     people = read_table(spark, options.data_dir, "people")
-    _hand_over(spark, script_results(people, files.read_text(spark, options.file), options.view), options.output)
+    _hand_over(spark, run_sql_file(people, options.file, options.view), options.output)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:

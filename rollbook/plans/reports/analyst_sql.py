@@ -2,10 +2,12 @@
 
 import re
 from collections.abc import Iterator
-from importlib.resources import files
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.sources import files
 from rollbook.sources.datasets import read_table
 from rollbook.sources.scratch import stage
 
@@ -26,9 +28,9 @@ _COMMENT_BRACKET = re.compile(r"/\*|\*/")
 _STRFTIME_FIELDS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%j": "DDD"}
 
 
-def bundled_script(name: str) -> str:
-    """The text of a script that comes with the package."""
-    return (files(__package__) / "scripts" / f"{name}.sql").read_text(encoding="utf-8")
+def bundled_script(name: str) -> Traversable:
+    """A SQL file that comes with the package."""
+    return resources.files(__package__) / "scripts" / f"{name}.sql"
 
 
 def split_statements(script: str) -> Iterator[str]:
@@ -60,12 +62,12 @@ def run_script(table: DataFrame, script: str, view: str = "people") -> Iterator[
         yield spark.sql(statement)
 
 
-def script_results(table: DataFrame, script: str, view: str = "people") -> dict[str, DataFrame]:
-    """Run a whole script, and give the result of each statement that has one as ``statement_<number>``.
+def run_sql_file(table: DataFrame, path: str, view: str = "people") -> dict[str, DataFrame]:
+    """Run a whole file, and give the result of each statement that has one as ``statement_<number>``.
 
     Each is written out before the next statement runs, since that may change what it reads.
     """
-    results = enumerate(run_script(table, script, view), 1)
+    results = enumerate(run_script(table, files.read_text(table.sparkSession, path), view), 1)
     return {f"statement_{number}": stage(_storable(result), "result") for number, result in results if result.columns}
 
 
@@ -95,5 +97,6 @@ def _define_strftime(spark: SparkSession) -> None:
 
 def sql_over_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bundled script on where each nationality lives, and return its last result."""
-    people = read_table(spark, data_dir, "people")
-    return list(script_results(people, bundled_script("where_nationalities_live")).values())[-1]
+    with resources.as_file(bundled_script("where_nationalities_live")) as path:
+        results = run_sql_file(read_table(spark, data_dir, "people"), f"file:{path}")
+    return list(results.values())[-1]

@@ -64,7 +64,7 @@ def above_average_age_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def above_average_age_from_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer report 1 from the bundled SQL script, which builds it from chained named steps."""
-    return next(run_script(read_table(spark, data_dir, "people"), bundled_script("standard_reports")))
+    return next(run_script(read_table(spark, data_dir, "people"), bundled_script("standard_reports").read_text()))
 
 
 def first_names_per_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rollbook.schemas import DATASET
 from rollbook.sources.datasets import table_path
 
+# Settings that treat small data like large data, with shuffle joins and several partitions, far from UTC.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 # Half an hour before the clocks went forward in Los Angeles.
 START = datetime(2024, 3, 10, 1, 30)
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.schemas import DATASET
@@ -38,11 +39,11 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The same column names, types and rows as a statement gives on a dataset folder."""
     with open_dataset(data_dir) as connection:
         wanted = connection.sql(statement).to_arrow_table()
-    got = actual.toArrow()
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert got.schema.names == wanted.schema.names, f"{got.schema.names} != {wanted.schema.names}"
     assert got.schema.types == wanted.schema.types, f"{got.schema.types} != {wanted.schema.types}"
     assert_same_rows(zip(*got.to_pydict().values()), zip(*wanted.to_pydict().values()))

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from rollbook.schemas import DATASET
 from rollbook.session import build_session
 from tests.awkward import awkward_tables
-from tests.building import write_dataset
+from tests.building import AS_ON_A_CLUSTER, write_dataset
 
 # Stand-in services that are defined in the tests have to reach the Python workers.
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
@@ -49,14 +49,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_on_a_cluster(configure: Callable[[dict[str, str]], None]) -> None:
-    """Treats small data like large data, with shuffle joins and several partitions, and is far from UTC."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
-    )
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from rollbook.plans.reports.analyst_sql import run_script, script_results, split_statements
+from rollbook.plans.reports.analyst_sql import run_script, run_sql_file, split_statements
 from tests.building import frame
 from tests.comparing import tuples
 
@@ -44,11 +44,12 @@ def test_a_script_for_sqlite_finds_its_table_and_strftime(people):
     assert tuples(result) == [("02", "09.1980")]
 
 
-def test_each_result_is_kept_as_it_was_at_its_turn(people):
+def test_each_result_is_kept_as_it_was_at_its_turn(people, tmp_path):
     script = """
         SELECT age, age FROM people;
         CREATE OR REPLACE TEMPORARY VIEW people AS SELECT 7 AS age;
         SELECT max(age) FROM people
     """
-    results = {name: tuples(rows) for name, rows in script_results(people, script).items()}
+    (tmp_path / "script.sql").write_text(script)
+    results = {name: tuples(rows) for name, rows in run_sql_file(people, str(tmp_path / "script.sql")).items()}
     assert results == {"statement_1": [(44, 44)], "statement_3": [(7,)]}

@@ -1,37 +1,43 @@
 """Every ready-made query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.definitions import definition, has_definition
 from rollbook.queries import all_queries
+from tests.building import AS_ON_A_CLUSTER
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = sorted(filter(has_definition, QUERIES))
+UNSTATED = sorted(QUERIES.keys() - STATED)
 
-# These decide what to do from counts or bounds that they have measured.
-STEERED_BY_THEIR_DATA = sorted(
-    name
-    for name in QUERIES
-    if name.startswith(("stream_", "load_", "similar_", "identity_", "prediction_cache", "column_"))
-    or not has_definition(name)
-)
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. Small queries mostly wait on planning, so several run at once."""
+    sessions = {dataset: spark.newSession() for dataset in ("medium_dir", "awkward_dir", "empty_dir")}
+    for name, value in AS_ON_A_CLUSTER.items():
+        sessions["awkward_dir"].conf.set(name, value)
+    folders = {dataset: request.getfixturevalue(dataset) for dataset in sessions}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, medium_dir, name):
-    assert_matches_sql(QUERIES[name](spark, medium_dir), definition(name), medium_dir)
+    def run(dataset, name):
+        return QUERIES[name](sessions[dataset], folders[dataset]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["dataset"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, as_on_a_cluster, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
+def test_query_gives_the_rows_of_its_sql(results, request, dataset, name):
+    assert_matches_sql(results[dataset, name].result(), definition(name), request.getfixturevalue(dataset))
 
 
-@pytest.mark.parametrize("name", STEERED_BY_THEIR_DATA)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_definition(name):
-        assert_matches_sql(result, definition(name), empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("dataset", ["empty_dir"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_estimates_and_models_make_nothing_of_nothing(results, dataset, name):
+    assert results[dataset, name].result().num_rows == 0

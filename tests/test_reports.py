@@ -61,7 +61,8 @@ def test_reports_give_the_expected_rows_in_order(people):
 
 
 def test_the_bundled_script_gives_the_same_reports(people):
-    for result, expected in zip(run_script(people, bundled_script("standard_reports")), EXPECTED.values(), strict=True):
+    results = run_script(people, bundled_script("standard_reports").read_text())
+    for result, expected in zip(results, EXPECTED.values(), strict=True):
         assert_report(tuples(result), expected)
 
 
