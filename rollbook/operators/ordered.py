@@ -24,7 +24,7 @@ _CARRIED = "_carried"
 class OrderedGroups:
     """Rows in a fixed order within their groups. Made by :func:`in_order`.
 
-    ``sliced`` has each row's ``SLICE``, and an ``INDEX`` that rises, with gaps, through all the rows.
+    ``sliced`` has each row's ``SLICE``, and an ``INDEX`` that rises by one within a slice and leaps between them.
     """
 
     sliced: DataFrame
@@ -35,6 +35,14 @@ class OrderedGroups:
         """The rows, with the columns that have been added."""
         return self.sliced.drop(SLICE, INDEX)
 
+    def with_row_numbers(self, name: str) -> Self:
+        """Number the rows of each group from 1. While the groups are few, the rows are not shuffled again."""
+        spans = self.sliced.groupBy(*self.keys, SLICE).agg(F.count("*").alias("size"), F.max(INDEX).alias("last"))
+        last_number = F.sum("size").over(Window.partitionBy(*self.keys).orderBy(SLICE))
+        shifts = stage(spans.select(*self.keys, SLICE, (last_number - F.col("last")).alias(_CARRIED)), "spans")
+        joined = lookup_join(self.sliced, shifts, [*self.keys, SLICE])
+        return replace(self, sliced=joined.withColumn(name, F.col(INDEX) + F.col(_CARRIED)).drop(_CARRIED))
+
     def with_running_totals(self, **amounts: Column) -> Self:
         """Add, for each non-null amount, its sum over this row and the earlier rows of the group."""
         totals = self.sliced.groupBy(*self.keys, SLICE).agg(

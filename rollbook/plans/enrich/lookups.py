@@ -12,7 +12,7 @@ from rollbook.sources.journal import Journal
 from rollbook.sources.name_service import LiveNameService, RecordedNameService, SavedReplies, request_path
 from rollbook.sources.pages import page_records
 from rollbook.sources.records import feed_records, flatten_feed, has_both_names, name_pairs
-from rollbook.sources.replies import best_calls, decode_replies, latest_answers, with_predictions
+from rollbook.sources.replies import best_calls, decode_replies, latest_answers, ok_calls, with_predictions
 from rollbook.sources.scratch import scratch_path, stage
 from rollbook.sources.web import Caller
 
@@ -90,3 +90,20 @@ def feed_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many records of the feed lack a prediction, and why."""
     records = feed_records(read_table(spark, data_dir, "raw_records"), *NAME_PAIR)
     return find_blockers(records, read_table(spark, data_dir, "name_calls"))
+
+
+def lookup_request_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the request that each name pair of the feed would lead to, without sending any."""
+    pairs = name_pairs(flatten_feed(read_table(spark, data_dir, "raw_records")))
+    return pairs.withColumn("request_path", request_path())
+
+
+def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every prediction that the name service has given, not only the latest."""
+    return ok_calls(read_table(spark, data_dir, "name_calls")).distinct()
+
+
+def enriched_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every page record as it would be stored, whether or not its run may be saved."""
+    records = page_records(read_table(spark, data_dir, "api_pages"), "run_id", *FLAT_COLUMNS)
+    return with_predictions(records, latest_answers(read_table(spark, data_dir, "name_calls")))

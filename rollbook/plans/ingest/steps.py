@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.schemas import FLAT_COLUMNS
 from rollbook.sources.datasets import read_table
-from rollbook.sources.name_service import request_path
 from rollbook.sources.pages import decode_pages, page_records, raw_field, variant_records
-from rollbook.sources.records import REQUIRED_PATHS, flat_columns, flatten_feed, name_pairs
-from rollbook.sources.replies import latest_answers, ok_calls, with_predictions
+from rollbook.sources.records import REQUIRED_PATHS, flat_columns, flatten_feed
 
 
 def decoded_pages_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,20 +47,3 @@ def renamed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fields of each record that are stored unchanged but under another name."""
     records = flatten_feed(read_table(spark, data_dir, "raw_records"))
     return records.select("record_id", "first_name", "last_name", "nationality").distinct()
-
-
-def lookup_request_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the request that each name pair of the feed would lead to, without sending any."""
-    pairs = name_pairs(flatten_feed(read_table(spark, data_dir, "raw_records")))
-    return pairs.withColumn("request_path", request_path())
-
-
-def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every prediction that the name service has given, not only the latest."""
-    return ok_calls(read_table(spark, data_dir, "name_calls")).distinct()
-
-
-def enriched_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every page record as it would be stored, whether or not its run may be saved."""
-    records = page_records(read_table(spark, data_dir, "api_pages"), "run_id", *FLAT_COLUMNS)
-    return with_predictions(records, latest_answers(read_table(spark, data_dir, "name_calls")))

@@ -109,17 +109,19 @@ class NameBayes:
         counts = lookup_join(seen.groupBy(*_CLUE, "target").count(), shares, ["target"])
         factor = 1 + F.col("count") / (F.col("share") * self.prior_weight)
 
-        # Every name has the empty clue, so the commonest label is always among the candidates.
-        commonest = shares.orderBy(F.desc("share"), "target").limit(1)
-        fallback = commonest.select(F.lit(len(NAME_PAIR)), F.lit(""), "target", "share", F.lit(1.0))
-        return counts.select(*_CLUE, "target", "share", factor.alias("factor")).union(fallback)
+        # The row without a clue holds the commonest label, which can win without any evidence.
+        commonest = shares.orderBy(F.desc("share"), "target").limit(1).withColumn("factor", F.lit(1.0))
+        factors = counts.select(*_CLUE, "target", "share", factor.alias("factor"))
+        return factors.unionByName(commonest, allowMissingColumns=True)
 
     def predict(self, model: DataFrame, names: DataFrame) -> DataFrame:
         """Add the likeliest label as ``estimate``, and its ``probability``, to distinct name pairs."""
-        clues = names.select(*NAME_PAIR, F.posexplode(F.array(*NAME_PAIR, F.lit(""))).alias(*_CLUE))
-        candidates = lookup_join(clues, model, _CLUE, "inner").groupBy(*NAME_PAIR, "target", "share").agg(
-            (F.product("factor") * F.col("share")).alias("odds")
-        )
+        clues = names.select(*NAME_PAIR, F.posexplode(F.array(*NAME_PAIR)).alias(*_CLUE))
+        commonest = model.where(F.col("kind").isNull()).select(F.struct("target", "share", "factor")).scalar()
+        fallbacks = names.select(*NAME_PAIR, commonest.alias("label")).select(*NAME_PAIR, "label.*")
+        evidence = lookup_join(clues, model, _CLUE, "inner").drop(*_CLUE).unionByName(fallbacks)
+        odds = (F.product("factor") * F.col("share")).alias("odds")
+        candidates = evidence.groupBy(*NAME_PAIR, "target", "share").agg(odds)
         other_labels = F.greatest(1 - F.sum("share"), F.lit(0.0))
         return candidates.groupBy(*NAME_PAIR).agg(
             F.min_by("target", F.struct(-F.col("odds"), "target")).alias("estimate"),

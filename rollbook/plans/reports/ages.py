@@ -23,7 +23,7 @@ def age_ranks(people: DataFrame, group: str) -> DataFrame:
 def rank_by_age(people: DataFrame, group: str) -> DataFrame:
     """Each row's place in its group. Equal ages share an ``age_rank``; ``age_position`` goes by ``row_id`` then."""
     ordered = in_order(people.select("row_id", group, "age"), [group], [F.desc_nulls_last("age"), "row_id"])
-    numbered = ordered.with_running_totals(age_position=F.lit(1)).rows
+    numbered = ordered.with_row_numbers("age_position").rows
     ranked = lookup_join(numbered, age_ranks(people, group), [group, "age"])
     return ranked.select("row_id", group, "age", "age_rank", "age_position", "group_size")
 

@@ -45,13 +45,14 @@ def test_totals_and_look_backs_continue_across_the_slices_of_a_hot_group(spark,
     ordered = in_order(staged(spark, rows, "key string, step int, mark int"), ["key"], [F.desc("step")])
     assert ordered.sliced.where("key = 'hot'").select(SLICE).distinct().count() > 5
 
-    totals, marks, expected = Counter(), {}, []
+    numbers, totals, marks, expected = Counter(), Counter(), {}, []
     for key, step, mark in reversed(rows):
+        numbers[key] += 1
         totals[key] += step
-        expected.append((key, step, mark, totals[key], marks.get(key)))
+        expected.append((key, step, mark, totals[key], marks.get(key), numbers[key]))
         marks[key] = marks.get(key) if mark is None else mark
     extended = ordered.with_running_totals(total=F.col("step")).with_previous("last_mark", F.col("mark"))
-    assert_same_rows(extended.rows, expected)
+    assert_same_rows(extended.with_row_numbers("number").rows, expected)
 
 
 @pytest.mark.parametrize("edges_per_chunk", [1, 10_000])
