@@ -1,14 +1,26 @@
-"""Strict JSON reading on top of Spark's variant type, which tells a missing key from a null value."""
+"""Strict JSON reading.
+
+Values are read with ``from_json``. Variants serve only to tell a missing key from a null value: Spark decodes
+their text with the JVM's default charset, which garbles names on a machine without a UTF-8 locale.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-def read_json(text: Column, path: str, data_type: str) -> Column:
-    """The value at a path such as ``$.results``. Null if the text is not JSON or the value does not fit.
+def read_json(text: Column, fields: str) -> Column:
+    """A struct of the declared ``fields``, or null if the text is not a JSON object. A misfit field is null.
 
-    Spark stops reading after the first JSON value. Setting the text inside an envelope turns
-    whatever follows that value into the syntax error that it is.
+    Spark stops reading after the first JSON value. Setting the text inside an envelope turns whatever
+    follows that value into the syntax error that it is.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('[[{"document":'), text, F.lit("}]]")))
-    return F.try_variant_get(envelope, path.replace("$", "$[0][0].document", 1), data_type)
+    enveloped = F.concat(F.lit('{"envelope":[{"document":'), text, F.lit("}]}"))
+    parsed = F.from_json(enveloped, f"envelope array<struct<document: struct<{fields}>>>", _STANDARD_ONLY)
+    return F.get(parsed["envelope"], 0)["document"]
+
+
+def has_path_sql(text: str, path: str, value: str) -> str:
+    """SQL for whether JSON ``text`` has a dotted path, be it with null. Searches only if its ``value`` is null."""
+    return f"if({value} IS NULL, try_variant_get(try_parse_json({text}), '$.{path}', 'variant') IS NOT NULL, true)"

@@ -1,20 +1,25 @@
 """What the person service really sends: required fields that are missing, and fields that are new."""
 
+import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.datasets import read_table
-from rollbook.sources.pages import raw_field, variant_records
+from rollbook.sources.pages import has_paths, nested_records
 from rollbook.sources.records import REQUIRED_PATHS
 
-_MISSING, _VALUE, _NULL = range(3)
+_MISSING, _NULL, _VALUE = range(3)
 
-# Spark's names for the types within a variant. All others are numbers.
-_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-_SHAPE_TOKEN = re.compile(r"(?:(?:`(?P<quoted>(?:[^`]|``)*)`|(?P<plain>\w+)): )?(?P<type>[A-Z]+)|>")
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+
+# A record's shape is its JSON with the strings emptied and the numbers cut out. Its keys stay.
+_QUOTED = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_VALUE = rf'("{_QUOTED}"\s*+:)|("){_QUOTED}(")|-?\d[\d.eE+-]*+|\s++'
+_STRING_OR_GAP = re.compile(rf'"{_QUOTED}"|(?<=[:,\[])(?=[,}}\]])')
 
 
 def count_required_fields(pages: DataFrame) -> DataFrame:
@@ -23,7 +28,7 @@ def count_required_fields(pages: DataFrame) -> DataFrame:
     A missing path fails a load, while a null passes.
     """
     states = F.array(*map(_field_state, REQUIRED_PATHS)).alias("states")
-    records = variant_records(pages).select("page_id", "pos", "run_id", states).distinct()
+    records = nested_records(pages).select("page_id", "pos", "run_id", states).distinct()
     patterns = records.groupBy("run_id", "states").count()
 
     fields = F.explode(F.map_from_arrays(F.lit(list(REQUIRED_PATHS)), "states")).alias("field_path", "state")
@@ -39,8 +44,8 @@ def list_fields(pages: DataFrame) -> DataFrame:
 
     Records are first counted by their shape. Only the few distinct shapes are taken apart.
     """
-    shape = F.schema_of_variant("record").alias("shape")
-    records = variant_records(pages).select("page_id", "pos", "run_id", "fetched_at", shape).distinct()
+    shape = F.regexp_replace(F.coalesce("record", F.lit("null")), _KEY_OR_VALUE, "$1$2$3").alias("shape")
+    records = nested_records(pages).select("page_id", "pos", "run_id", "fetched_at", shape).distinct()
     shapes = records.groupBy("shape", "run_id").agg(
         F.count("*").alias("records"),
         F.min("fetched_at").alias("first_seen"),
@@ -61,30 +66,24 @@ def list_fields(pages: DataFrame) -> DataFrame:
 
 
 def fields_of_shape(shape: str) -> list[tuple[str, str]]:
-    """The distinct dotted paths and JSON types in a shape such as ``OBJECT<dob: OBJECT<age: BIGINT>>``.
+    """The distinct dotted paths and JSON types in a shape. Arrays are not entered."""
+    try:
+        record = json.loads(_STRING_OR_GAP.sub(lambda found: found[0] or "0", shape))
+    except json.JSONDecodeError:
+        # A record that is a JSON string arrives without its quotes.
+        return []
+    return sorted(set(_fields_below(record, "")))
 
-    Arrays are not entered.
-    """
-    found = set()
-    keys, containers = [], []
-    for token in _SHAPE_TOKEN.finditer(shape):
-        if token["type"] is None:
-            del keys[-1], containers[-1]
-            continue
-        key = token["plain"] or (token["quoted"] or "").replace("``", "`")
-        json_type = _JSON_TYPES.get(token["type"], "number")
-        if containers and "array" not in containers:
-            found.add((".".join([*keys[1:], key]), json_type))
-        if json_type in ("object", "array"):
-            keys.append(key)
-            containers.append(json_type)
-    return sorted(found)
+
+def _fields_below(node: object, prefix: str) -> Iterator[tuple[str, str]]:
+    if isinstance(node, dict):
+        for key, value in node.items():
+            yield prefix + key, _JSON_TYPES[type(value)]
+            yield from _fields_below(value, f"{prefix}{key}.")
 
 
 def _field_state(path: str) -> Column:
-    raw = raw_field(path)
-    # Both tests are always made, which lets Spark extract the field once for the two.
-    return (raw.isNotNull().cast("int") + F.is_variant_null(raw).cast("int")).cast("byte")
+    return F.when(F.col(path).isNotNull(), _VALUE).when(has_paths(path), _NULL).otherwise(_MISSING)
 
 
 def missing_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:

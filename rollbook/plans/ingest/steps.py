@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.datasets import read_table
-from rollbook.sources.pages import decode_pages, page_records, raw_field, variant_records
+from rollbook.sources.pages import decode_pages, has_paths, nested_records, page_records
 from rollbook.sources.records import REQUIRED_PATHS, flat_columns, flatten_feed
 
 
@@ -24,8 +24,8 @@ def record_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_fields_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each required field that a page record lacks. Any one of them fails the record's run."""
-    records = variant_records(read_table(spark, data_dir, "api_pages"))
-    missing = F.explode(F.array(*(F.when(raw_field(path).isNull(), path) for path in REQUIRED_PATHS)))
+    records = nested_records(read_table(spark, data_dir, "api_pages"))
+    missing = F.explode(F.array(*(F.when(~has_paths(path), path) for path in REQUIRED_PATHS)))
     return records.select("run_id", "page_id", "pos", missing.alias("field_path")).dropna().distinct()
 
 

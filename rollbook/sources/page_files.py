@@ -13,9 +13,10 @@ PAGE_FILE = StructType().add("page_id", LongType()).add("results", ArrayType(PER
 
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Write each readable page once, as a line of JSON in a new folder. Private fields are left out."""
-    results = F.col("records").try_cast(PAGE_FILE["results"].dataType).alias("results")
+    results = F.transform("records", lambda record: F.from_json(record, PERSON_RECORD)).alias("results")
+    # A filter on the records would be pushed below the decoding and repeat it.
     readable = F.when(F.col("records").isNotNull(), F.array(F.struct("page_id", results)))
-    decode_pages(pages).select(F.inline(readable)).dropDuplicates(["page_id"]).write.json(folder)
+    decode_pages(pages.dropDuplicates(["page_id"])).select(F.inline(readable)).write.json(folder)
 
 
 def read_page_folder(spark: SparkSession, folder: str, one_page_per_file: bool = False) -> DataFrame:

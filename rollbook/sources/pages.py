@@ -7,7 +7,8 @@ needs are shuffled and never the bodies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.json import read_json
+from rollbook.functions.json import has_path_sql, read_json
+from rollbook.schemas import PERSON_RECORD
 from rollbook.sources.records import REQUIRED_PATHS, flat_columns, has_bad_date
 
 # The position given to a row that stands for a page and not for one of its records.
@@ -15,52 +16,45 @@ WHOLE_PAGE = -1
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """Add ``records``, an array of variants, and ``page_fault``. Exactly one of the two is null.
+    """Add ``records``, an array of JSON texts, and ``page_fault``. Exactly one of the two is null.
 
     The fault is ``http_error`` without a status of 200, and ``bad_page`` for a body of any other shape.
+    The records stay text here, so that one of the wrong shape cannot spoil its neighbours.
     """
     responded = F.col("status_code").eqNullSafe(200)
-    records = F.when(responded, read_json(F.col("body"), "$.results", "array<variant>"))
+    records = F.when(responded, read_json(F.col("body"), "results array<string>")["results"])
     fault = F.when(~responded, "http_error").when(F.col("records").isNull(), "bad_page")
     return pages.withColumn("records", records).withColumn("page_fault", fault)
 
 
-def explode_pages(pages: DataFrame) -> DataFrame:
-    """One row per ``record``, a variant, with its ``pos`` from 0. A page without any has null in both.
+def nested_records(pages: DataFrame) -> DataFrame:
+    """One row per ``record``, with its ``pos`` from 0 and its declared fields. Copies of pages stay in."""
+    return _exploded(pages).where(F.col("pos").isNotNull())
 
-    The outer explode keeps Spark from adding a filter that would decode each body once more.
-    """
-    decoded = decode_pages(pages).drop("status_code", "body")
-    return decoded.select("*", F.posexplode_outer("records").alias("pos", "record")).drop("records")
-
-
-def variant_records(pages: DataFrame) -> DataFrame:
-    """The rows of :func:`explode_pages` that hold a record. Copies stay in."""
-    return explode_pages(pages).where(F.col("pos").isNotNull())
 
-
-def raw_field(path: str) -> Column:
-    """A path of a ``record`` as a variant. That is null only if the path is missing, not for JSON null."""
-    return F.expr(_field_sql(path, "variant"))
+def has_paths(*paths: str) -> Column:
+    """Over :func:`nested_records`: whether the record has all the paths. One that holds null is there."""
+    return F.expr(" AND ".join(has_path_sql("record", path, value=path) for path in paths))
 
 
 def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
     """One row per record of a readable page, and one at ``WHOLE_PAGE`` for every other page.
 
     Each page counts once. Beside ``page_id`` and ``pos``, the rows have the chosen ``columns`` out of
-    ``run_id``, ``page_fault``, ``complete``, ``bad_date`` and the flat columns.
+    ``run_id``, ``page_fault``, the flat columns, ``bad_date`` and ``complete``, in this order.
     """
-    exploded = explode_pages(pages).where(F.col("pos").isNotNull() | F.col("page_fault").isNotNull())
-    entries = exploded.select(
+    entries = _exploded(pages).where(F.col("pos").isNotNull() | F.col("page_fault").isNotNull())
+    # With ``complete`` ahead of the flat columns, the optimizer would derive a constraint for each subset of them.
+    described = entries.select(
         "page_id",
         F.coalesce("pos", F.lit(WHOLE_PAGE)).alias("pos"),
         "run_id",
         "page_fault",
-        F.expr(" AND ".join(f"{_field_sql(path, 'variant')} IS NOT NULL" for path in REQUIRED_PATHS)).alias("complete"),
-        has_bad_date(_field_sql).alias("bad_date"),
-        *flat_columns(_field_sql),
+        *flat_columns(),
+        has_bad_date().alias("bad_date"),
+        has_paths(*REQUIRED_PATHS).alias("complete"),
     )
-    return entries.select("page_id", "pos", *columns).distinct()
+    return described.select("page_id", "pos", *sorted(columns, key=described.columns.index)).distinct()
 
 
 def page_records(pages: DataFrame, *columns: str) -> DataFrame:
@@ -68,5 +62,9 @@ def page_records(pages: DataFrame, *columns: str) -> DataFrame:
     return page_entries(pages, *columns).where(F.col("pos") != WHOLE_PAGE)
 
 
-def _field_sql(path: str, data_type: str | None = None) -> str:
-    return f"try_variant_get(record, '$.{path}', '{data_type or REQUIRED_PATHS[path]}')"
+def _exploded(pages: DataFrame) -> DataFrame:
+    # A plain explode would make Spark add a filter that decodes each body once more.
+    records = decode_pages(pages).select(
+        "page_id", "run_id", "fetched_at", "page_fault", F.posexplode_outer("records").alias("pos", "record")
+    )
+    return records.withColumn("person", F.from_json("record", PERSON_RECORD)).select(*records.columns, "person.*")

@@ -1,6 +1,6 @@
 """Nested person records, and the 17 flat columns that are kept of them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,34 +33,29 @@ _COPIED = {
     "longitude": "location.coordinates.longitude",
 }
 
-# Gives the SQL that reads a path of a record. For a row of nested columns that is the path itself.
-PathReader = Callable[[str], str]
 
-
-def _leaves(struct: StructType) -> Iterator[tuple[str, str]]:
+def _leaf_paths(struct: StructType) -> Iterator[str]:
     for field in struct:
         if isinstance(field.dataType, StructType):
-            yield from ((f"{field.name}.{path}", leaf_type) for path, leaf_type in _leaves(field.dataType))
+            yield from (f"{field.name}.{path}" for path in _leaf_paths(field.dataType))
         else:
-            yield field.name, field.dataType.simpleString()
+            yield field.name
 
 
-# The paths that a record must have, with their types.
-REQUIRED_PATHS = dict(_leaves(PERSON_RECORD))
+REQUIRED_PATHS = tuple(_leaf_paths(PERSON_RECORD))
 
 
-def flat_columns(read: PathReader = str) -> list[Column]:
-    """The flat columns of a person record."""
-    street = (F.expr(read(f"location.street.{part}")) for part in ("number", "name"))
-    columns = {name: F.expr(f"{read(path)} AS {name}") for name, path in _COPIED.items()}
-    columns["address"] = F.concat_ws(" ", *street).alias("address")
-    columns["birth_date"] = written_date(F.expr(read("dob.date"))).alias("birth_date")
+def flat_columns() -> list[Column]:
+    """The flat columns of a row that has the fields of a person record."""
+    columns = {name: F.expr(f"{path} AS {name}") for name, path in _COPIED.items()}
+    columns["address"] = F.concat_ws(" ", "location.street.number", "location.street.name").alias("address")
+    columns["birth_date"] = written_date(F.col("dob.date")).alias("birth_date")
     return [columns[name] for name in FLAT_COLUMNS]
 
 
-def has_bad_date(read: PathReader = str) -> Column:
+def has_bad_date() -> Column:
     """Whether a person record states a date of birth that is no real date."""
-    stated = F.expr(read("dob.date"))
+    stated = F.col("dob.date")
     return stated.isNotNull() & written_date(stated).isNull()
 
 

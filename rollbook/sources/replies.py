@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.json import read_json
+from rollbook.functions.json import has_path_sql, read_json
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keyed import latest_per_key
 from rollbook.schemas import NAME_PAIR, PREDICTED_COLUMNS, PREDICTION
@@ -28,24 +28,22 @@ def decode_replies(calls: DataFrame) -> DataFrame:
     A call is ``ok`` with status 200 and a JSON object that has all reply keys, even if they hold null.
     The others are ``bad_reply``, ``rate_limited``, ``http_error``, ``timeout`` or ``request_error``.
     """
-    shape = f"struct<{', '.join(f'{key}: variant' for key in REPLY_KEYS)}>"
-    reply = F.when(F.col("status_code") == 200, read_json(F.col("body"), "$", shape))
-    is_ok = " AND ".join(f"reply.{key} IS NOT NULL" for key in REPLY_KEYS)
+    fields = ", ".join(f"{key} {PREDICTION[column].dataType.simpleString()}" for key, column in REPLY_KEYS.items())
+    reply = F.when(F.col("status_code") == 200, read_json(F.col("body"), fields))
+    has_all_keys = " AND ".join(has_path_sql("body", key, value=f"reply.{key}") for key in REPLY_KEYS)
     outcome = f"""
         CASE
-            WHEN {is_ok} THEN 'ok'
+            WHEN reply IS NOT NULL AND {has_all_keys} THEN 'ok'
             WHEN status_code = 200 THEN 'bad_reply'
             WHEN status_code = {TOO_MANY_REQUESTS} THEN 'rate_limited'
             WHEN status_code IS NOT NULL THEN 'http_error'
             WHEN error_kind = 'timeout' THEN 'timeout'
             ELSE 'request_error'
-        END AS outcome
+        END
     """
-    predicted = (
-        f"if({is_ok}, try_cast(reply.{key} AS {PREDICTION[column].dataType.simpleString()}), NULL) AS {column}"
-        for key, column in REPLY_KEYS.items()
-    )
-    return calls.withColumn("reply", reply).selectExpr("* EXCEPT (reply)", outcome, *predicted)
+    predicted = (f"if(outcome = 'ok', reply.{key}, NULL) AS {column}" for key, column in REPLY_KEYS.items())
+    classified = calls.withColumn("reply", reply).withColumn("outcome", F.expr(outcome))
+    return classified.selectExpr("* EXCEPT (reply)", *predicted)
 
 
 def ok_calls(calls: DataFrame) -> DataFrame:

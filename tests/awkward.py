@@ -87,7 +87,8 @@ def _pages(random: Random) -> list[dict]:
     def sound() -> dict:
         return _record(random, ["Ana", "Zoë", ""], GOOD_DATES, ["Li"])
 
-    numeric = sound() | {"tags": [{"a": 1}], "odd key": {"a.b": 1.5, "a": {"b": 2, "`<x>, Y: Z": {"": True}}, "e": {}}}
+    odd_keys = {"a.b": 1.5, "a": {"b": -2e30, '":,1\\': {"": True}}, "e": {}, "text": '": 1'}
+    numeric = sound() | {"tags": [1, {"a": 1}, 2], "größe 2": odd_keys}
     numeric["location"].update(postcode=4021, street={"number": 7, "name": "Quay"})
     no_email = {key: value for key, value in sound().items() if key != "email"} | {"Email": "a@example.com"}
     contents = [

@@ -26,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
+        # Servers often have no UTF-8 locale, and results must not depend on one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     with build_session(settings) as session:
         session.sparkContext.setLogLevel("OFF")

@@ -91,4 +91,4 @@ def test_only_strict_json_is_read(spark):
     # Corrupted on purpose.
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 1}', '{"a": 1},2', '{"a": 1,}', "{'a': 1}", '{"a": 1', ""]
     expected = {' {"\\u0061": 1}\n': 1, '{"A": 1}': None, '{"a": 1, "b": NaN}': None, **dict.fromkeys(broken)}
-    assert_maps(spark, expected, "string", lambda text: read_json(text, "$.a", "int"))
+    assert_maps(spark, expected, "string", lambda text: read_json(text, "a int")["a"])

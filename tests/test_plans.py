@@ -44,7 +44,7 @@ def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, name):
     [("load_run_audit", 2), ("enrichment_blockers", 2), ("enrich_records", 1), ("missing_field_counts", 1)],
 )
 def test_bodies_are_decoded_once(spark, small_dir, name, logs):
-    assert plan_of(all_queries()[name](spark, small_dir)).count("parseJson") == logs
+    assert plan_of(all_queries()[name](spark, small_dir)).count('{"envelope"') == logs
 
 
 def test_private_and_unneeded_fields_are_not_read(spark, small_dir):
