@@ -8,7 +8,7 @@ two tiles over one shard, and emits one count per overlapping pair of sets.
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +37,10 @@ def jaccard_similarities(memberships: DataFrame, sets_per_tile: int = SETS_PER_T
         F.pmod(F.xxhash64("set"), F.lit(tiles)).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
     ).withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-    task = ("shard", "low", "high")
-    counts = placed.groupBy(*task).applyInPandas(_count_shared, "one string, other string, shared bigint")
-    totals = counts.groupBy("one", "other").agg(F.sum("shared").alias("shared"))
+    tasks = placed.groupBy("shard", "low", "high")
+    counts = tasks.applyInArrow(_count_shared, "one string, other string, shared bigint")
+    pair = (F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    totals = counts.groupBy(*pair).agg(F.sum("shared").alias("shared"))
 
     both_ways = totals.selectExpr("stack(2, one, other, other, one) AS (set, other_set)", "shared")
     sized = both_ways.join(sizes, "set").join(sizes.toDF("other_set", "other_size"), "other_set")
@@ -47,10 +48,17 @@ def jaccard_similarities(memberships: DataFrame, sets_per_tile: int = SETS_PER_T
     return sized.select("set", "other_set", "shared", similarity.alias("similarity"))
 
 
-def _count_shared(key: tuple, memberships: pd.DataFrame) -> pd.DataFrame:
+def _count_shared(key: tuple[pa.Scalar, ...], memberships: pa.Table) -> pa.Table:
+    """Each overlapping pair of sets once, with the number of this shard's items that it shares."""
     _, low, high = key
-    names, first_seen, sets = np.unique(memberships["set"].to_numpy(), return_index=True, return_inverse=True)
-    _, items, holders = np.unique(memberships["item"].to_numpy(), return_inverse=True, return_counts=True)
+    encoded = memberships["set"].combine_chunks().dictionary_encode()
+    names, sets = encoded.dictionary, encoded.indices.to_numpy()
+    tiles = np.zeros(len(names), dtype=np.int64)
+    tiles[sets] = memberships["tile"].to_numpy()
+
+    # Items with one holder add nothing. The others are numbered anew, without gaps.
+    items = memberships["item"].combine_chunks().dictionary_encode().indices.to_numpy()
+    holders = np.bincount(items)
     is_shared = holders[items] > 1
     sets, items = sets[is_shared], (np.cumsum(holders > 1) - 1)[items[is_shared]]
 
@@ -64,7 +72,6 @@ def _count_shared(key: tuple, memberships: pd.DataFrame) -> pd.DataFrame:
 
     if low != high:
         # Pairs within one tile are counted by the task that has that tile alone.
-        tiles = memberships["tile"].to_numpy()[first_seen]
         shared *= tiles[:, None] != tiles[None, :]
     one, other = np.nonzero(np.triu(shared, 1))
-    return pd.DataFrame({"one": names[one], "other": names[other], "shared": shared[one, other]})
+    return pa.table({"one": names.take(one), "other": names.take(other), "shared": shared[one, other]})

@@ -6,7 +6,7 @@ of distinct names, and never have to fit on one machine.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
@@ -91,39 +91,43 @@ def _best_prior_weight(names: DataFrame, model: DataFrame) -> float:
 
 
 @dataclass(frozen=True)
-class NameBayes:
-    """Naive Bayes over the first and the last name, with each name's labels smoothed by the overall shares.
+class NameLabels:
+    """Estimates each label's probability from ever stronger clues: nothing, the first name, the last name.
 
-    A name multiplies a label's share by ``1 + rows / (prior_weight * share)``. That is 1 for the labels
-    it was never seen with, so only combinations that occur are stored and joined.
+    Each name's label shares are pulled towards the estimate before them, as if that had been seen
+    ``prior_weight`` times. A well-known last name so decides alone, and the first name helps with a rare one.
     """
 
     prior_weight: float
     inputs = NAME_PAIR
 
     def fit(self, examples: DataFrame) -> DataFrame:
-        """Learn from the two names and a text ``target``."""
+        """Learn from the two names and a text ``target``. Only combinations that occur are stored."""
         labels = examples.groupBy("target").count()
         shares = labels.select("target", (F.col("count") / labels.agg(F.sum("count")).scalar()).alias("share"))
         seen = examples.select("target", F.posexplode(F.array(*NAME_PAIR)).alias(*_CLUE))
         counts = lookup_join(seen.groupBy(*_CLUE, "target").count(), shares, ["target"])
-        factor = 1 + F.col("count") / (F.col("share") * self.prior_weight)
 
-        # The row without a clue holds the commonest label, which can win without any evidence.
-        commonest = shares.orderBy(F.desc("share"), "target").limit(1).withColumn("factor", F.lit(1.0))
-        factors = counts.select(*_CLUE, "target", "share", factor.alias("factor"))
-        return factors.unionByName(commonest, allowMissingColumns=True)
+        # The row without a clue holds the commonest label, the only one that can win without any evidence.
+        commonest = shares.orderBy(F.desc("share"), "target").limit(1)
+        return counts.unionByName(commonest, allowMissingColumns=True)
 
     def predict(self, model: DataFrame, names: DataFrame) -> DataFrame:
         """Add the likeliest label as ``estimate``, and its ``probability``, to distinct name pairs."""
         clues = names.select(*NAME_PAIR, F.posexplode(F.array(*NAME_PAIR)).alias(*_CLUE))
-        commonest = model.where(F.col("kind").isNull()).select(F.struct("target", "share", "factor")).scalar()
+        commonest = model.where(F.col("kind").isNull()).select(F.struct("target", "share")).scalar()
         fallbacks = names.select(*NAME_PAIR, commonest.alias("label")).select(*NAME_PAIR, "label.*")
-        evidence = lookup_join(clues, model, _CLUE, "inner").drop(*_CLUE).unionByName(fallbacks)
-        odds = (F.product("factor") * F.col("share")).alias("odds")
-        candidates = evidence.groupBy(*NAME_PAIR, "target", "share").agg(odds)
-        other_labels = F.greatest(1 - F.sum("share"), F.lit(0.0))
-        return candidates.groupBy(*NAME_PAIR).agg(
-            F.min_by("target", F.struct(-F.col("odds"), "target")).alias("estimate"),
-            (F.max("odds") / (F.sum("odds") + other_labels)).alias("probability"),
+        evidence = lookup_join(clues, model, _CLUE, "inner").unionByName(fallbacks, allowMissingColumns=True)
+
+        votes = [f"{name}_votes" for name in NAME_PAIR]
+        candidates = evidence.repartition(*NAME_PAIR).groupBy(*NAME_PAIR, "target", "share").agg(
+            *(F.expr(f"sum(if(kind = {kind}, count, 0)) AS {name}") for kind, name in enumerate(votes))
+        )
+        probability = F.col("share")
+        for name in votes:
+            all_votes = F.sum(name).over(Window.partitionBy(*NAME_PAIR))
+            probability = (F.col(name) + probability * self.prior_weight) / (all_votes + self.prior_weight)
+        return candidates.withColumn("probability", probability).groupBy(*NAME_PAIR).agg(
+            F.min_by("target", F.struct(-F.col("probability"), "target")).alias("estimate"),
+            F.max("probability").alias("probability"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import lower_case
 from rollbook.operators.joins import lookup_join
-from rollbook.plans.models.estimators import FirstNameMeans, NameBayes
+from rollbook.plans.models.estimators import FirstNameMeans, NameLabels
 from rollbook.schemas import NAME_PAIR
 from rollbook.sources.datasets import read_table
 from rollbook.sources.records import feed_records, has_both_names, name_pairs
@@ -33,7 +33,7 @@ class NameModel(ABC):
 
     attribute: ClassVar[str]
     measure: ClassVar[str]
-    estimator: ClassVar[FirstNameMeans | NameBayes]
+    estimator: ClassVar[FirstNameMeans | NameLabels]
 
     def __init__(self, spark: SparkSession, location: str):
         self._table = Table(spark, location)
@@ -93,7 +93,7 @@ class NationalityModel(NameModel):
 
     attribute = "nationality"
     measure = "accuracy"
-    estimator = NameBayes(prior_weight=2.0)
+    estimator = NameLabels(prior_weight=4.0)
 
     def target(self) -> Column:
         return F.col("nationality")

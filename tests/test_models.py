@@ -79,6 +79,20 @@ def test_a_saved_model_is_measured_on_unseen_pairs_only(spark, tmp_path):
     assert reopened.evaluate(scored, people) == (2, 0.5)
 
 
+def test_a_well_known_last_name_outweighs_any_first_name(spark, tmp_path):
+    columns = ("first_name", "last_name", "nationality")
+    model = names.NationalityModel(spark, str(tmp_path))
+    rows = [("Bo", "Li", "AA")] * 6 + [("Ana", "Sol", "BB")] * 40 + [("", "", "CC")] * 54
+    model.train(people_of(spark, columns, rows))
+    scored = model.score(people_of(spark, columns[:2], [("Ana", "Li"), ("Ana", "New"), ("New", "New")]))
+    expected = [
+        ("Ana", "Li", "AA", (6 + 4 * (4 * 0.06) / 44) / 10),
+        ("Ana", "New", "BB", (40 + 4 * 0.4) / 44),
+        ("New", "New", "CC", 0.54),
+    ]
+    assert_same_rows(scored, expected)
+
+
 @pytest.mark.parametrize(
     "kind, expected",
     [(names.GenderModel, (0.5, "female")), (names.NationalityModel, (None, None)), (names.AgeModel, (None,))],
