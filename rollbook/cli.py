@@ -25,7 +25,7 @@ from rollbook.sources.name_service import MissingKeyError, SavedReplies
 from rollbook.sources.person_service import MAX_BATCH_SIZE, LivePersonService, SavedPages
 from rollbook.sources.records import flatten_feed
 from rollbook.sources.replies import latest_answers
-from rollbook.sources.scratch import discard_scratch
+from rollbook.sources.scratch import own_scratch
 from rollbook.sources.web import Caller, http_get
 from rollbook.streaming.loading import LatestPeople, LookupQueue, PageLoad
 from rollbook.streaming.reports import BirthMonthLeaders, DailyAccuracy
@@ -179,11 +179,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    with build_session() as spark:
-        try:
-            return run_command(spark, options)
-        finally:
-            discard_scratch(spark)
+    with build_session() as spark, own_scratch(spark):
+        return run_command(spark, options)
 
 
 def _live_names(spark: SparkSession, options: Namespace) -> SavedReplies:

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.sources import files
 
-_OWN_FOLDER = f"rollbook-{uuid4().hex}"
+_OWNER = ContextVar("scratch_owner", default=uuid4().hex)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -19,13 +22,20 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid4().hex}"
+    return f"{_folder_of(spark, _OWNER.get())}/{label}-{uuid4().hex}"
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. DataFrames that read from it become unusable."""
-    file_system, own_folder = files.locate(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
-    file_system.delete(own_folder, True)
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards. DataFrames that read from it end with it."""
+    owner = uuid4().hex
+    file_system, folder = files.locate(spark, _folder_of(spark, owner))
+    outer = _OWNER.set(owner)
+    try:
+        yield
+    finally:
+        _OWNER.reset(outer)
+        file_system.delete(folder, True)
 
 
 def write_counted(rows: DataFrame, path: str) -> int:
@@ -52,6 +62,10 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return stage_counted(rows, label)[0]
 
 
+def _folder_of(spark: SparkSession, owner: str) -> str:
+    return f"{_shared_folder(spark)}/rollbook-{owner}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

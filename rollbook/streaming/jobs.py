@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources.datasets import read_table, stream_table
+from rollbook.sources.scratch import own_scratch
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -29,7 +30,8 @@ class StreamJob(ABC):
     # batch is read in full, even if the tables have taken it in before.
     caches_batches: ClassVar[bool] = True
 
-    def __init__(self, location: str):
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.location = location
 
     @abstractmethod
@@ -46,8 +48,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until all that has arrived is taken in."""
-        handle = self._take_in_cached if self.caches_batches else self.take_in
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(handle)
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return paced.start(checkpointLocation=f"{self.location}/checkpoint")
 
@@ -59,6 +60,11 @@ class StreamJob(ABC):
         job.start(*streams, every=every).awaitTermination()
         return job
 
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        take_in = self._take_in_cached if self.caches_batches else self.take_in
+        with own_scratch(self.spark):
+            take_in(batch, batch_id)
+
     def _take_in_cached(self, batch: DataFrame, batch_id: int) -> None:
         settings = batch.sparkSession.conf
         adaptive = settings.get(_ADAPTIVE)

@@ -10,7 +10,7 @@ from rollbook.sources import tables
 from rollbook.sources.commits import CommitLog, ConcurrentWriteError
 from rollbook.sources.datasets import read_table, stored_table
 from rollbook.sources.delivery import Delivery
-from rollbook.sources.scratch import discard_scratch, scratch_path, stage
+from rollbook.sources.scratch import own_scratch, scratch_path, stage
 from rollbook.sources.tables import MergeTable, Table
 from tests.building import write_dataset
 from tests.comparing import assert_same_rows
@@ -111,13 +111,13 @@ def test_published_people_are_read_with_unique_row_ids(spark, tmp_path):
     assert read_table(spark, data_dir, "people").select("row_id").distinct().count() == 18
 
 
-def test_only_this_run_s_scratch_is_discarded(spark):
+def test_a_block_removes_its_own_scratch_and_no_other(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    (shared / "another-job").mkdir()
-    stage(spark.range(1), "trial")
-    assert list(shared.glob("rollbook-*/trial-*"))
-    discard_scratch(spark)
-    assert not list(shared.glob("rollbook-*")) and (shared / "another-job").exists()
+    earlier = stage(spark.range(1), "earlier")
+    with own_scratch(spark):
+        stage(spark.range(1), "trial")
+        assert list(shared.glob("*/trial-*"))
+    assert not list(shared.glob("*/trial-*")) and ids(earlier) == [0]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

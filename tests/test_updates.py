@@ -95,6 +95,22 @@ def test_the_database_keeps_long_text_and_its_rows_after_a_bad_export(spark, mon
     assert_same_rows(target.read(), people.drop("row_id"))
 
 
+def test_an_export_survives_a_task_that_wrote_twice(spark, monkeypatch):
+    append, accidents = DatabaseTable._append, []
+
+    def doubles_the_first_write(table, rows):
+        append(table, rows)
+        if not accidents and not rows.isEmpty():
+            accidents.append(table.name)
+            append(table, rows)
+
+    monkeypatch.setattr(DatabaseTable, "_append", doubles_the_first_write)
+    target = DatabaseTable(spark, embedded_database(spark), "numbers", connections=2)
+    target.replace(spark.range(3))
+    assert accidents
+    assert_same_rows(target.read(), spark.range(3))
+
+
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="not a plain table name"):
         DatabaseTable(spark, "jdbc:unused", "people; DROP TABLE people")
