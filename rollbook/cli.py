@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.plans.enrich.lookups import look_up_names, throttled_replies
+from rollbook.plans.ingest.batches import TrialPages
 from rollbook.plans.publish import loader
 from rollbook.plans.publish.export import export_people
 from rollbook.plans.publish.updates import merge_by_email, refresh_predictions
@@ -71,8 +72,10 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Publish the latest good run from the saved responses, without calling any service."""
-    inputs = loader.recorded_inputs(spark, options.data_dir)
-    loader.load(*inputs, stored_table(spark, options.data_dir)).audit.orderBy(F.desc("run_id")).show(_SHOWN_ROWS)
+    runs, pages, names = loader.recorded_inputs(spark, options.data_dir)
+    page_source = TrialPages(pages) if options.trial else pages
+    result = loader.load(runs, page_source, names, stored_table(spark, options.data_dir))
+    result.audit.orderBy(F.desc("run_id")).show(_SHOWN_ROWS)
     _after_load(spark, options)
 
 
@@ -148,7 +151,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--count", type=int, help="records to fetch; 300 by default and at most")
     options.add_argument("--no-cap", action="store_true", help="allow a count above 300")
     options.add_argument("--run-id", type=int, default=int(time.time()), help="give an earlier id to resume that run")
-    for plain in (replay, lookup, refresh, merge, reports):
+    command(replay).add_argument("--trial", action="store_true", help="cut each run to its requested size first")
+    for plain in (lookup, refresh, merge, reports):
         command(plain)
     options = command(sql)
     options.add_argument("file", help="the SQL file")

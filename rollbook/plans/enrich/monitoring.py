@@ -9,6 +9,7 @@ from rollbook.operators.histograms import percentile, with_positions
 from rollbook.operators.ordered import in_order
 from rollbook.schemas import NAME_PAIR, PREDICTED_COLUMNS
 from rollbook.sources.datasets import read_table
+from rollbook.sources.records import has_both_names
 from rollbook.sources.replies import CALL_ORDER, decode_replies, ok_calls
 
 _OUTCOME_COUNTS = {
@@ -61,6 +62,20 @@ def hourly_health(calls: DataFrame) -> DataFrame:
     )
 
 
+def recovery_after_failures(calls: DataFrame) -> DataFrame:
+    """Per kind of failure, how often a later call for the same name pair succeeded, and how soon on average."""
+    decoded = decode_replies(calls.where(has_both_names())).select(*NAME_PAIR, *CALL_ORDER, "outcome").distinct()
+    is_ok = F.col("outcome") == "ok"
+    backwards = in_order(decoded, NAME_PAIR, [F.desc(name) for name in CALL_ORDER])
+    failures = backwards.with_previous("answered_at", F.when(is_ok, F.col("called_at"))).rows.where(~is_ok)
+    wait_seconds = (F.col("answered_at") - F.col("called_at")).cast("decimal(19,6)").cast("double")
+    return failures.groupBy("outcome").agg(
+        F.count("*").alias("failed_calls"),
+        F.count("answered_at").alias("answered_later"),
+        F.avg(wait_seconds).alias("mean_wait_seconds"),
+    )
+
+
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the service changed its mind about a name, to see how far the cache can be trusted."""
     return changed_answers(read_table(spark, data_dir, "name_calls"))
@@ -69,3 +84,8 @@ def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per hour how often the name service succeeded, throttled or timed out, and how slow it was."""
     return hourly_health(read_table(spark, data_dir, "name_calls"))
+
+
+def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which failures of the name service are worth retrying, and after how long."""
+    return recovery_after_failures(read_table(spark, data_dir, "name_calls"))

@@ -1,14 +1,16 @@
 """Cutting runs down to their requested batch size, for quick trial loads."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import top_per_group
+from rollbook.schemas import DATASET
 from rollbook.sources.datasets import read_table
 from rollbook.sources.pages import page_records
-from rollbook.sources.person_service import MAX_BATCH_SIZE, batch_size
+from rollbook.sources.person_service import MAX_BATCH_SIZE, PageSource, batch_size
 from rollbook.sources.scratch import scratch_path, stage
 from rollbook.sources.tables import Table
 
@@ -47,6 +49,20 @@ def first_records(pages: DataFrame, runs: DataFrame, *columns: str, cap: int = M
     return batches.select("run_id", "seq", "page_id", "pos", *columns)
 
 
+@dataclass(frozen=True)
+class TrialPages:
+    """A page source that passes on only the records that each run asked for. Unreadable pages are skipped."""
+
+    source: PageSource
+
+    def pages(self, runs: DataFrame) -> DataFrame:
+        kept = first_records(self.source.pages(runs), runs, "record")
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "record")))["record"]
+        body = F.concat(F.lit('{"results":['), F.array_join(in_order, ",", "null"), F.lit("]}"))
+        cut = kept.groupBy("page_id", "run_id").agg(body.alias("body")).withColumn("status_code", F.lit(200))
+        return cut.to(DATASET["api_pages"])
+
+
 def limit_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each run to its requested size, 300 by default and at most, and report the rejected runs."""
     runs = read_table(spark, data_dir, "load_runs")

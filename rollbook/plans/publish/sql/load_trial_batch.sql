@@ -1,0 +1,16 @@
+WITH batches AS (
+    SELECT * FROM judged_records SEMI JOIN limit_batch USING (page_id, pos)
+),
+latest AS (
+    SELECT run_id
+    FROM batches
+    JOIN load_runs USING (run_id)
+    WHERE key_present
+    GROUP BY run_id, started_at
+    HAVING bool_and(verdict = 'loaded')
+    ORDER BY started_at DESC, run_id DESC
+    LIMIT 1
+)
+SELECT * EXCLUDE (page_id, run_id, pos, answered, verdict) FROM batches WHERE run_id IN (SELECT run_id FROM latest)
+UNION ALL
+SELECT * EXCLUDE (row_id) FROM people WHERE NOT EXISTS (SELECT * FROM latest)

@@ -1,6 +1,6 @@
 """Finding the rows of the stored table that describe one person. The table has no key of its own."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_filled
@@ -8,7 +8,7 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.edit_distance import close_pairs
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keyed import top_per_group
-from rollbook.schemas import STORED_COLUMNS
+from rollbook.schemas import PREDICTED_COLUMNS, STORED_COLUMNS
 from rollbook.sources.datasets import read_table
 from rollbook.sources.scratch import stage
 
@@ -39,18 +39,37 @@ def contact_links(people: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFram
     return linked.where(~F.col("is_placeholder") & (F.col("left") != F.col("right"))).select("left", "right")
 
 
-def cluster_identities(people: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
-    """Each row's cluster of rows linked by emails and cell numbers, named after its least ``row_id``."""
+def linked_rows(people: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """The ``cluster_id`` and ``cluster_size`` of each row that is linked to another, directly or not."""
     roots = connected_components(stage(contact_links(people, max_holders), "links"))
     clusters = roots.groupBy("root").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    members = lookup_join(roots, clusters, ["root"]).withColumnRenamed("node", "row_id")
-    return people.join(members, "row_id", "left").select(
+    return lookup_join(roots, clusters, ["root"]).drop("root").withColumnRenamed("node", "row_id")
+
+
+def cluster_identities(people: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """Each row's cluster of rows linked by emails and cell numbers, named after its least ``row_id``."""
+    return people.join(linked_rows(people, max_holders), "row_id", "left").select(
         "row_id",
         F.coalesce("cluster_id", "row_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
 
 
+def merge_clusters(people: DataFrame) -> DataFrame:
+    """One row per identity cluster. Each column has the newest value, by ``row_id``, that is not null or empty.
+
+    The three predicted columns belong together, so they come from the newest row with a predicted gender.
+    """
+
+    def newest(column: str) -> Column:
+        deciding = "predicted_gender" if column in PREDICTED_COLUMNS else column
+        return F.expr(f"max_by({column}, row_id) FILTER (WHERE string({deciding}) <> '') AS {column}")
+
+    members = people.join(linked_rows(people), "row_id", "left")
+    cluster_id = F.coalesce("cluster_id", "row_id").alias("cluster_id")
+    return members.groupBy(cluster_id).agg(F.count("*").alias("merged_rows"), *map(newest, STORED_COLUMNS))
+
+
 def spelling_variants(people: DataFrame) -> DataFrame:
     """Pairs of rows with the same birth date and country whose full names are at most two edits apart."""
     block = ("birth_date", "country")
@@ -69,6 +88,11 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_identities(read_table(spark, data_dir, "people"))
 
 
+def merged_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the stored table to one row per person, filling the gaps of the newest row from older ones."""
+    return merge_clusters(read_table(spark, data_dir, "people"))
+
+
 def similar_people_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored rows that are probably one person under a slightly different spelling."""
     return spelling_variants(read_table(spark, data_dir, "people"))

@@ -10,6 +10,9 @@ from rollbook.sources import files
 from rollbook.sources.datasets import read_table, table_path
 from rollbook.sources.tables import no_rows
 
+# A body can be large, and a reader holds up to a whole row group of them in memory.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -33,4 +36,5 @@ class Journal:
         """Append each wave of rows before taking the next."""
         for wave in waves:
             rows = wave.select(*DATASET[self.name].names).to(DATASET[self.name])
-            rows.write.mode("append").parquet(table_path(self.data_dir, self.name))
+            writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(table_path(self.data_dir, self.name))

@@ -41,7 +41,7 @@ def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
     """One row per record of a readable page, and one at ``WHOLE_PAGE`` for every other page.
 
     Each page counts once. Beside ``page_id`` and ``pos``, the rows have the chosen ``columns`` out of
-    ``run_id``, ``page_fault``, the flat columns, ``bad_date`` and ``complete``, in this order.
+    ``run_id``, ``record``, ``page_fault``, the flat columns, ``bad_date`` and ``complete``, in this order.
     """
     entries = _exploded(pages).where(F.col("pos").isNotNull() | F.col("page_fault").isNotNull())
     # With ``complete`` ahead of the flat columns, the optimizer would derive a constraint for each subset of them.
@@ -49,6 +49,7 @@ def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
         "page_id",
         F.coalesce("pos", F.lit(WHOLE_PAGE)).alias("pos"),
         "run_id",
+        "record",
         "page_fault",
         *flat_columns(),
         has_bad_date().alias("bad_date"),

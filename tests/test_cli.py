@@ -66,6 +66,13 @@ def test_replay_lookup_merge_and_refresh_work_on_one_table(spark, tmp_path, comm
     assert_same_rows(stored, [("Zoë", "male"), ("Ana", "female")])
 
 
+def test_a_trial_replay_stops_before_the_records_that_were_not_asked_for(spark, tmp_path, command):
+    pages = [page(1, [record(email="a"), record(email="b"), None])]
+    write_dataset(tmp_path, load_runs=[run(1, requested=2)], api_pages=pages, name_calls=[call(1)])
+    assert command("replay", "--trial") == 0
+    assert_same_rows(read_table(spark, str(tmp_path), "people").select("email"), [("a",), ("b",)])
+
+
 def test_results_are_shown_published_or_exported(spark, tmp_path, command, capsys):
     write_dataset(tmp_path, people=[{"row_id": 1, "country": "Farland"}])
     (tmp_path / "script.sql").write_text("SELECT country || '!' FROM folk;")
