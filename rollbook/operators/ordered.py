@@ -29,6 +29,7 @@ class OrderedGroups:
 
     sliced: DataFrame
     keys: Sequence[str]
+    is_partitioned_by_slice: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -78,7 +79,11 @@ class OrderedGroups:
         # Only the first group of a slice can have begun earlier: one row per shuffle partition at most.
         continuing = F.broadcast(carried.where(F.col(_CARRIED).isNotNull()))
         joined = lookup_join(self.sliced, continuing, [*self.keys, SLICE])
-        return replace(self, sliced=joined.withColumns(columns).drop(_CARRIED))
+        if not self.is_partitioned_by_slice:
+            # The window's own shuffle would hash several slices to some tasks and none to others.
+            partitions = int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            joined = joined.repartitionById(partitions, F.col(SLICE))
+        return replace(self, sliced=joined.withColumns(columns).drop(_CARRIED), is_partitioned_by_slice=True)
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:

@@ -1,6 +1,6 @@
 """Finding the rows of the stored table that describe one person. The table has no key of its own."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import is_filled
@@ -60,14 +60,15 @@ def merge_clusters(people: DataFrame) -> DataFrame:
 
     The three predicted columns belong together, so they come from the newest row with a predicted gender.
     """
-
-    def newest(column: str) -> Column:
-        deciding = "predicted_gender" if column in PREDICTED_COLUMNS else column
-        return F.expr(f"max_by({column}, row_id) FILTER (WHERE string({deciding}) <> '') AS {column}")
-
-    members = people.join(linked_rows(people), "row_id", "left")
-    cluster_id = F.coalesce("cluster_id", "row_id").alias("cluster_id")
-    return members.groupBy(cluster_id).agg(F.count("*").alias("merged_rows"), *map(newest, STORED_COLUMNS))
+    deciding = {name: "predicted_gender" if name in PREDICTED_COLUMNS else name for name in STORED_COLUMNS}
+    usable = {name: f"string({column}) <> ''" for name, column in deciding.items()}
+    links = stage(linked_rows(people).drop("cluster_size"), "linked-rows")
+
+    newest = (F.expr(f"max_by({name}, row_id) FILTER (WHERE {usable[name]}) AS {name}") for name in STORED_COLUMNS)
+    merged = people.join(links, "row_id").groupBy("cluster_id").agg(F.count("*").alias("merged_rows"), *newest)
+    # Most rows have no link, and need not go through the aggregation.
+    own = (f"if({usable[name]}, {name}, NULL)" for name in STORED_COLUMNS)
+    return merged.union(people.join(links, "row_id", "left_anti").selectExpr("row_id", "1", *own))
 
 
 def spelling_variants(people: DataFrame) -> DataFrame:

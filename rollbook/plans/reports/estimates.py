@@ -7,7 +7,7 @@ from rollbook.functions.numbers import is_finite
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keyed import top_per_group
 from rollbook.sources.datasets import read_table
-from rollbook.sources.scratch import stage_counted
+from rollbook.sources.scratch import stage, stage_counted
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -66,9 +66,13 @@ def sample_per_group(people: DataFrame, group: str, size: int = 300, seed: int =
 
     The draw depends on the seed and the row ids alone, not on how the table is laid out.
     """
-    drawn = top_per_group(people, [group], [F.xxhash64(F.lit(seed), "row_id"), "row_id"], size, "slot")
-    weights = people.groupBy(group).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
-    return lookup_join(drawn, weights, [group])
+    group_rows = F.col("group_rows")
+    sized = lookup_join(people, stage(people.groupBy(group).agg(F.count("*").alias("group_rows")), "sizes"), [group])
+    lot = F.xxhash64(F.lit(seed), "row_id")
+    # The lowest lots win. Several times as many as needed are let through, so that few rows have to be sorted.
+    contenders = sized.where(lot / 2.0**64 + 0.5 <= (4 * size + 200) / group_rows)
+    drawn = top_per_group(contenders, [group], [lot, "row_id"], size, "slot")
+    return drawn.withColumn("weight", group_rows / F.least(group_rows, F.lit(size))).drop("group_rows")
 
 
 def approx_first_names_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
     """One table as a stream of its files, about ``batch_bytes`` of them at a time."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(DATASET[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a lone file, but takes a pattern that matches it.
     return _ready_to_decode(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)

@@ -12,7 +12,7 @@ from rollbook.functions.text import path_segment
 from rollbook.schemas import DATASET, NAME_PAIR
 from rollbook.sources.journal import Journal
 from rollbook.sources.replies import best_calls, decode_replies, latest_answers
-from rollbook.sources.web import Caller
+from rollbook.sources.web import Caller, call_in_waves
 
 KEY_HEADER = "X-API-KEY"
 
@@ -86,7 +86,7 @@ class LiveNameService:
         requests = pairs.withColumn("url", F.concat(F.lit(self.url.rstrip("/")), request_path()))
         # Counting on from the microsecond of the start keeps ids unique and ascending between jobs.
         first_id = time_ns() // 1000
-        for wave in self.caller.waves(requests, ["attempts", *NAME_PAIR], {KEY_HEADER: self.key}):
+        for wave in call_in_waves(self.caller, requests, ["attempts", *NAME_PAIR], {KEY_HEADER: self.key}):
             yield wave.withColumns({"call_id": F.col("turn") + first_id, "called_at": F.col("sent_at")})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import divide_up
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.journal import Journal
-from rollbook.sources.web import Caller
+from rollbook.sources.web import Caller, call_in_waves
 
 DEFAULT_BATCH_SIZE = 300
 MAX_BATCH_SIZE = 300
@@ -85,7 +85,7 @@ class LivePersonService:
         )
 
     def fetch(self, requests: DataFrame) -> Iterable[DataFrame]:
-        for wave in self.caller.waves(requests, ["page_id"], headers={}):
+        for wave in call_in_waves(self.caller, requests, ["page_id"], headers={}):
             yield wave.withColumnRenamed("sent_at", "fetched_at")
 
 

@@ -24,6 +24,7 @@ from rollbook.sources.scratch import stage_counted
 # Takes a URL, headers and a timeout in seconds. Gives the status and body, or raises if nothing came.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
 
+_RESPONSES_HELD = 128
 _RESPONSE = pa.schema(
     {
         "sent_at": pa.timestamp("us"),
@@ -71,26 +72,6 @@ class Caller:
         if any(limit is not None and limit <= 0 for limit in limits):
             raise ValueError("workers, rate, wave size and timeout must be positive")
 
-    def waves(
-        self, requests: DataFrame, order: Sequence[str | Column], headers: Mapping[str, str]
-    ) -> Iterator[DataFrame]:
-        """Call the ``url`` of each request, in ``order``. Write out each wave before taking the next.
-
-        The rows gain their ``turn`` from 1, ``sent_at``, ``status_code``, ``error_kind``, ``elapsed_ms``
-        and ``body``. The headers travel in the task's closure and show in no column or plan.
-        """
-        numbered = in_order(requests, [], order).with_running_totals(turn=F.lit(1)).rows
-        queue, length = stage_counted(numbered, "requests")
-        schema = StructType([*queue.schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
-        failures = requests.sparkSession.sparkContext.accumulator(0)
-        worker = (F.col("turn") % self.workers).cast("int")
-        for done in range(0, length, self.wave_size):
-            wave = queue.where(F.col("turn").between(done + 1, done + self.wave_size))
-            shares = wave.repartitionById(self.workers, worker).sortWithinPartitions("turn")
-            yield shares.mapInArrow(partial(self._work, dict(headers), failures), schema)
-            if failures.value:
-                return
-
     def next_slot(self, worker: int, now: float) -> float:
         """The time after ``now`` at which a worker may next send.
 
@@ -102,22 +83,8 @@ class Caller:
         rotations = math.floor((now * self.calls_per_second - worker) / self.workers) + 1
         return (rotations * self.workers + worker) / self.calls_per_second
 
-    def _work(
-        self, headers: Mapping[str, str], failures: Accumulator, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        worker = TaskContext.get().partitionId()
-        for batch in batches:
-            responses = []
-            for url in batch["url"].to_pylist():
-                _sleep_past(self.next_slot(worker, time.time()))
-                responses.append(self._call(url, headers))
-                if self.stop_on_failure and responses[-1].get("status_code") != HTTPStatus.OK:
-                    failures.add(1)
-                    yield _beside(batch, responses)
-                    return
-            yield _beside(batch, responses)
-
-    def _call(self, url: str, headers: Mapping[str, str]) -> dict:
+    def call(self, url: str, headers: Mapping[str, str]) -> dict:
+        """Send one request, and tell when it went out, how it ended and how long it took."""
         response = {"sent_at": datetime.now(UTC).replace(tzinfo=None)}
         started = time.monotonic()
         try:
@@ -128,6 +95,49 @@ class Caller:
         return response | {"elapsed_ms": round((time.monotonic() - started) * 1000)}
 
 
+def call_in_waves(
+    caller: Caller, requests: DataFrame, order: Sequence[str | Column], headers: Mapping[str, str]
+) -> Iterator[DataFrame]:
+    """Call the ``url`` of each request, in ``order``. Write out each wave before taking the next.
+
+    The rows gain their ``turn`` from 1, ``sent_at``, ``status_code``, ``error_kind``, ``elapsed_ms``
+    and ``body``. The headers travel in the task's closure and show in no column or plan.
+    """
+    numbered = in_order(requests, [], order).with_running_totals(turn=F.lit(1)).rows
+    queue, length = stage_counted(numbered, "requests")
+    schema = StructType([*queue.schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
+    failures = requests.sparkSession.sparkContext.accumulator(0)
+    worker = (F.col("turn") % caller.workers).cast("int")
+    for done in range(0, length, caller.wave_size):
+        wave = queue.where(F.col("turn").between(done + 1, done + caller.wave_size))
+        shares = wave.repartitionById(caller.workers, worker).sortWithinPartitions("turn")
+        yield shares.mapInArrow(partial(_work, caller, dict(headers), failures), schema)
+        if failures.value:
+            return
+
+
+def _work(
+    caller: Caller, headers: Mapping[str, str], failures: Accumulator, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    worker = TaskContext.get().partitionId()
+    for batch in _in_small_batches(batches):
+        responses = []
+        for url in batch["url"].to_pylist():
+            _sleep_past(caller.next_slot(worker, time.time()))
+            responses.append(caller.call(url, headers))
+            if caller.stop_on_failure and responses[-1].get("status_code") != HTTPStatus.OK:
+                failures.add(1)
+                yield _beside(batch, responses)
+                return
+        yield _beside(batch, responses)
+
+
+def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Responses are far larger than requests, so a task holds only a few at a time."""
+    for batch in batches:
+        yield from (batch.slice(start, _RESPONSES_HELD) for start in range(0, len(batch), _RESPONSES_HELD))
+
+
 def _sleep_past(moment: float) -> None:
     while (remaining := moment - time.time()) >= 0:
         time.sleep(remaining)

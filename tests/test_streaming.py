@@ -52,6 +52,11 @@ def test_batches_restarts_and_a_crash_after_writing_do_not_change_the_result(
     assert_matches_sql(deliver(job_type, **third(2)).read(), definition(name), awkward_dir)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(deliver):
+    with pytest.raises(FileNotFoundError, match="raw_records"):
+        deliver(LatestPeople)
+
+
 def test_a_rejected_page_is_listed_once_with_its_gravest_fault(deliver):
     pages = [page(1, [record()]), page(2, [record(), record("Nobody"), None]), page(3, [], status_code=503)]
     deliver(PageLoad, api_pages=pages, name_calls=[call(1)])
