@@ -68,11 +68,11 @@ def recovery_after_failures(calls: DataFrame) -> DataFrame:
     is_ok = F.col("outcome") == "ok"
     backwards = in_order(decoded, NAME_PAIR, [F.desc(name) for name in CALL_ORDER])
     failures = backwards.with_previous("answered_at", F.when(is_ok, F.col("called_at"))).rows.where(~is_ok)
-    wait_seconds = (F.col("answered_at") - F.col("called_at")).cast("decimal(19,6)").cast("double")
+    wait_seconds = (F.col("answered_at") - F.col("called_at")).cast("decimal(19,6)")
     return failures.groupBy("outcome").agg(
         F.count("*").alias("failed_calls"),
         F.count("answered_at").alias("answered_later"),
-        F.avg(wait_seconds).alias("mean_wait_seconds"),
+        F.try_divide(F.sum(wait_seconds).cast("double"), F.count("answered_at")).alias("mean_wait_seconds"),
     )
 
 

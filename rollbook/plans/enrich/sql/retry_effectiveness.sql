@@ -8,7 +8,7 @@ WITH followed AS (
     WHERE first_name IS NOT NULL AND last_name IS NOT NULL
 )
 SELECT outcome, count(*) AS failed_calls, count(answered_at) AS answered_later,
-    avg(epoch_us(answered_at) - epoch_us(called_at)) / 1000000 AS mean_wait_seconds
+    sum(epoch_us(answered_at) - epoch_us(called_at)) / 1000000 / answered_later AS mean_wait_seconds
 FROM followed
 WHERE outcome <> 'ok'
 GROUP BY outcome

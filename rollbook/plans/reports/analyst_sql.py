@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import files
@@ -24,6 +25,9 @@ _TOKEN = re.compile(
 )
 _COMMENT_BRACKET = re.compile(r"/\*|\*/")
 
+_ORDERED_DISTINCT = re.compile(r"(?is).*\bSELECT\s+DISTINCT\b(?P<columns>.*?)\bFROM\b.*\bORDER\s+BY\b(?P<order>.*)")
+_RENAMED_COLUMN = re.compile(r"(?i)(?:^|,)\s*([\w.]+)\s+AS\s+(\w+)")
+
 # The date fields of SQLite's strftime, and Spark's patterns for them.
 _STRFTIME_FIELDS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%j": "DDD"}
 
@@ -52,14 +56,15 @@ def split_statements(script: str) -> Iterator[str]:
 def run_script(table: DataFrame, script: str, view: str = "people") -> Iterator[DataFrame]:
     """Run the statements in order, with the table as ``view``, and give the result of each in turn.
 
-    The dialect is Spark's. For scripts written against SQLite, ``strftime`` works on dates.
+    The dialect is Spark's, with two allowances for scripts written against SQLite: ``strftime`` works on
+    dates, and a ``SELECT DISTINCT`` may be ordered by the original name of a column that it renames.
     """
     spark = table.sparkSession
     table.createOrReplaceTempView(view)
     if "strftime" in script.lower():
         _define_strftime(spark)
     for statement in split_statements(script):
-        yield spark.sql(statement)
+        yield _run_statement(spark, statement)
 
 
 def run_sql_file(table: DataFrame, path: str, view: str = "people") -> dict[str, DataFrame]:
@@ -71,6 +76,18 @@ def run_sql_file(table: DataFrame, path: str, view: str = "people") -> dict[str,
     return {f"statement_{number}": stage(_storable(result), "result") for number, result in results if result.columns}
 
 
+def _run_statement(spark: SparkSession, statement: str) -> DataFrame:
+    """A statement that Spark accepts is never changed."""
+    try:
+        return spark.sql(statement)
+    except AnalysisException:
+        if not (parts := _ORDERED_DISTINCT.fullmatch(statement)):
+            raise
+        new_names = dict(_RENAMED_COLUMN.findall(parts["columns"]))
+        order = re.sub(r"[\w.]+", lambda name: new_names.get(name[0], name[0]), parts["order"])
+        return spark.sql(statement[: parts.start("order")] + order)
+
+
 def _storable(result: DataFrame) -> DataFrame:
     """SQL allows two columns of one name and Parquet does not, so later ones get their position added."""
     names = []

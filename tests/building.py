@@ -85,7 +85,10 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     for name, rows in tables.items():
         table_folder = Path(table_path(str(folder), name))
         table_folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(name, rows), table_folder / f"{uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        hidden = table_folder / "_arriving"
+        pq.write_table(_arrow_table(name, rows), hidden)
+        hidden.rename(table_folder / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -39,9 +39,18 @@ def people(spark):
     return frame(spark, "people", [{"row_id": 1, "birth_date": date(1980, 2, 9), "age": 44}])
 
 
-def test_a_script_for_sqlite_finds_its_table_and_strftime(people):
-    (result,) = run_script(people, "SELECT strftime('%m', birth_date), STRFTIME('%d.%Y', birth_date) FROM folk", "folk")
-    assert tuples(result) == [("02", "09.1980")]
+@pytest.mark.parametrize(
+    "statement, expected",
+    [
+        ("SELECT strftime('%m', birth_date), STRFTIME('%d.%Y', birth_date) FROM folk", ("02", "09.1980")),
+        ("SELECT sum(f.age) OVER (PARTITION BY f.city, strftime('%Y', f.birth_date)) FROM folk f", (44,)),
+        ("SELECT strftime('%j', birth_date) AS day, count(*) FROM folk GROUP BY day", ("040", 1)),
+        ("SELECT DISTINCT f.age AS years FROM folk f ORDER BY f.age DESC", (44,)),
+    ],
+)
+def test_a_script_for_sqlite_runs_under_its_own_table_name(people, statement, expected):
+    (result,) = run_script(people, statement, "folk")
+    assert tuples(result) == [expected]
 
 
 def test_each_result_is_kept_as_it_was_at_its_turn(people, tmp_path):

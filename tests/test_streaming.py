@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.definitions import definition
+from rollbook.sources.datasets import stream_table
 from rollbook.streaming.loading import LatestPeople, LookupQueue, PageLoad
 from rollbook.streaming.reports import BirthMonthLeaders, DailyAccuracy
 from rollbook.streaming.service_watch import ReplyMatches, ThrottlingEpisodes
@@ -52,6 +53,24 @@ def test_batches_restarts_and_a_crash_after_writing_do_not_change_the_result(
     assert_matches_sql(deliver(job_type, **third(2)).read(), definition(name), awkward_dir)
 
 
+def test_a_running_job_follows_files_as_they_arrive(spark, tmp_path):
+    def arrive(month, *record_ids):
+        person = record(dob={"date": f"1970-{month}-01", "age": 54})
+        feed = [{"record_id": number, "fetched_at": at(0), **person} for number in record_ids]
+        return write_dataset(tmp_path, raw_records=feed)
+
+    job = BirthMonthLeaders(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, arrive("03", 1), "raw_records"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.read()) == [("A", "03", 1)]
+        arrive("07", 2, 3, 3)
+        query.processAllAvailable()
+        assert tuples(job.read()) == [("A", "07", 2)]
+    finally:
+        query.stop()
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(deliver):
     with pytest.raises(FileNotFoundError, match="raw_records"):
         deliver(LatestPeople)
