@@ -10,9 +10,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.session import temporary_settings
 from rollbook.sources import files
 
 _OWNER = ContextVar("scratch_owner", default=uuid4().hex)
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -49,15 +51,16 @@ def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like :func:`stage`, and also give the number of rows."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    row_count = write_counted(rows, path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        row_count = write_counted(rows, path)
     return spark.read.schema(rows.schema).parquet(path), row_count
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows now, once, and read them from the shared folder from here on.
 
-    This cuts their lineage. It also shows Spark their real size, so that a join broadcasts them if
-    they are below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them if they are not.
+    This cuts their lineage and frees the shuffle files behind it. It also shows Spark their real size, so that
+    a join broadcasts them if they are below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them if not.
     """
     return stage_counted(rows, label)[0]
 
