@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from rollbook.llm.columns import or_empty, total_length, word_count
 from rollbook.llm.decontamination import find_overlap
 from rollbook.llm.exact_duplicates import DigestIndex
+from rollbook.llm.language import identify_language, learn_languages
+from rollbook.llm.minhash import Similarity
 from rollbook.llm.mixing import repeating_weights, set_targets, source_sizes, with_copies
+from rollbook.llm.near_duplicates import near_duplicate_classes
 from rollbook.llm.repeated_passages import remove_repeats
 from rollbook.llm.sharding import assign_shards
+from rollbook.llm.token_counts import count_tokens, piece_scores
+from rollbook.llm.toxicity import learn_toxicity, score_toxicity
+from rollbook.llm.vocabularies import read_vocabulary
 from rollbook.sources.datasets import table_path
 from rollbook.sources.scratch import scratch_path, stage
 
 SHARD_COUNT = 24
+CHAT_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,5 +98,37 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents is held out from learning, to measure it by."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(5, 0))
+    model = learn_languages(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether that is 0.7 or more. A third is held out from learning."""
+    docs = _texts(spark, data_dir).select("*", _held_out(3, 1))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out(3, 1))
+    scored = score_toxicity(docs, learn_toxicity(docs, labels))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, linked by a similarity of 0.85, and whether it is the one that stays."""
+    classes = near_duplicate_classes(_texts(spark, data_dir), Similarity(threshold=0.85))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def tokens_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of unigram tokens with the vocabulary of 32,000 pieces, beside its number of bytes."""
+    counted = count_tokens(_texts(spark, data_dir), piece_scores(read_vocabulary(PIECE_VOCABULARY)))
+    return counted.select("doc_id", F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"), "n_tokens")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the given fold. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
