@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.plans.enrich.lookups import look_up_names, throttled_replies
-from rollbook.plans.ingest.batches import TrialPages
 from rollbook.plans.publish import loader
 from rollbook.plans.publish.export import export_people
 from rollbook.plans.publish.updates import merge_by_email, refresh_predictions
@@ -23,7 +22,7 @@ from rollbook.sources.datasets import read_table, stored_table
 from rollbook.sources.delivery import Delivery
 from rollbook.sources.journal import Journal
 from rollbook.sources.name_service import MissingKeyError, SavedReplies
-from rollbook.sources.person_service import MAX_BATCH_SIZE, LivePersonService, SavedPages
+from rollbook.sources.person_service import LivePersonService, SavedPages
 from rollbook.sources.records import flatten_feed
 from rollbook.sources.replies import latest_answers
 from rollbook.sources.scratch import own_scratch
@@ -60,7 +59,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
     names.check_key()
     run = _start_run(spark, options)
     caller = Caller(options.transport, options.workers)
-    service = LivePersonService(options.person_url, caller, cap=None if options.no_cap else MAX_BATCH_SIZE)
+    service = LivePersonService(options.person_url, caller)
     pages = SavedPages(service, Journal(spark, options.data_dir, "api_pages"))
 
     audit = loader.load(run, pages, names, stored_table(spark, options.data_dir)).audit
@@ -72,9 +71,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Publish the latest good run from the saved responses, without calling any service."""
-    runs, pages, names = loader.recorded_inputs(spark, options.data_dir)
-    page_source = TrialPages(pages) if options.trial else pages
-    result = loader.load(runs, page_source, names, stored_table(spark, options.data_dir))
+    result = loader.load(*loader.recorded_inputs(spark, options.data_dir), stored_table(spark, options.data_dir))
     result.audit.orderBy(F.desc("run_id")).show(_SHOWN_ROWS)
     _after_load(spark, options)
 
@@ -148,11 +145,9 @@ def build_parser() -> ArgumentParser:
 
     options = command(load)
     options.add_argument("--person-url", required=True, help="the person service")
-    options.add_argument("--count", type=int, help="records to fetch; 300 by default and at most")
-    options.add_argument("--no-cap", action="store_true", help="allow a count above 300")
+    options.add_argument("--count", type=int, help="records to fetch; 300 by default")
     options.add_argument("--run-id", type=int, default=int(time.time()), help="give an earlier id to resume that run")
-    command(replay).add_argument("--trial", action="store_true", help="cut each run to its requested size first")
-    for plain in (lookup, refresh, merge, reports):
+    for plain in (replay, lookup, refresh, merge, reports):
         command(plain)
     options = command(sql)
     options.add_argument("file", help="the SQL file")

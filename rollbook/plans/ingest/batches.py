@@ -1,34 +1,35 @@
-"""Cutting runs down to their requested batch size, for quick trial loads."""
+"""A preview of each run: its first records, up to the size that it asked for. Nothing here is ever published."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.keyed import top_per_group
-from rollbook.schemas import DATASET
 from rollbook.sources.datasets import read_table
 from rollbook.sources.pages import page_records
-from rollbook.sources.person_service import MAX_BATCH_SIZE, PageSource, batch_size
+from rollbook.sources.person_service import batch_size
 from rollbook.sources.scratch import scratch_path, stage
 from rollbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+MAX_PREVIEW = 300
+
 
 def rejected_runs(runs: DataFrame) -> DataFrame:
     """The runs that asked for a negative number of records."""
     return runs.where(batch_size(F.col("requested")).isNull()).select("run_id", "requested")
 
 
-def first_records(pages: DataFrame, runs: DataFrame, *columns: str, cap: int = MAX_BATCH_SIZE) -> DataFrame:
+def first_records(pages: DataFrame, runs: DataFrame, *columns: str, cap: int = MAX_PREVIEW) -> DataFrame:
     """As many of each run's records as it asked for, at most ``cap``, by page and position.
 
     ``seq`` numbers them from 1. A run's first ``cap`` pages nearly always fill its batch, so its
     other pages are decoded only if they did not.
     """
-    sizes = runs.select("run_id", batch_size(F.col("requested"), cap).alias("size")).where(F.col("size") > 0)
+    asked = batch_size(F.col("requested"))
+    sizes = runs.where(asked > 0).select("run_id", F.least(asked, F.lit(cap)).alias("size"))
     page_ids = pages.where(F.col("status_code") == 200).select("run_id", "page_id").distinct()
     openings = top_per_group(page_ids, ["run_id"], ["page_id"], cap).groupBy("run_id").agg(
         F.max("page_id").alias("opening_end"), (F.count("*") == cap).alias("may_go_on")
@@ -49,20 +50,6 @@ def first_records(pages: DataFrame, runs: DataFrame, *columns: str, cap: int = M
     return batches.select("run_id", "seq", "page_id", "pos", *columns)
 
 
-@dataclass(frozen=True)
-class TrialPages:
-    """A page source that passes on only the records that each run asked for. Unreadable pages are skipped."""
-
-    source: PageSource
-
-    def pages(self, runs: DataFrame) -> DataFrame:
-        kept = first_records(self.source.pages(runs), runs, "record")
-        in_order = F.sort_array(F.collect_list(F.struct("pos", "record")))["record"]
-        body = F.concat(F.lit('{"results":['), F.array_join(in_order, ",", "null"), F.lit("]}"))
-        cut = kept.groupBy("page_id", "run_id").agg(body.alias("body")).withColumn("status_code", F.lit(200))
-        return cut.to(DATASET["api_pages"])
-
-
 def limit_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each run to its requested size, 300 by default and at most, and report the rejected runs."""
     runs = read_table(spark, data_dir, "load_runs")

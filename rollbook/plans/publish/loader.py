@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans.ingest.batches import TrialPages
 from rollbook.plans.publish.verdicts import FINDINGS, LOADED, ranked_verdict, verdict_rank, with_verdicts
 from rollbook.plans.reports.standard import deliver_reports, stack_reports
 from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, STORED_COLUMNS, STORED_PERSON
@@ -155,14 +154,6 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def load_trial_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the recorded runs, each cut to its requested size of at most 300 records, and read the table back."""
-    runs, page_source, name_service = recorded_inputs(spark, data_dir)
-    target = _table_starting_from_people(spark, data_dir)
-    load(runs, TrialPages(page_source), name_service, target)
-    return target.read()
-
-
 def published_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the recorded runs, and give the fetched, enriched and saved counts of the one that was published."""
     result = load(*recorded_inputs(spark, data_dir), _table_starting_from_people(spark, data_dir))

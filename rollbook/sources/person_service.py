@@ -13,17 +13,16 @@ from rollbook.sources.journal import Journal
 from rollbook.sources.web import Caller, call_in_waves
 
 DEFAULT_BATCH_SIZE = 300
-MAX_BATCH_SIZE = 300
 PAGE_SIZE = 300
 
 _PAGE_IDS_PER_RUN = 10**9
 _PAGES_PER_BLOCK = 10_000
 
 
-def batch_size(requested: Column, cap: int | None = MAX_BATCH_SIZE) -> Column:
+def batch_size(requested: Column) -> Column:
     """The number of records that a run gets. Null for a negative request, which is rejected."""
     size = F.coalesce(requested, F.lit(DEFAULT_BATCH_SIZE))
-    return F.when(size >= 0, size if cap is None else F.least(size, F.lit(cap)))
+    return F.when(size >= 0, size)
 
 
 class PageSource(Protocol):
@@ -61,15 +60,14 @@ class RecordedPersonService:
 
 @dataclass(frozen=True)
 class LivePersonService:
-    """Asks ``<url>?results=<n>`` for each page of a run's batch. A ``cap`` of None lifts the size limit."""
+    """Asks ``<url>?results=<n>`` for each page of a run's batch."""
 
     url: str
     caller: Caller = Caller()
-    cap: int | None = MAX_BATCH_SIZE
 
     def requests(self, runs: DataFrame) -> DataFrame:
         size, index = F.col("size"), F.col("index")
-        sized = runs.select("run_id", batch_size(F.col("requested"), self.cap).alias("size")).where(size > 0)
+        sized = runs.select("run_id", batch_size(F.col("requested")).alias("size")).where(size > 0)
         last = divide_up(size, PAGE_SIZE) - 1
         # Two steps, so that the pages of a huge run are never listed in one array.
         blocks = sized.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGES_PER_BLOCK))))

@@ -34,7 +34,7 @@ def command(spark, tmp_path, service, monkeypatch):
 
 
 def test_a_throttled_load_fails_and_is_resumed_without_fetching_again(spark, tmp_path, command, service):
-    arguments = (*SERVICES, "--count", 302, "--no-cap", "--run-id", 1, "--reports", tmp_path / "reports")
+    arguments = (*SERVICES, "--count", 302, "--run-id", 1, "--reports", tmp_path / "reports")
     assert command("load", *arguments, transport=replace(service, faults={"First2": 429})) == 1
     assert read_table(spark, str(tmp_path), "people").isEmpty()
 
@@ -66,11 +66,10 @@ def test_replay_lookup_merge_and_refresh_work_on_one_table(spark, tmp_path, comm
     assert_same_rows(stored, [("Zoë", "male"), ("Ana", "female")])
 
 
-def test_a_trial_replay_stops_before_the_records_that_were_not_asked_for(spark, tmp_path, command):
-    pages = [page(1, [record(email="a"), record(email="b"), None])]
-    write_dataset(tmp_path, load_runs=[run(1, requested=2)], api_pages=pages, name_calls=[call(1)])
-    assert command("replay", "--trial") == 0
-    assert_same_rows(read_table(spark, str(tmp_path), "people").select("email"), [("a",), ("b",)])
+def test_a_load_fetches_all_that_was_asked_for(spark, tmp_path, command, service):
+    assert command("load", *SERVICES, "--count", 1000) == 0
+    assert sorted(service.paths(PERSON_URL)) == ["?results=100", *["?results=300"] * 3]
+    assert read_table(spark, str(tmp_path), "people").count() == 1000
 
 
 def test_results_are_shown_published_or_exported(spark, tmp_path, command, capsys):

@@ -99,12 +99,10 @@ def test_no_two_workers_share_a_slot():
     assert [caller.next_slot(worker, now=100.5) for worker in range(4)] == [102.0, 102.5, 101.0, 101.5]
 
 
-@pytest.mark.parametrize(
-    "cap, sizes", [(300, {1: [300], 2: [50], 3: [300]}), (None, {1: [300], 2: [50], 3: [300, 300, 1]})]
-)
-def test_batches_are_requested_in_pages(spark, cap, sizes):
+def test_batches_are_requested_in_pages(spark):
+    sizes = {1: [300], 2: [50], 3: [300, 300, 1]}
     runs = frame(spark, "load_runs", [run(n, requested=size) for n, size in enumerate([None, 50, 601, 0, -5], 1)])
-    requests = LivePersonService(PERSON_URL, cap=cap).requests(runs).orderBy("page_id").collect()
+    requests = LivePersonService(PERSON_URL).requests(runs).orderBy("page_id").collect()
     expected = [(run_id, f"{PERSON_URL}?results={size}") for run_id in sizes for size in sizes[run_id]]
     assert [(request.run_id, request.url) for request in requests] == expected
 
