@@ -4,21 +4,38 @@ Values are read with ``from_json``. Variants serve only to tell a missing key fr
 their text with the JVM's default charset, which garbles names on a machine without a UTF-8 locale.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_END_MARK = f"end_{uuid4().hex}"
 
 
 def read_json(text: Column, fields: str) -> Column:
     """A struct of the declared ``fields``, or null if the text is not a JSON object. A misfit field is null.
 
-    Spark stops reading after the first JSON value. Setting the text inside an envelope turns whatever
-    follows that value into the syntax error that it is.
+    Spark stops reading after the first JSON value. So the text is read as the first of two elements, of which the
+    second is a mark that no text can know. Whatever follows the value then breaks the syntax or displaces the mark.
+    """
+    enveloped = F.concat(F.lit('{"envelope":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    elements = F.from_json(enveloped, f"envelope array<struct<{fields}, {_END_MARK} boolean>>", STANDARD_ONLY)
+    intact = F.filter(F.array(elements["envelope"]), lambda found: (F.size(found) == 2) & F.get(found, 1)[_END_MARK])
+    return F.get(F.get(intact, 0), 0)
+
+
+def without_strings(elements: Column, text: Column, path: str) -> Column:
+    """The ``elements`` of the array at a path of JSON ``text``, read as texts, but no string that looks like an object.
+
+    Spark gives the contents of a string just as it gives the text of an object. A string can hold a key only behind
+    an escaped quote, so only a text with one of those is parsed again, and its string elements become null.
     """
-    enveloped = F.concat(F.lit('{"envelope":[{"document":'), text, F.lit("}]}"))
-    parsed = F.from_json(enveloped, f"envelope array<struct<document: struct<{fields}>>>", _STANDARD_ONLY)
-    return F.get(parsed["envelope"], 0)["document"]
+    has_escaped_quote = text.contains('\\"') | text.contains("\\u0022")
+    typed = F.when(has_escaped_quote, F.try_variant_get(F.try_parse_json(text), f"$.{path}", "array<variant>"))
+    is_string = F.transform(typed, lambda value: F.schema_of_variant(value) == "STRING")
+    return F.zip_with(elements, F.coalesce(is_string, F.array()), lambda kept, drop: F.when(drop, None).otherwise(kept))
 
 
 def has_path_sql(text: str, path: str, value: str) -> str:

@@ -7,7 +7,7 @@ needs are shuffled and never the bodies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.json import has_path_sql, read_json
+from rollbook.functions.json import STANDARD_ONLY, has_path_sql, read_json, without_strings
 from rollbook.schemas import PERSON_RECORD
 from rollbook.sources.records import REQUIRED_PATHS, flat_columns, has_bad_date
 
@@ -22,11 +22,17 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     The records stay text here, so that one of the wrong shape cannot spoil its neighbours.
     """
     responded = F.col("status_code").eqNullSafe(200)
-    records = F.when(responded, read_json(F.col("body"), "results array<string>")["results"])
+    elements = read_json(F.col("body"), "results array<string>")["results"]
+    records = F.when(responded, without_strings(elements, F.col("body"), "results"))
     fault = F.when(~responded, "http_error").when(F.col("records").isNull(), "bad_page")
     return pages.withColumn("records", records).withColumn("page_fault", fault)
 
 
+def read_record(record: Column) -> Column:
+    """The declared fields of one of the ``records`` of :func:`decode_pages`."""
+    return F.from_json(record, PERSON_RECORD, STANDARD_ONLY)
+
+
 def nested_records(pages: DataFrame) -> DataFrame:
     """One row per ``record``, with its ``pos`` from 0 and its declared fields. Copies of pages stay in."""
     return _exploded(pages).where(F.col("pos").isNotNull())
@@ -38,10 +44,15 @@ def has_paths(*paths: str) -> Column:
 
 
 def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
-    """One row per record of a readable page, and one at ``WHOLE_PAGE`` for every other page.
+    """Like :func:`delivered_entries`, but each page counts once."""
+    return delivered_entries(pages, *columns).distinct()
+
+
+def delivered_entries(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per record of a readable page, and one at ``WHOLE_PAGE`` for every other page. Copies stay in.
 
-    Each page counts once. Beside ``page_id`` and ``pos``, the rows have the chosen ``columns`` out of
-    ``run_id``, ``record``, ``page_fault``, the flat columns, ``bad_date`` and ``complete``, in this order.
+    Beside ``page_id`` and ``pos``, the rows have the chosen ``columns`` out of ``run_id``, ``page_fault``,
+    the flat columns, ``bad_date`` and ``complete``, in this order.
     """
     entries = _exploded(pages).where(F.col("pos").isNotNull() | F.col("page_fault").isNotNull())
     # With ``complete`` ahead of the flat columns, the optimizer would derive a constraint for each subset of them.
@@ -49,13 +60,12 @@ def page_entries(pages: DataFrame, *columns: str) -> DataFrame:
         "page_id",
         F.coalesce("pos", F.lit(WHOLE_PAGE)).alias("pos"),
         "run_id",
-        "record",
         "page_fault",
         *flat_columns(),
         has_bad_date().alias("bad_date"),
         has_paths(*REQUIRED_PATHS).alias("complete"),
     )
-    return described.select("page_id", "pos", *sorted(columns, key=described.columns.index)).distinct()
+    return described.select("page_id", "pos", *sorted(columns, key=described.columns.index))
 
 
 def page_records(pages: DataFrame, *columns: str) -> DataFrame:
@@ -68,4 +78,4 @@ def _exploded(pages: DataFrame) -> DataFrame:
     records = decode_pages(pages).select(
         "page_id", "run_id", "fetched_at", "page_fault", F.posexplode_outer("records").alias("pos", "record")
     )
-    return records.withColumn("person", F.from_json("record", PERSON_RECORD)).select(*records.columns, "person.*")
+    return records.withColumn("person", read_record(F.col("record"))).select(*records.columns, "person.*")

@@ -22,6 +22,10 @@ GOOD_DATES = ["1970-03-01T00:30:00.000Z", "1970-03-10", "1970-03-11T23:30:00-11:
 BAD_DATES = ["1981-02-29T00:00:00Z", "1990-1-1", " 1990-01-01", "0000-00-00", ""]
 UNREADABLE = [None, "", "<html>", '{"results": [{"nat":', '{"results": null}', '{"results": {}}', '[{"results": []}]']
 BAD_REPLIES = [None, "", "null", reply()[:-1], f"[{reply()}]", reply().replace("score", "Score"), f"{reply()} x"]
+# Endings that would close whatever a decoder has put around the text.
+CLOSING_TAILS = [',"x":1', "}]}<html>", "]}<html>", ",{}", ",{}]}", ',{"end":true}]}']
+UNREADABLE += ['{"results":[]}' + tail for tail in CLOSING_TAILS]
+BAD_REPLIES += [reply() + tail for tail in CLOSING_TAILS]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -98,6 +102,7 @@ def _pages(random: Random) -> list[dict]:
         (7, [_record(random, ["Ana"], [bad_date], ["Li"]) for bad_date in BAD_DATES]),
         (8, []),
         (2, []),
+        (5, [json.dumps(sound()), sound(), " " + json.dumps(sound()), str(record())]),
     ]
     pages = [page(number, records, run_id) for number, (run_id, records) in enumerate(contents)]
     pages[0]["body"] = json.dumps(json.loads(pages[0]["body"]), indent=2, ensure_ascii=False)

@@ -7,7 +7,8 @@ from operator import getitem
 from rollbook.sources.pages import decode_pages, page_records
 from rollbook.sources.records import REQUIRED_PATHS
 from rollbook.sources.replies import REPLY_KEYS, decode_replies
-from tests.building import call, frame, page, record
+from tests.awkward import CLOSING_TAILS
+from tests.building import call, frame, page, record, reply
 from tests.comparing import assert_same_rows
 
 ABSENT = object()
@@ -78,3 +79,19 @@ def test_a_field_of_the_wrong_shape_spoils_nothing_beside_it(spark):
     ]
     columns = ("first_name", "email", "nationality", "city", "longitude", "complete")
     assert_same_rows(page_records(frame(spark, "api_pages", [page(1, records)]), *columns), expected)
+
+
+def test_nothing_may_follow_the_object(spark):
+    pages = frame(spark, "api_pages", [page(1, [], body='{"results":[]}' + tail) for tail in CLOSING_TAILS])
+    calls = frame(spark, "name_calls", [call(1, body=reply() + tail) for tail in CLOSING_TAILS])
+    assert {row.page_fault for row in decode_pages(pages).collect()} == {"bad_page"}
+    assert {row.outcome for row in decode_replies(calls).collect()} == {"bad_reply"}
+
+
+def test_a_string_that_holds_the_text_of_a_record_is_no_record(spark):
+    plain = page(1, [json.dumps(record()), record('Zo"e'), str(record())])
+    escaped = page(2, [], body=plain["body"].replace('\\"', "\\u0022"))
+    assert_same_rows(
+        page_records(frame(spark, "api_pages", [plain, escaped]), "first_name", "complete").drop("page_id"),
+        [(0, None, False), (1, 'Zo"e', True), (2, None, False)] * 2,
+    )

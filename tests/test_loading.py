@@ -66,6 +66,13 @@ def test_failed_and_empty_runs_leave_the_old_rows(target):
     assert tuples(target.read()) == [STORED_ROW]
 
 
+def test_a_record_sent_as_a_string_fails_its_run(target):
+    load_rows(target, [run(1)], [page(1, [record()])])
+    result = load_rows(target, [run(2)], [page(2, [json.dumps(record(email="new"))], run_id=2)])
+    assert tuples(result.audit) == [(2, "missing_field", 1, 0, 0, 0)]
+    assert tuples(target.read()) == [STORED_ROW]
+
+
 def test_an_empty_first_load_creates_the_table(target):
     load_rows(target, [run(1)], [page(1, [])])
     assert target.read().schema == STORED_PERSON and target.read().isEmpty()
