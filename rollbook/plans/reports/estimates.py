@@ -1,5 +1,10 @@
 """Sketches and samples, for tables on which the exact reports cost too much."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +12,7 @@ from rollbook.functions.numbers import is_finite
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keyed import top_per_group
 from rollbook.sources.datasets import read_table
-from rollbook.sources.scratch import stage, stage_counted
+from rollbook.sources.scratch import stage
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -15,9 +20,7 @@ PERCENTILES = (5, 25, 50, 75, 95)
 _SKETCH_BITS = 13
 # A percentile is off by at most one position in this many.
 _RANK_ACCURACY = 1000
-# With this many counters, a name's count is off by less than one in 15,000 of all rows.
-_TRACKED_NAMES = 40_000
-_SKETCH_MERGERS = 256
+_TRACKED_NAMES = 5000
 
 
 def estimate_distinct_names(people: DataFrame) -> DataFrame:
@@ -40,25 +43,31 @@ def estimate_score_percentiles(people: DataFrame) -> DataFrame:
 
 
 def estimate_frequent_names(people: DataFrame, count: int = 50, tracked: int = _TRACKED_NAMES) -> DataFrame:
-    """The most frequent first names, from one frequent-items sketch per task, merged in two steps."""
-    names = people.select("first_name").where(F.col("first_name").isNotNull())
-    merger = (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")
-    sketch = F.call_function("approx_top_k_accumulate", F.col("first_name"), F.lit(tracked))
-    sketches = names.select("*", merger).groupBy("merger").agg(sketch.alias("sketch"))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    # A constant key gives no row for no input, which the sketch functions could not merge.
-    whole = sketches.groupBy(F.lit(True)).agg(merged.alias("sketch"))
-    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(count)))
-    frequent, found = stage_counted(whole.select(leaders).toDF("first_name", "approx_count"), "frequent-names")
-
-    if found < count:
-        # The sketch withholds names no more frequent than its error. Any of those are equally right.
-        some = names.distinct().orderBy("first_name").limit(count)
-        rare = some.join(frequent, "first_name", "left_anti").withColumn("approx_count", F.lit(1))
-        frequent = frequent.union(rare)
-    order = [F.desc("approx_count"), "first_name"]
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    return frequent.orderBy(*order).limit(count).select(place, "first_name", "approx_count")
+    """The first names that a sketch finds most frequent, with their counts as measured in a second pass.
+
+    Only the choice is approximate: a name that is left out has at most one in ``tracked`` of all rows more than
+    any that is listed.
+    """
+    names = people.select("first_name").dropna()
+    summaries = names.mapInArrow(partial(_frequent_in_task, max(tracked, count)), "first_name string, at_least bigint")
+    sketched = summaries.groupBy("first_name").agg(F.sum("at_least").alias("at_least"))
+    leaders = F.broadcast(sketched.orderBy(F.desc("at_least"), "first_name").limit(count))
+    measured = names.join(leaders, "first_name", "left_semi").groupBy("first_name").count()
+    place = F.row_number().over(Window.orderBy(F.desc("count"), "first_name"))
+    return measured.select(place.alias("place"), "first_name", F.col("count").alias("approx_count"))
+
+
+def _frequent_in_task(tracked: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A Misra-Gries summary. Counters that fall to zero keep their name, so it is never shorter than it may be."""
+    counters = pa.table({"first_name": pa.array([], pa.string()), "at_least": pa.array([], pa.int64())})
+    for batch in batches:
+        arrived = pa.table(batch["first_name"].value_counts().flatten(), schema=counters.schema)
+        summed = pa.concat_tables([counters, arrived]).group_by("first_name", use_threads=False)
+        ranked = summed.aggregate([("at_least", "sum")]).sort_by([("at_least_sum", "descending")])
+        toll = ranked["at_least_sum"][tracked] if len(ranked) > tracked else 0
+        counters = pa.table([ranked["first_name"], pc.subtract(ranked["at_least_sum"], toll)], schema=counters.schema)
+        counters = counters[:tracked]
+    yield from counters.to_batches()
 
 
 def sample_per_group(people: DataFrame, group: str, size: int = 300, seed: int = 0) -> DataFrame:

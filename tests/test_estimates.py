@@ -75,6 +75,12 @@ def test_frequent_names_fill_the_list_when_nearly_all_names_are_unique(spark):
     assert_frequent_names(tuples(estimates.estimate_frequent_names(people)), counts)
 
 
+def test_equally_rare_names_are_listed_with_their_measured_counts(spark):
+    people = spark.range(0, 1_200_000, numPartitions=3).select(F.format_string("n%d", F.col("id") % 200_000))
+    rows = estimates.estimate_frequent_names(people.toDF("first_name")).collect()
+    assert sorted((row.place, row.approx_count) for row in rows) == [(place, 6) for place in range(1, 51)]
+
+
 def test_lookup_demand_is_close(spark, data_dir):
     pairs = defaultdict(set)
     for time, records in rows_by(data_dir, "raw_records", "fetched_at", "name").items():
