@@ -58,15 +58,26 @@ def _close_texts(
     for segments in segment_counts:
         own = _signed(texts, segments, [(*left_out, 0, 0) for left_out in combinations(range(segments), 2)])
         sought = _signed(texts, segments, _readings(segments))
-        if segments == segment_counts[-1]:
-            break
         sizes = own.groupBy(*bucket).count()
         crowded, any_crowded = stage_counted(sizes.where(F.col("count") > crowded_texts), "crowded-signatures")
         if not any_crowded:
-            break
+            yield _compared(own, sought, bucket)
+            return
+        if segments == segment_counts[-1]:
+            yield _compared_in_tiles(own, sought, crowded, bucket, crowded_texts)
+            return
         yield _compared(*(lookup_join(side, crowded, bucket, "left_anti") for side in (own, sought)), bucket)
         texts = stage(lookup_join(sought, crowded, bucket, "left_semi").drop("signature").distinct(), "texts")
-    yield _compared(own, sought, bucket)
+
+
+def _compared_in_tiles(
+    own: DataFrame, sought: DataFrame, crowded: DataFrame, bucket: Sequence[str], texts_per_tile: int
+) -> DataFrame:
+    """Split the signatures that are crowded even at the finest cut, so that many tasks share each of them."""
+    tiles = divide_up(F.coalesce("count", F.lit(1)), texts_per_tile)
+    own = lookup_join(own, crowded, bucket).withColumn("tile", F.pmod(F.xxhash64("text_id"), tiles))
+    sought = lookup_join(sought, crowded, bucket).withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return _compared(own.drop("count"), sought.drop("count"), [*bucket, "tile"])
 
 
 def _readings(segments: int) -> list[tuple[int, int, int, int]]:

@@ -1,53 +1,70 @@
 """Exact isotonic regression of hit rates.
 
-Neighbours whose rates fall are pooled until none do. The order of pooling does not affect the result,
-so chunks of neighbours are pooled in parallel and their few pools are then pooled in turn.
+Plot the running hits against the running trials. The fit is the slope of the lower convex hull of those points, and
+each edge of the hull is one pool of neighbours. Chunks of neighbours find their edges in parallel. Only the first
+and last edge of each are brought together, and if they make a convex chain, the fit is done. Otherwise their
+corners are shown to every chunk, which lets a pool reach across any number of chunks in the next pass.
 """
 
-from dataclasses import replace
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import INDEX, in_order
-from rollbook.sources.scratch import stage_counted
+from rollbook.sources.scratch import stage
 
-CHUNK_BITS = 20
+CHUNK_BITS = 18
 
-_FAN_IN_BITS = 7
-_INDEX_BITS = 63
+_Corner = tuple[int, int]
+_EDGE = ("trials_before", "hits_before", "trials_after", "hits_after")
 
 
 def isotonic_fit(points: DataFrame, x: str, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """Add ``fitted``, the never falling least-squares fit, to distinct ``x`` with ``hits`` out of ``trials``.
 
-    A task starts with at most ``2 ** chunk_bits`` points.
+    No group has more than ``2 ** chunk_bits`` points, and each pass collects four corners per group.
     """
-    ordered = in_order(points, [], [x])
-    pools, bits = ordered.sliced.select(INDEX, "trials", "hits"), chunk_bits
+    summed = in_order(points, [], [x]).with_running_totals(all_trials=F.col("trials"), all_hits=F.col("hits")).sliced
+    chunked = summed.select(*points.columns, "all_trials", "all_hits", F.shiftright(INDEX, chunk_bits).alias("chunk"))
+    schema = ", ".join([chunked.schema.toDDL(), *(f"{name} bigint" for name in _EDGE)])
+    outline = []
+
+    def pool(chunk: pa.Table) -> pa.Table:
+        return _with_edges(chunk, outline)
+
     while True:
-        chunks = pools.withColumn("chunk", F.shiftright(INDEX, bits)).groupBy("chunk")
-        pools, pool_count = stage_counted(chunks.applyInPandas(_pool, pools.schema), "pools")
-        if bits == _INDEX_BITS:
+        pooled = stage(chunked.groupBy("chunk").applyInArrow(pool, schema), "pools")
+        outer = pooled.groupBy("chunk").agg(F.array(F.min(F.array(*_EDGE)), F.max(F.array(*_EDGE))).alias("edges"))
+        edges = {(tuple(edge[:2]), tuple(edge[2:])) for row in outer.collect() for edge in row.edges}
+        outline = _lower_hull([*outline, *(corner for edge in edges for corner in edge)])
+        if edges <= set(pairwise(outline)):
             break
-        bits = _INDEX_BITS if pool_count <= 1 << chunk_bits else min(bits + _FAN_IN_BITS, _INDEX_BITS)
+    slope = (F.col("hits_after") - F.col("hits_before")) / (F.col("trials_after") - F.col("trials_before"))
+    return pooled.select(*points.columns, slope.alias("fitted"))
+
 
-    starts = pools.select(INDEX, (F.col("hits") / F.col("trials")).alias("rate"))
-    marked = replace(ordered, sliced=ordered.sliced.join(starts, INDEX, "left"))
-    filled = marked.with_previous("open_rate", F.col("rate")).rows
-    return filled.select(*points.columns, F.coalesce("rate", "open_rate").alias("fitted"))
+def _with_edges(chunk: pa.Table, outline: Sequence[_Corner]) -> pa.Table:
+    """Add to each point the edge below it, in the hull of its chunk and the outline."""
+    trials, hits = chunk["all_trials"].to_numpy(), chunk["all_hits"].to_numpy()
+    start = int((trials - chunk["trials"].to_numpy()).min()), int((hits - chunk["hits"].to_numpy()).min())
+    hull = np.array(_lower_hull([*outline, start, *zip(trials.tolist(), hits.tolist())]))
+    after = np.searchsorted(hull[:, 0], trials)
+    edges = np.hstack((hull[after - 1], hull[after]))
+    return pa.table([*chunk.columns, *edges.T], [*chunk.column_names, *_EDGE])
 
 
-def _pool(chunk: pd.DataFrame) -> pd.DataFrame:
-    columns = [INDEX, "trials", "hits"]
-    pools = []
-    for start, trials, hits in chunk.sort_values(INDEX)[columns].to_numpy().tolist():
-        while pools:
-            earlier_start, earlier_trials, earlier_hits = pools[-1]
-            if earlier_hits * trials < hits * earlier_trials:
+def _lower_hull(corners: Iterable[_Corner]) -> list[_Corner]:
+    """Pool adjacent violators, in whole numbers so that nothing is rounded."""
+    hull = []
+    for trials, hits in sorted(set(corners)):
+        while len(hull) > 1:
+            (first_trials, first_hits), (last_trials, last_hits) = hull[-2:]
+            if (last_hits - first_hits) * (trials - last_trials) < (hits - last_hits) * (last_trials - first_trials):
                 break
-            pools.pop()
-            start, trials, hits = earlier_start, trials + earlier_trials, hits + earlier_hits
-        pools.append((start, trials, hits))
-    return pd.DataFrame(pools, columns=columns)
+            hull.pop()
+        hull.append((trials, hits))
+    return hull

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators import clustering
+from rollbook.operators import clustering, isotonic
 from rollbook.operators.components import connected_components
 from rollbook.operators.edit_distance import close_pairs
 from rollbook.operators.isotonic import isotonic_fit
@@ -120,6 +120,35 @@ def test_isotonic_fit_equals_the_min_max_formula(spark, chunk_bits):
     assert_same_rows(fit, [(*point, fitted(point[0])) for point in points])
 
 
+@pytest.fixture
+def pooling_passes(monkeypatch):
+    """The size of the largest group in each pass of the isotonic fit."""
+    largest = []
+
+    def watched(rows, label):
+        pooled = stage(rows, label)
+        largest.append(max(row["count"] for row in pooled.groupBy("chunk").count().collect()))
+        return pooled
+
+    monkeypatch.setattr(isotonic, "stage", watched)
+    return largest
+
+
+def test_rising_rates_are_fitted_in_one_pass(spark, pooling_passes):
+    points = [(x, 5000, x) for x in range(5000)]
+    fit = isotonic_fit(staged(spark, points, "x int, trials bigint, hits bigint"), "x", chunk_bits=6)
+    assert_same_rows(fit, [(*point, point[0] / 5000) for point in points])
+    assert pooling_passes == [64]
+
+
+def test_a_pool_across_many_chunks_takes_few_passes_and_no_large_group(spark, pooling_passes):
+    points = [(x, 5000, x + 1) for x in range(4000)] + [(4000, 10**12, 0), (4001, 10**13, 10**13)]
+    fit = isotonic_fit(staged(spark, points, "x int, trials bigint, hits bigint"), "x", chunk_bits=6)
+    pooled_rate = 8_002_000 / (20_000_000 + 10**12)
+    assert_same_rows(fit, [*((*point, pooled_rate) for point in points[:-1]), (*points[-1], 1.0)])
+    assert pooling_passes == [64, 64]
+
+
 def test_clusters_are_filled_and_settled_even_from_a_useless_start(spark, monkeypatch):
     useless = SimpleNamespace(clusterCenters=lambda: [np.array([9.0, 9.0])] * 3)
     monkeypatch.setattr(clustering.KMeans, "fit", lambda *_: useless)
