@@ -11,11 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every id they have seen, which is too much for the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs here run many short queries, on which recording call sites, printing plans for the web UI and
     # compiling the same code again would take a good part of the time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -5,16 +5,28 @@ a watermark. Each takes a micro-batch into a table in a way that a replay of the
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators.joins import lookup_join
+from rollbook.session import temporary_settings
 from rollbook.sources.datasets import read_table, stream_table
 from rollbook.sources.scratch import own_scratch
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+# A stream keeps the settings that it was started with. Its state grows with the keys seen, so it is kept on disk.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+# Spark turns adaptive execution off for a stream with state. Taking in a batch is plain batch work.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 
 class StreamJob(ABC):
@@ -26,6 +38,10 @@ class StreamJob(ABC):
     streamed_tables: ClassVar[tuple[str, ...]]
     fixed_tables: ClassVar[tuple[str, ...]] = ()
 
+    # If set, ``take_in`` sees each value of these columns once, however often it is delivered. They are all that
+    # the stream remembers.
+    once_per: ClassVar[tuple[str, ...]] = ()
+
     # Needed if a batch is used several times, or if the job keeps state: that is committed only when the
     # batch is read in full, even if the tables have taken it in before.
     caches_batches: ClassVar[bool] = True
@@ -36,7 +52,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The steps that run on the streams themselves, including all that keep state."""
+        """The steps that run on the streams themselves. They keep no state."""
 
     @abstractmethod
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,9 +64,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until all that has arrived is taken in."""
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._handle)
+        prepared = self.prepare(*streams)
+        rows = _with_new_keys(prepared, self.once_per) if self.once_per else prepared
+        writer = rows.writeStream.outputMode("update").foreachBatch(self._handle)
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return paced.start(checkpointLocation=f"{self.location}/checkpoint")
+        with temporary_settings(rows.sparkSession, _STREAM_SETTINGS):
+            return paced.start(checkpointLocation=f"{self.location}/checkpoint")
 
     @classmethod
     def follow(cls, spark: SparkSession, data_dir: str, location: str, every: str | None = None) -> Self:
@@ -66,24 +85,25 @@ class StreamJob(ABC):
             take_in(batch, batch_id)
 
     def _take_in_cached(self, batch: DataFrame, batch_id: int) -> None:
-        settings = batch.sparkSession.conf
-        adaptive = settings.get(_ADAPTIVE)
         try:
             if batch.persist().count():
-                # Spark turns adaptive execution off for a stream with state. The rest is plain batch work.
-                settings.set(_ADAPTIVE, "true")
-                self.take_in(batch, batch_id)
+                with temporary_settings(batch.sparkSession, _BATCH_SETTINGS):
+                    self.take_in(_first_deliveries(batch, self.once_per) if self.once_per else batch, batch_id)
         finally:
-            settings.set(_ADAPTIVE, adaptive)
             batch.unpersist()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the micro-batch in which it first arrives.
+def _with_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stream, and beside them each key as ``is_new`` in the micro-batch in which it first arrives.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them before
-    the shuffle, and a row is new if the first and the latest batch that held it are the same.
+    the shuffle, and a key is new if the first and the latest batch that held it are the same.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    stamped = stream.select(*keys, F.current_timestamp().alias("batch_time"))
+    seen = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return stream.unionByName(seen.where("is_new"), allowMissingColumns=True)
+
+
+def _first_deliveries(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    delivered = batch.where(F.col("is_new").isNull()).drop("is_new").dropDuplicates(list(keys))
+    return lookup_join(delivered, batch.where("is_new").select(*keys), keys, "left_semi")

@@ -9,7 +9,7 @@ from rollbook.sources.records import flatten_feed, has_both_names, latest_per_pe
 from rollbook.sources.replies import answered_pairs, latest_answers
 from rollbook.sources.scratch import scratch_path, stage
 from rollbook.sources.tables import MergeTable, Table
-from rollbook.streaming.jobs import StreamJob, first_deliveries
+from rollbook.streaming.jobs import StreamJob
 
 
 class PageLoad(StreamJob):
@@ -56,6 +56,7 @@ class LookupQueue(StreamJob):
 
     streamed_tables = ("raw_records",)
     fixed_tables = ("name_calls",)
+    once_per = NAME_PAIR
 
     def __init__(self, spark: SparkSession, location: str, calls: DataFrame):
         super().__init__(spark, location)
@@ -63,7 +64,7 @@ class LookupQueue(StreamJob):
         self._queue = Table(spark, f"{location}/queue").create_if_absent("first_name string, last_name string")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(flatten_feed(feed).where(has_both_names()).select(*NAME_PAIR))
+        return flatten_feed(feed).where(has_both_names()).select(*NAME_PAIR)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._queue.append(batch.join(self._answered, list(NAME_PAIR), "left_anti"), batch_id)

@@ -9,7 +9,7 @@ from rollbook.sources.records import flatten_feed
 from rollbook.sources.replies import latest_answers, with_predictions
 from rollbook.sources.scratch import scratch_path, stage
 from rollbook.sources.tables import MergeTable, Table
-from rollbook.streaming.jobs import StreamJob, first_deliveries
+from rollbook.streaming.jobs import StreamJob
 
 
 class DailyAccuracy(StreamJob):
@@ -17,6 +17,7 @@ class DailyAccuracy(StreamJob):
 
     streamed_tables = ("raw_records",)
     fixed_tables = ("name_calls",)
+    once_per = ("record_id",)
 
     def __init__(self, spark: SparkSession, location: str, calls: DataFrame):
         super().__init__(spark, location)
@@ -28,7 +29,7 @@ class DailyAccuracy(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")
-        return first_deliveries(flatten_feed(feed).select("record_id", fetch_date, "country", "gender", *NAME_PAIR))
+        return flatten_feed(feed).select("record_id", fetch_date, "country", "gender", *NAME_PAIR)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         # Counting first keeps a very common name from crowding one task of the join.
@@ -45,6 +46,7 @@ class BirthMonthLeaders(StreamJob):
     """Keeps each country's most common birth month, and the counts from which a new leader can emerge."""
 
     streamed_tables = ("raw_records",)
+    once_per = ("record_id",)
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -55,7 +57,7 @@ class BirthMonthLeaders(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         month = F.month("birth_date").alias("month")
-        return first_deliveries(flatten_feed(feed).select("record_id", "country", month))
+        return flatten_feed(feed).select("record_id", "country", month)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.merge(batch.withColumn("num", F.lit(1)), batch_id)

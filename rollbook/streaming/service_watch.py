@@ -9,11 +9,11 @@ from rollbook.functions.dates import period_start
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import in_order
 from rollbook.schemas import NAME_PAIR
-from rollbook.sources.records import flatten_feed, has_both_names, name_pairs
+from rollbook.sources.records import flatten_feed, has_both_names
 from rollbook.sources.replies import TOO_MANY_REQUESTS, ok_calls
 from rollbook.sources.scratch import scratch_path
 from rollbook.sources.tables import MergeTable, Table
-from rollbook.streaming.jobs import StreamJob, first_deliveries
+from rollbook.streaming.jobs import StreamJob
 
 REPLY_DEADLINE = timedelta(minutes=10)
 EPISODE_GAP_MINUTES = 5
@@ -26,7 +26,8 @@ class ReplyMatches(StreamJob):
 
     A stream-stream join would pair each record of a common name with each of its calls, and could report
     a miss only by giving up on late rows. Instead, the records and calls of a batch are laid on one timeline
-    with the earlier ones around them, and a better match supersedes a worse one.
+    with the earlier ones around them, and a better match supersedes a worse one. Time is cut into periods of
+    one deadline, so "around" means the same name in the same or an adjacent period, however late a row is.
     """
 
     streamed_tables = ("raw_records", "name_calls")
@@ -34,7 +35,7 @@ class ReplyMatches(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._events = Table(spark, f"{location}/events").create_if_absent(
-            "first_name string, last_name string, time timestamp_ntz, "
+            "first_name string, last_name string, time timestamp_ntz, period bigint, "
             "record_id bigint, call_id bigint, predicted_gender string"
         )
         self._matches = MergeTable(spark, f"{location}/matches", _earliest_matches).create_if_absent(
@@ -45,27 +46,34 @@ class ReplyMatches(StreamJob):
     def prepare(self, feed: DataFrame, calls: DataFrame) -> DataFrame:
         records = flatten_feed(feed).select(*NAME_PAIR, F.col("fetched_at").alias("time"), "record_id")
         replies = ok_calls(calls).select(*NAME_PAIR, F.col("called_at").alias("time"), "call_id", "predicted_gender")
-        return records.unionByName(replies, allowMissingColumns=True)
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        period = F.floor(F.timestamp_diff("SECOND", epoch, F.col("time")) / REPLY_DEADLINE.total_seconds())
+        return records.unionByName(replies, allowMissingColumns=True).withColumn("period", period)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self._matches.merge(_next_replies(batch.unionByName(self._events_around(batch)).distinct()))
-        self._events.append(batch.where(has_both_names()), batch_id)
+        arrived = batch.withColumn("is_new", F.lit(True))
+        known = self._events_around(batch).withColumn("is_new", F.lit(False))
+        events = arrived.unionByName(known).groupBy(*batch.columns).agg(F.min("is_new").alias("is_new"))
+        self._matches.merge(_changed_matches(events))
+        self._events.append(batch.where(has_both_names()).sortWithinPartitions("period"), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
     def _events_around(self, batch: DataFrame) -> DataFrame:
-        # The bounds travel as text, since Spark would take a Python datetime for a time with a zone.
-        span = (F.min("time") - REPLY_DEADLINE, F.max("time") + REPLY_DEADLINE)
-        bounds = batch.agg(*(bound.cast("string") for bound in span)).first()
-        in_reach = F.col("time").between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
-        return lookup_join(self._events.read().where(in_reach), name_pairs(batch), NAME_PAIR, "left_semi")
+        adjacent = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+        reach = batch.where(has_both_names()).select(*NAME_PAIR, adjacent)
+        # There are 144 periods to a day. Events are stored by period, so the scan skips the row groups of all others.
+        periods = [row.period for row in reach.select("period").distinct().collect()]
+        nearby = self._events.read().where(F.col("period").isin(periods))
+        return lookup_join(nearby, reach.distinct(), [*NAME_PAIR, "period"], "left_semi")
 
 
 class ThrottlingEpisodes(StreamJob):
     """Keeps the periods in which refused calls followed each other closely. A late call can unite two."""
 
     streamed_tables = ("name_calls",)
+    once_per = ("call_id",)
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -74,8 +82,7 @@ class ThrottlingEpisodes(StreamJob):
         )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        refused = calls.where(F.col("status_code") == TOO_MANY_REQUESTS)
-        return first_deliveries(refused.select("call_id", "called_at"))
+        return calls.where(F.col("status_code") == TOO_MANY_REQUESTS).select("call_id", "called_at")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         lone_calls = batch.select("called_at", "called_at", F.lit(1))
@@ -85,15 +92,19 @@ class ThrottlingEpisodes(StreamJob):
         return self._episodes.read()
 
 
-def _next_replies(events: DataFrame) -> DataFrame:
-    """Walking back in time, the last call passed before reaching a record is the first one after it."""
+def _changed_matches(events: DataFrame) -> DataFrame:
+    """The match of each record that is new, or whose match is a new call.
+
+    Walking back in time, the last call passed before reaching a record is the first one after it.
+    """
     backwards = in_order(events, NAME_PAIR, [F.desc("time"), F.desc_nulls_last("call_id"), "record_id"])
-    call = F.struct(F.col("time").alias("called_at"), "call_id", "predicted_gender")
+    call = F.struct(F.col("time").alias("called_at"), "call_id", "predicted_gender", "is_new")
     walked = backwards.with_previous("next_call", F.when(F.col("call_id").isNotNull(), call)).rows
 
     in_time = F.col("next_call.called_at") <= F.col("time") + REPLY_DEADLINE
+    changed = walked.where(F.col("record_id").isNotNull() & (F.col("is_new") | (in_time & F.col("next_call.is_new"))))
     match = (F.when(in_time, F.col("next_call")[name]).alias(name) for name in _MATCH)
-    return walked.where(F.col("record_id").isNotNull()).select("record_id", F.col("time").alias("fetched_at"), *match)
+    return changed.select("record_id", F.col("time").alias("fetched_at"), *match)
 
 
 def _earliest_matches(candidates: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.definitions import definition
 from rollbook.sources.datasets import stream_table
+from rollbook.sources.tables import Table
 from rollbook.streaming.loading import LatestPeople, LookupQueue, PageLoad
 from rollbook.streaming.reports import BirthMonthLeaders, DailyAccuracy
 from rollbook.streaming.service_watch import ReplyMatches, ThrottlingEpisodes
@@ -100,3 +101,30 @@ def test_a_late_call_gives_a_record_its_match_and_an_earlier_one_improves_it(del
     assert match([{"record_id": 1, "fetched_at": at(20), **record()}], 19, 31) == [(None,)]
     assert match([], 30) == [(30,)]
     assert match([], 20, 25) == [(20,)]
+
+
+def test_a_late_row_rewrites_only_the_matches_that_it_changes(spark, tmp_path, deliver):
+    def sent(minute):
+        return {"record_id": minute, "fetched_at": at(minute), **record()}
+
+    hours = range(0, 72 * 60, 60)
+    deliver(ReplyMatches, raw_records=list(map(sent, hours)), name_calls=[call(minute + 5) for minute in hours])
+    job = deliver(ReplyMatches, raw_records=[sent(5000), sent(120)], name_calls=[call(2), call(67), call(125)])
+
+    newest = Table(spark, str(tmp_path / "job" / "matches")).snapshot().parts[-1]
+    assert_same_rows(spark.read.parquet(newest.path).select("record_id", "call_id"), [(0, 2), (5000, None)])
+    assert_same_rows(job.read().where("record_id < 150").select("record_id", "call_id"), [(0, 2), (60, 65), (120, 125)])
+
+
+@pytest.mark.parametrize("job_type", [BirthMonthLeaders, ThrottlingEpisodes])
+def test_state_is_on_disk_and_holds_only_ids_whatever_the_session_says(spark, tmp_path, job_type):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" not in spark.conf.get(provider)
+    feed = [{"record_id": 7, "fetched_at": at(0), **record()}]
+    data_dir = write_dataset(tmp_path, raw_records=feed * 2, name_calls=[call(7, status_code=429)] * 2)
+    query = job_type(spark, str(tmp_path / "job")).start(stream_table(spark, data_dir, *job_type.streamed_tables))
+    query.awaitTermination()
+
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert tuples(spark.read.format("statestore").load(str(tmp_path / "job" / "checkpoint")).select("key.*")) == [(7,)]
+    assert "RocksDB" not in spark.conf.get(provider)
