@@ -7,6 +7,7 @@ from importlib.resources.abc import Traversable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.sources import files
 from rollbook.sources.datasets import read_table
@@ -70,10 +71,11 @@ def run_script(table: DataFrame, script: str, view: str = "people") -> Iterator[
 def run_sql_file(table: DataFrame, path: str, view: str = "people") -> dict[str, DataFrame]:
     """Run a whole file, and give the result of each statement that has one as ``statement_<number>``.
 
-    Each is written out before the next statement runs, since that may change what it reads.
+    Each is written out before the next statement runs, since that may change what it reads, and comes back
+    in the order in which the statement gave it.
     """
     results = enumerate(run_script(table, files.read_text(table.sparkSession, path), view), 1)
-    return {f"statement_{number}": stage(_storable(result), "result") for number, result in results if result.columns}
+    return {f"statement_{number}": _kept_in_order(result) for number, result in results if result.columns}
 
 
 def _run_statement(spark: SparkSession, statement: str) -> DataFrame:
@@ -88,12 +90,14 @@ def _run_statement(spark: SparkSession, statement: str) -> DataFrame:
         return spark.sql(statement[: parts.start("order")] + order)
 
 
-def _storable(result: DataFrame) -> DataFrame:
-    """SQL allows two columns of one name and Parquet does not, so later ones get their position added."""
+def _kept_in_order(result: DataFrame) -> DataFrame:
+    """Stage a result with the position of each row, because Spark reads files by size and not by name."""
     names = []
     for place, name in enumerate(result.columns, 1):
+        # SQL allows two columns of one name and Parquet does not.
         names.append(f"{name}_{place}" if name.lower() in map(str.lower, names) else name)
-    return result.toDF(*names)
+    numbered = result.toDF(*names).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("position"))
+    return stage(numbered, "result").orderBy("position").select("row.*")
 
 
 def _end_of_comment(script: str, position: int) -> int:
@@ -109,7 +113,10 @@ def _define_strftime(spark: SparkSession) -> None:
     text = "pattern"
     for field, spark_pattern in _STRFTIME_FIELDS.items():
         text = f"replace({text}, '{field}', date_format(day, '{spark_pattern}'))"
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION strftime(pattern STRING, day DATE) RETURN {text}")
+    has_other_field = f"contains(regexp_replace(pattern, '{'|'.join(_STRFTIME_FIELDS)}', ''), '%')"
+    refusal = f"raise_error('strftime supports only {' '.join(_STRFTIME_FIELDS)}, but was given ' || pattern)"
+    checked = f"if({has_other_field}, {refusal}, {text})"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION strftime(pattern STRING, day DATE) RETURN {checked}")
 
 
 def sql_over_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources import files
@@ -46,12 +47,20 @@ class Delivery:
         commit = self._log.read(self._log.version())
         return {name: result["path"] for name, result in commit.items()}
 
-    def read(self) -> dict[str, DataFrame]:
-        """The current results, all from the same publication."""
+    def read(self, in_order: bool = False) -> dict[str, DataFrame]:
+        """The current results, all from the same publication.
+
+        The files of a result, taken by their numbers, hold its rows in the order in which they were published.
+        Spark does not read them that way unless ``in_order`` is set, which costs a sort.
+        """
+        file_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("bigint")
         results = {}
         for name, result in self._log.read(self._log.version()).items():
             written = [result["path"]] if files.exists(self.spark, result["path"]) else []
-            results[name] = read_folders(self.spark, StructType.fromJson(result["schema"]), written)
+            rows = read_folders(self.spark, StructType.fromJson(result["schema"]), written)
+            if in_order and written:
+                rows = rows.orderBy(file_number, "_metadata.file_name", "_metadata.row_index")
+            results[name] = rows
         return results
 
     def _commit(self, folder: str, schemas: Mapping[str, StructType], after: int) -> Self:

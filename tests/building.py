@@ -20,6 +20,12 @@ AS_ON_A_CLUSTER = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
+# Its later rows are larger, and so are the files that they are written to.
+GROWING_ROWS = """
+    SELECT -id AS position, transform(sequence(0, id), step -> xxhash64(id, step)) AS filler
+    FROM range(400) ORDER BY position DESC
+"""
+
 # Half an hour before the clocks went forward in Los Angeles.
 START = datetime(2024, 3, 10, 1, 30)
 

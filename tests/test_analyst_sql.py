@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from rollbook.plans.reports.analyst_sql import run_script, run_sql_file, split_statements
-from tests.building import frame
+from tests.building import GROWING_ROWS, frame
 from tests.comparing import tuples
 
 
@@ -62,3 +62,17 @@ def test_each_result_is_kept_as_it_was_at_its_turn(people, tmp_path):
     (tmp_path / "script.sql").write_text(script)
     results = {name: tuples(rows) for name, rows in run_sql_file(people, str(tmp_path / "script.sql")).items()}
     assert results == {"statement_1": [(44, 44)], "statement_3": [(7,)]}
+
+
+def test_a_result_in_several_files_of_unequal_size_keeps_its_order(people, tmp_path, as_on_a_cluster):
+    (tmp_path / "script.sql").write_text(GROWING_ROWS)
+    (result,) = run_sql_file(people, str(tmp_path / "script.sql")).values()
+    assert len(result.inputFiles()) > 1
+    assert [row.position for row in result.collect()] == list(range(0, -400, -1))
+
+
+@pytest.mark.parametrize("pattern", ["%w", "%Y %H", "100%"])
+def test_an_unsupported_date_field_is_an_error(people, pattern):
+    (result,) = run_script(people, f"SELECT strftime('{pattern}', birth_date) FROM people")
+    with pytest.raises(Exception, match="strftime supports only"):
+        result.collect()
