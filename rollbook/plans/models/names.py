@@ -29,7 +29,7 @@ class Evaluation(NamedTuple):
 
 
 class NameModel(ABC):
-    """A model of one attribute of a person, saved as a table at a location."""
+    """A model of one attribute of a person, saved at a location with its measurements beside it."""
 
     attribute: ClassVar[str]
     measure: ClassVar[str]
@@ -37,6 +37,7 @@ class NameModel(ABC):
 
     def __init__(self, spark: SparkSession, location: str):
         self._table = Table(spark, location)
+        self._evaluations = Table(spark, f"{location}/evaluations")
 
     @abstractmethod
     def target(self) -> Column:
@@ -64,9 +65,19 @@ class NameModel(ABC):
         return lookup_join(named, estimates, inputs).select(*records.columns, *predicted)
 
     def evaluate(self, scored: DataFrame, people: DataFrame) -> Evaluation:
-        """Measure the model on the scored records whose name pair is not among the ``people`` it learned from."""
+        """Measure the model on the scored records whose name pair is not among the ``people`` it learned from.
+
+        The result is also added to :meth:`evaluations`.
+        """
         unseen = lookup_join(scored.where(self.target().isNotNull()), name_pairs(people), NAME_PAIR, "left_anti")
-        return Evaluation(*unseen.agg(F.count("*"), F.avg(self.merit())).first())
+        measured = stage(unseen.agg(F.count("*").alias("test_records"), F.avg(self.merit()).alias("value")), "measure")
+        version = F.lit(self._table.snapshot().version).alias("model_version")
+        self._evaluations.append(measured.select(version, F.lit(self.measure).alias("measure"), "*"))
+        return Evaluation(*measured.first())
+
+    def evaluations(self) -> DataFrame:
+        """Every measurement so far: ``model_version``, ``measure``, ``test_records`` and ``value``."""
+        return self._evaluations.read()
 
 
 class GenderModel(NameModel):
@@ -134,15 +145,15 @@ def _train_and_score(spark: SparkSession, data_dir: str, kind: type[NameModel])
 
 
 def name_gender_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn gender from the stored table, score the feed with the saved model, and log its accuracy."""
+    """Learn gender from the stored table, score the feed with the saved model, and save its accuracy."""
     return _train_and_score(spark, data_dir, GenderModel)
 
 
 def name_nationality_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn nationality from the stored table, score the feed with the saved model, and log its accuracy."""
+    """Learn nationality from the stored table, score the feed with the saved model, and save its accuracy."""
     return _train_and_score(spark, data_dir, NationalityModel)
 
 
 def name_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn age from the stored table, score the feed with the saved model, and log its error."""
+    """Learn age from the stored table, score the feed with the saved model, and save its error."""
     return _train_and_score(spark, data_dir, AgeModel)

@@ -1,10 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +16,12 @@ from rollbook.session import temporary_settings
 from rollbook.sources import files
 
 _OWNER = ContextVar("scratch_owner", default=uuid4().hex)
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Split the hot keys of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Written rows never need their shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -43,7 +50,8 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
 def write_counted(rows: DataFrame, path: str) -> int:
     """Write rows as Parquet to a new folder, one file per task, and count them on the way."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.option("maxRecordsPerFile", 0).parquet(path)
+    with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.observe(written, F.count("*").alias("rows")).write.option("maxRecordsPerFile", 0).parquet(path)
     return written.get["rows"]
 
 
@@ -51,8 +59,7 @@ def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like :func:`stage`, and also give the number of rows."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    with temporary_settings(spark, _RELEASE_SHUFFLES):
-        row_count = write_counted(rows, path)
+    row_count = write_counted(rows, path)
     return spark.read.schema(rows.schema).parquet(path), row_count
 
 
@@ -70,10 +77,14 @@ def _folder_of(spark: SparkSession, owner: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    return Path(_folder_of_this_process().name).as_uri()
+
+
+@cache
+def _folder_of_this_process() -> TemporaryDirectory:
+    """For a local session that names no folder. It is removed when Python exits."""
+    return TemporaryDirectory(prefix="rollbook-")

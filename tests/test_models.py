@@ -77,6 +77,7 @@ def test_a_saved_model_is_measured_on_unseen_pairs_only(spark, tmp_path):
     expected = [("Ana", "female"), ("Eva", "female"), ("Rob", "male"), ("", "female")]
     assert_same_rows(scored.select("first_name", "predicted_gender"), expected)
     assert reopened.evaluate(scored, people) == (2, 0.5)
+    assert tuples(names.GenderModel(spark, str(tmp_path)).evaluations()) == [(2, "accuracy", 2, 0.5)]
 
 
 def test_a_well_known_last_name_outweighs_any_first_name(spark, tmp_path):
