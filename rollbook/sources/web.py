@@ -3,6 +3,7 @@
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -12,6 +13,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import Accumulator, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.operators.ordered import in_order
-from rollbook.sources.scratch import stage_counted
+from rollbook.sources import files
+from rollbook.sources.scratch import scratch_path
 
 # Takes a URL, headers and a timeout in seconds. Gives the status and body, or raises if nothing came.
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
 
+_USUAL_CALL_SECONDS = 0.1
+_SECONDS_BETWEEN_LOOKS = 0.5
+_TURNS_PER_FOLDER = 1 << 22
 _RESPONSES_HELD = 128
 _RESPONSE = pa.schema(
     {
@@ -53,9 +59,12 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int,
 class Caller:
     """How a service is called.
 
-    ``workers`` tasks call at once and together stay within ``calls_per_second``. The requests go out
-    in waves of ``wave_size``, so a stopped job loses one wave at most. With ``stop_on_failure`` a
-    worker stops at its first call without status 200, and no further wave is started.
+    ``workers`` tasks call at once and together stay within ``calls_per_second``. The requests go out in waves
+    that take about ``wave_seconds``, so a stopped job loses no more than that, and the number of Spark jobs and
+    files follows the duration of the work and not its size. ``wave_size`` fixes their requests instead.
+
+    With ``stop_on_failure``, the first call without status 200 stops its worker, and the others within a moment.
+    They learn of it through a file in the shared folder. If PyArrow cannot reach that, they finish their wave.
 
     A task that is lost repeats its share of the wave. Keep speculative execution off.
     """
@@ -63,14 +72,20 @@ class Caller:
     transport: Transport = http_get
     workers: int = 8
     calls_per_second: float | None = None
-    wave_size: int = 10_000
+    wave_seconds: float = 600.0
+    wave_size: int | None = None
     timeout_seconds: float = 10.0
     stop_on_failure: bool = False
 
     def __post_init__(self) -> None:
-        limits = (self.workers, self.calls_per_second, self.wave_size, self.timeout_seconds)
+        limits = (self.workers, self.calls_per_second, self.wave_seconds, self.wave_size, self.timeout_seconds)
         if any(limit is not None and limit <= 0 for limit in limits):
-            raise ValueError("workers, rate, wave size and timeout must be positive")
+            raise ValueError("workers, rate, waves and timeout must be positive")
+
+    def next_wave_size(self, measured_rate: float | None) -> int:
+        """How many requests to send next, given the calls per second of the wave before, if there was one."""
+        rate = min(measured_rate or self.workers / _USUAL_CALL_SECONDS, self.calls_per_second or math.inf)
+        return self.wave_size or max(self.workers, round(rate * self.wave_seconds))
 
     def next_slot(self, worker: int, now: float) -> float:
         """The time after ``now`` at which a worker may next send.
@@ -103,33 +118,72 @@ def call_in_waves(
     The rows gain their ``turn`` from 1, ``sent_at``, ``status_code``, ``error_kind``, ``elapsed_ms``
     and ``body``. The headers travel in the task's closure and show in no column or plan.
     """
-    numbered = in_order(requests, [], order).with_running_totals(turn=F.lit(1)).rows
-    queue, length = stage_counted(numbered, "requests")
-    schema = StructType([*queue.schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
-    failures = requests.sparkSession.sparkContext.accumulator(0)
+    spark = requests.sparkSession
+    folder = files.absolute(spark, scratch_path(spark, "requests"))
+    numbered = in_order(requests, [], order).with_row_numbers("turn").rows
+    filed = numbered.withColumn("folder", F.floor(F.col("turn") / _TURNS_PER_FOLDER))
+    filed.write.partitionBy("folder").parquet(folder)
+    queue = spark.read.schema(filed.schema).parquet(folder)
+
+    schema = StructType([*queue.drop("folder").schema, *from_arrow_schema(_RESPONSE, prefer_timestamp_ntz=True)])
+    stop = _StopSignal(f"{folder}/_stopped", spark.sparkContext.accumulator(0))
     worker = (F.col("turn") % caller.workers).cast("int")
-    for done in range(0, length, caller.wave_size):
-        wave = queue.where(F.col("turn").between(done + 1, done + caller.wave_size))
+    first, length, rate = 1, queue.count(), None
+    while first <= length and not stop.failures.value:
+        last, started = first + caller.next_wave_size(rate) - 1, time.monotonic()
+        nearby = queue.where(F.col("folder").between(first // _TURNS_PER_FOLDER, last // _TURNS_PER_FOLDER))
+        wave = nearby.where(F.col("turn").between(first, last)).drop("folder")
         shares = wave.repartitionById(caller.workers, worker).sortWithinPartitions("turn")
-        yield shares.mapInArrow(partial(_work, caller, dict(headers), failures), schema)
-        if failures.value:
-            return
+        yield shares.mapInArrow(partial(_work, caller, dict(headers), stop), schema)
+        first, rate = last + 1, (last + 1 - first) / (time.monotonic() - started)
+
+
+@dataclass
+class _StopSignal:
+    """Tells the other workers of a failure by a file, and the job by an accumulator."""
+
+    uri: str
+    failures: Accumulator
+    next_look: float = -math.inf
+
+    def give(self) -> None:
+        self.failures.add(1)
+        with suppress(OSError, pa.ArrowException):
+            file_system, path = FileSystem.from_uri(self.uri)
+            file_system.open_output_stream(path).close()
+
+    def is_given(self) -> bool:
+        if time.monotonic() < self.next_look:
+            return False
+        self.next_look = time.monotonic() + _SECONDS_BETWEEN_LOOKS
+        try:
+            file_system, path = FileSystem.from_uri(self.uri)
+            given = file_system.get_file_info(path).is_file
+        except (OSError, pa.ArrowException):
+            self.next_look = math.inf
+            return False
+        # The task that gave the signal may have been lost, and its count with it.
+        self.failures.add(int(given))
+        return given
 
 
 def _work(
-    caller: Caller, headers: Mapping[str, str], failures: Accumulator, batches: Iterator[pa.RecordBatch]
+    caller: Caller, headers: Mapping[str, str], stop: _StopSignal, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     worker = TaskContext.get().partitionId()
     for batch in _in_small_batches(batches):
-        responses = []
+        responses, has_stopped = [], False
         for url in batch["url"].to_pylist():
             _sleep_past(caller.next_slot(worker, time.time()))
+            if has_stopped := caller.stop_on_failure and stop.is_given():
+                break
             responses.append(caller.call(url, headers))
-            if caller.stop_on_failure and responses[-1].get("status_code") != HTTPStatus.OK:
-                failures.add(1)
-                yield _beside(batch, responses)
-                return
+            if has_stopped := caller.stop_on_failure and responses[-1].get("status_code") != HTTPStatus.OK:
+                stop.give()
+                break
         yield _beside(batch, responses)
+        if has_stopped:
+            return
 
 
 def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

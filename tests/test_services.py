@@ -1,6 +1,7 @@
 """Calling the services from executors. Nothing here touches a network."""
 
 import io
+from collections import Counter
 from dataclasses import replace
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
@@ -94,6 +95,21 @@ def test_workers_together_keep_the_rate_limit(spark, service, call_log):
     assert all(later - earlier > 1 for earlier, later in zip(times, times[40 + caller.workers + 1 :]))
 
 
+def test_one_failure_stops_the_other_workers_too_and_their_replies_are_kept(spark, service, call_log):
+    caller = Caller(replace(service, faults={"/1010/": 429}), workers=2, calls_per_second=40)
+    found = outcomes(named(spark, *map(str, range(1000, 1600))), throttled_replies(NAME_URL, KEY, caller, call_log))
+    asked = len(service.requests())
+    assert asked < 100
+    assert Counter(found.values()) == {"rate_limited": 1, "ok": asked - 1, "no_call": 600 - asked}
+
+
+def test_waves_are_sized_from_the_workers_the_limit_and_the_measured_rate():
+    assert Caller(workers=100).next_wave_size(None) == 600_000
+    assert Caller(workers=100).next_wave_size(20_000) == 12_000_000
+    assert Caller(workers=100, calls_per_second=5).next_wave_size(20_000) == 3000
+    assert Caller(workers=100, calls_per_second=0.001).next_wave_size(None) == 100
+
+
 def test_no_two_workers_share_a_slot():
     caller = Caller(workers=4, calls_per_second=2)
     assert [caller.next_slot(worker, now=100.5) for worker in range(4)] == [102.0, 102.5, 101.0, 101.5]
