@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.plans.enrich.lookups import look_up_names, throttled_replies
 from rollbook.plans.publish import loader
 from rollbook.plans.publish.export import export_people
+from rollbook.plans.publish.failures import describe_failure
 from rollbook.plans.publish.updates import merge_by_email, refresh_predictions
 from rollbook.plans.reports.analyst_sql import run_sql_file
 from rollbook.plans.reports.standard import build_reports, deliver_reports
@@ -22,7 +23,7 @@ from rollbook.sources.datasets import read_table, stored_table
 from rollbook.sources.delivery import Delivery
 from rollbook.sources.journal import Journal
 from rollbook.sources.name_service import MissingKeyError, SavedReplies
-from rollbook.sources.person_service import LivePersonService, SavedPages
+from rollbook.sources.person_service import LivePersonService, RetriedPages
 from rollbook.sources.records import flatten_feed
 from rollbook.sources.replies import latest_answers
 from rollbook.sources.scratch import own_scratch
@@ -58,14 +59,15 @@ def load(spark: SparkSession, options: Namespace) -> None:
     names = _live_names(spark, options)
     names.check_key()
     run = _start_run(spark, options)
-    caller = Caller(options.transport, options.workers)
-    service = LivePersonService(options.person_url, caller)
-    pages = SavedPages(service, Journal(spark, options.data_dir, "api_pages"))
-
-    audit = loader.load(run, pages, names, stored_table(spark, options.data_dir)).audit
-    audit.show()
-    if (outcome := audit.first().outcome) not in (loader.SAVED, loader.EMPTY):
-        raise CommandFailed(f"run {options.run_id} ended with {outcome}; the stored table is unchanged")
+    service = LivePersonService(options.person_url, Caller(options.transport, options.workers))
+    attempts = Journal(spark, f"{options.data_dir}/attempts/run-{options.run_id}", "api_pages")
+    pages = RetriedPages(service, Journal(spark, options.data_dir, "api_pages"), attempts)
+
+    result = loader.load(run, pages, names, stored_table(spark, options.data_dir))
+    result.audit.show()
+    if (outcome := result.audit.first().outcome) not in (loader.SAVED, loader.EMPTY):
+        summary = f"run ended with {outcome} and the stored table is unchanged; resume with --run-id {options.run_id}"
+        raise CommandFailed("\n  ".join([summary, *describe_failure(result, names.journal.read())]))
     _after_load(spark, options)
 
 

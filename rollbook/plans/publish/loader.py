@@ -7,14 +7,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.copies import repeated_ids
+from rollbook.operators.joins import lookup_join
+from rollbook.operators.ordered import in_order
 from rollbook.plans.publish.verdicts import FINDINGS, LOADED, ranked_verdict, verdict_rank, with_verdicts
 from rollbook.plans.reports.standard import deliver_reports, stack_reports
 from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, STORED_COLUMNS, STORED_PERSON
-from rollbook.sources.datasets import read_table, table_path
+from rollbook.sources.datasets import copy_of_stored_table, read_table
 from rollbook.sources.delivery import Delivery
 from rollbook.sources.journal import Journal
 from rollbook.sources.name_service import PredictionSource, RecordedNameService
-from rollbook.sources.pages import page_entries, page_records
+from rollbook.sources.pages import delivered_entries, page_records
 from rollbook.sources.person_service import PageSource, RecordedPersonService
 from rollbook.sources.records import name_pairs
 from rollbook.sources.replies import with_predictions
@@ -30,10 +33,12 @@ NO_KEY = "no_key"
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The audit of every run, and the audit row of the run that was published, if any was."""
+    """The audit of every run, the audit row of the one that was published, if any, and what they rest on."""
 
     audit: DataFrame
     published: Row | None
+    pages: DataFrame
+    tally: DataFrame
 
 
 def record_run(journal: Journal, run_id: int, requested: int | None) -> DataFrame:
@@ -47,9 +52,14 @@ def record_run(journal: Journal, run_id: int, requested: int | None) -> DataFram
 
 
 def tally_entries(pages: DataFrame) -> DataFrame:
-    """Count the page entries that share a run, a name pair and their findings, and so a verdict."""
+    """Count the page entries that share a run, a name pair and their findings, and so a verdict.
+
+    A page counts once. Its copies are divided out, which spares a shuffle but can leave several rows for one kind.
+    """
     alike = ("run_id", *NAME_PAIR, *FINDINGS)
-    return page_entries(pages, *alike).groupBy(*alike).agg(F.count("*").alias("entries"))
+    delivered = lookup_join(delivered_entries(pages, *alike), repeated_ids(pages, "page_id"), ["page_id"])
+    counted = delivered.groupBy(*alike, "copies").count()
+    return counted.select(*alike, F.expr("count div coalesce(copies, 1)").alias("entries"))
 
 
 def names_worth_asking(runs: DataFrame, tally: DataFrame) -> DataFrame:
@@ -90,26 +100,30 @@ def load(runs: DataFrame, page_source: PageSource, name_service: PredictionSourc
 
     A run whose records are all complete, enriched and well dated replaces every row. A failed or empty
     run changes nothing. Each good run would wipe out the one before, so only the latest is written.
-    The table changes in one step at the very end, and loading again gives the same rows.
+    The table changes in one step at the very end, and loading again gives the same rows. If it has a
+    ``row_id``, the rows are numbered from 1 in the order in which they were sent.
     """
     name_service.check_key()
     target.create_if_absent(STORED_PERSON)
 
     pages = page_source.pages(runs)
-    tally = tally_entries(pages)
-    answers = stage(name_service.answers(names_worth_asking(runs, tally)), "answers")
+    tally = stage(tally_entries(pages), "tally")
+    known = name_service.answers(names_worth_asking(runs, tally))
+    answers = stage(known.join(name_pairs(tally), list(NAME_PAIR), "left_semi"), "answers")
     audit = stage(audit_runs(runs, tally, answers), "audit")
 
     good_runs = audit.where(F.col("outcome") == SAVED).join(runs, "run_id")
     latest = good_runs.orderBy(F.desc("started_at"), F.desc("run_id")).select(*audit.columns).first()
     if latest is None:
         logger.warning("No run can be saved. %s is unchanged.", target.location)
-        return LoadResult(audit, None)
+        return LoadResult(audit, None, pages, tally)
 
     batch = page_records(pages.where(F.col("run_id") == latest.run_id), *FLAT_COLUMNS)
+    if "row_id" in target.snapshot().schema.names:
+        batch = in_order(stage(batch, "batch"), [], ["page_id", "pos"]).with_row_numbers("row_id").rows
     saved = target.replace(with_predictions(batch, answers), skip_empty=True)
     logger.info("Run %d: fetched %d, enriched %d, saved %d", latest.run_id, latest.fetched, latest.enriched, saved)
-    return LoadResult(audit, latest)
+    return LoadResult(audit, latest, pages, tally)
 
 
 def load_and_report(
@@ -135,11 +149,6 @@ def recorded_inputs(
     )
 
 
-def _table_starting_from_people(spark: SparkSession, data_dir: str) -> Table:
-    table = Table(spark, scratch_path(spark, "people"))
-    return table.create_if_absent(STORED_PERSON, first_rows=table_path(data_dir, "people"))
-
-
 def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each recorded run whether it may be published, why not, and how far its records got."""
     runs, page_source, name_service = recorded_inputs(spark, data_dir)
@@ -149,20 +158,20 @@ def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the recorded runs to a table that starts as ``people``, and read it back."""
-    target = _table_starting_from_people(spark, data_dir)
+    target = copy_of_stored_table(spark, data_dir, STORED_PERSON)
     load(*recorded_inputs(spark, data_dir), target)
     return target.read()
 
 
 def published_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the recorded runs, and give the fetched, enriched and saved counts of the one that was published."""
-    result = load(*recorded_inputs(spark, data_dir), _table_starting_from_people(spark, data_dir))
+    result = load(*recorded_inputs(spark, data_dir), copy_of_stored_table(spark, data_dir, STORED_PERSON))
     run_id = result.published.run_id if result.published else None
     return result.audit.where(F.col("run_id") == run_id).drop("outcome")
 
 
 def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the recorded runs, and return the five standard reports on the result, stacked."""
-    target = _table_starting_from_people(spark, data_dir)
+    target = copy_of_stored_table(spark, data_dir, STORED_PERSON)
     delivery = load_and_report(*recorded_inputs(spark, data_dir), target, scratch_path(spark, "reports"))
     return stack_reports(delivery.read().values())

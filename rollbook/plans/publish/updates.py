@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import is_filled, same_label
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.keyed import latest_per_key
+from rollbook.operators.ordered import in_order
 from rollbook.schemas import DATASET, FLAT_COLUMNS, NAME_PAIR, PREDICTED_COLUMNS, STORED_COLUMNS
-from rollbook.sources.datasets import read_table, table_path
+from rollbook.sources.datasets import copy_of_stored_table, read_table
 from rollbook.sources.records import feed_records, flatten_feed, latest_per_person
 from rollbook.sources.replies import latest_answers, with_predictions
-from rollbook.sources.scratch import scratch_path, stage
+from rollbook.sources.scratch import stage
 from rollbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -39,12 +40,13 @@ def refresh_predictions(table: Table, answers: DataFrame) -> None:
     table.replace(rows.withColumns({**values, "refreshed": refreshed, "label_changed": label_changed}))
 
 
-def merge_by_email(table: Table, feed: DataFrame, answers: DataFrame) -> SkippedRecords:
+def merge_by_email(table: Table, feed: DataFrame, answers: DataFrame, number_new: bool = True) -> SkippedRecords:
     """Merge each email's newest enriched record into the stored table. Nothing is deleted.
 
     Every row with that email takes the record's values, and a row is added if there is none. If the
     table has the columns ``record_id`` and ``action``, they tell which record a row was ``updated`` or
-    ``inserted`` from, or that it was ``kept``.
+    ``inserted`` from, or that it was ``kept``. If it has a ``row_id``, every row keeps its own, and added
+    rows get the next free ones, or null without ``number_new``.
     """
     answers = stage(answers, "answers")
     enriched = with_predictions(flatten_feed(feed), answers).where("answered")
@@ -54,6 +56,9 @@ def merge_by_email(table: Table, feed: DataFrame, answers: DataFrame) -> Skipped
     stored = table.read()
     matched = lookup_join(stored, updates.select("email", F.struct("*").alias("new")), ["email"])
     unmatched = updates.join(stored.select("email").distinct(), "email", "left_anti")
+    if number_new and "row_id" in stored.columns:
+        numbered = in_order(unmatched, [], ["record_id"]).with_row_numbers("row_id").rows
+        unmatched = numbered.withColumn("row_id", F.col("row_id") + (stored.agg(F.max("row_id")).first()[0] or 0))
 
     updated = F.col("new").isNotNull()
     values = {name: F.when(updated, F.col("new")[name]).otherwise(F.col(name)) for name in STORED_COLUMNS}
@@ -92,9 +97,7 @@ def _count_skipped(feed: DataFrame, answers: DataFrame) -> SkippedRecords:
 
 
 def _copy_of_people(spark: SparkSession, data_dir: str, extra_columns: str) -> Table:
-    schema = f"{DATASET['people'].toDDL()}, {extra_columns}"
-    table = Table(spark, scratch_path(spark, "people"))
-    return table.create_if_absent(schema, first_rows=table_path(data_dir, "people"))
+    return copy_of_stored_table(spark, data_dir, f"{DATASET['people'].toDDL()}, {extra_columns}")
 
 
 def refresh_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

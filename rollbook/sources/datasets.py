@@ -4,17 +4,17 @@ A dataset folder holds ``people``, ``load_runs``, ``api_pages``, ``raw_records``
 each as ``<name>.parquet``, a file or a folder of files. The last three are logs that are delivered
 at least once: rows with the same id are copies of each other, and rows may be late.
 
-Once the loader has published rows to the folder's stored table, those are read as ``people``.
+There is one stored table. It starts as ``people.parquet``, and once anything has been published to it,
+every job reads the published rows as ``people``. A row keeps its ``row_id`` until a load replaces it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rollbook.schemas import DATASET, STORED_PERSON
+from rollbook.schemas import DATASET
 from rollbook.sources import files
-from rollbook.sources.tables import Table
-
-_TABLES_WITH_JSON = ("api_pages", "name_calls")
-_SPREAD_ABOVE_BYTES = 2 << 20
+from rollbook.sources.scratch import scratch_path
+from rollbook.sources.tables import Table, read_folders
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,18 +23,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def stored_table(spark: SparkSession, data_dir: str) -> Table:
-    """The folder's table to which loads are published. It starts from ``people.parquet``, if there is one."""
-    earlier = table_path(data_dir, "people")
-    first_rows = earlier if files.exists(spark, earlier) else None
-    return Table(spark, f"{data_dir}/people").create_if_absent(STORED_PERSON, first_rows)
+    """The folder's stored table, open for publishing. It is created if absent."""
+    first_rows = [path for path in _stored_files(spark, data_dir) if files.exists(spark, path)]
+    return _published(spark, data_dir).create_if_absent(DATASET["people"], first_rows)
+
+
+def copy_of_stored_table(spark: SparkSession, data_dir: str, schema: StructType | str) -> Table:
+    """A table in the scratch folder that starts with the stored rows. Columns that those lack are null."""
+    return Table(spark, scratch_path(spark, "people")).create_if_absent(schema, _stored_files(spark, data_dir))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
-    published = Table(spark, f"{data_dir}/{name}")
-    if name == "people" and published.exists() and not published.snapshot().is_borrowed:
-        return published.read_numbered()
-    return _ready_to_decode(spark.read.schema(DATASET[name]).parquet(table_path(data_dir, name)), data_dir, name)
+    if name == "people":
+        return read_folders(spark, DATASET[name], _stored_files(spark, data_dir))
+    return spark.read.schema(DATASET[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 16 << 30) -> DataFrame:
@@ -43,16 +46,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
         raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(DATASET[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a lone file, but takes a pattern that matches it.
-    return _ready_to_decode(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
 
+def _published(spark: SparkSession, data_dir: str) -> Table:
+    return Table(spark, f"{data_dir}/people")
 
-def _ready_to_decode(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Spread out JSON that lies in one file of a few large row groups, each of which only one task can read.
 
-    Any table that Spark can split by itself is left alone.
-    """
-    if name not in _TABLES_WITH_JSON:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    groups = files.row_group_sizes(rows.sparkSession, table_path(data_dir, name), cores)
-    return rows.repartition(cores) if len(groups) <= cores // 2 and sum(groups) > _SPREAD_ABOVE_BYTES else rows
+def _stored_files(spark: SparkSession, data_dir: str) -> list[str]:
+    table = _published(spark, data_dir)
+    return [part.path for part in table.snapshot().parts] if table.exists() else [table_path(data_dir, "people")]

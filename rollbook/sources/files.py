@@ -25,17 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def row_group_sizes(spark: SparkSession, path: str, most: int) -> list[int]:
-    """The uncompressed bytes in the first ``most`` row groups of a Parquet file. Empty if no file is there."""
-    file_system, target = locate(spark, path)
-    if not file_system.isFile(target):
-        return []
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(target, file_system.getConf())
-    with closing(parquet.ParquetFileReader.open(source)) as reader:
-        return [group.getTotalByteSize() for group in reader.getRowGroups()[:most].toArray()]
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, target = locate(spark, path)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from rollbook.operators.copies import drop_copies
 from rollbook.schemas import PERSON_RECORD
-from rollbook.sources.pages import decode_pages
+from rollbook.sources.pages import decode_pages, read_record
 from rollbook.sources.records import flat_columns
 
 PAGE_FILE = StructType().add("page_id", LongType()).add("results", ArrayType(PERSON_RECORD))
@@ -13,10 +14,10 @@ PAGE_FILE = StructType().add("page_id", LongType()).add("results", ArrayType(PER
 
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Write each readable page once, as a line of JSON in a new folder. Private fields are left out."""
-    results = F.transform("records", lambda record: F.from_json(record, PERSON_RECORD)).alias("results")
+    results = F.transform("records", read_record).alias("results")
     # A filter on the records would be pushed below the decoding and repeat it.
     readable = F.when(F.col("records").isNotNull(), F.array(F.struct("page_id", results)))
-    decode_pages(pages.dropDuplicates(["page_id"])).select(F.inline(readable)).write.json(folder)
+    decode_pages(drop_copies(pages, "page_id")).select(F.inline(readable)).write.json(folder)
 
 
 def read_page_folder(spark: SparkSession, folder: str, one_page_per_file: bool = False) -> DataFrame:

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import divide_up
+from rollbook.operators.copies import drop_copies
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.keyed import latest_per_key
 from rollbook.sources.journal import Journal
+from rollbook.sources.pages import decode_pages
+from rollbook.sources.scratch import stage_counted
 from rollbook.sources.web import Caller, call_in_waves
 
 DEFAULT_BATCH_SIZE = 300
@@ -55,7 +59,7 @@ class RecordedPersonService:
         return self.pages(runs).select("page_id").distinct()
 
     def fetch(self, requests: DataFrame) -> Iterable[DataFrame]:
-        return [self.log.dropDuplicates(["page_id"]).join(requests, "page_id", "left_semi")]
+        return [drop_copies(self.log, "page_id", wanted=requests)]
 
 
 @dataclass(frozen=True)
@@ -96,10 +100,47 @@ class SavedPages:
 
     def fetch(self, requests: DataFrame) -> None:
         """Fetch and save the requested pages that are not saved yet."""
-        pending = requests.join(self.journal.read().select("page_id").distinct(), "page_id", "left_anti")
-        self.journal.save(self.service.fetch(pending))
+        self.journal.save(self.service.fetch(_not_among(requests, self.journal.read())))
 
     def pages(self, runs: DataFrame) -> DataFrame:
         """The pages of the runs. Nothing is requested for a run that has no key for the name service."""
         self.fetch(self.service.requests(runs.where("key_present")))
         return lookup_join(self.journal.read(), runs, ["run_id"], "left_semi")
+
+
+@dataclass(frozen=True)
+class RetriedPages:
+    """A page source that, each time it is used, asks again for the pages that failed and for no others.
+
+    Every response is saved in ``attempts``, where a page id may stand for several. The pages enter ``journal``
+    only when all of them are readable, in one write that also unites the files of the waves. So equal ids there
+    stay copies, and a replay cannot take part of a failed or interrupted run for the whole.
+    """
+
+    service: PersonService
+    journal: Journal
+    attempts: Journal
+
+    def pages(self, runs: DataFrame) -> DataFrame:
+        """The readable response for each page of the runs, or else its latest one."""
+        requests = _not_among(self.service.requests(runs.where("key_present")), self.journal.read())
+        self.attempts.save(self.service.fetch(_not_among(requests, self._attempted(runs, readable=True))))
+
+        readable, entered = self._attempted(runs, readable=True), self._entered(runs)
+        unreadable = _not_among(self._attempted(runs, readable=False), readable)
+        failed, failed_count = stage_counted(latest_per_key(unreadable, ["page_id"], ["fetched_at"]), "failed-pages")
+        if failed_count:
+            return entered.union(readable).union(failed)
+        self.journal.save([_not_among(readable, entered)])
+        return self._entered(runs)
+
+    def _entered(self, runs: DataFrame) -> DataFrame:
+        return lookup_join(self.journal.read(), runs, ["run_id"], "left_semi")
+
+    def _attempted(self, runs: DataFrame, readable: bool) -> DataFrame:
+        responses = lookup_join(self.attempts.read(), runs, ["run_id"], "left_semi")
+        return decode_pages(responses).where(F.col("page_fault").isNull() == readable).select(*responses.columns)
+
+
+def _not_among(pages: DataFrame, others: DataFrame) -> DataFrame:
+    return pages.join(others.select("page_id").distinct(), "page_id", "left_anti")

@@ -13,8 +13,6 @@ from rollbook.sources.scratch import write_counted
 
 MAX_PARTS = 16
 
-_ROW_BITS = 36
-
 
 class Part(NamedTuple):
     """One written folder. The row count is 0 where it is not known."""
@@ -31,11 +29,6 @@ class Snapshot(NamedTuple):
     parts: Sequence[Part] = ()
     batch_id: int | None = None
 
-    @property
-    def is_borrowed(self) -> bool:
-        """Whether the table still consists of the files from which it was started."""
-        return self.version == 1 and bool(self.parts)
-
 
 class Table:
     """A typed table at a location, with one writer at a time."""
@@ -49,14 +42,14 @@ class Table:
         """Whether the table has been created."""
         return self._log.version() > 0
 
-    def create_if_absent(self, schema: StructType | str, first_rows: str | None = None) -> Self:
-        """Create the table unless it exists. It starts empty, or from the Parquet at ``first_rows``.
+    def create_if_absent(self, schema: StructType | str, first_rows: Sequence[str] = ()) -> Self:
+        """Create the table unless it exists. It starts empty, or from the Parquet at the paths ``first_rows``.
 
         Those files are read where they lie and are never changed.
         """
         if not self.exists():
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            parts = [Part(files.absolute(self.spark, first_rows), 0)] if first_rows else []
+            parts = [Part(files.absolute(self.spark, path), 0) for path in first_rows]
             self._commit(Snapshot(0, declared, parts))
         return self
 
@@ -71,16 +64,11 @@ class Table:
         """The current rows. Later changes to the table do not affect the returned DataFrame."""
         return self._rows_of(self.snapshot())
 
-    def read_numbered(self) -> DataFrame:
-        """The rows of the last :meth:`replace`, each with a ``row_id`` made of its file and its place in it."""
-        current = self._in_one_part()
-        file_number = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("bigint")
-        row_id = F.shiftleft(file_number, _ROW_BITS) + F.col("_metadata.row_index") if current.parts else F.lit(None)
-        return self._rows_of(current).select(row_id.cast("bigint").alias("row_id"), "*")
-
     def register(self, name: str) -> None:
         """Point a catalog table, created if absent, at the rows of the last :meth:`replace`."""
-        current = self._in_one_part()
+        current = self.snapshot()
+        if len(current.parts) > 1:
+            raise ValueError(f"the rows of {self.location} were not published in one piece")
         part = current.parts[0] if current.parts else self._write(self._rows_of(current), current.schema)
         path = part.path.replace("\\", "\\\\").replace("'", "\\'")
         columns = current.schema.toDDL()
@@ -113,12 +101,6 @@ class Table:
             self._commit(self._compacted(current._replace(parts=[*current.parts, part])))
         return part.rows
 
-    def _in_one_part(self) -> Snapshot:
-        current = self.snapshot()
-        if len(current.parts) > 1:
-            raise ValueError(f"the rows of {self.location} were not published in one piece")
-        return current
-
     def _compacted(self, snapshot: Snapshot) -> Snapshot:
         """Rewrite the newest of too many parts as one, sparing those that outweigh all after them."""
         if len(snapshot.parts) <= MAX_PARTS:

@@ -1,7 +1,9 @@
 """The command line, with stand-ins for the services."""
 
+import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook import cli
@@ -9,7 +11,7 @@ from rollbook.sources.database import DatabaseTable, embedded_database
 from rollbook.sources.datasets import read_table
 from rollbook.sources.delivery import Delivery
 from rollbook.sources.tables import Table
-from tests.building import at, call, page, record, reply, run, write_dataset
+from tests.building import GROWING_ROWS, at, call, page, record, reply, run, write_dataset
 from tests.comparing import assert_same_rows, tuples
 from tests.services import KEY, NAME_URL, PERSON_URL, StandIn
 
@@ -45,6 +47,33 @@ def test_a_throttled_load_fails_and_is_resumed_without_fetching_again(spark, tmp
     assert tuples(Delivery(spark, str(tmp_path / "reports")).read()["gender_accuracy"]) == [("A", 302, 302, 0, 100.0)]
 
 
+def test_a_failed_page_blocks_every_way_of_publishing_and_is_fetched_again_on_resume(
+    spark, tmp_path, command, service, caplog
+):
+    write_dataset(tmp_path, api_pages=[], name_calls=[call(number, f"First{number}") for number in range(4)])
+    arguments = (*SERVICES, "--count", 602, "--run-id", 1)
+    assert command("load", *arguments, transport=replace(service, faults={"results=2": 503})) == 1
+    assert "http_error (status 503): 1 pages" in caplog.text
+    assert command("replay") == 0
+    assert read_table(spark, str(tmp_path), "people").isEmpty()
+
+    for _ in range(2):
+        assert command("load", *arguments) == 0
+        assert sorted(service.paths(PERSON_URL)) == ["?results=2"] * 2 + ["?results=300"] * 2
+        assert tuples(read_table(spark, str(tmp_path), "api_pages").select("status_code")) == [(200,)] * 3
+    assert_same_rows(read_table(spark, str(tmp_path), "people").select("row_id"), zip(range(1, 603)))
+
+
+@pytest.mark.parametrize(
+    "fault, reason", [(429, "rate_limited (status 429)"), (401, "http_error (status 401)"), (TimeoutError(), "timeout")]
+)
+def test_a_failed_load_tells_why_and_for_whom(command, service, caplog, fault, reason):
+    failing = replace(service, faults={"First2": fault})
+    assert command("load", *SERVICES, "--count", 8, "--workers", 1, transport=failing) == 1
+    assert f"{reason}: 2 records, such as 'First2 van Dam'" in caplog.text
+    assert "no_call: 2 records, such as 'First3 van Dam'" in caplog.text
+
+
 def test_a_load_without_a_key_or_with_a_negative_size_does_nothing(tmp_path, command, monkeypatch):
     assert command("load", *SERVICES, "--count", -1) == 1
     monkeypatch.delenv(cli.KEY_VARIABLE)
@@ -62,8 +91,18 @@ def test_replay_lookup_merge_and_refresh_work_on_one_table(spark, tmp_path, comm
     assert command("merge") == 0
     write_dataset(tmp_path, name_calls=[call(2, body=reply("male"))])
     assert command("refresh") == 0
-    stored = read_table(spark, str(tmp_path), "people").select("first_name", "predicted_gender")
-    assert_same_rows(stored, [("Zoë", "male"), ("Ana", "female")])
+    stored = read_table(spark, str(tmp_path), "people").select("row_id", "first_name", "predicted_gender")
+    assert_same_rows(stored, [(1, "Zoë", "male"), (2, "Ana", "female")])
+
+
+def test_merge_and_refresh_keep_every_row_id(spark, tmp_path, command):
+    people = [{"row_id": 90, "email": "a"}, {"row_id": 7, "email": "b"}, {"row_id": 41, "email": "a"}]
+    feed = [{"record_id": number, "fetched_at": at(0), **record(email=email)} for number, email in enumerate("dac")]
+    write_dataset(tmp_path, people=people, raw_records=feed, name_calls=[call(1)])
+    for name in ("merge", "refresh", "merge"):
+        assert command(name) == 0
+        stored = read_table(spark, str(tmp_path), "people").select("row_id", "email", "age")
+        assert_same_rows(stored, [(90, "a", 54), (7, "b", None), (41, "a", 54), (91, "d", 54), (92, "c", 54)])
 
 
 def test_a_load_fetches_all_that_was_asked_for(spark, tmp_path, command, service):
@@ -87,6 +126,20 @@ def test_results_are_shown_published_or_exported(spark, tmp_path, command, capsy
     assert tuples(DatabaseTable(spark, url, "exported").read().select("country")) == [("Farland",)]
 
 
+def test_sql_results_are_shown_and_published_in_their_order(spark, tmp_path, command, capsys, as_on_a_cluster):
+    write_dataset(tmp_path, people=[])
+    (tmp_path / "script.sql").write_text(GROWING_ROWS)
+    positions = list(range(0, -400, -1))
+    assert command("sql", tmp_path / "script.sql") == 0
+    assert list(map(int, re.findall(r"(?m)^\|(-?\d+)", capsys.readouterr().out))) == positions[:50]
+
+    assert command("sql", tmp_path / "script.sql", "--output", tmp_path / "out") == 0
+    parts = [pq.ParquetFile(part).read()["position"] for part in sorted((tmp_path / "out").rglob("*.parquet"))]
+    assert len(parts) > 1 and [position for part in parts for position in part.to_pylist()] == positions
+    published = Delivery(spark, str(tmp_path / "out")).read(in_order=True)["statement_1"]
+    assert [row.position for row in published.collect()] == positions
+
+
 def test_a_stream_job_keeps_its_table_at_the_given_location(spark, tmp_path, command):
     write_dataset(tmp_path, raw_records=[{"record_id": 1, "fetched_at": at(0), **record()}])
     assert command("stream", "birth-months", tmp_path / "job") == 0

@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.plans.publish.loader import load, tally_entries
 from rollbook.plans.reports.standard import build_reports
 from rollbook.queries import all_queries
 from rollbook.sources.datasets import read_table
+from rollbook.sources.name_service import RecordedNameService
+from rollbook.sources.person_service import RecordedPersonService
 from rollbook.sources.replies import latest_answers, with_predictions
+from rollbook.sources.tables import Table
+from tests.building import call, frame, page, record, run, write_dataset
 
 
 def plan_of(rows):
@@ -68,3 +73,43 @@ def test_a_hot_name_is_split_between_the_tasks_of_the_enrichment_join(spark, awk
     enriched = with_predictions(records, latest_answers(read_table(spark, awkward_dir, "name_calls")))
     assert enriched.toArrow().num_rows == 30_000
     assert "skew=true" in plan_of(enriched)
+
+
+def shuffled_rows(rows):
+    """How many rows each shuffle of a query took in, once it has run."""
+    rows.collect()
+    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", formatted_plan_of(rows))]
+
+
+def formatted_plan_of(rows):
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@pytest.fixture
+def redelivered_pages(spark, tmp_path):
+    pages = [page(number, [record(), record("Ana")]) for number in range(50)]
+    return read_table(spark, write_dataset(tmp_path, api_pages=pages + pages[:2] + pages[:1]), "api_pages")
+
+
+def test_only_repeated_pages_cross_a_shuffle_when_pages_are_fetched(redelivered_pages):
+    requests = redelivered_pages.select("page_id").distinct().where("page_id != 9")
+    (fetched,) = RecordedPersonService(redelivered_pages).fetch(requests)
+    assert shuffled_rows(fetched) == [2]
+    assert sorted(row.page_id for row in fetched.collect()) == [number for number in range(50) if number != 9]
+
+
+def test_the_tally_counts_each_page_once_and_shuffles_only_counts(redelivered_pages):
+    tally = tally_entries(redelivered_pages)
+    assert shuffled_rows(tally) == [6]
+    assert dict(tally.groupBy("first_name").sum("entries").collect()) == {"Zoë": 50, "Ana": 50}
+
+
+def test_a_load_decodes_the_pages_once_for_both_its_lookups_and_its_audit(spark, tmp_path, redelivered_pages):
+    class Watched(RecordedNameService):
+        def answers(self, pairs):
+            assert "envelope" not in plan_of(pairs)
+            return super().answers(pairs)
+
+    sources = RecordedPersonService(redelivered_pages), Watched(frame(spark, "name_calls", [call(1), call(2, "Ana")]))
+    result = load(frame(spark, "load_runs", [run(1)]), *sources, Table(spark, str(tmp_path / "people")))
+    assert tuple(result.published) == (1, "saved", 100, 100, 100, 20)

@@ -6,6 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.plans.publish.loader import load_snapshot
+from rollbook.plans.publish.updates import refresh_stored_predictions, upsert_people
+from rollbook.schemas import DATASET
 from rollbook.sources import tables
 from rollbook.sources.commits import CommitLog, ConcurrentWriteError
 from rollbook.sources.datasets import read_table, stored_table
@@ -102,13 +105,17 @@ def test_a_delivery_is_published_whole_or_not_at_all(spark, tmp_path):
     assert {name: ids(rows) for name, rows in delivery.read().items()} == {"a": [0], "b": []}
 
 
-def test_published_people_are_read_with_unique_row_ids(spark, tmp_path):
-    data_dir = write_dataset(tmp_path, people=[{"row_id": 70 + age, "age": age} for age in range(9)])
+def test_every_job_starts_from_the_published_rows(spark, tmp_path):
+    people = [{"row_id": 70 + age, "age": age} for age in range(9)]
+    data_dir = write_dataset(tmp_path, **{**dict.fromkeys(DATASET, []), "people": people})
     table = stored_table(spark, data_dir)
-    assert read_table(spark, data_dir, "people").agg(F.min("row_id")).first()[0] == 70
+    assert read_table(spark, data_dir, "people").count() == 9
 
-    table.replace(table.read().union(table.read()).repartition(3))
-    assert read_table(spark, data_dir, "people").select("row_id").distinct().count() == 18
+    table.replace(table.read().where("age > 6").repartition(3))
+    assert_same_rows(read_table(spark, data_dir, "people").select("row_id", "age"), [(77, 7), (78, 8)])
+    assert_same_rows(upsert_people(spark, data_dir).select("row_id", "age"), [(77, 7), (78, 8)])
+    assert_same_rows(refresh_stored_predictions(spark, data_dir).select("row_id"), [(77,), (78,)])
+    assert_same_rows(load_snapshot(spark, data_dir).select("age"), [(7,), (8,)])
 
 
 def test_a_block_removes_its_own_scratch_and_no_other(spark):
