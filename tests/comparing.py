@@ -8,9 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rollbook.schemas import DATASET
-from rollbook.sources.datasets import table_path
-
 
 def open_dataset(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a dataset folder."""
@@ -18,9 +15,8 @@ def open_dataset(data_dir: str) -> duckdb.DuckDBPyConnection:
     # DuckDB lowers letter by letter, and so misses Unicode's rules that depend on context, as for a final sigma.
     connection.create_function("unicode_lower", lambda text: text.lower(), ["VARCHAR"], "VARCHAR")
     connection.execute("CREATE MACRO lower(text) AS unicode_lower(text)")
-    for name in DATASET:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

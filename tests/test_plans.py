@@ -78,11 +78,8 @@ def test_a_hot_name_is_split_between_the_tasks_of_the_enrichment_join(spark, awk
 def shuffled_rows(rows):
     """How many rows each shuffle of a query took in, once it has run."""
     rows.collect()
-    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", formatted_plan_of(rows))]
-
-
-def formatted_plan_of(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)]
 
 
 @pytest.fixture
