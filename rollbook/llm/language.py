@@ -21,6 +21,8 @@ from rollbook.operators.joins import lookup_join
 from rollbook.sources.scratch import stage, stage_counted
 
 UNDETERMINED = "und"
+# A run of letters with more bytes than this counts as several words.
+LONGEST_WORD = 128
 # The kinds of features in the order of the backoff: whole words, and then n-grams by their length.
 _WORD = 0
 _LEVELS = (_WORD, 5, 4, 3, 2, 1)
@@ -50,7 +52,8 @@ class _Level:
         known = np.bincount(words, minlength=len(scores))
         sizes = np.diff(self.offsets)[found]
         words, entries = np.repeat(words, sizes), arrays.ranges(self.offsets[found], sizes)
-        np.add.at(scores.reshape(-1), words * scores.shape[1] + self.languages[entries], self.gains[entries] / known[words])
+        cells = words * scores.shape[1] + self.languages[entries]
+        np.add.at(scores.reshape(-1), cells, self.gains[entries] / known[words])
         return known > 0
 
 
@@ -65,7 +68,7 @@ class LanguageModel:
         """Each text's ``lang_pred`` and ``score``."""
         if not len(self.languages):
             return arrays.as_structs(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
-        words = letter_words(texts)
+        words = letter_words(texts, LONGEST_WORD)
         owners = words.owners
         by_language = self._word_scores(words.vocabulary).T
         totals = np.array([np.bincount(owners, scores[words.ids], len(texts)) for scores in by_language], float)
@@ -77,10 +80,12 @@ class LanguageModel:
         )
 
     def _word_scores(self, vocabulary: pa.Array) -> np.ndarray:
-        scores, unscored = np.zeros((len(vocabulary), len(self.languages))), np.arange(len(vocabulary))
-        for level, known in self.levels.items():
-            features, owners = _features(vocabulary.take(unscored), level)
-            unscored = unscored[~known.add_means(scores, unscored[owners], features)[unscored]]
+        scores = np.zeros((len(vocabulary), len(self.languages)))
+        for chunk in arrays.bounded_slices(arrays.flat_bytes(vocabulary)[1], CHUNK_BYTES // 2):
+            unscored = np.arange(chunk.stop - chunk.start)
+            for level, known in self.levels.items():
+                features, owners = _features(vocabulary[chunk].take(unscored), level)
+                unscored = unscored[~known.add_means(scores[chunk], unscored[owners], features)[unscored]]
         return scores
 
 
@@ -117,7 +122,8 @@ def learn_languages(
     frequent = lookup_join(features, totals, ["lang", "level"]).where(share >= least_share)
     entries = frequent.select("lang", "level", "feature", F.log(share / floor).alias("gain")).toArrow()
     names = entries["lang"].unique().sort()
-    return LanguageModel(names, {level: _Level.of(entries.filter(pc.field("level") == level), names) for level in _LEVELS})
+    levels = {level: _Level.of(entries.filter(pc.field("level") == level), names) for level in _LEVELS}
+    return LanguageModel(names, levels)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -160,7 +166,7 @@ def _features(words: pa.Array, level: int) -> tuple[pa.Array, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, rows in _by_language(batches, "text"):
-        words = letter_words(rows["text"])
+        words = letter_words(rows["text"], LONGEST_WORD)
         yield _counts(lang, _WORD, words.vocabulary, np.bincount(words.ids))
 
 

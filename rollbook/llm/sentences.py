@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rollbook.llm import arrays
-from rollbook.llm.words import NON_SPACE, Words, split_words
+from rollbook.llm.words import NON_SPACE, Words, cut_long, split_words
 
 LONGEST_SENTENCE = 32
+LONGEST_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
     """End a sentence at a line break, after a word that ends in ``.``, ``!`` or ``?``, or at ``LONGEST_SENTENCE``.
 
     A word is the letters between white space in lower case, so ``W.o-r*d`` reads as ``word``. So does ``w o r d``:
-    three or more single letters in a row are joined.
+    three or more single letters in a row are joined. A word is cut after ``LONGEST_WORD`` bytes.
     """
     tokens = split_words(pc.replace_substring(texts, "\n", " . "), NON_SPACE)
     letters = pc.utf8_lower(pc.replace_substring_regex(tokens.vocabulary, r"\PL+", ""))
@@ -38,7 +39,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     follows_single = is_single & np.roll(is_single, 1) & ~arrays.changes(text)
     starts = np.flatnonzero(~(follows_single & (np.roll(follows_single, 1) | np.roll(follows_single, -1))))
     data, offsets = arrays.flat_bytes(letters.take(tokens.ids[kept]))
-    words = arrays.as_strings(data, np.append(offsets[starts], len(data))).dictionary_encode()
+    offsets, uncut = cut_long(data, np.append(offsets[starts], len(data)), LONGEST_WORD)
+    words, starts = arrays.as_strings(data, offsets).dictionary_encode(), starts[uncut]
 
     places = np.arange(len(starts))
     opens = (places - np.maximum.accumulate(places * arrays.changes(sentence[starts]))) % LONGEST_SENTENCE == 0

@@ -7,6 +7,7 @@ takes one step of the Viterbi forward pass for each new node, and reads a pre-to
 
 import math
 import re
+from collections import deque
 from collections.abc import Mapping
 
 import numpy as np
@@ -23,6 +24,11 @@ MAX_NODES = 400_000
 # How SentencePiece writes a space, and how much worse than its worst piece it rates an unknown character.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
+_CHARACTER_BITS = 21
+
+# A node's number, and the score and token count of the best segmentation of its prefix.
+_Node = tuple[int, float, int]
+_ROOT = (0, 0.0, 0)
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -59,7 +65,7 @@ def count_tokens(
 
 
 class PrefixTrie:
-    """Pre-tokens by their characters. Each node has the score and length of the best segmentation of its prefix."""
+    """Pre-tokens by their characters. A child is found under its parent's number and its character."""
 
     def __init__(self, scores: Mapping[str, float], max_nodes: int = MAX_NODES) -> None:
         if spanning := [piece for piece in scores if re.search("[^ ] ", piece)]:
@@ -68,8 +74,9 @@ class PrefixTrie:
         endings = {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))}
         self._piece_scores = {**endings, **scores}
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        self._longest_piece = max(map(len, scores), default=1)
         self._max_nodes = max_nodes
-        self._clear()
+        self._children: dict[int, _Node] = {}
 
     def __len__(self) -> int:
         return len(self._children)
@@ -81,35 +88,33 @@ class PrefixTrie:
         return pa.array(np.diff(arrays.offsets_of(counts[pre_tokens.ids])[pre_tokens.offsets]))
 
     def insert(self, pre_token: str) -> int:
-        """Add the nodes that a pre-token lacks, and give its number of tokens."""
-        if len(self._children) >= self._max_nodes:
-            self._clear()
-        children, node, path = self._children, 0, [0]
-        for character in pre_token:
-            edge = node << 21 | ord(character)
+        """Add the nodes that a pre-token lacks, as far as there is room, and give its number of tokens."""
+        children, node = self._children, _ROOT
+        if len(children) >= self._max_nodes:
+            children.clear()
+        ancestors = deque(maxlen=self._longest_piece)
+        for end, character in enumerate(pre_token, 1):
+            ancestors.appendleft(node)
+            edge = node[0] << _CHARACTER_BITS | ord(character)
             if (node := children.get(edge)) is None:
-                node = children[edge] = self._forward(pre_token, path)
-            path.append(node)
-        return self._counts[node]
-
-    def _forward(self, pre_token: str, path: list[int]) -> int:
-        """A new node after ``path``: the best of all pieces that end there, each added to the node before it."""
-        end, piece_scores, scores = len(path), self._piece_scores, self._scores
-        best, count = -math.inf, 0
-        if piece_scores.get(pre_token[end - 1], best) == best:
-            best = scores[path[-1]] + self._unknown_score
-            count = self._counts[path[-1]] + len(pre_token[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            if (piece_score := piece_scores.get(pre_token[start:end])) is None:
+                node = (len(children) + 1, *self._forward(pre_token, end, ancestors))
+                if len(children) < self._max_nodes:
+                    children[edge] = node
+        return node[2]
+
+    def _forward(self, pre_token: str, end: int, ancestors: deque[_Node]) -> tuple[float, int]:
+        """The best of all pieces that end at ``end``, each added to the ancestor at which it begins."""
+        best, best_count, start = -math.inf, 0, end
+        if self._piece_scores.get(pre_token[end - 1], best) == best:
+            _, score, count = ancestors[0]
+            best, best_count = score + self._unknown_score, count + len(pre_token[end - 1].encode())
+        for _, score, count in ancestors:
+            start -= 1
+            if (piece_score := self._piece_scores.get(pre_token[start:end])) is None:
                 break
-            if (score := scores[path[start]] + piece_score) >= best:
-                best, count = score, self._counts[path[start]] + 1
-        scores.append(best)
-        self._counts.append(count)
-        return len(scores) - 1
-
-    def _clear(self) -> None:
-        self._children, self._scores, self._counts = {}, [0.0], [0]
+            if score + piece_score >= best:
+                best, best_count = score + piece_score, count + 1
+        return best, best_count
 
 
 def _pre_tokens(texts: pa.Array) -> Words:

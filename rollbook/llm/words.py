@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rollbook.llm.arrays import as_strings, flat_bytes, owners
+from rollbook.llm.arrays import as_strings, flat_bytes, owners, ranges
 
 # The UTF-8 bytes of which words may consist.
 _BEYOND_ASCII = bytes(range(0x80, 0x100))
@@ -41,8 +41,8 @@ class Words:
         return owners(self.sizes)
 
 
-def split_words(texts: pa.Array, alphabet: bytes) -> Words:
-    """The longest runs of bytes from ``alphabet`` in each text, with A to Z in lower case."""
+def split_words(texts: pa.Array, alphabet: bytes, longest: int | None = None) -> Words:
+    """The runs of bytes from ``alphabet`` in each text, with A to Z in lower case. See :func:`cut_long`."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     inside = np.frombuffer(data.tobytes().translate(bytes(byte in alphabet for byte in range(0x100))), bool)
     begins = inside.copy()
@@ -51,14 +51,26 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     begins[text_starts] = inside[text_starts]
 
     kept = np.flatnonzero(inside)
-    starts = np.flatnonzero(begins[kept])
-    return Words.of(as_strings(data[kept], np.append(starts, len(kept))), np.searchsorted(kept[starts], offsets))
+    data, word_offsets = data[kept], np.append(np.flatnonzero(begins[kept]), len(kept))
+    if longest:
+        word_offsets = cut_long(data, word_offsets, longest)[0]
+    return Words.of(as_strings(data, word_offsets), np.searchsorted(kept[word_offsets[:-1]], offsets))
 
 
-def letter_words(texts: pa.Array) -> Words:
-    """The longest runs of letters and combining marks of any script, in lower case."""
+def letter_words(texts: pa.Array, longest: int) -> Words:
+    """The runs of letters and combining marks of any script, in lower case. See :func:`cut_long`."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM]+", " ")
-    return split_words(spaced, _ALPHABETIC)
+    return split_words(spaced, _ALPHABETIC, longest)
+
+
+def cut_long(data: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut words between characters, about every ``longest`` bytes. Gives the offsets and the word of each piece."""
+    counts = -(-np.diff(offsets) // longest)
+    words = owners(counts)
+    starts = offsets[words] + longest * ranges(np.zeros_like(counts), counts)
+    while len(within_character := np.flatnonzero(data[starts] & 0xC0 == 0x80)):
+        starts[within_character] -= 1
+    return np.append(starts, len(data)), words
 
 
 def positions_in(vocabulary: pa.Array, words: pa.Array) -> np.ndarray:
