@@ -70,7 +70,8 @@ class ChatEncoder:
         formatted, trained = self._render(turns)
         encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
         tokens = np.array(encoding.offsets, np.int64).reshape(-1, 2)
-        firsts, ends = np.searchsorted(tokens[:, 1], trained[:, 0], "right"), np.searchsorted(tokens[:, 0], trained[:, 1])
+        firsts = np.searchsorted(tokens[:, 1], trained[:, 0], "right")
+        ends = np.searchsorted(tokens[:, 0], trained[:, 1])
         mask = np.zeros(len(tokens), bool)
         mask[arrays.ranges(firsts, ends - firsts)] = True
         return formatted, np.array(encoding.ids, np.int32), mask

@@ -45,7 +45,7 @@ class Similarity:
             for bands in range(1, MOST_BANDS + 1):
                 if (1 - self.threshold**length) ** bands <= self.miss_probability:
                     return bands, length
-        raise ValueError(f"{MOST_BANDS} bands miss more than {self.miss_probability} at a similarity of {self.threshold}")
+        raise ValueError(f"{MOST_BANDS} bands are too few for {self}")
 
     def least_matches(self) -> list[int]:
         """After each batch, the fewest equal hashes with which a pair stays in the test."""
@@ -72,7 +72,7 @@ class Shingles:
     def __init__(self, texts: pa.Array, length: int) -> None:
         words = split_words(texts, NON_SPACE)
         padding = np.maximum(length - words.sizes, 0)
-        self._length, self._vocabulary = length, words.vocabulary
+        self._length, self._vocabulary = length, words.vocabulary.cast(pa.large_binary())
         self._tokens = np.insert(words.ids + 1, np.repeat(words.offsets[1:], padding), 0)
         self._counts = np.where(words.sizes > 0, words.sizes + padding - length + 1, 0)
         self._starts = arrays.ranges(arrays.offsets_of(words.sizes + padding)[:-1], self._counts)
@@ -89,7 +89,7 @@ class Shingles:
 
     def signatures(self, hashes: int, seed: int) -> np.ndarray:
         """For each text, its least shingle under each of so many random permutations."""
-        by_word = (xxhash.xxh3_64_intdigest(word, seed) for word in self._vocabulary.cast(pa.large_binary()).to_pylist())
+        by_word = (xxhash.xxh3_64_intdigest(word, seed) for word in self._vocabulary.to_pylist())
         word_hashes = np.array([0, *by_word], np.uint64)[self._tokens]
         mixed = np.zeros(len(self._starts), np.uint64)
         for step in range(self._length):

@@ -29,6 +29,8 @@ BLOCK_BYTES = 2 << 20
 # What a member of a block weighs beside its text. It bounds the number of short texts in a block.
 _MEMBER_BYTES = 1024
 _SKETCH_CHUNK_BYTES = 1 << 20
+_SKETCH = "n_shingles bigint, buckets array<bigint>"
+_SEAT = ("root", "bands", "block", "other_block")
 
 
 def near_duplicate_classes(
@@ -72,22 +74,22 @@ def _least_key() -> Column:
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_bytes: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the key of its component's ``keeper``."""
     texts = docs.select(_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    sketched = per_text(partial(sketch, similarity), "text", "n_shingles bigint, buckets array<bigint>", _SKETCH_CHUNK_BYTES)
+    sketched = per_text(partial(sketch, similarity), "text", _SKETCH, _SKETCH_CHUNK_BYTES)
     weight = (F.octet_length("text") + _MEMBER_BYTES).alias("weight")
     rows = stage(texts.select("key", weight, sketched.alias("sketch")).select("key", "weight", "sketch.*"), "sketches")
 
     by_text = rows.where(F.col("n_shingles") > 0).groupBy("key.digest")
-    nodes = by_text.agg(_least_key().alias("key"), F.first("weight").alias("weight"), F.first("buckets").alias("buckets"))
+    nodes = by_text.agg(_least_key().alias("key"), *(F.first(name).alias(name) for name in ("weight", "buckets")))
     nodes = stage(nodes.drop("digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     rooted = _with_roots(nodes.select("node", "key"), _components(_suspects(nodes, texts), similarity, block_bytes))
     keepers = lookup_join(rooted, rooted.groupBy("root").agg(_least_key().alias("keeper")), ["root"])
-    classed = lookup_join(rows.withColumn("digest", F.col("key.digest")), keepers.select("key.digest", "keeper"), ["digest"])
+    classed = lookup_join(rows.select("*", "key.digest"), keepers.select("key.digest", "keeper"), ["digest"])
     return classed.select("key", "n_shingles", F.coalesce("keeper", "key").alias("keeper"))
 
 
 def _suspects(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row for each node in each group: ``pivot``, a bit for each of its ``bands`` there, ``weight`` and ``text``."""
+    """A row for each node in each group: ``pivot``, a bit for each of its ``bands`` there, ``weight``, ``text``."""
     entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = lookup_join(entries, stage(buckets.where(F.col("size") > 1).drop("size"), "buckets"), ["bucket"], "inner")
@@ -145,7 +147,7 @@ def _with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _links(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """A spanning forest of the links in each tile, between the ``root`` values of its members."""
     low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
-    member = F.struct("root", "bands", "block", "other_block", "text")
+    member = F.struct(*_SEAT, "text")
     tiles = seated.groupBy("pivot", low, high).agg(F.collect_list(member).alias("members")).select("members")
     return stage(tiles.mapInArrow(partial(_link_tiles, similarity), "left bigint, right bigint"), "links")
 
@@ -161,7 +163,7 @@ def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> It
 
 def _spanning_links(similarity: Similarity, tiles: pa.Array) -> Iterator[tuple[int, int]]:
     members, offsets = tiles.flatten(), arrays.offsets_of(tiles.value_lengths().to_numpy())
-    root, bands, block, other_block = (members.field(name).to_numpy() for name in ("root", "bands", "block", "other_block"))
+    root, bands, block, other_block = (members.field(name).to_numpy() for name in _SEAT)
     verifier, component = Verifier(similarity, members.field("text")), root.copy()
     for start, end in zip(offsets, offsets[1:]):
         tile = component[start:end]

@@ -28,7 +28,9 @@ class SuffixArray:
         nearest = np.clip(place - (before > after), 0, len(self.starts) - 1)
         return np.maximum(before, after), self.starts[nearest]
 
-    def occurrences(self, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def occurrences(
+        self, patterns: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each stretch of ``patterns``, the first place in the array that begins with it and how many do."""
         first = self._bisect(patterns, starts, lengths, past_equals=False)[0]
         return first, self._bisect(patterns, starts, lengths, past_equals=True)[0] - first

@@ -4,15 +4,11 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.definitions import definition
-from tests.comparing import assert_same_rows
-
 TABLES = {
     "documents": pa.schema(
         {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -72,16 +68,5 @@ def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that the named SQL gives. It may have further columns."""
-    with duckdb.connect() as connection:
-        for view in TABLES:
-            connection.read_parquet(f"{data_dir}/{view}.parquet").create_view(view)
-        wanted = connection.sql(definition(name)).to_arrow_table()
-    got = result.select(*wanted.schema.names).toArrow()
-    assert got.schema.types == wanted.schema.types
-    assert_same_rows(zip(*got.to_pydict().values()), zip(*wanted.to_pydict().values()))
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

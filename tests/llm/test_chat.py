@@ -52,7 +52,7 @@ def test_the_mask_can_include_the_end_of_a_turn():
 
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark, encoder):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     turns = corpora.with_clashing_columns(frame(spark, "conversations", [*rows, (None, 0, "assistant", "hi")]))
     assert {row.conv_id: parse(row.formatted) for row in format_chats(turns, encoder).collect()} == {
         1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],

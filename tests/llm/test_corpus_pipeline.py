@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from rollbook.sources.scratch import stage
+from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose
 
@@ -38,7 +39,7 @@ def test_each_stage_decides_on_what_the_last_one_kept(spark, corpus_dir):
     corpora.assert_clashing_columns_survive(docs)
 
     places = ("shard", "slot", "doc_id")
-    assert sorted(corpus_pipeline.run(spark, corpus_dir).select(*places).collect()) == sorted(docs.select(*places).collect())
+    assert_same_rows(corpus_pipeline.run(spark, corpus_dir).select(*places), docs.select(*places))
 
 
 def test_an_empty_corpus_gives_empty_shards(spark, tmp_path):

@@ -18,9 +18,10 @@ def index(spark, tmp_path):
 
 def test_the_largest_id_stays_and_only_identical_texts_are_equal(spark, index):
     long = "x" * 3_000_000
-    rows = [(1, "a"), (4, "a"), (None, "a"), (2, "A"), (3, "a "), (5, None), (6, ""), (7, long), (7, long), (8, f"{long}y")]
+    rows = [(1, "a"), (4, "a"), (None, "a"), (2, "A"), (3, "a "), (5, None), (6, "")]
+    rows += [(7, long), (7, long), (8, f"{long}y"), (None, "b")]
     assert_same_rows(
-        index.add(frame(spark, "documents", [*rows, (None, "b")])).drop("digest"),
+        index.add(frame(spark, "documents", rows)).drop("digest"),
         [
             (1, 4, 3, False),
             (4, 4, 3, True),

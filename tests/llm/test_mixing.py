@@ -58,7 +58,7 @@ def test_copies_are_the_floor_of_the_rate_and_a_seeded_draw(spark):
 
 
 def test_odd_rows_are_copied_like_any_others(spark):
-    rows = [(1, "a b", None, None), (1, "a b", None, None), (None, None, None, None), (None, "c " * 400_000, None, None)]
+    rows = [*[(1, "a b", None, None)] * 2, (None, None, None, None), (None, "c " * 400_000, None, None)]
     docs = corpora.with_clashing_columns(frame(spark, "documents", [*rows, (2, " \n", None, "wordless")]))
     mixed = mix(docs, set_targets(source_sizes(docs, word_count("text")), repeating_weights([1]), epochs=2))
     assert mixed.columns == docs.columns

@@ -3,11 +3,13 @@
 import zlib
 from collections import Counter
 from hashlib import sha256
+from itertools import count, cycle
 
 import pytest
 
+from rollbook.definitions import definition
 from rollbook.llm import queries
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -23,7 +25,7 @@ REPORTS = [
     queries.tokens_per_document,
 ]
 ODD_ROWS = [
-    *((number, text, [None, "en", "de"][number % 3], [None, "web"][number % 2]) for number, text in enumerate(ODD_TEXTS)),
+    *zip(count(), ODD_TEXTS, cycle([None, "en", "de"]), cycle([None, "web"])),
     *[(20, prose(1, 200), "en", "web")] * 2,
     (20, prose(2, 200), "de", "books"),
     (None, prose(1, 190)),
@@ -60,7 +62,7 @@ def test_empty_tables_give_no_rows(spark, tmp_path, report):
 @pytest.mark.parametrize("report", [queries.benchmark_overlap, queries.exact_copies])
 def test_report_gives_the_rows_of_its_sql(spark, request, report, folder):
     data_dir = request.getfixturevalue(folder)
-    corpora.assert_matches_definition(report(spark, data_dir), report.__name__, data_dir)
+    assert_matches_sql(report(spark, data_dir), definition(report.__name__), data_dir)
 
 
 def test_repeated_bytes_equal_brute_force(spark, small_dir, sample):

@@ -90,7 +90,8 @@ def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
 def test_odd_texts_score_low_and_other_columns_survive(spark, model):
     found = scores(spark, model, [*ODD_TEXTS, "q" * 300_000])
     assert found[:4] == [0.0] * 4 and all(0 <= score < 0.5 for score in found)
-    corpora.assert_clashing_columns_survive(score_toxicity(corpora.with_clashing_columns(documents(spark, ["x"])), model))
+    docs = corpora.with_clashing_columns(documents(spark, ["x"]))
+    corpora.assert_clashing_columns_survive(score_toxicity(docs, model))
 
 
 def test_one_insulting_sentence_that_many_documents_share_is_learned(spark):
