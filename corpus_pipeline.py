@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and the corpus folde
 last return the columns that they were given, so any of them can be run, inspected or repeated by itself.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.columns import word_count
@@ -12,8 +14,9 @@ from rollbook.llm.language import keep_identified, learn_languages
 from rollbook.llm.mixing import mix
 from rollbook.llm.near_duplicates import drop_near_duplicates
 from rollbook.llm.queries import SHARD_COUNT, read_corpus_table, standard_targets
-from rollbook.llm.sharding import assign_shards
-from rollbook.sources.scratch import stage
+from rollbook.llm.sharding import assign_shards, write_shards
+from rollbook.session import build_session
+from rollbook.sources.scratch import own_scratch, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    with build_session() as spark, own_scratch(spark):
+        write_shards(run(spark, options.corpus), options.output)
+
+
+if __name__ == "__main__":
+    main()
