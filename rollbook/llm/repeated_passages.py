@@ -5,10 +5,11 @@ suffixes at anchors travel (see :mod:`rollbook.llm.anchors`), each with the byte
 that its windows need, and only if some other suffix has the same lead. No repeat is lost by that, and hashes never
 decide that two windows are equal.
 
-Splitters drawn from a sample cut the suffixes into buckets of equal size by their leading bytes. Each bucket is
-sorted by multikey quicksort, forwards and backwards, and two windows are equal if they agree far enough in both
-orders. Suffixes that share a very common passage span many buckets. Windows that could have their equal across
-a boundary are therefore handed on, one of each kind, and compared in buckets that are cut the other way.
+Splitters drawn from a sample partition the suffixes by their leads, and each task cuts its range into buckets of
+bounded size. A bucket is sorted by multikey quicksort, forwards and backwards, and two windows are equal if they
+agree far enough in both orders. The lead of a very common passage is **crowded**: it is split by the bytes after it,
+and spans many buckets. Its windows that could have their equal across a boundary are handed on, one of each kind,
+and compared in buckets that are split by the bytes before it.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from rollbook.sources.scratch import stage, stage_counted
 WINDOW = 400
 BUCKET_BYTES = 16 << 20
 
+# A lead is crowded if its suffixes fill more than this share of a bucket.
+_CROWDED_SHARE = 1 / 128
 # Where a suffix stands in its text. In a periodic stretch it recurs all the way from ``first`` to ``last``.
 _PLACES = "array<struct<first: bigint, last: bigint>>"
 _ARROW_PLACES = pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()}))
@@ -52,7 +55,8 @@ def remove_repeats(
         raise ValueError("window must be positive")
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
     texts = docs.select(key.alias("key"), _as_bytes(F.col(text_column)).alias("bytes"))
-    spans = _repeated_spans(_suffixes_worth_sorting(texts, window), window, bucket_bytes)
+    bucket_size = max(bucket_bytes // (2 * window), 1)
+    spans = _repeated_spans(_suffixes_worth_sorting(texts, window, bucket_size), window, bucket_size)
 
     # Only texts that lose something are sent to Python.
     whole, removed = _as_bytes(F.col("row")[text_column]), F.col("spans")
@@ -68,28 +72,32 @@ def _as_bytes(text: Column) -> Column:
     return or_empty(text).cast("binary")
 
 
-def _suffixes_worth_sorting(texts: DataFrame, window: int) -> DataFrame:
+def _suffixes_worth_sorting(texts: DataFrame, window: int, bucket_size: int) -> DataFrame:
     """The anchored suffixes whose lead is not the only one with its hash."""
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     leads = stage(texts.mapInArrow(partial(_count_leads, window), f"{key}, lead bigint, count bigint"), "leads")
     repeated = leads.groupBy("lead").agg(F.sum("count").alias("total")).where(F.col("total") > 1)
-    wanted = lookup_join(leads, repeated, ["lead"], "left_semi").groupBy("key").agg(F.collect_set("lead").alias("leads"))
+    wanted = lookup_join(leads, repeated, ["lead"], "inner").groupBy("key").agg(
+        F.collect_set("lead").alias("leads"),
+        F.collect_set(F.when(F.col("total") > bucket_size * _CROWDED_SHARE, F.col("lead"))).alias("crowded_leads"),
+    )
     suspects = lookup_join(texts, stage(wanted, "repeated-leads"), ["key"], "inner")
-    return suspects.mapInArrow(partial(_cut_suffixes, window), f"{key}, places {_PLACES}, ahead binary, behind binary")
+    schema = f"{key}, places {_PLACES}, is_crowded boolean, ahead binary, behind binary"
+    return suspects.mapInArrow(partial(_cut_suffixes, window), schema)
 
 
-def _repeated_spans(suffixes: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(suffixes: DataFrame, window: int, bucket_size: int) -> DataFrame:
     """The merged ``spans`` of each ``key`` that has any."""
     lead, tiebreak = F.substring("ahead", 1, lead_length(window)), F.xxhash64("key", "places")
-    # A window that is left open twice agrees on both sides with suffixes at the edges of buckets. Their number
-    # depends on the buckets and not on the rows, so the last pass can keep each lead together.
-    cuts = {"ahead": ["ahead", tiebreak], "behind": [lead, "behind", tiebreak], None: [lead]}
     columns, schema = suffixes.columns, f"{suffixes.schema.toDDL()}, nearest bigint, farthest bigint"
     passes = []
-    for side, order in cuts.items():
-        suffixes, count = stage_counted(suffixes, "suffixes")
-        buckets = suffixes.repartitionByRange(1 + count * 2 * window // bucket_bytes, *order)
-        passes.append(stage(buckets.mapInArrow(partial(_compare_bucket, window, side), schema), "compared"))
+    # A window that is left open twice agrees on both sides with suffixes at the edges of buckets. Their number
+    # depends on the buckets and not on the rows, so the last pass can keep each lead together.
+    for side in ("ahead", "behind", None):
+        order = [lead, F.when(F.col("is_crowded"), F.struct(side, tiebreak))] if side else [lead]
+        ranges = stage(suffixes, "suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
+        compared = ranges.mapInArrow(partial(_compare_range, window, bucket_size, side), schema)
+        passes.append(stage(compared, "compared"))
         suffixes = passes[-1].where(F.col("ahead").isNotNull()).select(*columns)
 
     def covered(place: Column) -> Column:
@@ -121,19 +129,22 @@ def _cut_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         data, offsets = arrays.flat_bytes(chunk["bytes"])
         anchors, content = find_anchors(data, offsets, window), data.tobytes()
         wanted = np.isin(anchors.lead, chunk["leads"].flatten().to_numpy())
-        fields = (anchors.text, anchors.position - offsets[anchors.text], anchors.start, anchors.position, anchors.end)
+        crowded = np.isin(anchors.lead, chunk["crowded_leads"].flatten().to_numpy())
+        fields = (anchors.text, crowded, anchors.start, anchors.position, anchors.end)
         found = {}
-        for text, place, start, position, end in zip(*(field[wanted] for field in fields)):
-            places = found.setdefault((text, content[position:end], content[start:position][::-1]), [])
+        for text, is_crowded, start, position, end in zip(*(field[wanted].tolist() for field in fields)):
+            places = found.setdefault((text, is_crowded, content[position:end], content[start:position][::-1]), [])
+            place = position - offsets[text]
             if places and place - places[-1]["last"] <= window:
                 places[-1]["last"] = place
             else:
                 places.append({"first": place, "last": place})
-        rows, ahead, behind = zip(*found)
+        rows, crowded, ahead, behind = zip(*found)
         yield pa.record_batch(
             {
                 "key": chunk["key"].take(np.array(rows)),
                 "places": pa.array(found.values(), _ARROW_PLACES),
+                "is_crowded": pa.array(crowded),
                 "ahead": pa.array(ahead, pa.binary()),
                 "behind": pa.array(behind, pa.binary()),
             }
@@ -155,14 +166,30 @@ class _WindowRange:
         self.farthest[suffixes] = distance
 
 
-def _compare_bucket(window: int, side: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_range(
+    window: int, bucket_size: int, side: str | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's suffixes into buckets. Only a crowded lead that is ordered by a ``side`` may span two."""
+    held = []
+    for batch in batches:
+        rest = pa.concat_batches([*held, batch])
+        while len(rest) > (end := bucket_size):
+            if not (side and rest["is_crowded"][end].as_py()):
+                leads = pc.binary_slice(rest["ahead"][end - 1 :], 0, lead_length(window))
+                end += pc.equal(leads[1:], leads[0]).true_count
+            if end == len(rest):
+                break
+            yield _compare_bucket(rest[:end], window, side)
+            rest = rest[end:]
+        held = [rest]
+    yield from (_compare_bucket(bucket, window, side) for bucket in held)
+
+
+def _compare_bucket(bucket: pa.RecordBatch, window: int, side: str | None) -> pa.RecordBatch:
     """Give the range of each suffix's repeated windows, and keep its bytes as far as its open windows need them.
 
     The windows of a suffix all overlap, so the outermost repeated ones cover the same bytes as all of them.
     """
-    if not (batches := list(batches)):
-        return
-    bucket = pa.concat_batches(batches)
     repeated, left_open = _compare_windows(bucket, window, side)
 
     ahead, behind = [None] * len(bucket), [None] * len(bucket)
@@ -170,23 +197,23 @@ def _compare_bucket(window: int, side: str | None, batches: Iterator[pa.RecordBa
         ahead[row] = bucket["ahead"][row].as_py()[: window - left_open.nearest[row]]
         behind[row] = bucket["behind"][row].as_py()[: left_open.farthest[row]]
     compared = {
-        "key": bucket["key"],
-        "places": bucket["places"],
+        **{name: bucket[name] for name in ("key", "places", "is_crowded")},
         "ahead": pa.array(ahead, pa.binary()),
         "behind": pa.array(behind, pa.binary()),
         "nearest": pa.array(repeated.nearest, mask=~repeated.is_marked),
         "farthest": repeated.farthest,
     }
-    yield pa.record_batch(compared).filter(repeated.is_marked | left_open.is_marked)
+    return pa.record_batch(compared).filter(repeated.is_marked | left_open.is_marked)
 
 
 def _compare_windows(bucket: pa.RecordBatch, window: int, side: str | None) -> tuple[_WindowRange, _WindowRange]:
-    """The windows that have an equal in the bucket, and one of each kind that reaches its edge on the cut side."""
+    """The windows that have an equal in the bucket, and one of each crowded kind that reaches its edge."""
     lead, ahead, behind = lead_length(window), bucket["ahead"].cast(pa.binary()), bucket["behind"].cast(pa.binary())
     forwards = SortedStrings(ahead)
     backwards = SortedStrings(pc.binary_join_element_wise(pc.binary_slice(ahead, 0, lead), behind, b""))
     first, last = (field.to_numpy() for field in pc.list_element(bucket["places"], 0).flatten())
     recurs_in_its_text = (first != last) | (bucket["places"].value_lengths().to_numpy() > 1)
+    is_crowded = bucket["is_crowded"].to_numpy(zero_copy_only=False)
 
     repeated, left_open = _WindowRange(len(bucket)), _WindowRange(len(bucket))
     for distance in range(window - lead + 1):
@@ -200,7 +227,7 @@ def _compare_windows(bucket: pa.RecordBatch, window: int, side: str | None) -> t
         repeated.mark(suffixes[~is_alone | recurs_in_its_text[suffixes]], distance)
         if side:
             at_edge = front_at_edge if side == "ahead" else back_at_edge
-            left_open.mark(suffixes[is_first & at_edge[by_kind]], distance)
+            left_open.mark(suffixes[is_first & at_edge[by_kind] & is_crowded[suffixes]], distance)
     return repeated, left_open
 
 

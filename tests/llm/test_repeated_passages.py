@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -13,6 +14,8 @@ from rollbook.llm.anchors import find_anchors
 from rollbook.llm.arrays import flat_bytes
 from rollbook.llm.repeated_passages import remove_repeats
 from rollbook.llm.string_sort import SortedStrings
+from rollbook.sources.scratch import stage
+from tests.building import AS_ON_A_CLUSTER
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose
@@ -51,8 +54,9 @@ def test_a_passage_goes_everywhere_once_it_is_400_bytes_long(spark):
     ]
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(1, 400), (12, 2500), (24, 2500), (24, 1 << 20)])
-def test_repeats_equal_brute_force_however_the_buckets_are_cut(spark, as_on_a_cluster, window, bucket_bytes):
+@pytest.mark.parametrize(("window", "bucket_bytes"), [(1, 400), (12, 2500), (12, 20_000), (24, 2500), (24, 1 << 20)])
+def test_repeats_equal_brute_force_however_the_buckets_are_cut(spark, configure, window, bucket_bytes):
+    configure({**AS_ON_A_CLUSTER, "spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
     chance = random.Random(window)
     pieces = ["a", "b", "ab", "é", "\0", "common words", "ba" * 4]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 25))) for _ in range(120)] + ODD_TEXTS
@@ -66,13 +70,25 @@ def test_a_passage_of_most_documents_spans_buckets_and_leaves_little_for_the_las
     def margin():
         return "".join(chance.choices("xy", k=60))
 
-    staged, stage_counted = [], repeated_passages.stage_counted
-    monkeypatch.setattr(repeated_passages, "stage_counted", lambda *args: staged.append(stage_counted(*args)) or staged[-1])
+    def counting(rows, label):
+        staged = stage(rows, label)
+        sizes[label].append(staged.count())
+        return staged
+
+    sizes = defaultdict(list)
+    monkeypatch.setattr(repeated_passages, "stage", counting)
     texts = [margin() + passage + margin() for _ in range(1500)]
     wanted = brute_force.without_repeats(texts, 400)
     assert 100 < sum(bool(spans) for spans, _ in wanted) < 1400
     assert by_id(remove_repeats(documents(spark, texts), bucket_bytes=200_000), *FOUND) == wanted
-    assert staged[-1][1] < staged[0][1] / 5
+    assert sizes["suffixes"][-1] < sizes["suffixes"][0] / 5
+
+
+def test_an_ordinary_lead_is_never_cut_between_two_buckets(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    texts = [prose(seed, 30)[:100] for seed in range(3000)] * 2
+    found = remove_repeats(documents(spark, texts), window=100, bucket_bytes=301 * 200)
+    assert by_id(found, *FOUND) == [([(0, 100)], b"")] * 6000
 
 
 def test_very_long_and_periodic_texts(spark):
