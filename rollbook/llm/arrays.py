@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -64,6 +65,12 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of a string array without nulls, and how many each string has."""
+    text = flat_bytes(strings)[0].tobytes().decode()
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64), pc.utf8_length(strings).to_numpy()
+
+
 def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The strings that UTF-8 bytes and their offsets make."""
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

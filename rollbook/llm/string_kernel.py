@@ -74,10 +74,8 @@ class LandmarkKernel:
 def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word, code and weight of each distinct subsequence, a space on either side included. Words have norm 1."""
     space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
-    padded = pc.binary_join_element_wise(space, words, space, nothing)
-    text = arrays.flat_bytes(padded)[0].tobytes().decode()
-    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-    owners = arrays.owners(pc.utf8_length(padded).to_numpy())
+    characters, sizes = arrays.code_points(pc.binary_join_element_wise(space, words, space, nothing))
+    owners = arrays.owners(sizes)
 
     codes, tags = [], []
     for skipped in range(MOST_SKIPPED + 1):

@@ -1,16 +1,17 @@
 """Counting the tokens of a unigram tokenizer (Kudo, 2018) without producing them.
 
 The tokens of a text are its segmentation into pieces with the highest sum of scores. The best segmentation of a
-prefix does not depend on what follows it. So each task inserts the distinct pre-tokens that it meets into a trie,
-takes one step of the Viterbi forward pass for each new node, and reads a pre-token's count from its last node.
+prefix does not depend on what follows it. So a task puts the distinct pre-tokens of its texts into a trie, takes one
+step of the Viterbi forward pass for each node, level by level, and reads a pre-token's count from its last node.
 """
 
 import math
 import re
-from collections import deque
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,15 +21,13 @@ from rollbook.llm import arrays
 from rollbook.llm.columns import per_text
 from rollbook.llm.words import Words
 
-MAX_NODES = 400_000
+TRIE_BYTES = 4 << 20
 # How SentencePiece writes a space, and how much worse than its worst piece it rates an unknown character.
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_CHARACTER_BITS = 21
-
-# A node's number, and the score and token count of the best segmentation of its prefix.
-_Node = tuple[int, float, int]
-_ROOT = (0, 0.0, 0)
+# The least code points that take one, two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+_NODES_AT_ONCE = 1 << 14
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -52,69 +51,99 @@ def piece_scores(model: bytes) -> dict[str, float]:
 
 
 def count_tokens(
-    docs: DataFrame, scores: Mapping[str, float], text_column: str = "text", max_nodes: int = MAX_NODES
+    docs: DataFrame, scores: Mapping[str, float], text_column: str = "text", trie_bytes: int = TRIE_BYTES
 ) -> DataFrame:
     """Add ``n_tokens``, the length of each whole text's best segmentation into the pieces of ``scores``.
 
     As in SentencePiece, a space is put before the text, and a character without a piece costs a token per UTF-8 byte.
     Nothing is normalised and no special tokens are added. Null and empty texts have 0 tokens. Of segmentations that
-    tie, the one with the longer last piece wins. A task starts a new trie when it has ``max_nodes``, which bounds its
-    memory and changes no count.
+    tie, the one with the longer last piece wins. Texts share a trie up to ``trie_bytes``, which changes no count.
     """
-    return docs.withColumn("n_tokens", per_text(PrefixTrie(scores, max_nodes).count_texts, text_column, "bigint"))
+    return docs.withColumn("n_tokens", per_text(UnigramCounter(scores).count_texts, text_column, "bigint", trie_bytes))
 
 
 class PrefixTrie:
-    """Pre-tokens by their characters. A child is found under its parent's number and its character."""
+    """A node for each distinct prefix of some strings, numbered level by level. Node 0 is the empty prefix.
+
+    The strings lie sorted in ``characters``. Each node has a ``depth`` and the ``position`` of one occurrence of its
+    last character there, and ``terminals`` are the nodes of the whole strings.
+    """
+
+    def __init__(self, strings: pa.Array) -> None:
+        order = pc.sort_indices(strings).to_numpy()
+        self.characters, sizes = arrays.code_points(strings.take(order))
+        offsets, string, positions = arrays.offsets_of(sizes), arrays.owners(sizes), np.arange(len(self.characters))
+        depths = positions - offsets[string] + 1
 
-    def __init__(self, scores: Mapping[str, float], max_nodes: int = MAX_NODES) -> None:
+        # A string follows the path of the one before it up to their first difference, and adds nodes from there on.
+        size_before = np.append(0, sizes)[string]
+        differs = (depths > size_before) | (self.characters != self.characters[positions - size_before])
+        is_new = np.maximum.accumulate(np.where(differs, positions, -1)) >= offsets[string]
+        by_level = np.sort(depths << 32 | positions) & 0xFFFFFFFF
+        self._node_at = np.empty_like(positions)
+        self._node_at[by_level] = np.cumsum(is_new[by_level])
+
+        self.position = np.append(-1, by_level[is_new[by_level]])
+        self.depth = np.append(0, depths[self.position[1:]])
+        self.terminals = self._node_at[offsets[1:] - 1][np.argsort(order)]
+
+    def __len__(self) -> int:
+        return len(self.position)
+
+    def ancestors(self, nodes: np.ndarray, steps: int) -> np.ndarray:
+        """The node so many steps above each."""
+        return np.where(self.depth[nodes] > steps, self._node_at[self.position[nodes] - steps], 0)
+
+
+class UnigramCounter:
+    """A vocabulary, kept as the states that are passed when its pieces are read backwards."""
+
+    def __init__(self, scores: Mapping[str, float]) -> None:
         if spanning := [piece for piece in scores if re.search("[^ ] ", piece)]:
             raise ValueError(f"pieces must not reach into the next word, as {spanning[0]!r} does")
-        # Every ending of a piece is listed, so that the search for pieces can stop at the first one that is not.
-        endings = {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))}
-        self._piece_scores = {**endings, **scores}
+        endings = sorted({piece[start:] for piece in scores for start in range(len(piece))})
+        states = {ending: state for state, ending in enumerate(["", *endings], -1)}
+        self._steps = pd.Index([states[ending[1:]] << 21 | ord(ending[0]) for ending in endings], np.int64)
+        self._scores = np.array([scores.get(ending, -math.inf) for ending in endings])
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._longest_piece = max(map(len, scores), default=1)
-        self._max_nodes = max_nodes
-        self._children: dict[int, _Node] = {}
-
-    def __len__(self) -> int:
-        return len(self._children)
+        self._longest = max(map(len, scores), default=1)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
         pre_tokens = _pre_tokens(texts)
-        counts = np.array([self.insert(pre_token) for pre_token in pre_tokens.vocabulary.to_pylist()], np.int64)
+        trie = PrefixTrie(pre_tokens.vocabulary)
+        counts = self._forward(trie)[trie.terminals]
         return pa.array(np.diff(arrays.offsets_of(counts[pre_tokens.ids])[pre_tokens.offsets]))
 
-    def insert(self, pre_token: str) -> int:
-        """Add the nodes that a pre-token lacks, as far as there is room, and give its number of tokens."""
-        children, node = self._children, _ROOT
-        if len(children) >= self._max_nodes:
-            children.clear()
-        ancestors = deque(maxlen=self._longest_piece)
-        for end, character in enumerate(pre_token, 1):
-            ancestors.appendleft(node)
-            edge = node[0] << _CHARACTER_BITS | ord(character)
-            if (node := children.get(edge)) is None:
-                node = (len(children) + 1, *self._forward(pre_token, end, ancestors))
-                if len(children) < self._max_nodes:
-                    children[edge] = node
-        return node[2]
-
-    def _forward(self, pre_token: str, end: int, ancestors: deque[_Node]) -> tuple[float, int]:
-        """The best of all pieces that end at ``end``, each added to the ancestor at which it begins."""
-        best, best_count, start = -math.inf, 0, end
-        if self._piece_scores.get(pre_token[end - 1], best) == best:
-            _, score, count = ancestors[0]
-            best, best_count = score + self._unknown_score, count + len(pre_token[end - 1].encode())
-        for _, score, count in ancestors:
-            start -= 1
-            if (piece_score := self._piece_scores.get(pre_token[start:end])) is None:
-                break
-            if score + piece_score >= best:
-                best, best_count = score + piece_score, count + 1
-        return best, best_count
+    def _forward(self, trie: PrefixTrie) -> np.ndarray:
+        """The number of tokens in the best segmentation of each node's prefix."""
+        best, counts = np.zeros(len(trie)), np.zeros(len(trie), np.int64)
+        for first in range(1, len(trie), _NODES_AT_ONCE):
+            nodes = np.arange(first, min(first + _NODES_AT_ONCE, len(trie)))
+            origins, scores, tokens = self._last_pieces(trie, nodes)
+            for start, end in pairwise([*np.flatnonzero(arrays.changes(trie.depth[nodes])).tolist(), len(nodes)]):
+                chosen = np.arange(start, end), (best[origins[start:end]] + scores[start:end]).argmax(axis=1)
+                level, origin = slice(first + start, first + end), origins[chosen]
+                best[level], counts[level] = best[origin] + scores[chosen], counts[origin] + tokens[chosen]
+        return counts
+
+    def _last_pieces(self, trie: PrefixTrie, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node and length, longest first: where a last piece would begin, its score and its tokens."""
+        shape, positions = (len(nodes), self._longest), trie.position[nodes]
+        origins, scores, tokens = np.zeros(shape, np.int64), np.full(shape, -math.inf), np.ones(shape, np.int8)
+        origins[:, -1], scores[:, -1] = trie.ancestors(nodes, 1), self._unknown_score
+        tokens[:, -1] = np.searchsorted(_UTF8_STEPS, trie.characters[positions], "right")
+
+        rows, states = np.arange(len(nodes)), np.full(len(nodes), -1)
+        for length in range(1, self._longest + 1):
+            states = self._steps.get_indexer(states << 21 | trie.characters[positions[rows] - length + 1])
+            goes_on = (states >= 0) & (trie.depth[nodes[rows]] >= length)
+            rows, states = rows[goes_on], states[goes_on]
+            is_piece = self._scores[states] > -math.inf
+            found = rows[is_piece], -length
+            origins[found] = trie.ancestors(nodes[rows[is_piece]], length)
+            scores[found], tokens[found] = self._scores[states[is_piece]], 1
+        return origins, scores, tokens
 
 
 def _pre_tokens(texts: pa.Array) -> Words:

@@ -1,5 +1,6 @@
 """Token counts, against all segmentations and against an independent unigram tokenizer."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from rollbook.llm.queries import PIECE_VOCABULARY, tokens_per_document
-from rollbook.llm.token_counts import PrefixTrie, count_tokens, piece_scores
+from rollbook.llm.token_counts import PrefixTrie, UnigramCounter, count_tokens, piece_scores
 from rollbook.llm.vocabularies import read_vocabulary
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
@@ -36,28 +37,27 @@ def segmentations(text: str) -> list[list[str]]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("ab", max_size=10), max_size=12), st.sampled_from([3, 1000]))
-def test_counts_are_those_of_the_best_of_all_segmentations(words, max_nodes):
-    trie = PrefixTrie(PIECES, max_nodes)
-    for word in words:
-        best = max(segmentations(f" {word}"), key=lambda pieces: sum(map(PIECES.get, pieces)))
-        assert trie.insert(f" {word}") == len(best)
+@given(st.lists(st.text("ab ", min_size=1, max_size=10), max_size=12))
+def test_counts_are_those_of_the_best_of_all_segmentations(texts):
+    best = [max(segmentations(f" {text}"), key=lambda pieces: sum(map(PIECES.get, pieces))) for text in texts]
+    assert UnigramCounter(PIECES).count_texts(pa.array(texts, pa.string())).to_pylist() == list(map(len, best))
 
 
-def test_a_shared_prefix_is_computed_once():
-    trie = PrefixTrie(PIECES)
-    assert [trie.insert(word) for word in (" abab", " abaa", " ab", " abab")] == [2, 4, 2, 2]
-    assert len(trie) == 6
+def test_a_shared_prefix_is_one_node():
+    trie = PrefixTrie(pa.array(["abab", "b", "abaa", "ab", "bab"]))
+    assert "".join(map(chr, trie.characters[trie.position[1:]])) == "ab" + "ba" + "ab" + "ab"
+    assert list(trie.terminals) == [8, 2, 7, 3, 6]
+    assert list(trie.ancestors(trie.terminals, 2)) == [3, 0, 3, 0, 2]
 
 
 def test_pieces_that_span_words_are_refused():
     with pytest.raises(ValueError, match="next word"):
-        PrefixTrie({"a b": -1.0})
+        UnigramCounter({"a b": -1.0})
 
 
 def test_odd_and_very_long_texts_count_as_in_an_independent_tokenizer(spark, scores, independent_count):
     texts = [*ODD_TEXTS, "  two  spaces ", "x\n\ny", "▁mark", "<s> </s>", "𒀱 \U0010ffff", "the cat sat " * 40_000]
-    found = by_id(count_tokens(documents(spark, texts), scores, max_nodes=20), "n_tokens")
+    found = by_id(count_tokens(documents(spark, texts), scores, trie_bytes=20), "n_tokens")
     assert found == [(independent_count(text),) for text in texts]
 
 
