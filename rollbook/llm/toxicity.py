@@ -1,12 +1,15 @@
 """Scoring whole documents for toxicity with the string-kernel machine of :mod:`rollbook.llm.toxicity_model`."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import per_text
 from rollbook.llm.toxicity_model import ToxicityModel, train
 from rollbook.sources.scratch import stage
 
+_EITHER_LABEL = ("is_toxic", "NOT is_toxic")
+
 
 def learn_toxicity(
     docs: DataFrame,
@@ -26,19 +29,26 @@ def learn_toxicity(
     and one with several texts gives its least. Without any toxic example the model finds nothing toxic.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    stated = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("is_toxic")).dropna()
-    known = stated.join(texts.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("is_toxic").alias("is_toxic"))
+    stated = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("is_toxic"))
+    known = stated.dropna().groupBy("id").agg(F.max("is_toxic").alias("is_toxic"))
+    known = known.join(texts.select("id").distinct(), "id", "left_semi")
+    known = stage(known.withColumn("draw", F.xxhash64(F.lit(seed), "id")), "labels")
 
-    known, draw = stage(known, "labels"), (F.xxhash64(F.lit(seed), "id"), "id")
-    toxic, clean = (known.where(F.col("is_toxic") == side).orderBy(*draw).limit(texts_per_class) for side in (True, False))
-    # Both the broadcast and the window below hold at most twice texts_per_class rows.
+    toxic, clean = (known.where(label).orderBy("draw").limit(texts_per_class) for label in _EITHER_LABEL)
     drawn = texts.where(F.octet_length("text") <= bytes_per_class // 2).join(F.broadcast(toxic.union(clean)), "id")
-    single = drawn.groupBy("id", "is_toxic").agg(F.make_valid_utf8(F.min("text")).alias("text"))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("is_toxic").orderBy(*draw))
-    sample = single.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_class).toArrow().sort_by("id")
+    single = stage(drawn.groupBy("is_toxic", "draw").agg(F.make_valid_utf8(F.min("text")).alias("text")), "sample")
+    toxic, clean = (_first_bytes(single.where(label), bytes_per_class) for label in _EITHER_LABEL)
+    sample = toxic.union(clean).toArrow().sort_by("draw")
     return train(sample["text"].combine_chunks(), sample["is_toxic"].to_numpy().astype(bool), landmarks, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add as ``score`` the probability that a text is toxic, from all its sentences. Without a letter it is 0."""
     return docs.withColumn("score", per_text(model.score, text_column, "double"))
+
+
+def _first_bytes(drawn: DataFrame, limit: int) -> DataFrame:
+    """As many of a bounded number of texts, in the order of the draw, as have ``limit`` bytes together."""
+    sizes = drawn.select("draw", F.octet_length("text").alias("bytes")).toArrow().sort_by("draw")
+    fitting = np.searchsorted(np.cumsum(sizes["bytes"].to_numpy()), limit, "right")
+    return drawn.where(F.col("draw") <= sizes["draw"][fitting - 1].as_py()) if fitting else drawn.limit(0)
