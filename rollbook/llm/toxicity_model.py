@@ -22,6 +22,8 @@ _COST = 50.0
 # A margin beyond this is no further evidence, so that a misspelt insult weighs nearly as much as a plain one.
 _SURE_MARGIN = 1.5
 _CUE_RATIO = 8
+_CUES_CONSIDERED = 10_000
+_LOOKS_ALIKE = 0.08
 _SENTENCES_PER_ROUND = 4000
 _MISSPELLINGS_PER_CUE = 16
 _REMEMBERED_WORDS = 400_000
@@ -29,7 +31,7 @@ _REMEMBERED_WORDS = 400_000
 
 @dataclass
 class ToxicityModel:
-    """The machine's landmark ``weights`` and ``bias``, and the logistic ``calibration`` of a text's highest margins."""
+    """The machine's landmark ``weights`` and ``bias``, and the logistic ``calibration`` of a text's evidence."""
 
     kernel: LandmarkKernel
     weights: np.ndarray
@@ -56,9 +58,9 @@ class ToxicityModel:
 
     def evidence(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
         """The texts that have sentences, each with its highest margin, how much of it is toxic, and its length."""
-        margins, firsts = self.margins(sentences.words), np.flatnonzero(arrays.changes(sentences.text))
-        highest = np.minimum(np.maximum.reduceat(margins, firsts), _SURE_MARGIN)
-        toxic = np.add.reduceat(np.clip(margins, 0, 1), firsts)
+        margins = np.minimum(self.margins(sentences.words), _SURE_MARGIN)
+        firsts = np.flatnonzero(arrays.changes(sentences.text))
+        highest, toxic = np.maximum.reduceat(margins, firsts), np.add.reduceat(np.maximum(margins, 0), firsts)
         length = np.diff(firsts, append=len(margins))
         return np.column_stack((highest, np.log1p(toxic), np.log(length), np.ones(len(firsts)))), sentences.text[firsts]
 
@@ -98,24 +100,27 @@ def train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> T
 
 
 def _cues(sentences: Sentences, is_toxic: np.ndarray, most: int) -> np.ndarray:
-    """The words that mark toxic texts, best first.
+    """The words that mark toxic texts, best first. Few words look like a sure cue, so those need less evidence.
 
-    Copies share one vote, or every rare word of a much-copied toxic passage would pass. They count in full only for
-    the toxic texts that are then still without a cue.
+    Copies share one vote, or every rare word of a much-copied toxic passage would pass. If most toxic texts are then
+    without a cue, the sample is tiny or its insults are all worded alike, and the best words by plain count are taken.
     """
-    words, texts = sentences.words.ids, sentences.text[sentences.words.owners]
+    vocabulary, words, texts = sentences.words.vocabulary, sentences.words.ids, sentences.text[sentences.words.owners]
     firsts = np.unique(words << 32 | texts, return_index=True)[1]
     words, texts, votes = words[firsts], texts[firsts], 1 / _copies(sentences)[sentences.words.owners[firsts]]
+
+    def chosen(surprise: np.ndarray, least: float) -> np.ndarray:
+        likely = _highest(surprise, min(np.count_nonzero(surprise > 0.4 * least), _CUES_CONSIDERED))
+        sure = LandmarkKernel(vocabulary.take(likely[surprise[likely] > least][:most]))
+        return likely[sure.rows(vocabulary.take(likely)).max(axis=1, initial=0) > _LOOKS_ALIKE][:most]
+
     # Among n words, chance alone gives a log-likelihood ratio of about log n.
     by_chance = np.log(2 + np.count_nonzero(np.bincount(words) > 1))
-
-    cues, is_open = np.zeros(0, np.int64), np.ones(len(is_toxic), bool)
-    for weight in (votes, 1):
-        surprise = _surprise(words, weight * is_open[texts], is_toxic[texts], is_toxic[is_open])
-        least = by_chance if len(cues) or weight is votes else min(by_chance, 0.6 * surprise.max(initial=0))
-        cues = np.concatenate((cues, _highest(surprise, np.count_nonzero(surprise > least))))
-        is_open[texts[np.isin(words, cues) & is_toxic[texts]]] = False
-    return cues[:most]
+    cues = chosen(_surprise(words, votes, is_toxic[texts], is_toxic), by_chance)
+    if 2 * is_toxic[np.unique(texts[np.isin(words, cues)])].sum() >= is_toxic.sum():
+        return cues
+    by_count = _surprise(words, np.ones(len(words)), is_toxic[texts], is_toxic)
+    return chosen(by_count, min(by_chance, 0.6 * by_count.max(initial=0)))
 
 
 def _copies(sentences: Sentences) -> np.ndarray:
