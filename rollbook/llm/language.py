@@ -69,14 +69,17 @@ class LanguageModel:
         if not len(self.languages):
             return arrays.as_structs(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
         words = letter_words(texts, LONGEST_WORD)
-        owners = words.owners
-        by_language = self._word_scores(words.vocabulary).T
-        totals = np.array([np.bincount(owners, scores[words.ids], len(texts)) for scores in by_language], float)
-        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        owners, scores = words.owners, self._word_scores(words.vocabulary)
+        chosen = np.argmax([np.bincount(owners, column[words.ids], len(texts)) for column in scores.T], axis=0)
+
+        best = scores.max(axis=1, keepdims=True)
+        fits = (np.exp(scores - best) * (best > 0))[words.ids, chosen[owners]]
+        letters = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
+        fitting, total = (np.bincount(owners, weights, len(texts)) for weights in (letters * fits, letters))
         has_letter = pc.match_substring_regex(texts, r"\pL")
         return arrays.as_structs(
-            lang_pred=pc.if_else(has_letter, self.languages.take(totals.argmax(axis=0)), UNDETERMINED),
-            score=pc.if_else(has_letter, posterior, 0.0),
+            lang_pred=pc.if_else(has_letter, self.languages.take(chosen), UNDETERMINED),
+            score=pc.if_else(has_letter, fitting / np.maximum(total, 1), 0.0),
         )
 
     def _word_scores(self, vocabulary: pa.Array) -> np.ndarray:
@@ -127,16 +130,18 @@ def learn_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add each whole text's ``lang_pred``, and as ``score`` its posterior probability among the learned languages.
+    """Add each whole text's ``lang_pred``, and as ``score`` the share of its letters that fit that language.
 
-    A null text or one without a letter is ``und`` with the score 0, as is every text if nothing was learned. Ties go
-    to the first language by name, so a text in an unknown script scores one over the number of languages.
+    A word fits by its likelihood there over that in its likeliest language, and not at all if no language knows any
+    of its letters. So a text in one language scores nearly 1, an even mix of two about a half, and an unknown script 0.
+    Ties go to the first language by name. A null text or one without a letter is ``und`` with the score 0, as is
+    every text if nothing was learned.
     """
     return with_fields(docs, _prediction(model, text_column))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, above: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The rows whose language scores ``above`` the given probability, unchanged.
+    """The rows that :func:`identify_language` scores ``above`` a share, by default those mostly in one language.
 
     A model that has learned nothing cannot judge, and rejects only the texts without a letter.
     """

@@ -25,30 +25,36 @@ def model(spark):
     return learn_languages(corpora.with_clashing_columns(frame(spark, "documents", rows)))
 
 
-def plain_posteriors(text: str) -> dict[str, float]:
+def plain_word_scores(word: str) -> dict[str, float]:
     def features(word, level):
         padded = f" {word} " if level > 1 else word
         return [padded[start : start + level] for start in range(len(padded) - level + 1)] if level else [word]
 
-    floor, totals = len(LABELLED) * 6 / 4_000_000 / 10, Counter()
-    for word in text.split():
-        for level in (0, 5, 4, 3, 2, 1):
-            counts = {
-                lang: Counter(part for known in sample.split() for part in features(known, level))
-                for lang, sample in LABELLED.items()
+    floor = len(LABELLED) * 6 / 4_000_000 / 10
+    for level in (0, 5, 4, 3, 2, 1):
+        counts = {
+            lang: Counter(part for known in sample.split() for part in features(known, level))
+            for lang, sample in LABELLED.items()
+        }
+        if found := [part for part in features(word, level) if any(part in seen for seen in counts.values())]:
+            return {
+                lang: sum(math.log(seen[part] / seen.total() or floor) for part in found) / len(found)
+                for lang, seen in counts.items()
             }
-            if found := [part for part in features(word, level) if any(part in seen for seen in counts.values())]:
-                for lang, seen in counts.items():
-                    totals[lang] += sum(math.log(seen[part] / seen.total() or floor) for part in found) / len(found)
-                break
-    return {lang: 1 / sum(math.exp(other - total) for other in totals.values()) for lang, total in totals.items()}
+    return {}
+
+
+def plain_prediction(text: str) -> tuple:
+    scored = [(word, scores) for word in text.split() if (scores := plain_word_scores(word))]
+    lang = max(sorted(LABELLED), key=lambda name: sum(scores[name] for _, scores in scored))
+    fitting = sum(len(word) * math.exp(scores[lang] - max(scores.values())) for word, scores in scored)
+    return lang, pytest.approx(fitting / len(text.replace(" ", "")))
 
 
 def test_scores_equal_a_plain_backoff(spark, model):
-    texts = ["warm", "feather", "rechnen", "καλημέρα", "xax", "die the the", "warm ix", "weathers sachenx"]
+    texts = ["warm", "feather", "rechnen", "καλημέρα", "xax", "die the the", "warm ix", "weathers sachenx", "xx the"]
     found = by_id(identify_language(documents(spark, texts), model), "lang_pred", "score")
-    wanted = [max(plain_posteriors(text).items(), key=lambda pair: pair[1]) for text in texts]
-    assert found == [(lang, pytest.approx(score)) for lang, score in wanted]
+    assert found == list(map(plain_prediction, texts))
     assert [lang for lang, _ in found[:4]] == ["de", "en", "de", "el"]
 
 
@@ -56,15 +62,16 @@ def test_odd_texts_have_defined_results(spark, model):
     texts = [None, "", "12 + 3!", "🙂", "漢字", "THE,WEATHER", "the " * 1000 + "über " * 300_000, "ä" * 200_000]
     assert by_id(identify_language(documents(spark, texts), model), "lang_pred", "score") == [
         *[("und", 0.0)] * 4,
-        ("de", pytest.approx(1 / 3)),
-        ("en", pytest.approx(1)),
-        ("de", pytest.approx(1)),
-        ("de", pytest.approx(1, abs=1e-3)),
+        ("de", 0.0),
+        ("en", 1.0),
+        ("de", pytest.approx(1_200_000 / 1_203_000)),
+        ("de", 1.0),
     ]
 
 
 def test_rejected_rows_go_and_the_others_stay_as_they_are(spark, model):
     rows = [(1, "the weather"), (1, "the weather"), (None, "die sachen"), (2, "漢字"), (3, "123"), (4, None)]
+    rows.append((5, "weather mädchen καιρός"))
     docs = corpora.with_clashing_columns(frame(spark, "documents", rows)).withColumn("score", F.lit("mine"))
     kept = keep_identified(docs, model)
     assert kept.schema == docs.schema
