@@ -20,7 +20,7 @@ from rollbook.sources.scratch import own_scratch, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts without letters or without one likely language."""
+    """Learn the languages from ``lang``, and drop the texts that are not mostly in one of them."""
     return keep_identified(docs, learn_languages(docs))
 
 
