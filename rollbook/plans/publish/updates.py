@@ -108,10 +108,10 @@ def refresh_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the enriched feed into a copy of ``people`` by email, and read it back."""
+    """Merge the enriched feed into a copy of ``people`` by email, and read it back. Added rows have no id yet."""
     table = _copy_of_people(spark, data_dir, "record_id bigint, action string")
     answers = latest_answers(read_table(spark, data_dir, "name_calls"))
-    merge_by_email(table, read_table(spark, data_dir, "raw_records"), answers)
+    merge_by_email(table, read_table(spark, data_dir, "raw_records"), answers, number_new=False)
     return table.read().select("row_id", "record_id", "action", *STORED_COLUMNS)
 
 
