@@ -1,6 +1,6 @@
-"""Column expressions that several corpus operators share."""
+"""Column expressions that several corpus operators share, and the batching of texts for Python."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,12 @@ def per_text(
     return F.arrow_udf(in_chunks, result_type)(F.make_valid_utf8(or_empty(text)))
 
 
+def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows, with at most ``limit`` bytes in ``column`` at a time or else one by one."""
+    for batch in batches:
+        yield from (batch[rows] for rows in bounded_slices(flat_bytes(batch[column])[1], limit))
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Each row as the one struct ``row``, beside working columns with which its own can then not clash."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

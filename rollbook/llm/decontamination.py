@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
-from rollbook.llm.columns import SPANS, merge_spans, or_empty, packed, per_text, unpacked
+from rollbook.llm.columns import SPANS, chunks, merge_spans, or_empty, packed, per_text, unpacked
 from rollbook.llm.suffix_array import STOP, SuffixArray
 from rollbook.llm.words import ALPHANUMERIC, Words, positions_in, split_words
 from rollbook.sources.scratch import stage
@@ -195,18 +195,17 @@ def _match_shards(
 ) -> Iterator[pa.RecordBatch]:
     """Yield a match only if it beats those in the task's earlier shards."""
     to_beat = np.full(len(block.items.tokens), min_words - 1)
-    for batch in batches:
-        for shard in arrays.bounded_slices(arrays.flat_bytes(batch["text"])[1], shard_bytes):
-            search = _ShardSearch(batch["text"][shard], block)
-            better = search.length > to_beat[search.suffixes]
-            to_beat[search.suffixes[better]] = search.length[better]
-            docs, doc_starts = search.docs.locate(search.position[better])
-            yield pa.record_batch(
-                {
-                    "item_id": block.item_ids.take(search.item[better]),
-                    "item_start": search.item_start[better],
-                    "length": search.length[better],
-                    "doc_id": batch["doc_id"][shard].take(docs),
-                    "doc_start": doc_starts,
-                }
-            )
+    for shard in chunks(batches, "text", shard_bytes):
+        search = _ShardSearch(shard["text"], block)
+        better = search.length > to_beat[search.suffixes]
+        to_beat[search.suffixes[better]] = search.length[better]
+        docs, doc_starts = search.docs.locate(search.position[better])
+        yield pa.record_batch(
+            {
+                "item_id": block.item_ids.take(search.item[better]),
+                "item_start": search.item_start[better],
+                "length": search.length[better],
+                "doc_id": shard["doc_id"].take(docs),
+                "doc_start": doc_starts,
+            }
+        )

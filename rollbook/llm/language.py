@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
-from rollbook.llm.columns import CHUNK_BYTES, per_text, with_fields
+from rollbook.llm.columns import CHUNK_BYTES, chunks, per_text, with_fields
 from rollbook.llm.words import letter_words, positions_in
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.scratch import stage, stage_counted
@@ -188,9 +188,7 @@ def _by_language(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tup
     """Rows of one language at a time, with a bounded number of bytes in ``column``."""
     for batch in batches:
         for lang in batch["lang"].unique():
-            rows = batch.filter(pc.equal(batch["lang"], lang))
-            for chunk in arrays.bounded_slices(arrays.flat_bytes(rows[column])[1], CHUNK_BYTES):
-                yield lang, rows[chunk]
+            yield from ((lang, rows) for rows in chunks([batch.filter(pc.equal(batch["lang"], lang))], column))
 
 
 def _counts(lang: pa.Scalar, level: int, features: pa.Array, counts: np.ndarray) -> pa.RecordBatch:

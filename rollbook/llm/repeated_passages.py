@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
 from rollbook.llm.anchors import find_anchors, lead_length
-from rollbook.llm.columns import CHUNK_BYTES, SPANS, merge_spans, or_empty, packed, unpacked
+from rollbook.llm.columns import SPANS, chunks, merge_spans, or_empty, packed, unpacked
 from rollbook.llm.string_sort import SortedStrings
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.scratch import stage, stage_counted
@@ -109,13 +109,8 @@ def _repeated_spans(suffixes: DataFrame, window: int, bucket_size: int) -> DataF
     return stage(pieces.select("key", merge_spans(F.col("spans")).alias("spans")), "spans")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch[rows] for rows in arrays.bounded_slices(arrays.flat_bytes(batch["bytes"])[1], CHUNK_BYTES))
-
-
 def _count_leads(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
+    for chunk in chunks(batches, "bytes"):
         anchors = find_anchors(*arrays.flat_bytes(chunk["bytes"]), window)
         leads = anchors.lead[np.lexsort((anchors.lead, anchors.text))]
         firsts = np.flatnonzero(arrays.changes(anchors.text) | arrays.changes(leads))
@@ -125,14 +120,14 @@ def _count_leads(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _cut_suffixes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct suffixes of each text that have one of the wanted ``leads``. ``behind`` runs backwards."""
-    for chunk in _chunks(batches):
+    for chunk in chunks(batches, "bytes"):
         data, offsets = arrays.flat_bytes(chunk["bytes"])
         anchors, content = find_anchors(data, offsets, window), data.tobytes()
         wanted = np.isin(anchors.lead, chunk["leads"].flatten().to_numpy())
         crowded = np.isin(anchors.lead, chunk["crowded_leads"].flatten().to_numpy())
         fields = (anchors.text, crowded, anchors.start, anchors.position, anchors.end)
         found = {}
-        for text, is_crowded, start, position, end in zip(*(field[wanted].tolist() for field in fields)):
+        for text, is_crowded, start, position, end in zip(*(memoryview(field[wanted]) for field in fields)):
             places = found.setdefault((text, is_crowded, content[position:end], content[start:position][::-1]), [])
             place = position - offsets[text]
             if places and place - places[-1]["last"] <= window:
