@@ -6,7 +6,6 @@ step of the Viterbi forward pass for each node, level by level, and reads a pre-
 """
 
 import math
-import re
 from collections.abc import Mapping
 from itertools import pairwise
 
@@ -99,22 +98,32 @@ class UnigramCounter:
     """A vocabulary, kept as the states that are passed when its pieces are read backwards."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
-        if spanning := [piece for piece in scores if re.search("[^ ] ", piece)]:
-            raise ValueError(f"pieces must not reach into the next word, as {spanning[0]!r} does")
         endings = sorted({piece[start:] for piece in scores for start in range(len(piece))})
         states = {ending: state for state, ending in enumerate(["", *endings], -1)}
         self._steps = pd.Index([states[ending[1:]] << 21 | ord(ending[0]) for ending in endings], np.int64)
         self._scores = np.array([scores.get(ending, -math.inf) for ending in endings])
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._longest = max(map(len, scores), default=1)
+        self._is_spanned = np.zeros(1 << 16, bool)
+        self._is_spanned[[one << 8 | other for piece in scores for one, other in pairwise(piece.encode())]] = True
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        pre_tokens = _pre_tokens(texts)
+        pre_tokens = self._pre_tokens(texts)
         trie = PrefixTrie(pre_tokens.vocabulary)
         counts = self._forward(trie)[trie.terminals]
         return pa.array(np.diff(arrays.offsets_of(counts[pre_tokens.ids])[pre_tokens.offsets]))
 
+    def _pre_tokens(self, texts: pa.Array) -> Words:
+        """Cut between any two characters that no piece could reach across, as a rule before a space or a stop."""
+        spaced = pc.utf8_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
+        data, offsets = arrays.flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        begins = data & 0xC0 != 0x80
+        begins[1:] &= ~self._is_spanned[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        begins[offsets[offsets < len(data)]] = True
+        starts = np.flatnonzero(begins)
+        return Words.of(arrays.as_strings(data, np.append(starts, len(data))), np.searchsorted(starts, offsets))
+
     def _forward(self, trie: PrefixTrie) -> np.ndarray:
         """The number of tokens in the best segmentation of each node's prefix."""
         best, counts = np.zeros(len(trie)), np.zeros(len(trie), np.int64)
@@ -144,14 +153,3 @@ class UnigramCounter:
             origins[found] = trie.ancestors(nodes[rows[is_piece]], length)
             scores[found], tokens[found] = self._scores[states[is_piece]], 1
         return origins, scores, tokens
-
-
-def _pre_tokens(texts: pa.Array) -> Words:
-    """Each word with the spaces before it. No piece reaches from one into the next."""
-    spaced = pc.utf8_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
-    data, offsets = arrays.flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
-    begins = data == ord(" ")
-    begins[1:] &= data[:-1] != ord(" ")
-    begins[offsets[offsets < len(data)]] = True
-    starts = np.flatnonzero(begins)
-    return Words.of(arrays.as_strings(data, np.append(starts, len(data))), np.searchsorted(starts, offsets))

@@ -50,9 +50,9 @@ def test_a_shared_prefix_is_one_node():
     assert list(trie.ancestors(trie.terminals, 2)) == [3, 0, 3, 0, 2]
 
 
-def test_pieces_that_span_words_are_refused():
-    with pytest.raises(ValueError, match="next word"):
-        UnigramCounter({"a b": -1.0})
+def test_a_piece_may_reach_across_words():
+    counter = UnigramCounter({**PIECES, "b a": -1.0})
+    assert counter.count_texts(pa.array(["ab ab", "b a", "b", "a"])).to_pylist() == [3, 2, 2, 1]
 
 
 def test_odd_and_very_long_texts_count_as_in_an_independent_tokenizer(spark, scores, independent_count):
