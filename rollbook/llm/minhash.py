@@ -87,15 +87,19 @@ class Shingles:
         texts, members = arrays.distinct_pairs(arrays.owners(self._counts), pd.factorize(numbers)[0])
         return members, np.bincount(texts, minlength=len(self._counts))
 
-    def signatures(self, hashes: int, seed: int) -> np.ndarray:
-        """For each text, its least shingle under each of so many random permutations."""
+    def hashes(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of each shingle of each text, repeats included, and how many they are."""
         by_word = (xxhash.xxh3_64_intdigest(word, seed) for word in self._vocabulary.to_pylist())
         word_hashes = np.array([0, *by_word], np.uint64)[self._tokens]
         mixed = np.zeros(len(self._starts), np.uint64)
         for step in range(self._length):
             mixed = pd.util.hash_array(mixed + word_hashes[self._starts + step])
-        values, permuted = mixed.astype(np.uint32), np.empty(len(mixed), np.uint32)
+        return mixed, self._counts
 
+    def signatures(self, hashes: int, seed: int) -> np.ndarray:
+        """For each text, its least shingle under each of so many random permutations."""
+        values = self.hashes(seed)[0].astype(np.uint32)
+        permuted = np.empty_like(values)
         filled = np.flatnonzero(self._counts)
         firsts = arrays.offsets_of(self._counts)[filled]
         signatures = np.zeros((len(self._counts), hashes), np.uint32)

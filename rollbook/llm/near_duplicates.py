@@ -5,22 +5,24 @@ listed: the buckets that have the same least node, their **pivot**, form one gro
 each of its groups. A task compares the candidates of a group and returns just the links that join two components.
 
 A group that is too large for a task is cut into blocks, each with the pivot added. If its members are all alike,
-that links them in linear time. Whoever is then still outside the group's largest component meets every other block
-in a **tile** of two blocks. No candidate is left out, so a large bucket of texts that are similar but mostly not
-linked does take quadratic work, in tasks of bounded size.
+that links them in linear time. If they only share some boilerplate, they have too many shingles of their own for any
+further link, which counting shows in linear time too. Whoever is then left outside the group's largest component
+meets every other block in a **tile** of two blocks. No candidate is dropped unproven, so a large crowd of texts
+that all just miss the threshold does take quadratic work, in tasks of bounded size.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
-from rollbook.llm.columns import CHUNK_BYTES, packed, per_text, text_digest, unpacked
-from rollbook.llm.minhash import Similarity, Verifier, sketch
+from rollbook.llm.columns import CHUNK_BYTES, chunks, packed, per_text, text_digest, unpacked
+from rollbook.llm.minhash import Shingles, Similarity, Verifier, sketch
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.scratch import stage, stage_counted
@@ -73,7 +75,7 @@ def _least_key() -> Column:
 
 def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_bytes: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the key of its component's ``keeper``."""
-    texts = docs.select(_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
+    texts = docs.select(_key(id_column, text_column).alias("key"), F.make_valid_utf8(text_column).alias("text"))
     sketched = per_text(partial(sketch, similarity), "text", _SKETCH, _SKETCH_CHUNK_BYTES)
     weight = (F.octet_length("text") + _MEMBER_BYTES).alias("weight")
     rows = stage(texts.select("key", weight, sketched.alias("sketch")).select("key", "weight", "sketch.*"), "sketches")
@@ -118,7 +120,39 @@ def _components(members: DataFrame, similarity: Similarity, block_bytes: int) ->
         return components
 
     rooted = _with_roots(lookup_join(members, crowded, ["pivot"], "left_semi"), components)
-    return connected_components(links.union(_links(_across_blocks(rooted, block_bytes), similarity)))
+    divided = rooted.groupBy("pivot").agg((F.min("root") != F.max("root")).alias("is_divided")).where("is_divided")
+    unsettled, unsettled_count = stage_counted(lookup_join(rooted, divided, ["pivot"], "left_semi"), "unsettled")
+    if not unsettled_count:
+        return components
+
+    hopeful = lookup_join(unsettled, _beyond_reach(unsettled, similarity), ["node"], "left_anti")
+    return connected_components(links.union(_links(_across_blocks(hopeful, block_bytes), similarity)))
+
+
+def _beyond_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share too few shingles with all other components together to be linked with any of them."""
+    nodes = members.select("root", "node", "text").dropDuplicates(["node"])
+    by_component = nodes.repartitionByRange("root", "node").sortWithinPartitions("root", "node")
+    schema = "shingle bigint, owners array<struct<node: bigint, size: bigint>>"
+    seen = by_component.mapInArrow(partial(_shingle_owners, similarity), schema)
+    private = seen.groupBy("shingle").agg(F.count("*").alias("chunks"), F.first("owners").alias("owners"))
+    counted = private.where("chunks = 1").select(F.inline("owners")).groupBy("node", "size").count()
+    numerator, denominator = similarity.ratio()
+    is_beyond = (F.col("size") - F.col("count")) * denominator < F.col("size") * numerator
+    return stage(counted.where(is_beyond).select("node"), "beyond-reach")
+
+
+def _shingle_owners(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of each chunk, and the nodes that have it if all are of one component."""
+    for chunk in chunks(batches, "text"):
+        hashes, counts = Shingles(chunk["text"], similarity.shingle_words).hashes(similarity.seed)
+        numbers, distinct = pd.factorize(hashes)
+        shingles, rows = arrays.distinct_pairs(numbers, arrays.owners(counts))
+        roots, firsts = chunk["root"].to_numpy()[rows], np.flatnonzero(arrays.changes(shingles))
+        is_private = (np.minimum.reduceat(roots, firsts) == np.maximum.reduceat(roots, firsts))[shingles]
+        owners = arrays.as_structs(node=chunk["node"], size=np.bincount(rows)).take(rows[is_private])
+        lists = arrays.as_lists(owners, shingles[is_private], len(distinct))
+        yield pa.record_batch({"shingle": distinct.view(np.int64), "owners": lists})
 
 
 def _across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:

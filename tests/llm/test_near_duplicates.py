@@ -79,12 +79,25 @@ def test_a_crowd_near_the_threshold_equals_brute_force_however_it_is_tiled(spark
     assert classes(documents(spark, texts), Similarity(0.85), block_bytes=block_bytes) == wanted
 
 
-def test_a_crowd_that_is_all_alike_needs_no_tiles(spark, monkeypatch):
-    seats, links = [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda *args: seats.append(args[0].count()) or links(*args))
+@pytest.fixture
+def seats(monkeypatch):
+    """How many texts are sent to the tasks in each round of comparisons."""
+    counts, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda *args: counts.append(args[0].count()) or links(*args))
+    return counts
+
+
+def test_a_crowd_that_is_all_alike_needs_no_tiles(spark, seats):
     texts = [f"{prose(0, 200)} {number}" for number in range(600)]
     assert set(classes(documents(spark, texts), block_bytes=50_000).values()) == {(197, 0)}
-    assert seats[0] < 3 * len(texts) and seats[1] == 0
+    assert len(seats) == 1 and seats[0] < 3 * len(texts)
+
+
+def test_a_crowd_that_shares_only_boilerplate_needs_no_tiles(spark, seats):
+    texts = [f"{prose(0, 140)} {prose(1 + number // 2, 60)} {number}" for number in range(1200)]
+    found = classes(documents(spark, texts), block_bytes=50_000)
+    assert found == {number: (197, number - number % 2) for number in range(1200)}
+    assert seats[1:] == [0]
 
 
 def test_very_long_texts_are_compared_whole(spark):
