@@ -143,7 +143,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
 def keep_identified(docs: DataFrame, model: LanguageModel, above: float = 0.5, text_column: str = "text") -> DataFrame:
     """The rows that :func:`identify_language` scores ``above`` a share, by default those mostly in one language.
 
-    A model that has learned nothing cannot judge, and rejects only the texts without a letter.
+    A model that has learned nothing rejects only the texts without a letter.
     """
     if not len(model.languages):
         return docs.where(F.col(text_column).rlike(r"\p{L}"))

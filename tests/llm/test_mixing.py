@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollbook.llm.columns import word_count
 from rollbook.llm.mixing import mix, named_weights, repeating_weights, set_targets, source_sizes, with_copies

@@ -81,7 +81,7 @@ def test_a_crowd_near_the_threshold_equals_brute_force_however_it_is_tiled(spark
 
 @pytest.fixture
 def seats(monkeypatch):
-    """How many texts are sent to the tasks in each round of comparisons."""
+    """How many texts are sent to the tasks in each pass of comparisons."""
     counts, links = [], near_duplicates._links
     monkeypatch.setattr(near_duplicates, "_links", lambda *args: counts.append(args[0].count()) or links(*args))
     return counts
