@@ -13,7 +13,7 @@ from rollbook.operators.joins import lookup_join
 from rollbook.operators.keyed import latest_per_key
 from rollbook.sources.journal import Journal
 from rollbook.sources.pages import decode_pages
-from rollbook.sources.scratch import stage_counted
+from rollbook.sources.scratch import stage
 from rollbook.sources.web import Caller, call_in_waves
 
 DEFAULT_BATCH_SIZE = 300
@@ -124,22 +124,26 @@ class RetriedPages:
     def pages(self, runs: DataFrame) -> DataFrame:
         """The readable response for each page of the runs, or else its latest one."""
         requests = _not_among(self.service.requests(runs.where("key_present")), self.journal.read())
-        self.attempts.save(self.service.fetch(_not_among(requests, self._attempted(runs, readable=True))))
-
-        readable, entered = self._attempted(runs, readable=True), self._entered(runs)
-        unreadable = _not_among(self._attempted(runs, readable=False), readable)
-        failed, failed_count = stage_counted(latest_per_key(unreadable, ["page_id"], ["fetched_at"]), "failed-pages")
-        if failed_count:
-            return entered.union(readable).union(failed)
-        self.journal.save([_not_among(readable, entered)])
+        readable, _ = self._attempted(runs)
+        self.attempts.save(self.service.fetch(_not_among(requests, readable)))
+
+        readable, unreadable = self._attempted(runs)
+        failed = latest_per_key(_not_among(unreadable, readable), ["page_id"], ["fetched_at"])
+        waiting = readable.join(stage(self._entered(runs).select("page_id"), "entered"), "page_id", "left_anti")
+        if not failed.isEmpty():
+            return self._entered(runs).union(waiting).union(failed)
+        self.journal.save([waiting])
         return self._entered(runs)
 
     def _entered(self, runs: DataFrame) -> DataFrame:
         return lookup_join(self.journal.read(), runs, ["run_id"], "left_semi")
 
-    def _attempted(self, runs: DataFrame, readable: bool) -> DataFrame:
+    def _attempted(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The readable responses so far, and the others."""
         responses = lookup_join(self.attempts.read(), runs, ["run_id"], "left_semi")
-        return decode_pages(responses).where(F.col("page_fault").isNull() == readable).select(*responses.columns)
+        faulty = decode_pages(responses).where(F.col("page_fault").isNotNull())
+        unreadable = stage(faulty.select(*responses.columns), "unreadable")
+        return lookup_join(responses, unreadable, ["page_id", "fetched_at"], "left_anti"), unreadable
 
 
 def _not_among(pages: DataFrame, others: DataFrame) -> DataFrame:
