@@ -58,29 +58,37 @@ def set_targets(sources: DataFrame, weight: Column, epochs: float = 1.0, max_epo
 
 
 def with_copies(
-    docs: DataFrame, targets: DataFrame, seed: int = 0, id_column: str = "doc_id", source_column: str = "source"
+    docs: DataFrame,
+    targets: DataFrame,
+    seed: int = 0,
+    identity: Sequence[str] = ("doc_id", "text"),
+    source_column: str = "source",
 ) -> DataFrame:
     """Add how many ``copies`` of each document the mix takes, and the ``source_size`` and ``target`` of its source.
 
     That is the whole part of the source's rate, and one more with the probability of its fraction. The draw is a hash
-    of seed and id, so reruns agree and rows with the same id draw alike; a row without an id draws by its contents.
+    of the seed and the first ``identity`` column that is not null, so reruns agree and repeated rows draw alike.
     Sources that ``targets`` lacks get no copies. Spark broadcasts the targets if their real size allows.
     """
-    drawn = _drawn(docs, targets, seed, id_column, source_column)
+    drawn = _drawn(docs, targets, seed, identity, source_column)
     return unpacked(drawn, **{name: F.col(name) for name in ("source_size", "target", "copies")})
 
 
 def mix(
-    docs: DataFrame, targets: DataFrame, seed: int = 0, id_column: str = "doc_id", source_column: str = "source"
+    docs: DataFrame,
+    targets: DataFrame,
+    seed: int = 0,
+    identity: Sequence[str] = ("doc_id", "text"),
+    source_column: str = "source",
 ) -> DataFrame:
     """Each document, unchanged, as often as :func:`with_copies` says."""
-    drawn = _drawn(docs, targets, seed, id_column, source_column)
+    drawn = _drawn(docs, targets, seed, identity, source_column)
     return unpacked(drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
-def _drawn(docs: DataFrame, targets: DataFrame, seed: int, id_column: str, source_column: str) -> DataFrame:
-    rated = lookup_join(packed(docs, id=F.col(id_column), source=F.col(source_column)), targets, ["source"])
-    identity = F.coalesce(F.col("id").cast("string"), F.col("row").cast("string"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix-{seed}"), identity), 11) / float(1 << 53)
+def _drawn(docs: DataFrame, targets: DataFrame, seed: int, identity: Sequence[str], source_column: str) -> DataFrame:
+    known_as = F.coalesce(*(F.col(name).cast("string") for name in identity))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix-{seed}"), known_as), 11) / float(1 << 53)
+    rated = lookup_join(packed(docs, source=F.col(source_column), draw=draw), targets, ["source"])
     rate = F.coalesce("rate", F.lit(0.0))
-    return rated.withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+    return rated.withColumn("copies", F.floor(rate).cast("int") + (F.col("draw") < rate % 1).cast("int"))

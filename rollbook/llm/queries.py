@@ -54,7 +54,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside the size and target of its source."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    return with_copies(sized, standard_targets(sized, F.col("size"))).select(
+    return with_copies(sized, standard_targets(sized, F.col("size")), identity=["doc_id", "size"]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rollbook.sources.scratch import stage
@@ -26,6 +27,9 @@ def corpus_dir(tmp_path):
 
 def test_each_stage_decides_on_what_the_last_one_kept(spark, corpus_dir):
     docs = corpora.with_clashing_columns(frame(spark, "documents", ROWS))
+    docs = docs.selectExpr("*", "map('k', array(1)) AS `odd ``name`` (1)`", "parse_json('{}') AS Score")
+    # Two texts end in a byte that is not UTF-8, on purpose.
+    docs = docs.withColumn("text", F.expr("if(doc_id IN (111, 120), text || string(x'20ff'), text)"))
     columns, ids = docs.columns, []
     for name, step in corpus_pipeline.STAGES:
         assert docs.columns == columns

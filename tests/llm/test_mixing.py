@@ -63,3 +63,11 @@ def test_odd_rows_are_copied_like_any_others(spark):
     assert mixed.columns == docs.columns
     assert_same_rows(mixed.select("doc_id", "text", "lang", "source"), rows * 2)
     corpora.assert_clashing_columns_survive(mixed)
+
+
+def test_rows_without_an_id_draw_by_their_text_and_not_by_other_columns(spark):
+    docs = frame(spark, "documents", [(None, f"text {number}") for number in range(400)])
+    rates = set_targets(source_sizes(docs, word_count("text")), repeating_weights([1]), epochs=0.5)
+    taken = mix(docs, rates).select("text")
+    assert 160 < taken.count() < 240
+    assert_same_rows(mix(corpora.with_clashing_columns(docs), rates).select("text"), taken)

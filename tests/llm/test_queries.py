@@ -1,5 +1,6 @@
 """The corpus reports on the sample, on odd rows and on empty tables."""
 
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
@@ -9,6 +10,7 @@ import pytest
 
 from rollbook.definitions import definition
 from rollbook.llm import queries
+from rollbook.sources import scratch
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import ODD_TEXTS, prose
@@ -65,6 +67,15 @@ def test_report_gives_the_rows_of_its_sql(spark, request, report, folder):
     assert_matches_sql(report(spark, data_dir), definition(report.__name__), data_dir)
 
 
+@pytest.mark.parametrize("report", [queries.source_mixture, queries.shard_layout, queries.exact_copies])
+def test_no_step_of_these_reports_leaves_the_jvm(spark, small_dir, monkeypatch, report):
+    steps, write = [], scratch.write_counted
+    monkeypatch.setattr(scratch, "write_counted", lambda rows, path: steps.append(rows) or write(rows, path))
+    steps.append(report(spark, small_dir))
+    assert len(steps) > 1
+    assert not re.search("Python|Pandas|InArrow|RDD|Cartesian|NestedLoop", "".join(map(corpora.physical_plan, steps)))
+
+
 def test_repeated_bytes_equal_brute_force(spark, small_dir, sample):
     cleaned = brute_force.without_repeats([text for _, text in sample], 400)
     wanted = [
