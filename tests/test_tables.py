@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.plans.publish.export import catalog_table_scan
 from rollbook.plans.publish.loader import load_snapshot
 from rollbook.plans.publish.updates import refresh_stored_predictions, upsert_people
 from rollbook.schemas import DATASET
@@ -132,3 +133,16 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "trial")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_and_is_left_as_it_was():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    first, second = (scratch_path(SimpleNamespace(conf={}, sparkContext=context), "trial") for _ in range(2))
+    assert first != second and first.startswith("file:") and Path(first).parent == Path(second).parent
+
+
+def test_reading_through_the_catalog_leaves_no_entry_behind(spark, tmp_path):
+    before = spark.catalog.listTables()
+    rows = catalog_table_scan(spark, write_dataset(tmp_path, people=[{"row_id": 1, "age": 7}]))
+    assert spark.catalog.listTables() == before
+    assert_same_rows(rows.select("age"), [(7,)])
