@@ -1,5 +1,7 @@
 """Token counts, against all segmentations and against an independent unigram tokenizer."""
 
+import struct
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -55,6 +57,20 @@ def test_a_piece_may_reach_across_words():
     assert counter.count_texts(pa.array(["ab ab", "b a", "b", "a"])).to_pylist() == [3, 2, 2, 1]
 
 
+def test_a_unigram_model_counts_as_sentencepiece_itself_does():
+    def entry(piece, score, kind):
+        """A piece in the wire format of a SentencePiece model. Kind 1 is an ordinary piece and 2 the unknown one."""
+        text = piece.replace(" ", "▁").encode()
+        fields = bytes([0x0A, len(text), *text, 0x15, *struct.pack("<f", score), 0x18, kind])
+        return bytes([0x0A, len(fields), *fields])
+
+    model = entry("<unk>", 0, 2) + b"".join(entry(piece, score, 1) for piece, score in PIECES.items())
+    assert piece_scores(model) == pytest.approx(PIECES)
+    texts = [corpora.prose(seed, 20, "ab") for seed in range(200)]
+    encoded = SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)
+    assert UnigramCounter(piece_scores(model)).count_texts(pa.array(texts)).to_pylist() == list(map(len, encoded))
+
+
 def test_odd_and_very_long_texts_count_as_in_an_independent_tokenizer(spark, scores, independent_count):
     texts = [*ODD_TEXTS, "  two  spaces ", "x\n\ny", "▁mark", "<s> </s>", "𒀱 \U0010ffff", "the cat sat " * 40_000]
     found = by_id(count_tokens(documents(spark, texts), scores, trie_bytes=20), "n_tokens")
