@@ -13,6 +13,8 @@ from rollbook.operators.joins import lookup_join
 from rollbook.sources import files
 from rollbook.sources.scratch import stage
 
+_ENTRY = "digest binary, keep_id bigint"
+
 
 class DigestIndex:
     """A folder with the SHA-256 of each text that was added, and the whole-number id of the document that stays.
@@ -22,7 +24,8 @@ class DigestIndex:
     adding one twice gives the same answer twice.
 
     ``buckets`` counts only when the folder is new, and is the session's number of shuffle partitions by default.
-    Choose it for the size that the index will reach, at 40 bytes per distinct text.
+    The index takes 40 bytes per distinct text. Each batch adds a file to each bucket; :meth:`compact` merges them,
+    and can give an index that has grown more buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
@@ -54,10 +57,7 @@ class DigestIndex:
         rows = stage(docs.select(entry.alias("entry"), text_digest(text_column).alias("digest")), "digests")
         groups = rows.groupBy("digest").agg(F.max("entry").alias("best"), F.count("*").alias("group_size"))
         groups = stage(groups, "groups")
-
-        fresh = self.unseen(groups.select("digest", F.col("best.id").alias("keep_id")))
-        with self._in_catalog() as table:
-            fresh.repartition(self.buckets, "digest").write.insertInto(table)
+        self._append(groups.select("digest", F.col("best.id").alias("keep_id")))
 
         settled = groups.join(self.entries().hint("merge"), "digest")
         kept = (F.col("entry.number") == F.col("best.number")) & F.col("entry.id").eqNullSafe(F.col("keep_id"))
@@ -71,13 +71,29 @@ class DigestIndex:
         key = F.struct(F.col(id_column).cast("bigint").alias("doc_id"), text_digest(text_column).alias("digest"))
         return unpacked(packed(docs, key=key).dropDuplicates(["key"]).join(kept, "key", "left_semi"))
 
+    def compact(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to a new folder with one sorted file in each of ``buckets``, by default as many as now.
+
+        This folder stays as it is, so a copy that failed can be made again. Add later batches to the new one.
+        """
+        compacted = DigestIndex(self.spark, path, buckets or self.buckets)
+        if compacted.path == self.path:
+            raise ValueError("an index cannot be compacted into its own folder")
+        compacted._append(self.spark.read.schema(_ENTRY).parquet(self.path))
+        return compacted
+
+    def _append(self, entries: DataFrame) -> None:
+        """Write those of some distinct digests that are new, as at most one file per bucket."""
+        with self._in_catalog() as table:
+            self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(table)
+
     @contextmanager
     def _in_catalog(self) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. The table is external, so dropping it leaves the files."""
         table = f"digest_index_{uuid4().hex}"
         location = self.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE {table} ({_ENTRY}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:

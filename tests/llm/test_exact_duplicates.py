@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.llm.columns import text_digest
@@ -58,6 +59,25 @@ def test_the_index_is_merged_without_being_shuffled(spark, index):
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("buckets", "file_count"), [(None, 3), (5, 5)])
+def test_compacting_gives_one_sorted_file_per_bucket_and_loses_no_text(spark, index, tmp_path, buckets, file_count):
+    for first in (0, 30):
+        index.add(frame(spark, "documents", [(number, f"text {number}") for number in range(first, first + 30)]))
+    for _ in range(2):
+        compacted = index.compact(str(tmp_path / "compacted"), buckets)
+    stored = [pq.read_table(path)["digest"].to_pylist() for path in (tmp_path / "compacted").glob("*.parquet")]
+    assert len(stored) == file_count and all(digests == sorted(digests) for digests in stored)
+    assert sum(map(len, stored)) == index.entries().count() == 60
+    later = compacted.add(frame(spark, "documents", [(70, "text 7"), (71, "text 47"), (72, "new")]))
+    assert_same_rows(later.drop("digest"), [(70, 7, 1, False), (71, 47, 1, False), (72, 72, 1, True)])
+
+
+def test_an_empty_index_can_be_compacted_but_not_into_itself(index, tmp_path):
+    assert index.compact(str(tmp_path / "compacted")).entries().count() == 0
+    with pytest.raises(ValueError, match="own folder"):
+        index.compact(index.path)
+
+
 def test_deduplicated_rows_keep_their_columns(spark, index):
     docs = corpora.with_clashing_columns(frame(spark, "documents", [(1, "a"), (2, "a"), (2, "a"), (None, None)]))
     kept = index.deduplicate(docs)
