@@ -1,6 +1,6 @@
 """Turning conversations into token ids with a loss mask.
 
-A conversation is rendered whole and encoded once, with the offsets of its tokens. The spans of the turns to be
+A conversation is rendered whole and encoded once, with the byte offsets of its tokens. The spans of the turns to be
 learned and the spans of the tokens are both sorted, so binary search finds the tokens of each turn.
 
 A turn is rendered as ``<|im_start|>role<|im_sep|>text<|im_end|>``. The markers are special tokens, so no token
@@ -9,13 +9,14 @@ nothing but backslashes between them. No text can then forge a marker, and :func
 """
 
 import re
+from base64 import b64decode
 from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from rollbook.llm import arrays
 from rollbook.llm.columns import or_empty
@@ -25,9 +26,12 @@ from rollbook.sources.scratch import stage, stage_counted
 
 # The markers of the chat template.
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+# Their ids follow those of the vocabulary, after the one that it leaves for the end of a text.
+SPECIAL_TOKENS = ("<|endoftext|>", START, SEPARATOR, END)
+# The usual pre-tokens of byte-level BPE, but with bounded runs of white space: endless ones overflow the matcher.
+PRE_TOKENS = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,100000}(?!\S)|\s+"
 
 PART_BYTES = 512 << 10
-_TURN = re.compile("(.*?)".join(map(re.escape, (START, SEPARATOR, END))), re.DOTALL)
 _ENCODED = "formatted string, input_ids array<int>, loss_mask array<boolean>"
 
 
@@ -43,42 +47,46 @@ def unescape(text: str) -> str:
 
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The role and text of each turn of a rendered conversation."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    turns = (turn.removeprefix(START).split(SEPARATOR) for turn in formatted.split(END)[:-1])
+    return [(unescape(role), unescape(text)) for role, text in turns]
 
 
 class ChatEncoder:
-    """The template together with a tokenizer, given as the contents of a ``tokenizers`` JSON file.
+    """The template together with a byte-level BPE, given as the contents of a ``tiktoken`` rank file.
 
-    The mask covers the texts of ``trained_roles``, and with ``learn_to_stop`` also the marker that ends each. Choose
-    a tokenizer that loses nothing, such as byte-level BPE, and whose own special tokens have the form ``<|name|>``.
+    The mask covers the texts of ``trained_roles``, and with ``learn_to_stop`` also the marker that ends each.
+    ``pre_tokens`` is the pattern that the vocabulary was made for. It has to match every character.
     """
 
     def __init__(
-        self, tokenizer_json: bytes, trained_roles: Collection[str] = ("assistant",), learn_to_stop: bool = False
+        self,
+        rank_file: bytes,
+        trained_roles: Collection[str] = ("assistant",),
+        learn_to_stop: bool = False,
+        pre_tokens: str = PRE_TOKENS,
     ) -> None:
-        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self.tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in (START, SEPARATOR, END)])
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        # A post-processor may trim white space from the offsets.
-        self.tokenizer.post_processor = None
+        ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines())}
+        special = {token: number for number, token in enumerate(SPECIAL_TOKENS, max(ranks.values()) + 1)}
+        self.tokenizer = tiktoken.Encoding("chat", pat_str=pre_tokens, mergeable_ranks=ranks, special_tokens=special)
         self.trained_roles = frozenset(trained_roles)
         self.learn_to_stop = learn_to_stop
+        self._token_bytes = np.zeros(self.tokenizer.n_vocab, np.int32)
+        self._token_bytes[[*ranks.values(), *special.values()]] = [len(token) for token in (*ranks, *special)]
 
     def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         """The rendered conversation, its token ids and its loss mask."""
         formatted, trained = self._render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        tokens = np.array(encoding.offsets, np.int64).reshape(-1, 2)
-        firsts = np.searchsorted(tokens[:, 1], trained[:, 0], "right")
-        ends = np.searchsorted(tokens[:, 0], trained[:, 1])
-        mask = np.zeros(len(tokens), bool)
-        mask[arrays.ranges(firsts, ends - firsts)] = True
-        return formatted, np.array(encoding.ids, np.int32), mask
+        input_ids, offsets = self._encode_with_offsets(formatted)
+        firsts = np.searchsorted(offsets[1:], trained[:, 0], "right")
+        ends = np.searchsorted(offsets[:-1], trained[:, 1])
+        mask = np.zeros(len(input_ids), bool)
+        for first, end in zip(firsts, ends):
+            mask[first:end] = True
+        return formatted, input_ids, mask
 
     def decode(self, input_ids: np.ndarray) -> str:
         """The rendered text of some tokens."""
-        return self.tokenizer.decode(input_ids.tolist(), skip_special_tokens=False)
+        return self.tokenizer.decode(input_ids.tolist())
 
     def trained_texts(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> list[str]:
         """The unescaped text of each run of tokens under the mask."""
@@ -86,15 +94,23 @@ class ChatEncoder:
         return [unescape(self.decode(input_ids[start:end])) for start, end in edges.reshape(-1, 2)]
 
     def _render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray]:
-        rendered, trained, length = [], [], 0
+        """The conversation as one text, and the half-open spans of its UTF-8 bytes that are to be learned."""
+        rendered, trained = bytearray(), []
         for role, text in turns:
-            header = START + escape(role) + SEPARATOR
-            rendered.append(header + escape(text) + END)
-            start, length = length + len(header), length + len(rendered[-1])
-            end = length if self.learn_to_stop else length - len(END)
+            rendered += (START + escape(role) + SEPARATOR).encode()
+            start = len(rendered)
+            rendered += (escape(text) + END).encode()
             if role in self.trained_roles:
-                trained.append((start, end))
-        return "".join(rendered), np.array(trained, np.int64).reshape(-1, 2)
+                trained.append((start, len(rendered) if self.learn_to_stop else len(rendered) - len(END)))
+        return rendered.decode(), np.array(trained, np.int64).reshape(-1, 2)
+
+    def _encode_with_offsets(self, formatted: str) -> tuple[np.ndarray, np.ndarray]:
+        """Each byte is in just one token, so a token begins where the one before it ends."""
+        input_ids = self.tokenizer.encode_to_numpy(formatted, allowed_special="all").astype(np.int32)
+        offsets = arrays.offsets_of(self._token_bytes[input_ids])
+        if offsets[-1] != len(formatted.encode()):
+            raise ValueError("pre_tokens skips characters, so the mask would not fit the tokens")
+        return input_ids, offsets
 
 
 def format_chats(turns: DataFrame, encoder: ChatEncoder, part_bytes: int = PART_BYTES) -> DataFrame:

@@ -23,7 +23,7 @@ from rollbook.sources.datasets import table_path
 from rollbook.sources.scratch import scratch_path, stage
 
 SHARD_COUNT = 24
-CHAT_VOCABULARY = "byte_bpe_50k.json"
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 

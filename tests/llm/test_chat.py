@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from rollbook.llm.chat import END, SEPARATOR, START, ChatEncoder, escape, format_chats, parse, unescape
 from rollbook.llm.chat_audit import audit_chats
@@ -24,6 +25,15 @@ def encoder():
     return ChatEncoder(read_vocabulary(CHAT_VOCABULARY))
 
 
+@pytest.fixture(scope="module")
+def other_tokenizer():
+    """The same vocabulary in another library, which tracks the offsets itself."""
+    tokenizer = Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json"))
+    tokenizer.add_special_tokens([START, SEPARATOR, END])
+    tokenizer.post_processor = None
+    return tokenizer
+
+
 def digests(turns: list[tuple[str, str]]) -> tuple:
     listed = "".join(f"{role}\n{text}\n" for role, text in turns)
     learned = "".join(text for role, text in turns if role == "assistant")
@@ -42,7 +52,27 @@ def test_tokens_give_back_the_turns_and_the_mask_just_the_assistant(encoder, tur
     formatted, input_ids, loss_mask = encoder.encode(turns)
     assert encoder.decode(input_ids) == formatted and parse(formatted) == turns
     assert encoder.trained_texts(input_ids, loss_mask) == [text for role, text in turns if role == "assistant" and text]
-    assert list(input_ids).count(encoder.tokenizer.token_to_id(END)) == len(turns)
+    assert list(input_ids).count(encoder.tokenizer.encode_single_token(END)) == len(turns)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(TRICKY, TRICKY)
+def test_ids_and_mask_equal_those_from_the_offsets_of_another_library(encoder, other_tokenizer, question, answer):
+    formatted, input_ids, loss_mask = encoder.encode([("user", question), ("assistant", answer)])
+    wanted, end = other_tokenizer.encode(formatted), len(formatted) - len(END)
+    assert list(input_ids) == wanted.ids
+    assert list(loss_mask) == [end - len(escape(answer)) <= start < end for start, _ in wanted.offsets]
+
+
+@pytest.mark.parametrize("unit", ["q", " ", "\n\u3000", "🙂"])
+def test_an_endless_run_is_encoded_whole(encoder, unit):
+    text = unit * 1_200_000 + "x"
+    assert encoder.trained_texts(*encoder.encode([("user", "go"), ("assistant", text)])[1:]) == [text]
+
+
+def test_a_pattern_that_skips_characters_is_refused():
+    with pytest.raises(ValueError, match="skips characters"):
+        ChatEncoder(read_vocabulary(CHAT_VOCABULARY), pre_tokens=r"\S+").encode([("assistant", "two words")])
 
 
 def test_the_mask_can_include_the_end_of_a_turn():
