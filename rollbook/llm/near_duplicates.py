@@ -5,14 +5,15 @@ listed: the buckets that have the same least node, their **pivot**, form one gro
 each of its groups. A task compares the candidates of a group and returns just the links that join two components.
 
 A group that is too large for a task is cut into blocks, each with the pivot added. If its members are all alike,
-that links them in linear time. If they only share some boilerplate, they have too many shingles of their own for any
-further link, which counting shows in linear time too. Whoever is then left outside the group's largest component
-meets every other block in a **tile** of two blocks. No candidate is dropped unproven, so a large crowd of texts
-that all just miss the threshold does take quadratic work, in tasks of bounded size.
+that links them in linear time. If they only share boilerplate or fill in one form, each has so many shingles of its
+own that it is **aloof**: two such nodes cannot be linked, which counting shows in linear time too. The pairs that are
+then still open meet in **tiles** of two blocks. No candidate is dropped unproven, so a large crowd that misses the
+threshold without being aloof does take quadratic work, in tasks of bounded size.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,10 @@ _MEMBER_BYTES = 1024
 _SKETCH_CHUNK_BYTES = 1 << 20
 _SKETCH = "n_shingles bigint, buckets array<bigint>"
 _SEAT = ("root", "bands", "block", "other_block")
+# The kinds of members of a crowded group: in its largest component or astray, and aloof or not.
+_MAIN, _STRAY, _ALOOF_STRAY, _ALOOF_MAIN = range(4)
+# For each kind, the first and the last of the kinds that it has to meet.
+_MEETS = ((_STRAY, _ALOOF_STRAY), (_MAIN, _ALOOF_MAIN), (_MAIN, _STRAY), (_STRAY, _STRAY))
 
 
 def near_duplicate_classes(
@@ -125,12 +130,19 @@ def _components(members: DataFrame, similarity: Similarity, block_bytes: int) ->
     if not unsettled_count:
         return components
 
-    hopeful = lookup_join(unsettled, _beyond_reach(unsettled, similarity), ["node"], "left_anti")
+    rated = lookup_join(unsettled, _aloof(unsettled, similarity), ["node"]).fillna(False, ["is_aloof", "is_hopeless"])
+    hopeful = rated.where(~F.col("is_hopeless"))
     return connected_components(links.union(_links(_across_blocks(hopeful, block_bytes), similarity)))
 
 
-def _beyond_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share too few shingles with all other components together to be linked with any of them."""
+def _aloof(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that cannot link with an aloof node of another component, or with any if ``is_hopeless``.
+
+    Let a node have ``own`` shingles that no other component has, and ``shared`` ones. Its similarity to a node with
+    ``theirs`` of the first sort is at most ``shared / (shared + own + theirs)``. It is hopeless if that misses the
+    threshold with ``theirs = 0``, and aloof if with ``theirs = own``. Of two aloof nodes, the one that owns fewer
+    shingles therefore rules out their link.
+    """
     nodes = members.select("root", "node", "text").dropDuplicates(["node"])
     by_component = nodes.repartitionByRange("root", "node").sortWithinPartitions("root", "node")
     schema = "shingle bigint, owners array<struct<node: bigint, size: bigint>>"
@@ -138,8 +150,10 @@ def _beyond_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
     private = seen.groupBy("shingle").agg(F.count("*").alias("chunks"), F.first("owners").alias("owners"))
     counted = private.where("chunks = 1").select(F.inline("owners")).groupBy("node", "size").count()
     numerator, denominator = similarity.ratio()
-    is_beyond = (F.col("size") - F.col("count")) * denominator < F.col("size") * numerator
-    return stage(counted.where(is_beyond).select("node"), "beyond-reach")
+    size, own = F.col("size"), F.col("count")
+    is_aloof, is_hopeless = ((size - own) * denominator < (size + theirs) * numerator for theirs in (own, 0))
+    rated = counted.select("node", is_aloof.alias("is_aloof"), is_hopeless.alias("is_hopeless"))
+    return stage(rated.where("is_aloof"), "aloof")
 
 
 def _shingle_owners(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,18 +170,28 @@ def _shingle_owners(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -
 
 
 def _across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Seat the members of crowded groups so that all meet, except those that are both in the group's main component."""
-    components = members.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"))
-    layouts = components.groupBy("pivot").agg(
-        F.max_by("root", "weight").alias("main_root"),
-        F.ceil(F.max("weight") / block_bytes).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("stray_blocks"),
-    )
-    main, stray, is_main = F.col("main_blocks"), F.col("stray_blocks"), F.col("root") == F.col("main_root")
-    unsettled = lookup_join(members, stage(layouts.where(stray > 0), "layouts"), ["pivot"], "inner")
-    in_blocks = unsettled.withColumn("block", F.when(is_main, stray + _one_of(main)).otherwise(_one_of(stray)))
-    met = F.sequence(F.lit(0), F.when(is_main, stray).otherwise(stray + main) - 1)
-    return in_blocks.withColumn("other_block", F.explode(met))
+    """Seat the members of crowded groups so that any two meet, unless both are aloof or in the largest component."""
+    is_aloof, is_main, edges = F.col("is_aloof"), F.col("root") == F.col("main_root"), F.col("edges")
+    kind = F.when(is_main & is_aloof, _ALOOF_MAIN).when(is_main, _MAIN).when(is_aloof, _ALOOF_STRAY).otherwise(_STRAY)
+    first_met, last_met = (F.lit(list(kinds))[kind] for kinds in zip(*_MEETS))
+    start, end = edges[first_met], edges[last_met + 1]
+
+    meeting = lookup_join(members, _layouts(members, block_bytes), ["pivot"]).where(start < end)
+    in_blocks = meeting.withColumn("block", edges[kind] + _one_of(edges[kind + 1] - edges[kind]))
+    return in_blocks.withColumn("other_block", F.explode(F.sequence(start, end - 1)))
+
+
+def _layouts(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each group's ``main_root``, and the ``edges`` between which the blocks of each kind are numbered."""
+    aloof_weight = F.sum(F.when(F.col("is_aloof"), F.col("weight")).otherwise(0))
+    components = members.groupBy("pivot", "root").agg(F.sum("weight").alias("weight"), aloof_weight.alias("aloof"))
+    main = F.max(F.struct("weight", "root", "aloof"))
+    aloof_strays = F.sum("aloof") - main["aloof"]
+    other_strays = F.sum("weight") - main["weight"] - aloof_strays
+    by_kind = (main["weight"] - main["aloof"], other_strays, aloof_strays, main["aloof"])
+    edges = accumulate((F.ceil(weight / block_bytes) for weight in by_kind), initial=F.lit(0))
+    layouts = components.groupBy("pivot").agg(main["root"].alias("main_root"), F.array(*edges).alias("edges"))
+    return stage(layouts, "layouts")
 
 
 def _one_of(blocks: Column) -> Column:

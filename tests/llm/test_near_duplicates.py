@@ -100,6 +100,21 @@ def test_a_crowd_that_shares_only_boilerplate_needs_no_tiles(spark, seats):
     assert seats[1:] == [0]
 
 
+def test_a_crowd_of_filled_in_forms_that_just_miss_the_threshold_needs_no_tiles(spark, seats):
+    texts = [f"{prose(0, 160)} {prose(1 + number, 21)}" for number in range(600)]
+    assert classes(documents(spark, texts), block_bytes=50_000) == {number: (177, number) for number in range(600)}
+    assert seats[1:] == [0]
+
+
+def test_forms_with_long_entries_are_still_linked_through_those_with_short_ones(spark, as_on_a_cluster):
+    entries = [18, 19, *[20, 21, 22, 23, 45] * 20]
+    texts = [f"{prose(form, 160)} {prose(1000 * form + n, size)}" for form in (1, 2) for n, size in enumerate(entries)]
+    texts += [f"{text} again" for text in texts[::7]]
+    wanted = brute_force.near_copy_classes(list(enumerate(texts)), "0.8")
+    assert [wanted[doc_id][1] for doc_id in range(2, 7)] == [0, 0, 4, 5, 6]
+    assert classes(documents(spark, texts), block_bytes=12_000) == wanted
+
+
 def test_very_long_texts_are_compared_whole(spark):
     opening = prose(1, 150_000)
     texts = [f"{opening} {prose(2, 150_000)}", f"{opening} {prose(3, 150_000)}", f"x {opening} {prose(2, 149_000)}"]
