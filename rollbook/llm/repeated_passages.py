@@ -10,6 +10,9 @@ bounded size. A bucket is sorted by multikey quicksort, forwards and backwards,
 agree far enough in both orders. The lead of a very common passage is **crowded**: it is split by the bytes after it,
 and spans many buckets. Its windows that could have their equal across a boundary are handed on, one of each kind,
 and compared in buckets that are split by the bytes before it.
+
+A passage of many short words may fill no window. To report those, the same sort runs over each text's words, every
+word written as its 64-bit hash. Only there could a collision make two windows equal.
 """
 
 from collections.abc import Iterator
@@ -18,15 +21,17 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays
 from rollbook.llm.anchors import find_anchors, lead_length
-from rollbook.llm.columns import SPANS, chunks, merge_spans, or_empty, packed, unpacked
+from rollbook.llm.columns import SPANS, chunks, merge_spans, or_empty, packed, per_text, unpacked
 from rollbook.llm.string_sort import SortedStrings
+from rollbook.llm.words import NON_SPACE, split_words
 from rollbook.operators.joins import lookup_join
-from rollbook.sources.scratch import stage
+from rollbook.sources.scratch import own_scratch, scratch_path, stage, write_counted
 
 WINDOW = 400
 BUCKET_BYTES = 16 << 20
@@ -36,6 +41,7 @@ _CROWDED_SHARE = 1 / 128
 # Where a suffix stands in its text. In a periodic stretch it recurs all the way from ``first`` to ``last``.
 _PLACES = "array<struct<first: bigint, last: bigint>>"
 _ARROW_PLACES = pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()}))
+_HASH_BYTES = 8
 
 
 def remove_repeats(
@@ -44,19 +50,31 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
+    word_window: int | None = None,
 ) -> DataFrame:
     """Add the ``removed_spans`` of each text's UTF-8 bytes, and the ``kept_bytes`` that are left without them.
 
     A byte is removed if it lies in ``window`` consecutive bytes that also start anywhere else, in any row or the same
     one, overlaps included. So no occurrence stays, and a repeated row repeats its own text. Null and shorter texts lose
     nothing. Spans are half-open, merged and in order; they may cut a character, which is why the rest is binary.
+
+    With a ``word_window``, also add the ``repeated_word_spans``: the positions of the words that lie in so many
+    consecutive words that repeat in the same sense. They are reported, and do not change what is removed. Words stand
+    between ASCII white space, and are compared with A to Z in lower case.
     """
     if window < 1:
         raise ValueError("window must be positive")
+    if word_window is not None and word_window < 1:
+        raise ValueError("word_window must be positive")
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
     texts = docs.select(key.alias("key"), _as_bytes(F.col(text_column)).alias("bytes"))
-    bucket_size = max(bucket_bytes // (2 * window), 1)
-    spans = _repeated_spans(_suffixes_worth_sorting(texts, window, bucket_size), window, bucket_size)
+    if word_window:
+        hashes = docs.select(key.alias("key"), per_text(_word_hashes, text_column, "binary").alias("bytes"))
+        word_spans = _find_word_spans(hashes, word_window, bucket_bytes)
+        spans = stage(_find_spans(texts, window, bucket_bytes).join(word_spans, "key", "full"), "both-spans")
+        reported = {"repeated_word_spans": F.coalesce("word_spans", F.array().cast(SPANS))}
+    else:
+        spans, reported = _find_spans(texts, window, bucket_bytes), {}
 
     # Only texts that lose something are sent to Python.
     whole, removed = _as_bytes(F.col("row")[text_column]), F.col("spans")
@@ -65,6 +83,7 @@ def remove_repeats(
         lookup_join(packed(docs, key=key), spans, ["key"]),
         removed_spans=F.coalesce(removed, F.array().cast(SPANS)),
         kept_bytes=F.coalesce(rest, whole),
+        **reported,
     )
 
 
@@ -72,6 +91,36 @@ def _as_bytes(text: Column) -> Column:
     return or_empty(text).cast("binary")
 
 
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    """For each text, the hashes of its words one after the other."""
+    words = split_words(texts, NON_SPACE)
+    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, vocabulary)), np.uint64)[words.ids]
+    return pa.array((own.tobytes() for own in np.split(hashes, words.offsets[1:-1])), pa.binary(), size=len(texts))
+
+
+def _find_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    bucket_size = max(bucket_bytes // (2 * window), 1)
+    return _repeated_spans(_suffixes_worth_sorting(texts, window, bucket_size), window, bucket_size)
+
+
+def _find_word_spans(hashes: DataFrame, word_window: int, bucket_bytes: int) -> DataFrame:
+    """The ``word_spans`` of each ``key`` that has any. The sort's files are freed, so that two never add up on disk."""
+
+    def whole_words(span: Column) -> Column:
+        # A repeat may reach some bytes into the hashes of the different words beside it.
+        start, end = F.ceil(span["start"] / _HASH_BYTES), F.floor(span["end"] / _HASH_BYTES)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    spark = hashes.sparkSession
+    path = scratch_path(spark, "word-spans")
+    with own_scratch(spark):
+        spans = _find_spans(hashes, word_window * _HASH_BYTES, bucket_bytes)
+        found = spans.select("key", F.transform("spans", whole_words).alias("word_spans"))
+        write_counted(found, path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def _suffixes_worth_sorting(texts: DataFrame, window: int, bucket_size: int) -> DataFrame:
     """The anchored suffixes whose lead is not the only one with its hash."""
     key = f"key {texts.schema['key'].dataType.simpleString()}"

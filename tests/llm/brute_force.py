@@ -63,6 +63,16 @@ def without_repeats(texts: Sequence[str | None], window: int) -> list[tuple[list
     return results
 
 
+def repeated_words(texts: Sequence[str | None], window: int) -> list[set[int]]:
+    """The positions of each text's words that lie in a repeated run of ``window`` words."""
+    held = [
+        [words[start : start + window] for start in range(len(words) - window + 1)]
+        for words in map(spaced_words, texts)
+    ]
+    seen = Counter(run for own in held for run in own)
+    return [{start + step for start, run in enumerate(own) if seen[run] > 1 for step in range(window)} for own in held]
+
+
 def near_copy_classes(docs: Sequence[tuple[int, str | None]], threshold: str, length: int = 5) -> dict[int, tuple]:
     """Each id's number of shingles and the least id that it reaches through links."""
     sets = {doc_id: windows(spaced_words(text), length) for doc_id, text in docs}

@@ -78,13 +78,21 @@ def test_no_step_of_these_reports_leaves_the_jvm(spark, small_dir, monkeypatch,
 
 def test_repeated_bytes_equal_brute_force(spark, small_dir, sample):
     cleaned = brute_force.without_repeats([text for _, text in sample], 400)
+    repeated = brute_force.repeated_words([text for _, text in sample], 51)
     wanted = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(rest), len(spans), sha256(rest).hexdigest())
-        for (doc_id, text), (spans, rest) in zip(sample, cleaned)
+        (doc_id, len(text.encode()), len(text.encode()) - len(rest), len(spans), sha256(rest).hexdigest(), len(words))
+        for (doc_id, text), (spans, rest), words in zip(sample, cleaned, repeated)
     ]
     assert_same_rows(queries.repeated_bytes(spark, small_dir), wanted)
 
 
+def test_a_repeat_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, just = prose(1, 51), prose(2, 50)
+    texts = [f"1 {over} 2", f"3 {over}", f"4 {just} 5", f"6 {just} 7"]
+    report = queries.repeated_bytes(spark, corpora.write_corpus(tmp_path, documents=enumerate(texts)))
+    assert corpora.by_id(report, "n_removed", "n_repeated_words") == [(0, 51), (0, 51), (0, 0), (0, 0)]
+
+
 def test_near_copies_equal_brute_force(spark, medium_dir):
     classes = brute_force.near_copy_classes(corpora.read_rows(medium_dir, "documents", "doc_id", "text"), "0.85")
     wanted = [(doc_id, size, least, doc_id == least) for doc_id, (size, least) in classes.items()]

@@ -110,3 +110,31 @@ def test_rows_are_documents_whatever_their_ids(spark):
         found.select("doc_id", "kept_bytes"), [(1, b""), (1, b""), (1, b"same id"), (None, b"no id: "), (None, b"?")]
     )
     corpora.assert_clashing_columns_survive(found)
+
+
+@pytest.mark.parametrize(("word_window", "bucket_bytes"), [(1, 2500), (6, 5000), (6, 1 << 20)])
+def test_repeated_words_equal_brute_force_and_change_no_removal(spark, configure, word_window, bucket_bytes):
+    configure({**AS_ON_A_CLUSTER, "spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    chance = random.Random(word_window)
+    pieces = ["a ", "A\n", "b \t", "é ", "\0", "some common words "]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 25))) for _ in range(120)] + ODD_TEXTS + ["z" * 30]
+    found = remove_repeats(documents(spark, texts), 24, bucket_bytes=bucket_bytes, word_window=word_window)
+    wanted = zip(brute_force.without_repeats(texts, 24), brute_force.repeated_words(texts, word_window))
+    assert by_id(found, *FOUND, "repeated_word_spans") == [(*cut, brute_force.runs(words)) for cut, words in wanted]
+
+
+def test_a_common_passage_one_word_too_short_is_not_reported(spark):
+    texts = [f"before{number} {prose(1, 4)} after{number}" for number in range(600)]
+    texts += [f"left{number} {prose(2, 5)} right{number}" for number in range(600)]
+    found = remove_repeats(documents(spark, texts), word_window=5)
+    assert by_id(found, "repeated_word_spans") == [([],)] * 600 + [([(1, 6)],)] * 600
+
+
+def test_repeated_words_are_reported_once_for_each_row_whatever_its_id(spark):
+    rows = [(1, "repeated row"), (1, "repeated row"), (1, "same id"), (None, "has no id"), (None, "no id"), (None,)]
+    found = remove_repeats(corpora.with_clashing_columns(frame(spark, "documents", rows)), window=5, word_window=2)
+    assert_same_rows(
+        [(row.doc_id, list(map(tuple, row.repeated_word_spans))) for row in found.collect()],
+        [(1, [(0, 2)]), (1, [(0, 2)]), (1, []), (None, [(1, 3)]), (None, [(0, 2)]), (None, [])],
+    )
+    corpora.assert_clashing_columns_survive(found)
