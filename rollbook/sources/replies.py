@@ -67,9 +67,17 @@ def best_calls(calls: DataFrame, *columns: str) -> DataFrame:
     return best.select(*NAME_PAIR, "best.*")
 
 
-def with_predictions(rows: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add the predicted columns and ``answered`` by exact name. No row is lost or multiplied."""
-    joined = lookup_join(rows, answers.withColumn("answered", F.lit(True)), NAME_PAIR)
+def with_predictions(rows: DataFrame, answers: DataFrame, *, split_hot_names: bool = True) -> DataFrame:
+    """Add the predicted columns and ``answered`` by exact name. No row is lost or multiplied.
+
+    Turn ``split_hot_names`` off only where no name pair holds a large share of the rows. They then meet the
+    answers in the partitions in which those were picked, and the answers are not shuffled a second time.
+    """
+    marked = answers.withColumn("answered", F.lit(True))
+    if split_hot_names:
+        joined = lookup_join(rows, marked, NAME_PAIR)
+    else:
+        joined = rows.join(marked, list(NAME_PAIR), "left").select(*rows.columns, *marked.drop(*NAME_PAIR).columns)
     return joined.withColumn("answered", F.col("answered").isNotNull())
 
 

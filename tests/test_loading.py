@@ -16,7 +16,7 @@ from rollbook.sources.page_files import land_pages, read_page_folder
 from rollbook.sources.person_service import RecordedPersonService
 from rollbook.sources.replies import latest_answers
 from rollbook.sources.tables import Table
-from tests.building import at, call, frame, page, record, run
+from tests.building import at, call, frame, page, record, reply, run
 from tests.comparing import assert_same_rows, tuples
 
 FLAT_ROW = (
@@ -66,6 +66,22 @@ def test_failed_and_empty_runs_leave_the_old_rows(target):
     assert tuples(target.read()) == [STORED_ROW]
 
 
+def test_a_name_on_repeated_and_single_pages_multiplies_no_record(target, as_on_a_cluster):
+    pages = [page(1, [record()])] * 3 + [page(2, [record()])] + [page(3, [record(email=email)]) for email in "ab"]
+    load_rows(target, [run(1)], pages)
+    assert sorted(row.email for row in target.read().collect()) == ["a", "b", "zoe@example.com", "zoe@example.com"]
+
+
+def test_odd_answers_are_stored_unchanged_and_a_null_name_has_none(spark, target, as_on_a_cluster):
+    calls = [call(1, "", "", body=reply(None, None, None)), call(2, body=reply(score=-0.0)), call(3, None)]
+    pages = [page(1, [record("", ""), record()]), page(2, [record(None), record()], run_id=2)]
+    result = load_rows(target, [run(1), run(2)], pages, RecordedNameService(frame(spark, "name_calls", calls)))
+
+    assert_same_rows(result.audit, [(1, "saved", 2, 2, 2, 20), (2, "lookup_failed", 2, 1, 0, 0)])
+    scores = {row.first_name: repr(row.predicted_gender_score) for row in target.read().collect()}
+    assert scores == {"": "None", "Zoë": "-0.0"}
+
+
 def test_a_record_sent_as_a_string_fails_its_run(target):
     load_rows(target, [run(1)], [page(1, [record()])])
     result = load_rows(target, [run(2)], [page(2, [json.dumps(record(email="new"))], run_id=2)])

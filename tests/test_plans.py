@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.plans.publish.loader import load, tally_entries
+from rollbook.plans.publish.loader import load, recorded_inputs, tally_entries
 from rollbook.plans.reports.standard import build_reports
 from rollbook.queries import all_queries
 from rollbook.sources.datasets import read_table
@@ -110,3 +110,31 @@ def test_a_load_decodes_the_pages_once_for_both_its_lookups_and_its_audit(spark,
     sources = RecordedPersonService(redelivered_pages), Watched(frame(spark, "name_calls", [call(1), call(2, "Ana")]))
     result = load(frame(spark, "load_runs", [run(1)]), *sources, Table(spark, str(tmp_path / "people")))
     assert tuple(result.published) == (1, "saved", 100, 100, 100, 20)
+
+
+@pytest.fixture
+def large_run_then_small_run(tmp_path):
+    """Two good runs of 40 and 3 records, and answers for their names and 20 more."""
+    names = [f"Name{number}" for number in range(60)]
+    return write_dataset(
+        tmp_path,
+        load_runs=[run(1), run(2)],
+        api_pages=[page(1, [*map(record, names[:40])]), page(2, [*map(record, names[:3])], run_id=2)],
+        name_calls=[call(number, name) for number, name in enumerate(names)],
+    )
+
+
+def test_the_audit_shuffles_the_answers_once(spark, large_run_then_small_run, as_on_a_cluster):
+    assert shuffled_rows(all_queries()["load_run_audit"](spark, large_run_then_small_run)).count(60) == 1
+
+
+def test_a_batch_meets_only_the_answers_of_its_own_run(spark, tmp_path, large_run_then_small_run, as_on_a_cluster):
+    shuffled = []
+
+    class Watched(Table):
+        def replace(self, rows, **options):
+            shuffled.extend(shuffled_rows(rows))
+            return super().replace(rows, **options)
+
+    load(*recorded_inputs(spark, large_run_then_small_run), Watched(spark, str(tmp_path / "people")))
+    assert max(shuffled) == 3
