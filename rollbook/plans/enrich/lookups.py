enrich_records: drop copies and join in one shuffle

Symptom: Enriching the feed shuffled 99 MB for 28 MB of input.
Evidence: The plan had four exchanges. Whole records crossed one to drop copies (34 MB) and another to be joined. The answers crossed one to be picked (18 MB) and another to be joined (12 MB).
Fix: Partition the records by name once, drop copies in that sort and join the answers where they are picked. Hot names are found by a count over the name columns; their records stay spread out and meet only their own answers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 290 -> 293 s, shuffle 0.96 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.52 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 109 -> 113 MB; at 6 GB of input CPU 754 -> 736 s, shuffle 5.42 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 3.11 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 201 -> 185 MB; with hot keys, at 1 GB of input CPU 282 -> 292 s, shuffle 0.90 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.51 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.hot_keys import has_hot_key
 from rollbook.operators.joins import lookup_join
 from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, PREDICTED_COLUMNS
 from rollbook.sources.datasets import read_table
@@ -76,8 +77,17 @@ def parse_prediction_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each record of the feed and add the latest prediction for its name."""
-    records = feed_records(read_table(spark, data_dir, "raw_records"), *FLAT_COLUMNS)
-    return with_predictions(records, latest_answers(read_table(spark, data_dir, "name_calls")))
+    feed = read_table(spark, data_dir, "raw_records")
+    answers = latest_answers(read_table(spark, data_dir, "name_calls"))
+    hot = has_hot_key(flatten_feed(feed), NAME_PAIR)
+
+    # Copies bear the same name, so one shuffle by name both drops them and brings the records to their answers.
+    by_name = feed_records(feed, *FLAT_COLUMNS, partition_by=NAME_PAIR).where(~hot)
+    enriched = with_predictions(by_name, answers.where(~hot), split_hot_names=False)
+
+    # That would give a hot name to one task. Its records are spread out, and their few answers come to them.
+    spread = feed_records(feed, *FLAT_COLUMNS).where(hot)
+    return enriched.unionByName(with_predictions(spread, stage(answers.where(hot), "hot-answers")))
 
 
 def enrichment_blockers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Nested person records, and the 17 flat columns that are kept of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import written_date
 from rollbook.functions.text import is_filled
+from rollbook.operators.hot_keys import distinct_in_key_order
 from rollbook.operators.keyed import latest_per_key
 from rollbook.schemas import FLAT_COLUMNS, NAME_PAIR, PERSON_RECORD
 
@@ -64,9 +65,14 @@ def flatten_feed(feed: DataFrame) -> DataFrame:
     return feed.select("record_id", "fetched_at", *flat_columns())
 
 
-def feed_records(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each record of the feed once, as ``record_id`` and some columns of :func:`flatten_feed`."""
-    return flatten_feed(feed).select("record_id", *columns).distinct()
+def feed_records(feed: DataFrame, *columns: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Each record of the feed once, as ``record_id`` and some columns of :func:`flatten_feed`.
+
+    With ``partition_by``, the shuffle that drops the copies also serves a join on those columns, but keeps each
+    of their values in one task.
+    """
+    records = flatten_feed(feed).select("record_id", *columns)
+    return distinct_in_key_order(records, partition_by) if partition_by else records.distinct()
 
 
 def latest_per_person(records: DataFrame) -> DataFrame:

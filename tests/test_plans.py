@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,23 @@ def test_a_batch_meets_only_the_answers_of_its_own_run(spark, tmp_path, large_ru
 
     load(*recorded_inputs(spark, large_run_then_small_run), Watched(spark, str(tmp_path / "people")))
     assert max(shuffled) == 3
+
+
+def test_records_and_answers_cross_one_shuffle_each_to_be_enriched(spark, tmp_path, as_on_a_cluster):
+    feed = [{"record_id": number, **record(f"Name{number}")} for number in range(50)]
+    calls = [call(number, f"Name{number}") for number in range(70)]
+    enriched = all_queries()["enrich_records"](spark, write_dataset(tmp_path, raw_records=feed, name_calls=calls))
+    assert sorted(shuffled_rows(enriched)) == [50, 70]
+
+
+@pytest.mark.parametrize("hot_name", ["Ana", None])
+def test_the_records_of_a_hot_name_are_spread_out_and_shuffled_once(spark, tmp_path, configure, hot_name):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    feed = [{"record_id": number, **record(f"Name{number}" if number % 3 else hot_name)} for number in range(900)]
+    data_dir = write_dataset(tmp_path, raw_records=feed, name_calls=[call(1, hot_name), call(2, "Name1")])
+    enriched = all_queries()["enrich_records"](spark, data_dir)
+
+    # Every record, and the one answer for a rare name.
+    assert sum(shuffled_rows(enriched)) == 900 + 1
+    tasks = Counter(row.task for row in enriched.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 900 and max(tasks.values()) < 100
