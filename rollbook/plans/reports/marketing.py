segment_sizes: shuffle each email once

Symptom: Sizing the segments shuffled 61 MB to summarise four columns of a 65 MB table.
Evidence: Emails crossed two exchanges of 30 MB each, one by segment and email and one by email. The first only reduced 750,000 rows to 718,919.
Fix: One window by email, sorted by segment, now finds both the repeats and the emails that lie in several segments. Hot emails are found by a count over the email column, stay out of the window and are reduced in each task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 164 -> 142 s, shuffle 0.60 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.35 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 118 MB; at 6 GB of input CPU 422 -> 389 s, shuffle 3.61 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 2.12 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 269 MB; with hot keys, at 1 GB of input CPU 155 -> 171 s, shuffle 0.60 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.35 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 118 MB.

@@ -9,6 +9,7 @@ from rollbook.functions.coordinates import MAX_LATITUDE, MAX_LONGITUDE, whole_de
 from rollbook.functions.dates import month_text
 from rollbook.functions.numbers import wide
 from rollbook.functions.text import folder_name, lower_case
+from rollbook.operators.hot_keys import has_hot_key
 from rollbook.operators.keyed import latest_per_key
 from rollbook.sources.datasets import read_table
 from rollbook.sources.delivery import Delivery
@@ -77,13 +78,23 @@ def size_segments(people: DataFrame) -> DataFrame:
         F.nullif("email", F.lit("")).alias("email"),
     )
     dimensions = ("country", "gender", "age_decade")
-    holders = segmented.groupBy(*dimensions, "email").count()
+    # Even a quarter of a partition would make the task that sorts such an email stand out.
+    hot = has_hot_key(segmented, ["email"], share=0.25)
 
     # A cube copies every row eight times. An email that lies in one segment only, as nearly all do, can
     # be added up like any count, so just the others have to go through it by name.
-    placed = holders.withColumn("alone", F.count("*").over(Window.partitionBy("email")) == 1)
+    by_email = Window.partitionBy("email").orderBy(*dimensions)
+    in_first_segment, in_last_segment = F.rank().over(by_email) == 1, F.cume_dist().over(by_email) == 1
+    holders = segmented.where(~hot).withColumns(
+        {"alone": in_first_segment & in_last_segment, "first_row": F.row_number().over(by_email) == 1}
+    )
+
+    # Hot emails stay out of the window and go by name in any case. Each task reduces them to a row per segment.
+    hot_holders = segmented.where(hot).withColumn("alone", F.lit(False))
+    placed = holders.unionByName(hot_holders, allowMissingColumns=True)
+    own_email = F.when(F.col("alone") & F.col("first_row"), F.col("email"))
     reduced = placed.groupBy(*dimensions, F.when(~F.col("alone"), F.col("email")).alias("shared_email")).agg(
-        F.sum("count").alias("rows"), F.count(F.when(F.col("alone"), F.col("email"))).alias("own_emails")
+        F.count("*").alias("rows"), F.count(own_email).alias("own_emails")
     )
     sizes = reduced.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.plans.publish.loader import load, recorded_inputs, tally_entries
+from rollbook.plans.reports.marketing import size_segments
 from rollbook.plans.reports.standard import build_reports
 from rollbook.queries import all_queries
 from rollbook.sources.datasets import read_table
@@ -14,7 +15,7 @@ from rollbook.sources.name_service import RecordedNameService
 from rollbook.sources.person_service import RecordedPersonService
 from rollbook.sources.replies import latest_answers, with_predictions
 from rollbook.sources.tables import Table
-from tests.building import call, frame, page, record, run, write_dataset
+from tests.building import call, frame, numbered_people, page, record, run, write_dataset
 
 
 def plan_of(rows):
@@ -159,3 +160,10 @@ def test_the_records_of_a_hot_name_are_spread_out_and_shuffled_once(spark, tmp_p
     assert sum(shuffled_rows(enriched)) == 900 + 1
     tasks = Counter(row.task for row in enriched.withColumn("task", F.spark_partition_id()).collect())
     assert tasks.total() == 900 and max(tasks.values()) < 100
+
+
+@pytest.mark.parametrize("hot_email", ["nobody@example.com", "", None])
+def test_segments_are_sized_with_one_shuffle_of_the_emails_that_are_not_hot(spark, as_on_a_cluster, hot_email):
+    people = [{"email": f"{number}@example.com" if number % 5 else hot_email} for number in range(1000)]
+    *others, largest = sorted(shuffled_rows(size_segments(frame(spark, "people", numbered_people(people)))))
+    assert largest <= 800 and sum(others) < 400

@@ -1,18 +1,20 @@
 """The standard reports on rows whose results were worked out by hand, and the delivery of reports."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.definitions import definition
 from rollbook.operators.analyses import value_at_rank
 from rollbook.plans.reports import drilldowns, standard
 from rollbook.plans.reports.analyst_sql import bundled_script, run_script
-from rollbook.plans.reports.marketing import export_by_country, upcoming_birthdays
+from rollbook.plans.reports.marketing import export_by_country, segment_sizes, upcoming_birthdays
 from rollbook.sources.datasets import read_table
-from tests.building import frame, numbered_people
-from tests.comparing import assert_same_rows, tuples
+from tests.building import frame, numbered_people, write_dataset
+from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 COLUMNS = ("first_name", "gender", "predicted_gender", "country", "nationality", "state", "birth_date", "age")
 ROWS = [
@@ -101,3 +103,14 @@ def test_an_export_has_one_folder_per_country(spark, tmp_path):
     delivery = export_by_country(rows, "everyone", str(tmp_path))
     assert len(list(Path(delivery.folders()["everyone"].removeprefix("file:")).glob("country_folder=*"))) == 5
     assert_same_rows(delivery.read()["everyone"], rows)
+
+
+@pytest.mark.parametrize("hot_email", ["nobody@example.com", "", None])
+def test_an_email_counts_once_in_each_segment_that_holds_it(spark, tmp_path, as_on_a_cluster, hot_email):
+    segments = [{}, {"gender": "male"}, {"gender": "MALE"}, {"country": ""}, {"age": -1}, {"country": "A", "age": 0}]
+    people = [{"email": hot_email, **segment} for segment in segments] * 5
+    for number, pair in enumerate(product(segments, repeat=2)):
+        people += [{"email": f"{number}@example.com", **segment} for segment in pair]
+    people += [{"email": ""}, {}]
+    data_dir = write_dataset(tmp_path, people=numbered_people(people) * 2)
+    assert_matches_sql(segment_sizes(spark, data_dir), definition("segment_sizes"), data_dir)
